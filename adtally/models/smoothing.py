@@ -56,10 +56,14 @@ def fit_prior(counts: DataFrame) -> BetaPrior:
         )
 
     def best_split(strength: float) -> tuple[float, float]:
-        """For a fixed ``alpha + beta`` the likelihood is concave in alpha."""
-        low, high = max(least, strength - most), min(most, strength - least)
-        alpha = _maximize(lambda alpha: log_likelihood(alpha, strength - alpha), low, high)
-        return alpha, strength - alpha
+        """For a fixed ``alpha + beta`` the likelihood has one peak in the odds ``alpha / beta``."""
+
+        def split(odds: float) -> tuple[float, float]:
+            return strength * odds / (1 + odds), strength / (1 + odds)
+
+        smaller = max(least, strength - most)
+        widest = (strength - smaller) / smaller
+        return split(_maximize(lambda odds: log_likelihood(*split(odds)), 1 / widest, widest))
 
     def profile(strength: float) -> float:
         return log_likelihood(*best_split(strength))
@@ -109,7 +113,7 @@ def _maximize(function: Callable[[float], float], low: float, high: float) -> fl
     a, b = math.log(low), math.log(high)
     inner = a + _GOLDEN_RATIO * (b - a)
     inner_value = function(math.exp(inner))
-    while abs(b - a) > 1e-6:
+    while abs(b - a) > 1e-9:
         trial = a + _GOLDEN_RATIO * (inner - a)
         trial_value = function(math.exp(trial))
         if trial_value > inner_value:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import inspect
+import io
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -13,11 +15,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from adtally import schemas
 from adtally.schemas import TableSpec
+from adtally.sources.tables import Table
 
 INPUT_TABLES = (
     *schemas.SOURCE_TABLES,
@@ -31,6 +35,34 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextlib.contextmanager
+def stop_before_publishing(spec: TableSpec) -> Iterator[None]:
+    """Expect the block to write a table, and stop it when the files are there but unpublished."""
+    publish = Table.publish
+
+    def stopping(table: Table, folders: list[str]) -> None:
+        if table.spec.name == spec.name and table.version >= 0:
+            raise RuntimeError("stopped for the test")
+        publish(table, folders)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "publish", stopping)
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 def at(text: str | None) -> datetime | None:
     return text and datetime.fromisoformat(text)
 
@@ -109,3 +141,10 @@ def assert_matches_reference_sql(spark: SparkSession, query: Callable, source_di
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
