@@ -20,8 +20,8 @@ from adtally.models import queries as model_queries
 from adtally.plans import queries as load_queries
 from adtally.plans.compaction import compact
 from adtally.plans.daily import publish_daily
-from adtally.plans.facts import backfill_month
 from adtally.plans.refresh import refresh
+from adtally.plans.repair import backfill_facts, repair
 from adtally.reports import queries as report_queries
 from adtally.reports import star, stats
 from adtally.session import build_session
@@ -113,9 +113,16 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Reload one month of facts."""
+    """Reload some months of facts."""
     warehouse = Warehouse(spark, args.warehouse)
-    backfill_month(warehouse, _sources(spark, args), _KINDS[args.kind], args.month)
+    backfill_facts(warehouse, _sources(spark, args), _KINDS[args.kind], args.months)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Reload the months whose facts or daily counts fall short of the source."""
+    warehouse, sources = Warehouse(spark, args.warehouse), _sources(spark, args)
+    for kind in schemas.EVENT_KINDS:
+        repair(warehouse, sources, kind)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -162,13 +169,16 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sources(spark: SparkSession, args: Namespace) -> Sources:
     if args.source.startswith("jdbc:"):
-        return Sources.in_database(_database(spark, args.source, args))
-    return Sources.in_folder(spark, args.source)
+        sources = Sources.in_database(_database(spark, args.source, args))
+    else:
+        sources = Sources.in_folder(spark, args.source)
+    return sources.created_before(args.until) if "until" in args else sources
 
 
 def _database(spark: SparkSession, url: str, args: Namespace) -> Database:
     properties = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
-    return Database(spark, url, properties, dict(args.table_name), args.connections, args.batch_size)
+    table_names = dict(args.table_name)
+    return Database(spark, url, properties, table_names, args.connections, args.batch_size)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -197,12 +207,21 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("source", help="folder or JDBC URL of the source tables")
     warehouse = options()
     warehouse.add_argument("warehouse", help="folder of stored tables")
+    load = options(source, warehouse)
+    load.add_argument(
+        "--until",
+        type=datetime.fromisoformat,
+        default=datetime.now(),
+        help="leave events dated from this time on to a later run (default: now)",
+    )
 
     command(_init, warehouse).add_argument("--exports", help="folder of <table>.parquet files")
     command(_tables, warehouse, output)
     sub = command(_generate, warehouse)
-    sub.add_argument("what", choices=["dataset", "advertisers", "campaigns", "impressions", "clicks"])
-    sub.add_argument("--parent-id", type=int, default=1, help="the advertiser or campaign to add to")
+    sub.add_argument(
+        "what", choices=["dataset", "advertisers", "campaigns", "impressions", "clicks"]
+    )
+    sub.add_argument("--parent-id", type=int, default=1, help="advertiser or campaign to add to")
     sub.add_argument("--advertisers", type=int, default=2)
     sub.add_argument("--campaigns", type=int, default=3, help="per advertiser")
     sub.add_argument("--impressions", type=int, default=100, help="per campaign")
@@ -212,11 +231,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_stats, source, output)
     command(_reset, warehouse, output).add_argument("--yes", action="store_true", required=True)
 
-    sub = command(_refresh, source, warehouse)
+    sub = command(_refresh, load)
     sub.add_argument("--restate-since", type=date.fromisoformat, help="recount days from this date")
-    sub = command(_backfill, source, warehouse)
+    sub = command(_backfill, load)
     sub.add_argument("kind", choices=_KINDS)
-    sub.add_argument("month", type=int, help="as YYYYMM")
+    sub.add_argument("months", type=int, nargs="+", help="as YYYYMM")
+    command(_repair, load)
     sub = command(_stream, source, warehouse)
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("landing", help="folder with a subfolder of arriving files per table")
@@ -233,5 +253,5 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("source_dir")
     sub.add_argument("name", choices=QUERIES, metavar="name")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}\n    {q.__doc__.splitlines()[0]}" for name, q in QUERIES.items())
+    sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
     return parser

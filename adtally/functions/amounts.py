@@ -33,7 +33,7 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 
 def floor_to(value: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that does not exceed ``value``."""
-    return value - F.pmod(value, F.lit(step))
+    return value - F.zeroifnull(F.pmod(value, F.lit(step)))
 
 
 def ratio_sort_keys(part: Column, whole: Column) -> list[Column]:

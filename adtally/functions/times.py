@@ -17,6 +17,8 @@ SECOND = 1_000_000
 
 GRAINS = ("day", "week", "month", "year")
 
+_EPOCH = date(1970, 1, 1)
+
 
 def moment(value: date) -> Column:
     """A ``datetime``, or the midnight that starts a ``date``, as a literal."""
@@ -25,10 +27,21 @@ def moment(value: date) -> Column:
 
 def micros(time: str, since: str | None = None) -> Column:
     """Microseconds from another time, by default the start of 1970, to ``time``."""
-    origin = F.col(since) if since else moment(date(1970, 1, 1))
+    origin = F.col(since) if since else moment(_EPOCH)
     return quotient(F.col(time) - origin, F.expr("INTERVAL 1 MICROSECOND"))
 
 
+def to_instant(time: str, zone: str) -> Column:
+    """The instant at which the clocks in ``zone`` show ``time``."""
+    return F.to_utc_timestamp(F.timestamp_micros(micros(time)), zone)
+
+
+def to_wall_time(instant: str, zone: str) -> Column:
+    """What the clocks in ``zone`` show at ``instant``."""
+    elapsed = F.unix_micros(F.from_utc_timestamp(instant, zone))
+    return moment(_EPOCH) + elapsed * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def seconds(count: Column) -> Column:
     """A whole number of seconds as an interval."""
     return count * F.expr("INTERVAL 1 SECOND")

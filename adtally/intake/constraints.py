@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.frames import labelled, literal_rows, repeat_rows, union_all
-from adtally.operators.joins import orphans
+from adtally.operators.joins import join_lookup, orphans
+from adtally.operators.staging import materialize
 from adtally.plans.progress import report
 from adtally.schemas import (
     AD_CLICKS,
@@ -20,6 +23,7 @@ from adtally.schemas import (
     TableSpec,
     schema_of,
 )
+from adtally.session import concurrently
 from adtally.sources.inputs import Sources
 from adtally.sources.tables import Warehouse
 
@@ -31,7 +35,8 @@ _PARENT_OF = {CAMPAIGN.name: ADVERTISER, AD_IMPRESSIONS.name: CAMPAIGN, AD_CLICK
 
 def check_constraints(warehouse: Warehouse, sources: Sources) -> DataFrame:
     """Store each offending row's table, id and rule, and count the ``violations`` of every rule."""
-    offenders = labelled("table_name", {s.name: _offenders(sources, s) for s in SOURCE_TABLES})
+    found = concurrently(warehouse.spark, [partial(_offenders, sources, s) for s in SOURCE_TABLES])
+    offenders = labelled("table_name", {s.name: rows for s, rows in zip(SOURCE_TABLES, found)})
     table = warehouse.table(VIOLATIONS)
     report(VIOLATIONS.name, table.replace(offenders))
 
@@ -57,12 +62,11 @@ def _rule_names(spec: TableSpec) -> list[str]:
 
 
 def _offenders(sources: Sources, spec: TableSpec) -> DataFrame:
-    rows, count = sources.read(spec), F.col("count")
+    rows = sources.read(spec)
     broken = F.array(*(F.when(condition, rule) for rule, condition in _row_rules(spec).items()))
-    repeated = rows.where(F.col("id").isNotNull()).groupBy("id").count().where(count > 1)
     found = [
         rows.select("id", F.explode(broken).alias("rule")).where(F.col("rule").isNotNull()),
-        repeat_rows(repeated, count - 1).select("id", F.lit("duplicate_id").alias("rule")),
+        _surplus_ids(rows).select("id", F.lit("duplicate_id").alias("rule")),
     ]
     if parent := _PARENT_OF.get(spec.name):
         key = f"{parent.name}_id"
@@ -70,3 +74,17 @@ def _offenders(sources: Sources, spec: TableSpec) -> DataFrame:
         dangling = orphans(rows.select("id", key), parents, key, spread_by="id")
         found.append(dangling.select("id", F.lit(f"unknown_{parent.name}").alias("rule")))
     return union_all(found)
+
+
+def _surplus_ids(rows: DataFrame) -> DataFrame:
+    """Each id once for every row that has it beyond the first.
+
+    Sixty-four neighbouring ids share a bit mask, so serial ids shrink before the shuffle. Only the
+    blocks that have more rows than bits are then counted id by id.
+    """
+    ids = rows.select("id", F.shiftright("id", 6).alias("block")).dropna()
+    distinct_ids = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(id & 63))")))
+    blocks = ids.groupBy("block").agg((F.count("*") > distinct_ids).alias("crowded"))
+    suspects = join_lookup(ids, materialize(blocks.where("crowded")), ["block"], spread_by="id")
+    count = F.col("count")
+    return repeat_rows(suspects.groupBy("id").count().where(count > 1), count - 1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.text import parse_time
 from adtally.operators.frames import labelled
+from adtally.operators.joins import within_ids_of
 from adtally.operators.staging import materialize
 from adtally.plans.progress import LoadReport, report
 from adtally.schemas import EVENT_FEED, EVENT_KINDS, TEXT, EventKind, TableSpec, schema_of
@@ -76,7 +77,8 @@ def rejected(messages: DataFrame) -> DataFrame:
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per kind and event id, the message received first; ties go to the smaller message id."""
     first = F.min(F.struct("received_at", "message_id", "campaign_id", "created_at"))
-    return deliveries.groupBy("kind", "id").agg(first.alias("first")).select("kind", "id", "first.*")
+    firsts = deliveries.groupBy("kind", "id").agg(first.alias("first"))
+    return firsts.select("kind", "id", "first.*")
 
 
 def message_statuses(messages: DataFrame) -> DataFrame:
@@ -97,12 +99,13 @@ def merge_messages(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     ``messages`` come from ``parse_messages`` and are read several times. Stored rows never
     change, and merging the same messages again adds nothing. Returns the inserted events.
     """
-    events = first_deliveries(usable(messages)).withColumnRenamed("received_at", "arrived_at")
 
     def insert(kind: EventKind) -> DataFrame:
         table = warehouse.table(kind.source)
-        delivered = events.where(F.col("kind") == kind.name).select(table.spec.columns)
-        fresh = materialize(delivered.join(table.read().select("id"), "id", "left_anti"))
+        deliveries = usable(messages).where(F.col("kind") == kind.name)
+        stored = table.read().where(within_ids_of(deliveries))
+        events = first_deliveries(deliveries).withColumnRenamed("received_at", "arrived_at")
+        fresh = materialize(events.join(stored, "id", "left_anti").select(table.spec.columns))
         report(table.spec.name, table.append(fresh))
         return fresh
 

@@ -11,14 +11,16 @@ WITH trimmed AS (
 ), typed AS (
     SELECT *,
            try_cast(if(id_text SIMILAR TO '[0-9]{1,18}', id_text, NULL) AS BIGINT) AS id,
-           try_cast(if(bid_text SIMILAR TO '-?[0-9]+(\.[0-9]+)?', bid_text, NULL) AS DECIMAL(18, 2)) AS bid,
-           try_cast(if(budget_text SIMILAR TO '-?[0-9]+(\.[0-9]+)?', budget_text, NULL) AS DECIMAL(18, 2))
-               AS budget,
+           try_cast(if(bid_text SIMILAR TO '-?[0-9]+(\.[0-9]+)?', bid_text, NULL)
+                    AS DECIMAL(18, 2)) AS bid,
+           try_cast(if(budget_text SIMILAR TO '-?[0-9]+(\.[0-9]+)?', budget_text, NULL)
+                    AS DECIMAL(18, 2)) AS budget,
            try_cast(if(start_text SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND start_text >= '0001',
                        start_text, NULL) AS DATE) AS start_date,
            try_cast(if(end_text SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND end_text >= '0001',
                        end_text, NULL) AS DATE) AS end_date,
-           try_cast(if(owner_text SIMILAR TO '[0-9]{1,18}', owner_text, NULL) AS BIGINT) AS advertiser_id
+           try_cast(if(owner_text SIMILAR TO '[0-9]{1,18}', owner_text, NULL) AS BIGINT)
+               AS advertiser_id
     FROM trimmed
 ), checked AS (
     SELECT t.*,

@@ -61,7 +61,8 @@ def judge_uploads(uploads: DataFrame, campaign: DataFrame, advertiser: DataFrame
         .select("line_id", F.lit("accepted").alias("verdict"))
     )
     status = F.coalesce("fault", "verdict", F.lit("duplicate_id")).alias("status")
-    return checked.join(winners, "line_id", "left").select("line_id", status, *_TYPED_COLUMNS, "line")
+    judged = checked.join(winners, "line_id", "left")
+    return judged.select("line_id", status, *_TYPED_COLUMNS, "line")
 
 
 def import_uploads(warehouse: Warehouse, uploads: DataFrame, advertiser: DataFrame) -> DataFrame:
@@ -75,9 +76,9 @@ def import_uploads(warehouse: Warehouse, uploads: DataFrame, advertiser: DataFra
 
     rejected = judged.where(~accepted).select("line.*", "status")
     report(quarantine.spec.name, quarantine.append(rejected.subtract(quarantine.read())))
-    now = F.localtimestamp()
+    stamps = dict.fromkeys(["updated_at", "created_at"], F.localtimestamp())
     new_campaigns = judged.where(accepted).withColumns(
-        {"id": F.col("campaign_id"), "name": F.col("line.name"), "updated_at": now, "created_at": now}
+        {"id": F.col("campaign_id"), "name": F.col("line.name"), **stamps}
     )
     report(campaign.spec.name, campaign.append(new_campaigns))
 

@@ -1,8 +1,8 @@
 """Predict a campaign's daily click rate with a logistic regression.
 
-Ids are too many to be features themselves. They enter through their past rates instead: that of
-the advertiser, drawn toward the platform's, and that of the campaign, drawn toward the advertiser's.
-A training day sees only the days before it, so the model learns how far to trust that history.
+Ids are too many to be features themselves. They enter through their past rates instead: the
+advertiser's, drawn toward the platform's, and the campaign's, drawn toward the advertiser's. A
+training day sees only the days before it, so the model learns how far to trust that history.
 """
 
 from __future__ import annotations
@@ -10,25 +10,26 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.counts import campaign_lookup, sums
-from adtally.operators.frames import literal_rows, union_all
+from adtally.operators.frames import literal_rows
 from adtally.operators.joins import join_lookup
+from adtally.operators.staging import materialize
 from adtally.session import concurrently
 
 log = logging.getLogger(__name__)
 
+_COUNTS = ("impressions", "clicks")
 # A past rate counts as much as the rate it is drawn toward once it rests on this many impressions.
 _PRIOR_IMPRESSIONS = 200
+# Features are rounded to this step, so the solver iterates over a grid of bounded size.
+_GRID_STEP = 1 / 16
+_FEATURE_COUNT = 9
 _LEAST_PROBABILITY = 1e-9
-_WEEKDAYS = [f"weekday_{number}" for number in range(1, 7)]
-_FEATURES = ["advertiser_lift", "campaign_lift", "log_bid", *_WEEKDAYS]
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ def examples(traffic: DataFrame, campaign: DataFrame) -> DataFrame:
     """Campaign days with impressions, their clicks capped at that number, and campaign fields."""
     return (
         traffic.where(F.col("impressions") > 0)
-        .withColumn("clicks", F.least("clicks", "impressions"))
+        .withColumn("clicks", F.least(*_COUNTS))
         .join(campaign_lookup(campaign, "advertiser_id", "bid"), "campaign_id")
     )
 
@@ -52,42 +53,37 @@ def examples(traffic: DataFrame, campaign: DataFrame) -> DataFrame:
 class ClickRateModel:
     """The regression, each campaign's counts over the training days, and the rate of those days."""
 
-    regression: PipelineModel
+    regression: LogisticRegressionModel
     history: DataFrame
     base_rate: float
 
     @classmethod
     def fit(cls, training: DataFrame) -> ClickRateModel:
-        impressions, clicks = training.agg(*sums("impressions", "clicks")).first()
         # Half a click and half a miss keep the rate, and the fit, defined whatever the data.
+        impressions, clicks = training.agg(*sums(*_COUNTS)).first()
         base_rate = ((clicks or 0) + 0.5) / ((impressions or 0) + 1)
-        halves = literal_rows(training.sparkSession, [(0, 0.5), (1, 0.5)], "label int, weight double")
-
-        advertiser_days = training.groupBy("advertiser_id", "day").agg(*sums("impressions", "clicks"))
-        known = training.select("*", *_before_each_day("campaign")).join(
-            advertiser_days.select("advertiser_id", "day", *_before_each_day("advertiser")),
-            ["advertiser_id", "day"],
-            "left",
-        )
-        outcomes = _with_features(known, base_rate).selectExpr(
-            *_FEATURES, "stack(2, 1, clicks, 0, impressions - clicks) AS (label, weight)"
+        halves = literal_rows(
+            training.sparkSession,
+            [([0.0] * _FEATURE_COUNT, 1.0, 0.5)],
+            "features array<double>, impressions double, clicks double",
         )
-        pipeline = Pipeline(
-            stages=[
-                VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-                LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5),
-            ]
+        grid = _with_earlier_counts(training).groupBy(_features(base_rate).alias("features"))
+        outcomes = (
+            materialize(grid.agg(*sums(*_COUNTS)))
+            .unionByName(halves)
+            .selectExpr("features", "stack(2, 1, clicks, 0, impressions - clicks) AS (label, rows)")
+            .withColumn("features", array_to_vector("features"))
         )
-        weighted = union_all([outcomes.where(F.col("weight") > 0), halves]).fillna(0)
-        history = training.groupBy("campaign_id", "advertiser_id").agg(*sums("impressions", "clicks"))
-        return cls(pipeline.fit(weighted), history, base_rate)
+        regression = LogisticRegression(weightCol="rows", regParam=1e-4, tol=1e-5).fit(outcomes)
+        history = training.groupBy("campaign_id", "advertiser_id").agg(*sums(*_COUNTS))
+        return cls(regression, history, base_rate)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ClickRateModel:
         return cls(
-            PipelineModel.load(f"{folder}/regression"),
+            LogisticRegressionModel.load(f"{folder}/regression"),
             spark.read.parquet(f"{folder}/history"),
-            spark.read.parquet(f"{folder}/base_rate").first()[0],
+            spark.read.parquet(f"{folder}/base_rate").first().base_rate,
         )
 
     def save(self, folder: str) -> None:
@@ -106,12 +102,13 @@ class ClickRateModel:
         rows = days
         for level in ("advertiser", "campaign"):
             totals = self.history.groupBy(f"{level}_id").agg(
-                *(F.sum(count).alias(f"{level}_{count}") for count in ("impressions", "clicks"))
+                *(F.sum(count).alias(f"{level}_{count}") for count in _COUNTS)
             )
             rows = join_lookup(rows, totals, [f"{level}_id"], "campaign_id", "left")
-        scored = self.regression.transform(_with_features(rows, self.base_rate))
+        rows = rows.withColumn("features", array_to_vector(_features(self.base_rate)))
         probability = F.greatest(vector_to_array("probability")[1], F.lit(_LEAST_PROBABILITY))
         probability = F.least(probability, F.lit(1 - _LEAST_PROBABILITY))
+        scored = self.regression.transform(rows)
         return scored.select(*days.columns, probability.alias("click_probability"))
 
     def evaluate(self, scored: DataFrame) -> LogLosses:
@@ -127,26 +124,38 @@ class ClickRateModel:
         return result
 
 
-def _before_each_day(level: str) -> list[Column]:
-    earlier = Window.partitionBy(f"{level}_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return [F.sum(count).over(earlier).alias(f"{level}_{count}") for count in ("impressions", "clicks")]
+def _with_earlier_counts(days: DataFrame) -> DataFrame:
+    """Add the campaign's and the advertiser's counts over the days before each row's."""
+
+    def earlier(level: str) -> list[Column]:
+        timeline = Window.partitionBy(f"{level}_id").orderBy("day")
+        before = timeline.rowsBetween(Window.unboundedPreceding, -1)
+        return [F.sum(count).over(before).alias(f"{level}_{count}") for count in _COUNTS]
+
+    keys = ["advertiser_id", "day"]
+    advertisers = days.groupBy(keys).agg(*sums(*_COUNTS)).select(*keys, *earlier("advertiser"))
+    joined = join_lookup(days, advertisers, keys, "campaign_id", "left")
+    return joined.select("*", *earlier("campaign"))
+
 
+def _features(base_rate: float) -> Column:
+    """The advertiser's lift over the platform, the campaign's over that, bid and weekday."""
 
-def _with_features(rows: DataFrame, base_rate: float) -> DataFrame:
     def drawn_toward(prior: Column, level: str) -> Column:
-        impressions, clicks = (F.zeroifnull(f"{level}_{c}") for c in ("impressions", "clicks"))
+        impressions, clicks = (F.zeroifnull(f"{level}_{count}") for count in _COUNTS)
         return (clicks + prior * _PRIOR_IMPRESSIONS) / (impressions + _PRIOR_IMPRESSIONS)
 
     def log_odds(rate: Column) -> Column:
-        return F.log(rate) - F.log1p(-rate)
+        return F.log((rate + _LEAST_PROBABILITY) / (1 - rate + _LEAST_PROBABILITY))
 
     platform = F.lit(base_rate)
     advertiser = drawn_toward(platform, "advertiser")
-    return rows.withColumns(
-        {
-            "advertiser_lift": log_odds(advertiser) - log_odds(platform),
-            "campaign_lift": log_odds(drawn_toward(advertiser, "campaign")) - log_odds(advertiser),
-            "log_bid": F.log1p(F.greatest("bid", F.lit(0))),
-            **{name: (F.weekday("day") == n).cast("double") for n, name in enumerate(_WEEKDAYS, 1)},
-        }
+    measures = [
+        log_odds(advertiser) - log_odds(platform),
+        log_odds(drawn_toward(advertiser, "campaign")) - log_odds(advertiser),
+        F.log1p(F.greatest("bid", F.lit(0))),
+    ]
+    return F.array(
+        *(F.rint(measure / _GRID_STEP) * _GRID_STEP for measure in measures),
+        *((F.weekday("day") == weekday).cast("double") for weekday in range(1, 7)),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.times import moment
-from adtally.operators.counts import campaign_lookup, daily_counts
+from adtally.operators.counts import campaign_lookup, daily_counts, sums
 from adtally.operators.staging import materialize
 
 log = logging.getLogger(__name__)
@@ -41,56 +41,16 @@ def forecast_week(impressions: DataFrame, campaign: DataFrame, start: date) -> D
     Besides the ``forecast``, which uses nothing created from ``start`` on, a row has the day's
     ``actual`` count and that of ``last_week``.
     """
-    campaigns = _active_campaigns(impressions, campaign, start)
-    offset, day, past = F.col("offset"), F.col("day"), F.col("past")
-    outside = (
-        F.when(day < F.col("start_date"), F.greatest(F.datediff(day, "start_date"), F.lit(-_FRINGE_DAYS)))
-        .when(day > F.col("end_date"), F.least(F.datediff(day, "end_date"), F.lit(_FRINGE_DAYS)))
-        .otherwise(0)
-    )
-
-    def count_at(position: Column) -> Column:
-        return F.coalesce(F.col("counts")[position], F.lit(0))
-
-    def over_past(aggregate: Column) -> Column:
-        return aggregate.over(Window.partitionBy("campaign_id"))
-
-    days = (
-        campaigns.repartition("campaign_id")
-        .withColumn("offset", F.explode(F.sequence(F.lit(-HISTORY_DAYS), F.lit(HORIZON_DAYS - 1))))
-        .withColumn("day", F.date_add(F.lit(start), offset))
-        .select(
-            "campaign_id",
-            "day",
-            F.weekday(day).alias("weekday"),
-            outside.alias("outside"),
-            F.when(offset < 0, count_at(offset)).alias("past"),
-            count_at(offset).alias("actual"),
-            count_at(offset - 7).alias("last_week"),
-        )
-    )
-
-    in_flight = F.col("outside") == 0
-    evidence = days.withColumn("usual", over_past(F.avg(F.when(in_flight, past)))).dropna(
-        subset=["past", "usual"]
-    )
-    pooled = materialize(evidence.groupBy("weekday", "outside").agg(F.sum(past).alias("past"), F.sum("usual").alias("usual")))
-
-    def factors(rows: DataFrame, key: str) -> DataFrame:
-        factor = (F.sum("past") + 1) / (F.sum("usual") + 1)
-        return F.broadcast(rows.groupBy(key).agg(factor.alias(f"{key}_factor")))
-
-    exposure = F.coalesce("weekday_factor", F.lit(1.0)) * F.coalesce("outside_factor", F.lit(1.0))
+    days = _with_exposure(_campaign_days(_active_campaigns(impressions, campaign, start), start))
+    past, exposure = F.col("past"), F.col("exposure")
 
     def level(counts: Column) -> Column:
-        return over_past(F.sum(counts)) / over_past(F.sum(F.when(past.isNotNull(), exposure)))
+        return _mean_of_past(counts) / _mean_of_past(exposure)
 
     # A spike says little about next week, so a past day counts for about twice its due at most.
-    calmed = F.when(past.isNotNull(), F.least(past, F.col("rough_level") * exposure * 2 + 3))
+    calmed = F.least(past, F.col("rough_level") * exposure * 2 + 3)
     return (
-        days.join(factors(pooled.where(in_flight), "weekday"), "weekday", "left")
-        .join(factors(pooled, "outside"), "outside", "left")
-        .withColumn("rough_level", level(past))
+        days.withColumn("rough_level", level(past))
         .withColumn("forecast", level(calmed) * exposure)
         .where(past.isNull())
         .select("campaign_id", "day", "actual", "last_week", "forecast")
@@ -122,3 +82,56 @@ def _active_campaigns(impressions: DataFrame, campaign: DataFrame, start: date)
         .where("active")
         .join(campaign_lookup(campaign, "start_date", "end_date"), "campaign_id")
     )
+
+
+def _campaign_days(campaigns: DataFrame, start: date) -> DataFrame:
+    """A row for every day of the history and the horizon; ``past`` is null in the horizon.
+
+    ``outside`` is the number of days after the flight, negative before it and 0 within.
+    """
+    offset = F.col("offset")
+    early = F.least(F.datediff("day", "start_date"), F.lit(0))
+    late = F.greatest(F.datediff("day", "end_date"), F.lit(0))
+    outside = F.greatest(early, F.lit(-_FRINGE_DAYS)) + F.least(late, F.lit(_FRINGE_DAYS))
+
+    def count_at(position: Column) -> Column:
+        return F.zeroifnull(F.col("counts")[position])
+
+    # Shuffling before the rows multiply serves the windows that follow at a fraction of the cost.
+    return (
+        campaigns.repartition("campaign_id")
+        .withColumn("offset", F.explode(F.sequence(F.lit(-HISTORY_DAYS), F.lit(HORIZON_DAYS - 1))))
+        .withColumn("day", F.date_add(F.lit(start), offset))
+        .select(
+            "campaign_id",
+            "day",
+            F.weekday("day").alias("weekday"),
+            outside.alias("outside"),
+            F.when(offset < 0, count_at(offset)).alias("past"),
+            count_at(offset).alias("actual"),
+            count_at(offset - 7).alias("last_week"),
+        )
+    )
+
+
+def _with_exposure(days: DataFrame) -> DataFrame:
+    """Add the product of both factors. Each compares past days with their campaigns' usual one."""
+    in_flight = F.col("outside") == 0
+    # At most 7 weekdays times 17 positions relative to the flight.
+    pooled = materialize(
+        days.withColumn("usual", _mean_of_past(F.when(in_flight, F.col("past"))))
+        .dropna(subset=["past", "usual"])
+        .groupBy("weekday", "outside")
+        .agg(*sums("past", "usual"))
+    )
+    exposure = F.lit(1.0)
+    for key, evidence in (("weekday", pooled.where(in_flight)), ("outside", pooled)):
+        factor = ((F.sum("past") + 1) / (F.sum("usual") + 1)).alias(f"{key}_factor")
+        days = days.join(F.broadcast(evidence.groupBy(key).agg(factor)), key, "left")
+        exposure *= F.coalesce(f"{key}_factor", F.lit(1.0))
+    return days.withColumn("exposure", exposure)
+
+
+def _mean_of_past(value: Column) -> Column:
+    known = F.when(F.col("past").isNotNull(), value)
+    return F.avg(known).over(Window.partitionBy("campaign_id"))

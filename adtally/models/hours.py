@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.vectors import array_literal, array_of, dot
 from adtally.operators.counts import sums
 from adtally.operators.staging import materialize
 
-HOURS = range(24)
+HOURS = 24
 
 
 def per_hour(count: str) -> Column:
-    """An aggregate that lays a count out as an array over the 24 values of ``hour``."""
-    return F.expr(f"array({', '.join(f'sum(if(hour = {h}, {count}, 0))' for h in HOURS)})")
+    """An aggregate that lays a count out as an array over the values of ``hour``."""
+    return array_of(f"sum(if(hour = {{i}}, {count}, 0))", HOURS)
 
 
 def hour_adjusted_ctr(cells: DataFrame, iterations: int = 20) -> DataFrame:
@@ -29,6 +27,8 @@ def hour_adjusted_ctr(cells: DataFrame, iterations: int = 20) -> DataFrame:
     With a campaign's hours in one row, its rate follows from that row and the 24 factors. An
     iteration is then one scan that sums 24 numbers, and the rates are never stored or joined.
     """
+    if iterations < 1:
+        raise ValueError(f"at least one iteration is needed, got {iterations}")
     campaigns = materialize(
         cells.where(F.col("impressions") > 0)
         .groupBy("campaign_id")
@@ -38,25 +38,19 @@ def hour_adjusted_ctr(cells: DataFrame, iterations: int = 20) -> DataFrame:
             per_hour("clicks").alias("clicked"),
         )
     )
-    shown, clicked = np.split(_hourly_sums(campaigns, F.concat("shown", "clicked"), F.lit(1), 48), 2)
-    factors = np.ones(len(HOURS))
+    shown, clicked = _hourly_sums(campaigns, "shown[{i}]", "clicked[{i}]")
+    factors = np.ones(HOURS)
     for _ in range(iterations):
-        rate = _rate_given(factors)
-        expected = _hourly_sums(campaigns, F.col("shown"), rate, len(HOURS))
-        factors = np.divide(clicked, expected, out=np.zeros(len(HOURS)), where=expected > 0)
-    mean_factor = float(factors @ shown / max(shown.sum(), 1))
-    return campaigns.select(
-        "campaign_id", "impressions", "clicks", (rate * 100 * mean_factor).alias("adjusted_ctr")
-    )
+        rate = F.zeroifnull(F.try_divide("clicks", dot("shown", array_literal(factors, "double"))))
+        (expected,) = _hourly_sums(campaigns.withColumn("rate", rate), "shown[{i}] * rate")
+        factors = np.divide(clicked, expected, out=np.zeros(HOURS), where=expected > 0)
 
-
-def _rate_given(factors: Sequence[float]) -> Column:
-    weights = F.from_json(F.lit(json.dumps(list(factors))), "array<double>")
-    exposure = F.aggregate(F.zip_with("shown", weights, lambda n, f: n * f), F.lit(0.0), lambda a, b: a + b)
-    return F.coalesce(F.try_divide("clicks", exposure), F.lit(0.0))
+    mean_factor = float(factors @ shown / max(shown.sum(), 1))
+    adjusted = rate * 100 * mean_factor
+    return campaigns.select("campaign_id", "impressions", "clicks", adjusted.alias("adjusted_ctr"))
 
 
-def _hourly_sums(campaigns: DataFrame, values: Column, weight: Column, size: int) -> np.ndarray:
-    rows = campaigns.select(values.alias("v"), weight.alias("w"))
-    total = F.expr(f"array({', '.join(f'coalesce(sum(v[{i}] * w), 0)' for i in range(size))})")
-    return np.array(rows.agg(total).first()[0], dtype=float)
+def _hourly_sums(campaigns: DataFrame, *terms: str) -> np.ndarray:
+    """For each SQL term, its sum over all campaigns in every hour ``{i}``."""
+    totals = [array_of(f"coalesce(sum({term}), 0)", HOURS) for term in terms]
+    return np.array(campaigns.agg(F.array(*totals).alias("totals")).collect()[0].totals, float)

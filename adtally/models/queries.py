@@ -26,7 +26,7 @@ from adtally.sources.tables import Warehouse
 
 
 def smoothed_campaign_ctr(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every campaign's click-through rate, drawn toward a prior so that small ones stay sensible."""
+    """Every campaign's click-through rate, drawn toward a prior to steady the small ones."""
     sources = Sources.in_folder(spark, source_dir)
     counts = lifetime_counts(impressions=sources.impressions, clicks=sources.clicks)
     counts = materialize(for_every_campaign(campaign_lookup(sources.campaign), counts))
@@ -46,7 +46,7 @@ def click_rate_model(
     model_dir: str | None = None,
     train_before: date = date(2025, 2, 1),
 ) -> DataFrame:
-    """Train and store a click rate model, then score the later campaign days with the stored one."""
+    """Train and store a click rate model, then load it and score the later campaign days."""
     sources = Sources.in_folder(spark, source_dir)
     traffic = daily_counts(impressions=sources.impressions, clicks=sources.clicks)
     days = materialize(click_rate.examples(traffic, sources.campaign))
@@ -75,8 +75,9 @@ def campaign_segments(
 ) -> DataFrame:
     """Sort campaigns into four segments by their delivery hours, and store the segments' means."""
     sources = Sources.in_folder(spark, source_dir)
-    cells = of_known_campaigns(hour_of_day_counts(impressions=sources.impressions), sources.campaign)
-    assigned = segments.assign_segments(materialize(segments.delivery_profiles(cells)), seed=seed)
+    cells = hour_of_day_counts(impressions=sources.impressions)
+    profiles = of_known_campaigns(segments.delivery_profiles(cells), sources.campaign)
+    assigned = segments.assign_segments(materialize(profiles), seed=seed)
     table = Warehouse.at(spark, warehouse_dir).table(segments.SEGMENT_PROFILES)
     table.replace(segments.segment_profiles(assigned))
     return segments.with_distance(assigned, table.read())

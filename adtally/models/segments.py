@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from adtally.functions.vectors import array_of, squared_distance
 from adtally.models.hours import HOURS, per_hour
 from adtally.operators.counts import sums
 from adtally.operators.staging import cached, materialize
 from adtally.schemas import DOUBLE, INT, LONG, TableSpec, schema_of
+from adtally.session import concurrently
 
 SEGMENT_PROFILES = TableSpec(
     "segment_profiles", schema_of(segment=INT, campaigns=LONG, mean_profile=ArrayType(DOUBLE))
@@ -39,30 +42,25 @@ def assign_segments(profiles: DataFrame, k: int = 4, seed: int = 0, starts: int
         return profiles.withColumn("segment", F.lit(0))
     # The random start of k-means depends on how rows are laid out, so the layout is fixed here.
     tasks = math.ceil(size / _PROFILES_PER_TASK)
-    shares = [f"share_{hour}" for hour in HOURS]
-    laid_out = (
-        profiles.repartition(tasks, "campaign_id")
-        .sortWithinPartitions("campaign_id")
-        .selectExpr("*", *(f"profile[{hour}] AS {name}" for hour, name in zip(HOURS, shares)))
-    )
-    points = VectorAssembler(inputCols=shares, outputCol="features").transform(laid_out)
-    with cached(points.drop(*shares)) as points:
+    laid_out = profiles.repartition(tasks, "campaign_id").sortWithinPartitions("campaign_id")
+    with cached(laid_out.withColumn("features", array_to_vector("profile"))) as points:
         kmeans = KMeans(k=k, predictionCol="segment", initSteps=5, maxIter=200, tol=1e-6)
-        models = [kmeans.setSeed(seed * starts + start).fit(points) for start in range(starts)]
+        seeds = range(seed * starts, (seed + 1) * starts)
+        runs = [partial(kmeans.fit, points, {kmeans.seed: each}) for each in seeds]
+        models = concurrently(points.sparkSession, runs)
         best = min(models, key=lambda model: model.summary.trainingCost)
         return materialize(best.transform(points).drop("features"))
 
 
 def segment_profiles(assigned: DataFrame) -> DataFrame:
     """The size and the unweighted mean profile of each segment."""
-    mean = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)})")
-    return assigned.groupBy("segment").agg(F.count("*").alias("campaigns"), mean.alias("mean_profile"))
+    mean = array_of("avg(profile[{i}])", HOURS).alias("mean_profile")
+    return assigned.groupBy("segment").agg(F.count("*").alias("campaigns"), mean)
 
 
 def with_distance(assigned: DataFrame, segments: DataFrame) -> DataFrame:
     """Each campaign with its squared distance to its segment's mean, of which there are ``k``."""
-    gaps = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
+    distance = squared_distance("profile", "mean_profile")
     return assigned.join(F.broadcast(segments), "segment").select(
         "campaign_id", "impressions", "segment", distance.alias("distance")
     )

@@ -24,7 +24,8 @@ def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame`` this starts no Python workers."""
     records = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(records.cast(f"array<struct<{schema}>>")))
+    typed = records.cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:

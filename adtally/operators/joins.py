@@ -11,12 +11,19 @@ from adtally.session import shuffle_partitions
 # Keys above this share of a sample of the rows are salted. At most 1 / HOT_SHARE keys can be.
 HOT_SHARE = 0.002
 _SAMPLE_FRACTION = 0.02
+# Estimated bytes of a lookup that one task may hash; a larger share is sorted, which can spill.
+_HASHABLE_BYTES = 16 * 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which rests on file sizes and runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's broadcast limit."""
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def join_lookup(
@@ -24,22 +31,29 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key.
 
-    A lookup within the broadcast limit is broadcast. Beyond it both sides are shuffled: the rows
-    of each hot key, null included, are spread over all partitions by a hash of their
-    ``spread_by`` column, and that key's lookup rows are copied to meet them. The sample that
-    finds the hot keys affects the balance only, never the result. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the broadcast
+    limit is broadcast. Beyond it both sides are shuffled: the rows of each hot key, null included,
+    are spread over all partitions by a hash of their ``spread_by`` column, and that key's lookup
+    rows are copied to meet them. Milder skew is left to adaptive execution.
+
+    Hot keys come from a sample, so ``rows`` should be cheap to compute twice. The sample affects
+    the balance only, never the result.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    key_hash = F.xxhash64(*keys)
+    # Equal keys hash alike only in one type, so both sides use the type they are compared in.
+    common = rows.select(keys).union(lookup.select(keys)).schema
+    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+    partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
     is_hot = key_hash.isin(sample.freqItems(["key"], HOT_SHARE).first()[0])
-    salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, 4 * partitions).otherwise(1)
 
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salted = rows.withColumn("_salt", F.zeroifnull(F.pmod(F.hash(spread_by), salts)))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if estimated_bytes(lookup) <= partitions * _HASHABLE_BYTES:
+        copied = copied.hint("shuffle_hash")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -54,3 +68,12 @@ def orphans(rows: DataFrame, parents: DataFrame, key: str, spread_by: str) -> Da
         return rows.join(F.broadcast(parents), key, "left_anti")
     missing = rows.select(key).distinct().join(parents.distinct(), key, "left_anti")
     return join_lookup(rows, materialize(missing), [key], spread_by, "left_semi")
+
+
+def within_ids_of(fresh: DataFrame) -> Column:
+    """A filter on the range of ``id`` in some fresh rows.
+
+    Ids grow with time, so it lets a join with a long history skip most of that history's files.
+    """
+    low, high = fresh.agg(F.min("id"), F.max("id")).first()
+    return F.col("id").between(F.lit(low), F.lit(high))

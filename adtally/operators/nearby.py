@@ -45,7 +45,9 @@ class Lookback:
 
 def on_timeline(events: DataFrame) -> DataFrame:
     """``id``, ``campaign_id`` and ``at`` of the events that have a campaign and a time."""
-    return placed(events).select("id", "campaign_id", micros("created_at").alias("at"))
+    # With a column that cannot be null, joins add no null checks that would compute it again.
+    at = F.zeroifnull(micros("created_at"))
+    return placed(events).select("id", "campaign_id", at.alias("at"))
 
 
 def near_probes(events: DataFrame, probes: DataFrame, lookback: Lookback) -> DataFrame:
@@ -70,7 +72,9 @@ def latest_event(probes: DataFrame, events: DataFrame, lookback: Lookback) -> Da
     )
     questions = probes.select(INSTANT).distinct()
     questions = questions.select(
-        "*", lookback.buckets_seen_from(at).alias("bucket"), (at - lookback.nearest).alias("position")
+        *INSTANT,
+        lookback.buckets_seen_from(at).alias("bucket"),
+        (at - lookback.nearest).alias("position"),
     )
     return (
         union_all([candidates, questions])
@@ -78,7 +82,10 @@ def latest_event(probes: DataFrame, events: DataFrame, lookback: Lookback) -> Da
         .where(F.col("event.event_at") >= at - lookback.farthest)
         .select(*INSTANT, "event.*")
         .groupBy(INSTANT)
-        .agg(F.max_by("event_id", "event_at").alias("event_id"), F.max("event_at").alias("event_at"))
+        .agg(
+            F.max_by("event_id", "event_at").alias("event_id"),
+            F.max("event_at").alias("event_at"),
+        )
     )
 
 

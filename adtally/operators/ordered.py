@@ -8,13 +8,13 @@ slice carries the result across the cuts. There are at most as many slices as sh
 from __future__ import annotations
 
 import itertools
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.functions.vectors import array_literal
 from adtally.operators.staging import materialize
 
 SLICE = "_slice"
@@ -36,7 +36,8 @@ class Fold:
 
 def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Prepare rows for ``running``. ``keys`` and ``order`` together must identify a row."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*keys, *order)
+    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
@@ -90,4 +91,4 @@ def running_totals(
 def per_slice(values: Mapping[int, int], value_type: str = "bigint") -> Column:
     """The constant that ``values`` holds for the row's slice."""
     dense = [values.get(number) for number in range(max(values, default=0) + 1)]
-    return F.from_json(F.lit(json.dumps(dense)), f"array<{value_type}>")[F.col(SLICE)]
+    return array_literal(dense, value_type)[F.col(SLICE)]

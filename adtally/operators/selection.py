@@ -52,5 +52,6 @@ def rows_at_ranks(
         rows = join_lookup(rows, targets.select(path), path, "id", "left_semi")
         if targets.where(size > sortable_rows).isEmpty():
             break
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(path).orderBy(order, "id")))
+    within_cell = Window.partitionBy(path).orderBy(order, "id")
+    ranked = rows.withColumn("rank", F.row_number().over(within_cell))
     return ranked.join(targets, [*path, "rank"]).drop("rank", "_size", *path[len(keys) :])

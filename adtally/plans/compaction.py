@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
@@ -35,12 +35,11 @@ def compact(
 
     The new files take the place of the old ones in one step, so a stop loses and doubles nothing.
     """
-    # The range shuffle below does the clustering.
-    table = warehouse.table(replace(spec, cluster_by=None))
+    table = warehouse.table(spec)
     rows = table.read(months)
     files_before, count = len(rows.inputFiles()), rows.count()
     if count:
-        # Use the cores there are, but never cut a table into more pieces than it came in.
+        # A small table still uses the idle cores, as long as that leaves far fewer files.
         cores = min(warehouse.spark.sparkContext.defaultParallelism, files_before // 4)
         tasks = max(math.ceil(count / rows_per_file), cores)
         # The old position breaks ties, so even a long run of equal rows is split between tasks.

@@ -58,5 +58,6 @@ def publish_daily(warehouse: Warehouse, database: Database, kind: EventKind) ->
 
 def both_daily_tables(holder: Warehouse | Database) -> DataFrame:
     """The stored counts of both kinds as ``kind``, ``campaign_id``, ``day`` and ``events``."""
-    tables = {k.name: holder.read(k.daily).toDF("campaign_id", "day", "events") for k in EVENT_KINDS}
+    columns = ["campaign_id", "day", "events"]
+    tables = {kind.name: holder.read(kind.daily).toDF(*columns) for kind in EVENT_KINDS}
     return labelled("kind", tables)

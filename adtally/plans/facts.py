@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adtally.functions.times import floor_time, moment
 from adtally.operators.counts import campaign_lookup, placed
 from adtally.operators.joins import join_lookup, orphans
+from adtally.operators.staging import materialize
 from adtally.plans.progress import LoadReport, cutoff_of, report
 from adtally.schemas import (
     AD_CLICKS,
@@ -53,7 +54,7 @@ def load_facts(warehouse: Warehouse, sources: Sources, kind: EventKind) -> LoadR
     """Append the events created after the latest stored second has ended.
 
     This reads little, but an event that arrives late or follows one with a clock set ahead is
-    never loaded. ``backfill_month`` repairs that, and ``load_tracked_impressions`` and the
+    never loaded. The ``repair`` module mends that, and ``load_tracked_impressions`` and the
     streaming jobs avoid it.
     """
     table = warehouse.table(kind.facts)
@@ -62,19 +63,6 @@ def load_facts(warehouse: Warehouse, sources: Sources, kind: EventKind) -> LoadR
     return report(table.spec.name, table.append(facts), cutoff)
 
 
-def backfill_month(
-    warehouse: Warehouse, sources: Sources, kind: EventKind, month: int
-) -> LoadReport:
-    """Replace the facts of one month, given as ``year * 100 + month``, from the source."""
-    start = moment(date(*divmod(month, 100), 1))
-    created = F.col("created_at")
-    events = sources.read(kind.source)
-    events = events.where((created >= start) & (created < start + F.expr("INTERVAL 1 MONTH")))
-    table = warehouse.table(kind.facts)
-    written = table.replace(facts_of(events, sources.campaign, kind.facts), [month])
-    return report(table.spec.name, written)
-
-
 def load_tracked_impressions(
     warehouse: Warehouse, sources: Sources, arrived_since: datetime | None = None
 ) -> list[LoadReport]:
@@ -88,20 +76,18 @@ def load_tracked_impressions(
     run = int(facts.steps.get(_TRACKED_LOAD, 0)) + 1
     facts.step = {_TRACKED_LOAD: str(run)}
 
-    arrivals = placed(sources.impressions)
+    pending, campaign = placed(sources.impressions), sources.campaign
     if arrived_since:
         arrived = F.col("arrived_at")
-        arrivals = arrivals.where(arrived.isNull() | (arrived >= moment(arrived_since)))
-    pending = arrivals.join(held.read().select("id"), "id", "left_anti").unionByName(held.read())
-
-    months = None
-    if arrived_since and facts.partitions:
+        pending = pending.where(arrived.isNull() | (arrived >= moment(arrived_since)))
+    if run > 1:
+        pending = pending.unionByName(held.read())
         months = facts.partitions_of(pending.select(F.col("created_at").alias("timestamp")))
-    campaign = sources.campaign
-    fresh = (
-        facts_of(pending, campaign, TRACKED_IMPRESSIONS)
-        .withColumns({"impression_id": F.col("id"), "load_run": F.lit(run)})
-        .join(facts.read(months).select("impression_id"), "impression_id", "left_anti")
+        loaded = facts.read(months).select(F.col("impression_id").alias("id"))
+        pending = materialize(pending.dropDuplicates(["id"]).join(loaded, "id", "left_anti"))
+
+    fresh = facts_of(pending, campaign, TRACKED_IMPRESSIONS).withColumns(
+        {"impression_id": F.col("id"), "load_run": F.lit(run)}
     )
     unknown = orphans(pending, campaign_lookup(campaign), "campaign_id", spread_by="id")
     # The facts go first: a stop between the writes holds a loaded row once more, and loses none.
@@ -115,4 +101,5 @@ def clicks_after(sources: Sources, cutoff: datetime) -> DataFrame:
     """Extract the known campaigns' clicks created strictly after ``cutoff``, at full precision."""
     owners = campaign_lookup(sources.campaign, "advertiser_id")
     clicks = join_lookup(sources.read(AD_CLICKS, cutoff), owners, ["campaign_id"], spread_by="id")
-    return clicks.select(F.col("id").alias("click_id"), "advertiser_id", "campaign_id", "created_at")
+    click_id = F.col("id").alias("click_id")
+    return clicks.select(click_id, "advertiser_id", "campaign_id", "created_at")

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.amounts import as_double
+from adtally.operators.counts import side_by_side
 from adtally.operators.frames import labelled
-from adtally.plans import daily, dimensions, facts, versions
+from adtally.plans import daily, dimensions, facts, repair, versions
 from adtally.plans.progress import LoadReport
 from adtally.plans.refresh import inventory, refresh
 from adtally.schemas import CAMPAIGN_DIMENSION, CLICK, EVENT_KINDS, IMPRESSION, EventKind
@@ -227,7 +228,7 @@ def backfill_month(
     warehouse, sources = _open(spark, source_dir, warehouse_dir)
     facts.load_facts(warehouse, sources.as_of(first_run_at), IMPRESSION)
     states = {"rows_before": warehouse.table(IMPRESSION.facts).scan()}
-    facts.backfill_month(warehouse, sources, IMPRESSION, month)
+    repair.backfill_facts(warehouse, sources, IMPRESSION, [month])
     states["rows_after"] = warehouse.table(IMPRESSION.facts).scan()
     return (
         labelled("state", states)
@@ -236,6 +237,26 @@ def backfill_month(
     )
 
 
+def repair_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    first_run_at: datetime = FIRST_RUN_AT,
+) -> DataFrame:
+    """Stored events per table and month, before and after two refreshes' losses are repaired."""
+    warehouse, sources = _open(spark, source_dir, warehouse_dir)
+    refresh(warehouse, sources.as_of(first_run_at))
+    refresh(warehouse, sources)
+
+    def stored(events: str) -> DataFrame:
+        months = inventory(warehouse).where(F.col("events") > 0)
+        return months.select("table_name", "month", F.col("events").alias(events))
+
+    before = stored("events_before")
+    concurrently(spark, [partial(repair.repair, warehouse, sources, kind) for kind in EVENT_KINDS])
+    return side_by_side(["table_name", "month"], before, stored("events_after"))
+
+
 def publish_to_database(
     spark: SparkSession,
     source_dir: str,

@@ -52,8 +52,8 @@ def current_prices(campaign: DataFrame, updates: DataFrame) -> DataFrame:
 
 def with_new_campaigns(campaign: DataFrame, updates: DataFrame) -> DataFrame:
     """The campaign table as it is, plus the campaigns that only the updates know."""
-    unseen = latest(updates).join(campaign.select(F.col("id").alias("campaign_id")), "campaign_id", "left_anti")
-    return campaign.unionByName(as_campaigns(unseen))
+    unseen = as_campaigns(latest(updates)).join(campaign, "id", "left_anti")
+    return campaign.unionByName(unseen)
 
 
 def price_history(campaign: DataFrame, updates: DataFrame) -> DataFrame:

@@ -66,5 +66,9 @@ def click_bursts(
     unexplained = materialize(compared.where(F.col("recent_clicks") > F.col("recent_impressions")))
     timed = clicks.withColumn("at", micros("created_at"))
     return join_lookup(timed, unexplained, INSTANT, spread_by="id").select(
-        F.col("id").alias("click_id"), "campaign_id", "created_at", "recent_clicks", "recent_impressions"
+        F.col("id").alias("click_id"),
+        "campaign_id",
+        "created_at",
+        "recent_clicks",
+        "recent_impressions",
     )

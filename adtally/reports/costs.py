@@ -33,7 +33,7 @@ def cost_per_click(counts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def stale_dimension_cost(counts: DataFrame, stored: DataFrame, current: DataFrame) -> DataFrame:
-    """Cost and budget use under two states of the dimension, for the campaigns where they differ."""
+    """Cost and budget use under two states of the dimension, where those differ."""
     states = {"stored": stored, "current": current}
     old, new = (
         dimension.select("campaign_id", F.struct("bid", "budget").alias(state))
@@ -53,7 +53,7 @@ def advertiser_rollup(counts: DataFrame, campaign: DataFrame) -> DataFrame:
     has_owner = F.col("advertiser_id").isNotNull()
     owned = campaign_lookup(campaign, "advertiser_id", "bid").where(has_owner)
     # This row without an owner makes the grand total appear even when there are no campaigns.
-    zeros = literal_rows(counts.sparkSession, [(0, 0, 0)], "impressions long, clicks long, cost int")
+    zeros = literal_rows(counts.sparkSession, [(0, 0, 0)], "impressions int, clicks int, cost int")
     level = F.array(*map(F.lit, ("campaign", "advertiser", "total")))[F.bit_count(F.grouping_id())]
     return (
         union_all([for_every_campaign(owned, counts).withColumn("cost", cost_at()), zeros])
@@ -118,7 +118,8 @@ def spend_at_event_time(
     # A version counts no impressions, which sorts it before those of its own instant.
     keys, order = ["campaign_id"], ["at", "impressions"]
     in_force = Fold(F.max, F.when(F.col("impressions") == 0, F.struct("at", "bid")))
-    priced = running(sliced(union_all([versions, shown]), keys, order), keys, order, version=in_force)
+    timeline = sliced(union_all([versions, shown]), keys, order)
+    priced = running(timeline, keys, order, version=in_force)
     unpriced = F.when(F.col("version").isNull(), F.col("impressions")).otherwise(0)
     days = (
         priced.where(F.col("impressions") > 0)

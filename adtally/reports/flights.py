@@ -16,11 +16,11 @@ from adtally.plans.dimensions import CALENDAR_END, CALENDAR_START, calendar
 from adtally.schemas import LONG
 
 # A day number further out than that of any date.
-_OPEN_END = 2**31
+_OPEN_END = 2**31 - 1
 
 
 def within_calendar(campaigns: DataFrame) -> DataFrame:
-    """The campaigns whose flight meets the calendar, with the ``first_day`` and ``last_day`` there."""
+    """The campaigns whose flight meets the calendar, from ``first_day`` to ``last_day``."""
     overlap = {
         "first_day": F.greatest("start_date", F.lit(CALENDAR_START.date())),
         "last_day": F.least("end_date", F.lit(CALENDAR_END.date())),
@@ -37,7 +37,7 @@ def impressions_with_flight(impressions: DataFrame, campaign: DataFrame) -> Data
 
 
 def flight_compliance(impressions: DataFrame, campaign: DataFrame) -> DataFrame:
-    """Each campaign's impressions before, in and after its flight, and the cost of those outside."""
+    """Each campaign's impressions before, in and after its flight, and the cost outside it."""
     day = F.col("day")
     phase = (
         F.when(day.isNull(), "untimed")

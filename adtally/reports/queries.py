@@ -19,6 +19,8 @@ from adtally.plans.daily import load_daily
 from adtally.plans.dimensions import calendar, campaign_dimension
 from adtally.plans.facts import load_facts
 from adtally.plans.queries import FIRST_RUN_AT, replay
+from adtally.plans.refresh import refresh
+from adtally.plans.repair import reconcile
 from adtally.plans.versions import current_prices
 from adtally.reports import (
     audits,
@@ -65,6 +67,13 @@ def daily_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.dashboard(warehouse)
 
 
+def stored_campaign_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star schema, then read each campaign's click cost and budget use from it."""
+    warehouse = Warehouse.at(spark)
+    refresh(warehouse, Sources.in_folder(spark, source_dir))
+    return star.campaign_kpis(warehouse)
+
+
 def source_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the four source tables and the overall click-through rate."""
     return stats.source_stats(Sources.in_folder(spark, source_dir))
@@ -254,7 +263,7 @@ def reconcile_warehouse(
         for load in (load_facts, load_daily)
     ]
     concurrently(spark, replays)
-    return audits.reconcile(warehouse, sources, IMPRESSION)
+    return reconcile(warehouse, sources, IMPRESSION)
 
 
 def daily_schedule_loss(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Click-through rates.
 
-``traffic`` is one row per ``campaign_id`` and ``day`` with ``impressions`` and ``clicks``. Rates are
-ratios of sums in percent. They can pass 100, as a click may fall on the day after its impression.
+``traffic`` is one row per ``campaign_id`` and ``day`` with ``impressions`` and ``clicks``. Rates
+are ratios of sums in percent. They can pass 100, as a click may come the day after its impression.
 """
 
 from __future__ import annotations
@@ -56,7 +56,9 @@ def rolling_ctr(traffic: DataFrame, days: int = 7) -> DataFrame:
     ).withColumn(f"ctr_{days}d", percent(clicks, impressions))
 
 
-def top_campaigns_by_ctr(traffic: DataFrame, top: int = 10, min_impressions: int = 100) -> DataFrame:
+def top_campaigns_by_ctr(
+    traffic: DataFrame, top: int = 10, min_impressions: int = 100
+) -> DataFrame:
     """Each month's best campaigns. Ties go to more impressions, then to the smaller id."""
     exact_rate = ratio_sort_keys(F.col("clicks"), F.col("impressions"))
     ranking = Window.partitionBy("month").orderBy(

@@ -1,7 +1,8 @@
 -- All overlapping pairs of an advertiser's flights; every flight also meets itself.
 WITH flights AS (
     SELECT id, advertiser_id,
-           coalesce(start_date, '-infinity') AS first_day, coalesce(end_date, 'infinity') AS last_day
+           coalesce(start_date, '-infinity') AS first_day,
+           coalesce(end_date, 'infinity') AS last_day
     FROM campaign
     WHERE first_day <= last_day
 )

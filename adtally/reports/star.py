@@ -48,6 +48,11 @@ def budget_utilization(warehouse: Warehouse) -> DataFrame:
     return budgets.budget_utilization(counts, warehouse.read(CAMPAIGN_DIMENSION))
 
 
+def campaign_kpis(warehouse: Warehouse) -> DataFrame:
+    """Cost per click and budget use side by side; null where a campaign lacks such facts."""
+    return cost_per_click(warehouse).join(budget_utilization(warehouse), "campaign_id", "full")
+
+
 def facts_by_calendar(warehouse: Warehouse) -> DataFrame:
     """Traffic and cost by the calendar's year, month and weekday."""
     return traffic.facts_by_calendar(

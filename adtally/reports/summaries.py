@@ -76,10 +76,8 @@ def heavy_hitters(impressions: DataFrame, share: float = 0.01) -> DataFrame:
     A frequent-items sketch of ``40 / share`` counters is off by less than a tenth of ``share``,
     so cutting at three quarters of it keeps both promises.
     """
-    least = 0.75 * share
-    top = F.call_function(
-        "approx_top_k", F.col("campaign_id"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
-    )
+    least, listed, counters = 0.75 * share, math.ceil(2 / share), math.ceil(40 / share)
+    top = F.expr(f"approx_top_k(campaign_id, {listed}, {counters})")
     return (
         placed(impressions)
         .groupBy(month_key("created_at").alias("month"))

@@ -143,9 +143,8 @@ def daily_traffic_anomalies(
         next_days.where((F.col("active_days") == 7) & (total >= min_total) & anomaly.isNotNull())
         .join(campaign_lookup(campaign, "end_date"), "campaign_id")
         .where(F.col("day") <= F.least("end_date", F.lit(report_date)))
-        .select(
-            "campaign_id", "day", "impressions", (total / 7).alias("baseline"), anomaly.alias("anomaly")
-        )
+        .withColumns({"baseline": total / 7, "anomaly": anomaly})
+        .select("campaign_id", "day", "impressions", "baseline", "anomaly")
     )
 
 

@@ -34,9 +34,10 @@ class SchemaMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """An integer folder key and the SQL expression that derives it from a row."""
+    """An integer folder key ``column``, derived from column ``source`` by an SQL expression."""
 
     column: str
+    source: str
     expression: str
 
 
@@ -44,15 +45,13 @@ class Partitioning:
 class TableSpec:
     """Name, columns and file layout of a table.
 
-    Each file is sorted by ``sort_by``. Rows with equal values of the SQL expression
-    ``cluster_by`` are brought together before a write; without it a write adds no shuffle.
+    A write sorts each file by ``sort_by`` and adds no shuffle; compaction orders the files too.
     """
 
     name: str
     schema: StructType
     sort_by: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
-    cluster_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -68,7 +67,6 @@ class TableSpec:
             StructType.fromJson(stored["schema"]),
             tuple(stored["sort_by"]),
             stored["partitioning"] and Partitioning(**stored["partitioning"]),
-            stored["cluster_by"],
         )
 
     def require(self, found: StructType) -> None:
@@ -87,7 +85,7 @@ def schema_of(base: StructType | None = None, /, **columns: DataType) -> StructT
 
 
 def by_month(time_column: str) -> Partitioning:
-    return Partitioning("month", f"year({time_column}) * 100 + month({time_column})")
+    return Partitioning("month", time_column, f"year({time_column}) * 100 + month({time_column})")
 
 
 _TERMS = {"name": TEXT, "bid": MONEY, "budget": MONEY, "start_date": DATE, "end_date": DATE}
@@ -126,14 +124,12 @@ FACT_IMPRESSIONS = TableSpec(
     schema_of(advertiser_id=LONG, campaign_id=LONG, timestamp=TIME, bid=MONEY, budget=MONEY),
     sort_by=("timestamp",),
     partitioning=by_month("timestamp"),
-    cluster_by="to_date(timestamp)",
 )
 FACT_CLICKS = TableSpec(
     "fact_clicks",
     schema_of(advertiser_id=LONG, campaign_id=LONG, timestamp=TIME),
     sort_by=("timestamp",),
     partitioning=by_month("timestamp"),
-    cluster_by="to_date(timestamp)",
 )
 DAILY_IMPRESSIONS = TableSpec(
     "daily_impressions",

@@ -6,14 +6,13 @@ import contextlib
 import logging
 import os
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 
-from adtally.functions.times import moment
+from adtally.functions.times import to_instant, to_wall_time
 from adtally.schemas import TableSpec
 from adtally.session import is_single_process
 
@@ -26,7 +25,8 @@ class Database:
 
     ``properties`` are options of Spark's JDBC source, such as ``user`` and ``password``.
     ``table_names`` gives the database's own name for the tables that it calls differently.
-    ``connections`` limits how many tasks read or write one table at once.
+    ``connections`` limits how many tasks read or write one table at once. Times keep their face
+    value, except that JDBC cannot carry the hour that a JVM's zone skips in spring; UTC skips none.
     """
 
     spark: SparkSession
@@ -62,20 +62,23 @@ class Database:
         bounds = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}{recent}'
         low, high = self._reader().load(query=bounds).first()
         rows = self._reader().load(
-            dbtable=table,
+            dbtable=f"(SELECT * FROM {table}{recent}) extracted",
             partitionColumn=key,
             lowerBound=low or 0,
-            upperBound=(high or 0) + 1,
-            numPartitions=min(self.connections, (high or 0) - (low or 0) + 1),
+            upperBound=high or 0,
+            numPartitions=self.connections,
         )
-        if after:
-            rows = rows.where(F.col("created_at") > moment(after))
         # Narrow keys are widened, and a column that only copies have, such as arrived_at, is null.
-        return rows.to(spec.schema)
+        return self._convert_times(rows, "timestamp", to_wall_time).to(spec.schema)
 
     def insert(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Insert rows in batches, creating the table if it is missing."""
-        self._write(rows.select(spec.columns), self._name_of(spec), "append")
+        """Insert rows in batches, creating the table if it is missing.
+
+        A task retried after its commit inserts its rows again; ``upsert`` is safe from that.
+        """
+        rows, table = rows.select(spec.columns), self._name_of(spec)
+        self._create(table, like=rows)
+        self._append(table, rows)
 
     def upsert(self, spec: TableSpec, rows: DataFrame, keys: Sequence[str]) -> int:
         """Make a table hold ``rows``, creating it if needed, and return how many were inserted.
@@ -86,7 +89,7 @@ class Database:
         """
         target = self._name_of(spec)
         rows = rows.select(spec.columns)
-        self._write(rows.limit(0), target, "ignore")
+        self._create(target, like=rows)
         columns = ", ".join(f'"{column}"' for column in spec.columns)
         same_key = " AND ".join(f'staged."{key}" = {target}."{key}"' for key in keys)
         with self._staged(rows.join(self.read(spec), spec.columns, "left_anti"), target) as staged:
@@ -117,9 +120,9 @@ class Database:
     @contextlib.contextmanager
     def _staged(self, rows: DataFrame, target: str) -> Iterator[str]:
         table = f"{target}_{uuid.uuid4().hex[:12]}"
-        self._write(rows.limit(0), table, "errorifexists")
+        self._create(table, like=rows)
         try:
-            self._write(rows, table, "append")
+            self._append(table, rows)
             yield table
         finally:
             self.execute(f"DROP TABLE {table}")
@@ -129,8 +132,20 @@ class Database:
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format("jdbc").options(**self.properties)
-        return reader.options(url=self.url, fetchsize=self.batch_size, preferTimestampNTZ=True)
+        return reader.options(url=self.url, fetchsize=self.batch_size)
+
+    def _create(self, table: str, like: DataFrame) -> None:
+        like.limit(0).write.jdbc(self.url, table, "ignore", dict(self.properties))
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows = self._convert_times(rows, "timestamp_ntz", to_instant)
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
-        writer.jdbc(self.url, table, mode, dict(self.properties))
+        writer.jdbc(self.url, table, "append", dict(self.properties))
+
+    def _convert_times(
+        self, rows: DataFrame, from_type: str, convert: Callable[[str, str], Column]
+    ) -> DataFrame:
+        """JDBC hands times over as instants in the JVM's time zone."""
+        zone = self.spark._jvm.java.util.TimeZone.getDefault().getID()
+        times = [name for name, data_type in rows.dtypes if data_type == from_type]
+        return rows.withColumns({name: convert(name, zone) for name in times})

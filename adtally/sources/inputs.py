@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally import schemas
@@ -26,7 +26,6 @@ class Sources:
     """
 
     reader: Callable[[TableSpec, datetime | None], DataFrame]
-    seen_before: datetime | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Sources:
@@ -61,7 +60,16 @@ class Sources:
 
     def as_of(self, time: datetime | None) -> Sources:
         """The sources as a load at ``time`` saw them: only events that had arrived by then."""
-        return replace(self, seen_before=time)
+        return self._events_where(F.col("arrived_at") < moment(time)) if time else self
+
+    def created_before(self, time: datetime) -> Sources:
+        """The sources without the events dated ``time`` or later.
+
+        A load continues after the latest time it has stored, so one event from a clock set years
+        ahead would block all later loads. A scheduled run passes its own start time here, and such
+        an event then waits until its time has come.
+        """
+        return self._events_where(F.col("created_at") < moment(time))
 
     def with_campaign(self, campaign: DataFrame) -> Sources:
         """The same sources with another state of the campaign table."""
@@ -69,14 +77,11 @@ class Sources:
         def read(spec: TableSpec, after: datetime | None) -> DataFrame:
             return campaign if spec == schemas.CAMPAIGN else self.reader(spec, after)
 
-        return replace(self, reader=read)
+        return Sources(read)
 
     def read(self, spec: TableSpec, after: datetime | None = None) -> DataFrame:
         """The rows of a table, or only those created strictly after ``after``."""
-        rows = self.reader(spec, after)
-        if self.seen_before and "arrived_at" in spec.columns:
-            return rows.where(F.col("arrived_at") < moment(self.seen_before))
-        return rows
+        return self.reader(spec, after)
 
     @property
     def advertiser(self) -> DataFrame:
@@ -106,6 +111,15 @@ class Sources:
     def feed(self) -> DataFrame:
         return self.read(schemas.EVENT_FEED)
 
+    def _events_where(self, condition: Column) -> Sources:
+        event_tables = [kind.source for kind in schemas.EVENT_KINDS]
+
+        def read(spec: TableSpec, after: datetime | None) -> DataFrame:
+            rows = self.reader(spec, after)
+            return rows.where(condition) if spec in event_tables else rows
+
+        return Sources(read)
+
 
 def _created_after(rows: DataFrame, after: datetime | None) -> DataFrame:
     return rows.where(F.col("created_at") > moment(after)) if after else rows

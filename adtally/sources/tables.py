@@ -110,15 +110,14 @@ class Table:
         """Write rows without making them visible; return their folders and their number."""
         rows = rows.select(self.spec.columns)
         self.spec.require(rows.schema)
-        if self.spec.cluster_by:
-            # A rebalance splits large clusters and joins small ones, so no task gets a whole one.
-            clustered = rows.withColumn("_cluster", F.expr(self.spec.cluster_by))
-            rows = clustered.hint("rebalance", "_cluster").drop("_cluster")
-        written = Observation()
+        key, sort_by, written = self.spec.partitioning, self.spec.sort_by, Observation()
+        partition_by = [key.column] if key else []
+        if key and sort_by == (key.source,):
+            # One column takes a radix sort, and then the slower sort below finds little to do.
+            rows = rows.sortWithinPartitions(key.source)
         rows = self._with_partition(rows).observe(written, F.count("*").alias("rows"))
-        partition_by = [self.spec.partitioning.column] if self.spec.partitioning else []
-        if self.spec.sort_by:
-            rows = rows.sortWithinPartitions(*partition_by, *self.spec.sort_by)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
         folder = f"write={uuid.uuid4()}"
         rows.write.parquet(f"{self.home.path}/{folder}", partitionBy=partition_by)
         count = written.get["rows"]

@@ -20,8 +20,7 @@ CURRENT_CAMPAIGNS = replace(
     CAMPAIGN_UPDATES,
     name="current_campaigns",
     sort_by=("campaign_id",),
-    partitioning=Partitioning("id_block", "pmod(shiftright(campaign_id, 20), 1024)"),
-    cluster_by="shiftright(campaign_id, 20)",
+    partitioning=Partitioning("id_block", "campaign_id", "pmod(shiftright(campaign_id, 20), 1024)"),
 )
 
 
@@ -32,9 +31,16 @@ def stream_campaign_upserts(
     table = warehouse.table(CURRENT_CAMPAIGNS)
     if not table.folders:
         unchanged = {"campaign_id": F.col("id"), "change_id": F.lit(None).cast(LONG)}
-        report(table.spec.name, table.append(campaign.withColumns(unchanged)))
+        report(table.spec.name, table.append(_by_block(campaign.withColumns(unchanged))))
 
     def store(tables: Warehouse, batch: DataFrame) -> None:
-        report(table.spec.name, tables.table(CURRENT_CAMPAIGNS).merge(batch, latest))
+        written = tables.table(CURRENT_CAMPAIGNS).merge(batch, lambda rows: _by_block(latest(rows)))
+        report(table.spec.name, written)
 
     return start(table.spec.name, updates, warehouse, store, every)
+
+
+def _by_block(rows: DataFrame) -> DataFrame:
+    """Bring each partition's rows together, or every task would write a file to each of them."""
+    key = CURRENT_CAMPAIGNS.partitioning
+    return rows.withColumn(key.column, F.expr(key.expression)).hint("rebalance", key.column)

@@ -9,15 +9,15 @@ a click's look-back, which therefore covers the end of one bucket and the start
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.times import micros, seconds
 from adtally.operators.counts import placed
-from adtally.operators.frames import labelled, union_all
+from adtally.operators.frames import labelled
 from adtally.operators.joins import join_lookup
-from adtally.operators.nearby import BUCKET
+from adtally.operators.nearby import BUCKET, INSTANT
 from adtally.plans.progress import report
 from adtally.reports.clicks import CLICK_DELAY
 from adtally.schemas import LONG, TIME, TableSpec, by_month, schema_of
@@ -53,8 +53,8 @@ def _store(tables: Warehouse, batch: DataFrame) -> None:
     # A click and the buckets it looks into are less than five minutes apart, perhaps across the
     # turn of a month.
     margin = seconds(F.lit(300))
-    around = batch.select(F.explode(F.array(created - margin, created + margin)).alias("created_at"))
-    months = unmatched.partitions_of(around)
+    around = F.explode(F.array(created - margin, created + margin))
+    months = unmatched.partitions_of(batch.select(around.alias("created_at")))
 
     buckets.append(
         batch.where(~is_click)
@@ -67,18 +67,20 @@ def _store(tables: Warehouse, batch: DataFrame) -> None:
 
 
 def _unexplained(clicks: DataFrame, buckets: DataFrame) -> DataFrame:
-    opens = micros("created_at") - CLICK_DELAY.farthest
-    length = CLICK_DELAY.length
-    edges = union_all(
-        [
-            buckets.select(*BUCKET, micros("last_at").alias("last")),
-            buckets.select(
-                "campaign_id", (F.col("bucket") - length).alias("bucket"), micros("first_at").alias("next")
-            ),
-        ]
+    """A look-back contains some impression of a bucket only if it contains its first or last."""
+    at = F.col("at")
+
+    def in_reach(time: str) -> Column:
+        return (at - micros(time)).between(CLICK_DELAY.nearest, CLICK_DELAY.farthest)
+
+    timed = clicks.withColumn("at", micros("created_at"))
+    explained = (
+        timed.select(INSTANT)
+        .distinct()
+        .withColumn("bucket", CLICK_DELAY.buckets_seen_from(at))
+        .join(buckets, BUCKET)
+        .where(in_reach("first_at") | in_reach("last_at"))
+        .select(INSTANT)
+        .distinct()
     )
-    edges = edges.groupBy(BUCKET).agg(F.max("last").alias("last"), F.min("next").alias("next"))
-    explained = (F.col("last") >= opens) | (F.col("next") <= opens + length)
-    probes = clicks.withColumn("bucket", CLICK_DELAY.bucket(opens))
-    judged = join_lookup(probes, edges, BUCKET, "click_id", "left")
-    return judged.where(~explained.eqNullSafe(True)).select(clicks.columns)
+    return join_lookup(timed, explained, INSTANT, "click_id", "left_anti")

@@ -45,7 +45,7 @@ SLIDING_CTR = TableSpec(
 
 
 def add_counts(table: Table, changes: DataFrame, count: str) -> None:
-    """Add signed changes to a table of counts, whose other columns are its key. Zeros are dropped."""
+    """Add signed changes to a table of counts, keyed by its other columns. Zeros are dropped."""
     keys = [column for column in table.spec.columns if column != count]
 
     def add_up(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +14,10 @@ from adtally.intake.feed import (
     usable,
 )
 from adtally.operators.counts import placed, sums
+from adtally.operators.joins import within_ids_of
 from adtally.operators.staging import cached
 from adtally.plans.progress import report
-from adtally.schemas import DATE, LONG, TEXT, TIME, TableSpec, by_month, schema_of
+from adtally.schemas import DATE, EVENT_KINDS, LONG, TEXT, TIME, TableSpec, by_month, schema_of
 from adtally.sources.tables import Warehouse
 from adtally.streaming.counts import add_counts
 from adtally.streaming.runner import start
@@ -60,7 +61,10 @@ def _news(deliveries: DataFrame, counted: DataFrame) -> DataFrame:
     """The events whose ``new`` delivery is the first known, with the ``old`` one it displaces."""
     event, delivery = ["kind", "id"], F.struct(*COUNTED_DELIVERIES.columns[2:])
     fresh = first_deliveries(deliveries).select(*event, delivery.alias("new"))
-    earlier = counted.where(_within_ids_of(deliveries)).select(*event, delivery.alias("old"))
+    reachable = F.lit(False)
+    for is_kind in (F.col("kind") == kind.name for kind in EVENT_KINDS):
+        reachable |= is_kind & within_ids_of(deliveries.where(is_kind))
+    earlier = counted.where(reachable).select(*event, delivery.alias("old"))
     return (
         fresh.join(earlier, event, "left")
         .groupBy(*event, "new")
@@ -69,14 +73,6 @@ def _news(deliveries: DataFrame, counted: DataFrame) -> DataFrame:
     )
 
 
-def _within_ids_of(deliveries: DataFrame) -> Column:
-    """A filter on each kind's range of ids. Ids grow with time, so it skips most stored files."""
-    condition = F.lit(False)
-    for kind, low, high in deliveries.groupBy("kind").agg(F.min("id"), F.max("id")).collect():
-        condition |= (F.col("kind") == kind) & F.col("id").between(low, high)
-    return condition
-
-
 def _count_changes(news: DataFrame) -> DataFrame:
     signed = news.selectExpr("kind", "stack(2, new, 1, old, -1) AS (delivery, events)")
     return (

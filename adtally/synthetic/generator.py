@@ -1,7 +1,7 @@
 """Generate advertisers, campaigns, impressions and clicks.
 
 Every value is a function of the seed and the row's id, so the tables are the same however the work
-is split. Children are numbered parent by parent, so a row finds its parent by division, not by join.
+is split. Children are numbered parent by parent, so finding a parent takes no join.
 """
 
 from __future__ import annotations
@@ -74,7 +74,8 @@ class Generator:
         ids, rows = self._new_rows(table, count)
         number = F.col("id") - ids.start
         lap = quotient(number, 26) + 1
-        name = F.concat_ws("", F.lit("Advertiser "), F.char(number % 26 + ord("A")), F.when(lap > 1, lap))
+        letter = F.char(number % 26 + ord("A"))
+        name = F.concat_ws("", F.lit("Advertiser "), letter, F.when(lap > 1, lap))
         self._append(table, rows.withColumns({"name": name, **self._audit_columns()}))
         return ids
 
@@ -84,9 +85,10 @@ class Generator:
         table = self.warehouse.table(CAMPAIGN)
         ids, rows = self._new_rows(table, len(advertiser_ids) * each)
         owner, today = _parent_of(ids, advertiser_ids, each), F.lit(self.now.date())
+        number = (F.col("id") - ids.start) % each + 1
         flight_days = draw_between("id", "flight", self.seed, FLIGHT_DAYS).cast(INT)
         columns = {
-            "name": F.concat_ws("_", F.lit("Campaign"), owner, (F.col("id") - ids.start) % each + 1),
+            "name": F.concat_ws("_", F.lit("Campaign"), owner, number),
             "bid": draw_amount("id", "bid", self.seed, BID_CENTS),
             "budget": draw_amount("id", "budget", self.seed, BUDGET_CENTS),
             "start_date": today,
@@ -112,7 +114,8 @@ class Generator:
         """Click a share of the campaigns' stored impressions; return the number of clicks."""
         table = self.warehouse.table(AD_CLICKS)
         impressions = self.warehouse.table(AD_IMPRESSIONS).read()
-        clicks = clicks_for(impressions.where(_among("campaign_id", campaign_ids)), ratio, self.seed)
+        impressions = impressions.where(_among("campaign_id", campaign_ids))
+        clicks = clicks_for(impressions, ratio, self.seed)
         columns = {"id": F.col("id") + _last_id(table), "arrived_at": F.col("created_at")}
         return self._append(table, clicks.withColumns(columns))
 

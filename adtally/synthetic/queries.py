@@ -39,9 +39,9 @@ def generate_clicks(
     """Store clicks that give each known campaign a chosen rate; tell each one's impression."""
     sources = Sources.in_folder(spark, source_dir)
     # Campaigns are sampled independently, so the unknown ones can go after the rows have shrunk.
-    clicks = clicks_for(sources.impressions, ratio, seed)
+    clicks = materialize(clicks_for(sources.impressions, ratio, seed))
     known = campaign_lookup(sources.campaign)
-    clicks = materialize(join_lookup(clicks, known, ["campaign_id"], "id", "left_semi"))
+    clicks = join_lookup(clicks, known, ["campaign_id"], spread_by="id")
     table = Warehouse.at(spark, warehouse_dir).table(GENERATED_CLICKS)
     report(table.spec.name, table.replace(clicks))
     return clicks

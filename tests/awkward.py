@@ -29,7 +29,8 @@ _ANCHORS = [
     datetime(2027, 1, 2),
 ]
 _SECONDS = [0, 0, 1, 1, 2, 59, 60, 119, 120, 121, 180, 238, 1800, 3600]
-_NAMES = ["Acme", " acme ", "ACME", "a  b", "A b", "", "  ", "Émile", "émile", "NULL", "a\tb", "x\ny"]
+_NAMES = ["Acme", " acme ", "ACME", "a  b", "A b", "", "  ", "Émile", "émile"]
+_NAMES += ["NULL", "a\tb", "x\ny"]
 _LONG_NAMES = ["🛒" * 21, "é" * 12, "n" * 255]
 _BIDS = ["0.00", "-1.25", "0.01", "0.50", "1.10", "1.10", "2.00", "99999999.99"]
 _BUDGETS = ["0.00", "-3.00", "0.01", "2.20", "11.00", "50.00", "300.00", "99999999.99"]

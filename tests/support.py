@@ -67,7 +67,9 @@ def at(text: str | None) -> datetime | None:
     return text and datetime.fromisoformat(text)
 
 
-def event(id: int, campaign_id: int | None, created: str | None, arrived: str | None = None) -> dict:
+def event(
+    id: int | None, campaign_id: int | None, created: str | None, arrived: str | None = None
+) -> dict:
     """An impression or click that, unless told otherwise, arrives at once."""
     times = {"created_at": at(created), "arrived_at": at(arrived or created)}
     return {"id": id, "campaign_id": campaign_id, **times}
@@ -101,7 +103,7 @@ def write_sources(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
-def reference_sql_path(query: Callable) -> Path:
+def sql_path(query: Callable) -> Path:
     return Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
 
 
@@ -135,9 +137,9 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_reference_sql(spark: SparkSession, query: Callable, source_dir: str) -> None:
+def assert_matches_sql(spark: SparkSession, query: Callable, source_dir: str) -> None:
     actual = query(spark, source_dir).toArrow()
-    expected = run_sql(source_dir, reference_sql_path(query).read_text())
+    expected = run_sql(source_dir, sql_path(query).read_text())
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))

@@ -1,4 +1,4 @@
-"""Each query that has reference SQL beside it gives the rows that DuckDB gives for that SQL."""
+"""Each query that has plain SQL beside it gives the rows that DuckDB gives for that SQL."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from adtally.intake import queries as intake
 from adtally.plans import queries as loads
 from adtally.reports import queries as reports
-from tests.support import assert_matches_reference_sql
+from tests.support import assert_matches_sql
 
 QUERIES = [
     getattr(module, path.stem)
@@ -21,12 +21,12 @@ pytestmark = pytest.mark.parametrize("query", QUERIES)
 
 
 def test_on_typical_tables(spark, query, typical_dir):
-    assert_matches_reference_sql(spark, query, typical_dir)
+    assert_matches_sql(spark, query, typical_dir)
 
 
 def test_on_awkward_tables(spark, query, awkward_dir, as_if_large, daylight_saving):
-    assert_matches_reference_sql(spark, query, awkward_dir)
+    assert_matches_sql(spark, query, awkward_dir)
 
 
 def test_on_empty_tables(spark, query, empty_dir):
-    assert_matches_reference_sql(spark, query, empty_dir)
+    assert_matches_sql(spark, query, empty_dir)

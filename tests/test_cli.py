@@ -25,10 +25,12 @@ def test_from_generated_rows_to_published_reports(spark, warehouse, tmp_path, ca
     main(["generate", root, "impressions", "--parent-id", "7", "--impressions", "50"])
     main(["generate", root, "clicks", "--parent-id", "7", "--ratio", "0.5"])
     main(["stats", root])
-    assert "Campaign_3_1         Advertiser A    50           25       50.00%" in capsys.readouterr().out
+    line = "Campaign_3_1         Advertiser A    50           25       50.00%"
+    assert line in capsys.readouterr().out
 
     main(["refresh", root, root])
     main(["backfill", root, root, "impression", "202502"])
+    main(["repair", root, root])
     main(["compact", root, "fact_impressions"])
     main(["unused", root])
     assert f"{root}/fact_impressions/write=" in capsys.readouterr().out
@@ -36,7 +38,9 @@ def test_from_generated_rows_to_published_reports(spark, warehouse, tmp_path, ca
     main(["kpi", root, "budget_utilization", "--out", str(tmp_path / "kpi")])
     main(["query", root, "budget_utilization", "--out", str(tmp_path / "query")])
     main(["sql", root, BUDGET_USE, "--out", str(tmp_path / "sql")])
-    kpi, query, sql = (rows_of(spark.read.parquet(str(tmp_path / n))) for n in ("kpi", "query", "sql"))
+    kpi, query, sql = (
+        rows_of(spark.read.parquet(str(tmp_path / name))) for name in ("kpi", "query", "sql")
+    )
     assert len(kpi) == 7 and kpi == query
     assert_same_rows(sql, kpi)
 

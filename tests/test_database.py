@@ -34,7 +34,20 @@ def test_a_split_read_loses_and_doubles_nothing(spark, database, awkward_dir, co
 
     assert rows_of(extract) == rows_of(files.read(AD_CLICKS, after=cutoff))
     assert extract.rdd.getNumPartitions() == connections
-    assert "*GreaterThan(created_at,2025-01-15T12:00)" in plan_of(extract)
+    assert """WHERE "created_at" > '2025-01-15 12:00:00'""" in plan_of(extract)
+
+
+def test_the_zone_of_the_jvm_shifts_neither_times_nor_the_cutoff(spark, database):
+    clicks = [event(1, 1, "2025-01-15 12:00:00"), event(2, 1, "2025-01-15 12:00:00.000001")]
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    try:
+        database.insert(AD_CLICKS, frame(spark, AD_CLICKS, clicks))
+        extracted = rows_of(database.read(AD_CLICKS, after=at("2025-01-15 12:00:00")))
+    finally:
+        zones.setDefault(usual)
+    assert extracted == [tuple(clicks[1].values())]
 
 
 def test_a_source_may_have_its_own_names_and_narrower_columns(spark, database, daylight_saving):

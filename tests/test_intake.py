@@ -56,13 +56,18 @@ def test_a_stopped_reset_leaves_no_child_without_its_parent(warehouse, awkward_d
     setup.ingest(warehouse, awkward_dir)
     with stop_before_publishing(CAMPAIGN):
         setup.reset_sources(warehouse, confirm=True)
-    assert [spec for spec in SOURCE_TABLES if warehouse.read(spec).count()] == [ADVERTISER, CAMPAIGN]
+    filled = [spec for spec in SOURCE_TABLES if warehouse.read(spec).count()]
+    assert filled == [ADVERTISER, CAMPAIGN]
 
 
 def test_every_broken_rule_is_counted_and_stored(warehouse, make_sources, as_if_large):
     sources = make_sources(
         advertiser=[{"id": 1, "name": "🛒" * 255}, {"id": 1, "name": "n" * 256}, {}],
-        campaign=[campaign(1, name=""), campaign(2, advertiser_id=None), {"id": 3, "advertiser_id": 8}],
+        campaign=[
+            campaign(1, name=""),
+            campaign(2, advertiser_id=None),
+            {"id": 3, "advertiser_id": 8},
+        ],
         ad_impressions=[event(5, 1, None)] * 25_001 + [event(6, None, None), event(None, 9, None)],
         ad_clicks=[event(None, 1, None)] * 2,
     )

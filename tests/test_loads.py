@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from adtally import Sources, Warehouse, refresh
-from adtally.plans import daily, dimensions, facts, queries
+from adtally.plans import daily, dimensions, facts, queries, repair
 from adtally.plans.progress import LoadReport
 from adtally.plans.versions import current_prices
 from adtally.reports import audits, star, stats
@@ -80,9 +80,13 @@ def test_a_first_refresh_reports_its_rows_and_serves_the_kpis(warehouse, year_en
     )
     assert_same_rows(
         rows_of(star.facts_by_calendar(warehouse)),
-        [(2024, 12, 1, 3, 1, 3.3, 100 / 3), (2025, 1, 2, 1, 1, 2.0, 100.0), (2025, 1, 3, 1, 2, 5.0, 200.0)],
+        [
+            (2024, 12, 1, 3, 1, 3.3, 100 / 3),
+            (2025, 1, 2, 1, 1, 2.0, 100.0),
+            (2025, 1, 3, 1, 2, 5.0, 200.0),
+        ],
     )
-    assert audits.reconcile(warehouse, year_end, IMPRESSION).isEmpty()
+    assert repair.reconcile(warehouse, year_end, IMPRESSION).isEmpty()
 
 
 def test_source_statistics_count_what_the_loads_drop(year_end):
@@ -160,11 +164,30 @@ def test_a_backfill_replaces_one_month_and_can_be_repeated(warehouse, year_end):
     facts.load_facts(warehouse, year_end.as_of(at("2025-01-02")), IMPRESSION)
     december = warehouse.table(FACT_IMPRESSIONS).read([202412]).inputFiles()
     for _ in range(2):
-        assert facts.backfill_month(warehouse, year_end, IMPRESSION, 202501).rows_written == 2
+        assert repair.backfill_facts(warehouse, year_end, IMPRESSION, [202501]).rows_written == 2
         assert warehouse.read(FACT_IMPRESSIONS).count() == 5
     assert warehouse.table(FACT_IMPRESSIONS).read([202412]).inputFiles() == december
 
 
+def test_a_repair_rewrites_only_the_months_that_are_wrong(warehouse, year_end):
+    refresh(warehouse, year_end.as_of(at("2025-01-01")))
+    refresh(warehouse, year_end)
+    december = warehouse.table(DAILY_IMPRESSIONS).read([202412]).inputFiles()
+
+    assert repair.repair(warehouse, year_end, IMPRESSION) == [LoadReport("daily_impressions", 2)]
+    assert repair.repair(warehouse, year_end, IMPRESSION) == []
+    assert warehouse.table(DAILY_IMPRESSIONS).read([202412]).inputFiles() == december
+
+
+def test_an_event_from_the_future_waits_instead_of_blocking_later_loads(warehouse, make_sources):
+    days = ["2025-01-01 10:00", "2028-01-01 10:00", "2025-01-02 10:00"]
+    shown = [event(id, 1, day) for id, day in enumerate(days)]
+    sources = make_sources(campaign=[campaign(1)], ad_impressions=shown)
+    for run_at in ("2025-01-02", "2025-01-03", "2028-01-02"):
+        due = sources.created_before(at(run_at))
+        assert facts.load_facts(warehouse, due, IMPRESSION).rows_written == 1
+
+
 def test_held_impressions_are_loaded_once_their_campaign_exists(warehouse, make_sources):
     early = [event(1, 1, "2025-01-01"), event(2, 2, "2025-01-01"), event(3, 3, "2025-01-01")]
     late = event(4, 1, "2024-06-01", arrived="2025-01-05")

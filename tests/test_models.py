@@ -46,9 +46,14 @@ def hourly_matrices(folder):
 
 
 def without_half_of_the_events_from(start, source_dir, folder):
-    tables = {s.name: pq.read_table(f"{source_dir}/{s.name}.parquet").to_pylist() for s in INPUT_TABLES}
+    tables = {
+        spec.name: pq.read_table(f"{source_dir}/{spec.name}.parquet").to_pylist()
+        for spec in INPUT_TABLES
+    }
     for name in ("ad_impressions", "ad_clicks"):
-        tables[name] = [r for r in tables[name] if r["id"] % 2 or (r["created_at"] or start) < start]
+        tables[name] = [
+            row for row in tables[name] if row["id"] % 2 or (row["created_at"] or start) < start
+        ]
     return write_sources(folder, **tables)
 
 
@@ -72,7 +77,7 @@ def test_smoothed_rates_come_from_the_most_likely_prior(spark, any_dir):
     result = queries.smoothed_campaign_ctr(spark, any_dir)
     rows, totals = rows_of(result), counts_by(any_dir, "'all'")
     ids = rows_of(Sources.in_folder(spark, any_dir).campaign.select("id"))
-    assert [row[:3] for row in rows] == [(id, *totals.get((id, "all"), (0, 0))) for id, in ids]
+    assert [row[:3] for row in rows] == [(id, *totals.get((id, "all"), (0, 0))) for (id,) in ids]
 
     prior = smoothing.fit_prior(result)
     assert_most_likely(prior, totals.values())

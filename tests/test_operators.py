@@ -27,7 +27,7 @@ ROWS = 30_000
 
 @pytest.fixture
 def skewed(spark):
-    """A third of the rows have key 0, a sixth a null key, and half of them one and the same value."""
+    """A third of the rows have key 0, a sixth a null key, and half of them the same value."""
     noise = F.pmod(F.xxhash64("id"), F.lit(100_000))
     return spark.range(ROWS, numPartitions=4).select(
         (F.col("id") * 2**30 - 2**44).alias("id"),
@@ -43,9 +43,14 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how, as_if_large):
     assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, skewed, as_if_large):
+    lookup = spark.range(1500).select(F.col("id").cast("int").alias("key"))
+    assert join_lookup(skewed, lookup, ["key"], "id").count() == skewed.join(lookup, "key").count()
+
+
 def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, as_if_large):
     joined = join_lookup(skewed, spark.range(1500).toDF("key"), ["key"], "id", "left")
-    per_task = Counter(task for task, in rows_of(joined.select(F.spark_partition_id())))
+    per_task = Counter(task for (task,) in rows_of(joined.select(F.spark_partition_id())))
     assert max(per_task.values()) < ROWS / 5
 
 
@@ -66,7 +71,8 @@ def test_running_folds_equal_windows_over_whole_keys(skewed, as_if_large):
     slices = sliced(rows, keys, order)
     expected = rows.withColumns({name: f.over(f.value, keys, order) for name, f in folds.items()})
 
-    assert rows_of(running(slices, keys, order, **folds).select(expected.columns)) == rows_of(expected)
+    result = running(slices, keys, order, **folds)
+    assert rows_of(result.select(expected.columns)) == rows_of(expected)
     assert max(size for _, size in rows_of(slices.groupBy(SLICE).count())) < ROWS / 5
 
 
@@ -84,7 +90,8 @@ def test_running_totals_equal_one_global_window(skewed, as_if_large):
 def test_selection_finds_the_rows_that_a_full_sort_finds(spark, skewed, sortable_rows):
     rows = skewed.dropna()
     ranks = [(key, rank) for key in (0, 1, 2, 9999) for rank in (1, 3, 5000, 10_000, 10_001)]
-    targets = spark.createDataFrame(ranks, "key long, rank long").withColumn("wanted", F.col("rank"))
+    targets = spark.createDataFrame(ranks, "key long, rank long")
+    targets = targets.withColumn("wanted", F.col("rank"))
     coarsened = [F.floor(F.col("value") / 1000)]
     found = rows_at_ranks(rows, targets, ["key"], "value", coarsened, sortable_rows)
 
@@ -115,7 +122,8 @@ def test_matching_carries_an_unbroken_queue_across_slices(
         [(id, rng.choice([1, 1, 1, 2]), rng.randrange(-300, 300)) for id in range(count)]
         for count in (probe_count, event_count)
     )
-    frames = [spark.createDataFrame(r, "id long, campaign_id long, at long") for r in (probes, events)]
+    schema = "id long, campaign_id long, at long"
+    frames = [spark.createDataFrame(rows, schema) for rows in (probes, events)]
     expected = in_order(match_one_by_one(probes, events, lookback))
     assert rows_of(match_in_order(*frames, lookback)) == expected
 

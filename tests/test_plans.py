@@ -1,4 +1,4 @@
-"""Physical plans: filters reach the scan, unused columns stay unread, and events are counted early."""
+"""Filters reach the scan, unused columns stay unread, and events are counted early."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def test_a_campaign_lookup_pushes_its_id_into_the_scan(spark, tables):
 
 
 def test_the_top_campaigns_are_cut_before_a_month_is_shuffled(spark, tables):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(queries.top_campaigns_by_ctr(spark, tables)))
+    assert "row_number(), 10, Partial" in plan_of(queries.top_campaigns_by_ctr(spark, tables))
 
 
 @pytest.mark.parametrize(

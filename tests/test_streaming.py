@@ -43,7 +43,7 @@ class Landing:
         STREAM_JOBS[job].start(self.warehouse, str(self.folder), self.sources).awaitTermination()
 
     def run_with_mishaps(self, job: str, last_written) -> None:
-        """Deliver everything shuffled in three parts; stop in one batch and repeat a finished one."""
+        """Deliver three shuffled parts; stop inside one batch and repeat a finished one."""
         for part in range(3):
             for spec in STREAM_JOBS[job].streamed:
                 rows = self.sources.read(spec).toArrow().to_pylist()
@@ -131,7 +131,8 @@ def test_unmatched_clicks_are_those_that_attribution_leaves_open(
 
 
 def test_a_late_impression_clears_a_click_of_the_next_month(landing, warehouse):
-    landing.deliver(AD_CLICKS, [event(1, 1, "2025-02-01 00:01:59"), event(2, 1, "2025-02-01 00:02")])
+    clicks = [event(1, 1, "2025-02-01 00:01:59"), event(2, 1, "2025-02-01 00:02:00")]
+    landing.deliver(AD_CLICKS, clicks)
     landing.deliver(AD_IMPRESSIONS, [])
     landing.run("unmatched_clicks")
     assert warehouse.read(UNMATCHED_CLICKS).count() == 2

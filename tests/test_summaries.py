@@ -26,10 +26,11 @@ EXACT_MONTHLY_COUNTS = """
 
 @pytest.fixture
 def long_tail(spark):
-    """A million impressions: 1% for campaign -1, just under 0.5% for -2, and one each for the rest."""
+    """A million impressions: 1% for campaign -1, just under 0.5% for -2, one each for the rest."""
     id = F.col("id")
+    campaign = F.when(id % 100 == 0, -1).when((id % 200 == 1) & (id > 1), -2).otherwise(id)
     return spark.range(1_000_000, numPartitions=8).select(
-        F.when(id % 100 == 0, -1).when((id % 200 == 1) & (id > 1), -2).otherwise(id).alias("campaign_id"),
+        campaign.alias("campaign_id"),
         (moment(at("2025-01-06")) + id % 3 * F.expr("INTERVAL 1 DAY")).alias("created_at"),
     )
 

@@ -63,7 +63,7 @@ def test_a_ratio_above_one_is_refused(spark):
 
 def test_generated_clicks_follow_distinct_impressions_of_known_campaigns(spark, warehouse):
     sources = Sources.in_folder(spark, data_dir("sf0.01"))
-    known = {id for id, in rows_of(sources.campaign.select("id"))}
+    known = {id for (id,) in rows_of(sources.campaign.select("id"))}
     shown = {id: (c, t) for id, c, t, _ in rows_of(sources.impressions) if c in known and t}
     clicks = rows_of(queries.generate_clicks(spark, data_dir("sf0.01"), warehouse.root))
 
@@ -81,7 +81,8 @@ def test_a_generated_data_set_keeps_to_its_ranges(spark, warehouse):
     names = {f"Campaign_{owner}_{n}" for owner in range(1, 1001) for n in (1, 2, 3)}
     assert sorted(c.name for c in campaigns) == sorted(names)
     assert all(c.name.split("_")[1] == str(c.advertiser_id) for c in campaigns)
-    assert {(c.start_date, c.impressions, c.clicks) for c in campaigns} == {(date(2025, 3, 1), 100, 10)}
+    assert {c.start_date for c in campaigns} == {date(2025, 3, 1)}
+    assert {(c.impressions, c.clicks) for c in campaigns} == {(100, 10)}
     assert {(c.end_date - c.start_date).days for c in campaigns} == set(range(7, 31))
     assert (min(c.bid for c in campaigns), max(c.bid for c in campaigns)) == (Decimal("0.5"), 5)
     assert all(50 <= c.budget <= 500 for c in campaigns)
@@ -116,7 +117,7 @@ def test_added_rows_continue_the_ids_and_break_no_rule(spark, warehouse):
 
 def test_advertiser_names_go_on_after_z(warehouse):
     assert Generator(warehouse, NOW).add_advertisers(28) == range(1, 29)
-    names = [name.removeprefix("Advertiser ") for _, name, *_ in rows_of(warehouse.read(ADVERTISER))]
+    names = [row[1].removeprefix("Advertiser ") for row in rows_of(warehouse.read(ADVERTISER))]
     assert names == [*"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "A2", "B2"]
 
 

@@ -132,7 +132,8 @@ def test_compaction_keeps_every_row_in_fewer_ordered_files(warehouse, fragmented
     result = compact(warehouse, FACT_CLICKS)
     compacted = warehouse.table(FACT_CLICKS)
     assert rows_of(compacted.read()) == rows_of(fragmented.read())
-    assert (result.rows, result.files_before) == (24, 16)
+    assert result.rows == 24
+    assert result.files_before == len(fragmented.read().inputFiles()) >= 16
     assert result.files_after == len(compacted.read().inputFiles()) <= 5
     in_file_order = [time for stored in times_per_file(compacted) for time in stored]
     assert in_file_order == sorted(in_file_order)
