@@ -20,6 +20,7 @@ from adtally.models import queries as model_queries
 from adtally.plans import queries as load_queries
 from adtally.plans.compaction import compact
 from adtally.plans.daily import publish_daily
+from adtally.plans.dimensions import CALENDAR_END
 from adtally.plans.refresh import refresh
 from adtally.plans.repair import backfill_facts, repair
 from adtally.reports import queries as report_queries
@@ -34,6 +35,13 @@ from adtally.synthetic.generator import Generator
 
 _KINDS = {kind.name: kind for kind in schemas.EVENT_KINDS}
 _CREDENTIALS = {"user": "ADTALLY_DB_USER", "password": "ADTALLY_DB_PASSWORD"}
+_PARSERS = {
+    "str": str,
+    "int": int,
+    "float": float,
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+}
 
 
 def functions_taking(parameter: str, *modules: ModuleType) -> dict[str, Callable]:
@@ -109,7 +117,9 @@ def _reset(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Load the star schema, for the first time or incrementally."""
-    refresh(Warehouse(spark, args.warehouse), _sources(spark, args), args.restate_since)
+    warehouse, sources = Warehouse(spark, args.warehouse), _sources(spark, args)
+    calendar_end = max(CALENDAR_END, datetime(args.until.year + 1, 1, 1))
+    refresh(warehouse, sources, args.restate_since, calendar_end)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -164,7 +174,21 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report, model or replay on a folder of source tables."""
-    return QUERIES[args.name](spark, args.source_dir)
+    query = QUERIES[args.name]
+    parsers = _settable(query)
+    if unknown := [name for name, _ in args.set if name not in parsers]:
+        raise SystemExit(f"{args.name} has no parameter {unknown[0]}; it has {list(parsers)}")
+    return query(spark, args.source_dir, **{name: parsers[name](text) for name, text in args.set})
+
+
+def _settable(query: Callable) -> dict[str, Callable[[str], object]]:
+    """The optional parameters of a query that can be given as text, each with its parser."""
+    types = {
+        name: parameter.annotation.removesuffix(" | None")
+        for name, parameter in inspect.signature(query).parameters.items()
+        if parameter.default is not parameter.empty
+    }
+    return {name: _PARSERS[type_name] for name, type_name in types.items() if type_name in _PARSERS}
 
 
 def _sources(spark: SparkSession, args: Namespace) -> Sources:
@@ -252,6 +276,10 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_query, output)
     sub.add_argument("source_dir")
     sub.add_argument("name", choices=QUERIES, metavar="name")
+    sub.add_argument("--set", nargs=2, action="append", default=[], metavar=("PARAMETER", "VALUE"))
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+    sub.epilog = "\n".join(
+        f"{name}({', '.join(_settable(query))})\n    {query.__doc__.splitlines()[0]}"
+        for name, query in QUERIES.items()
+    )
     return parser

@@ -6,21 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.draws import draw
-from adtally.operators.joins import join_lookup
 from adtally.operators.staging import materialize
+from adtally.session import shuffle_partitions
 
-SMALL_GROUP_ROWS = 4096
 
-
-def exact_sample(
-    rows: DataFrame, key: str, ratio: float, seed: int, small_group_rows: int = SMALL_GROUP_ROWS
-) -> DataFrame:
+def exact_sample(rows: DataFrame, key: str, ratio: float, seed: int) -> DataFrame:
     """Draw ``floor(n * ratio)`` of each key's ``n`` rows and number them from 1 as ``pick``.
 
-    Rows need a unique ``id``. Its hash shuffles each group, and the first rows of that order are
-    taken, so the result depends on the seed alone. A large group is dealt into piles, about as
-    many as the root of its size; the piles are laid end to end, and those beyond the sample size
-    are dropped before anything is sorted.
+    Rows need a unique ``id``. Its seeded hash is the row's ticket, and the lowest tickets of each
+    group are taken, so the result depends on the seed alone.
+
+    A group above a quarter of a task's fair share is cut into piles by ticket range. The sizes of
+    the piles tell where each one starts, and those beyond the sample are dropped unsorted.
     """
     if not 0 <= ratio <= 1:
         raise ValueError(f"ratio must lie between 0 and 1, got {ratio}")
@@ -30,11 +27,14 @@ def exact_sample(
 
     rows = rows.where(F.col(key).isNotNull())
     count, piles = F.col("count"), F.col("_piles")
-    large = rows.groupBy(key).count().where(count > small_group_rows)
-    large = materialize(large.select(key, F.ceil(F.sqrt(count)).alias("_piles")))
-    dealt = join_lookup(rows, large, [key], "id", "left").withColumn(
-        "_pile", F.pmod(draw("id", "pile", seed), F.coalesce(piles, F.lit(1)))
-    )
+    sizes = materialize(rows.groupBy(key).count())
+    fair_share = (sizes.agg(F.sum(count)).first()[0] or 0) / shuffle_partitions(rows.sparkSession)
+    # At most four groups per shuffle partition can be this large, which bounds the broadcast.
+    large = sizes.where(count > fair_share / 4)
+    large = large.select(key, F.ceil(F.sqrt(count) / 16).alias("_piles"))
+    ticket = F.shiftrightunsigned(draw("id", "ticket", seed), 1)
+    pile_number = F.shiftright(F.shiftright(ticket, 31) * F.coalesce(piles, F.lit(1)), 32)
+    dealt = rows.join(F.broadcast(large), key, "left").withColumn("_pile", pile_number)
 
     group = Window.partitionBy(key)
     pile_sizes = dealt.where(piles.isNotNull()).groupBy(key, "_pile").count()
@@ -46,11 +46,11 @@ def exact_sample(
     )
 
     pile = Window.partitionBy(key, "_pile")
-    place = F.row_number().over(pile.orderBy(draw("id", "place", seed), "id"))
+    place = F.row_number().over(pile.orderBy(ticket, "id"))
     return (
         dealt.join(materialize(pile_starts), [key, "_pile"], "left")
         .where(piles.isNull() | (F.col("_before") < F.col("_quota")))
-        .withColumn("pick", F.coalesce("_before", F.lit(0)) + place)
+        .withColumn("pick", F.zeroifnull("_before") + place)
         .withColumn("_quota", F.coalesce("_quota", quota(F.count("*").over(pile))))
         .where(F.col("pick") <= F.col("_quota"))
         .select(key, "pick", *(column for column in rows.columns if column != key))

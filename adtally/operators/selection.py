@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adtally.operators.joins import join_lookup
 from adtally.operators.staging import materialize
 
-SORTABLE_ROWS = 2**21
+SORTABLE_ROWS = 2**16
 
 
 def rows_at_ranks(
@@ -31,7 +31,7 @@ def rows_at_ranks(
     cells are kept. That repeats, down to ranges of ids among equal values, until no cell has more
     than ``sortable_rows`` rows.
     """
-    levels = [*coarsened, F.col(order), F.shiftright("id", 42), F.shiftright("id", 21)]
+    levels = [*coarsened, F.col(order), *(F.shiftright("id", bits) for bits in (48, 32, 16))]
     rank, size, before = F.col("rank"), F.col("_size"), F.col("_before")
     path = list(keys)
     for depth, level in enumerate(levels):
@@ -52,6 +52,7 @@ def rows_at_ranks(
         rows = join_lookup(rows, targets.select(path), path, "id", "left_semi")
         if targets.where(size > sortable_rows).isEmpty():
             break
+        rows = materialize(rows)
     within_cell = Window.partitionBy(path).orderBy(order, "id")
     ranked = rows.withColumn("rank", F.row_number().over(within_cell))
     return ranked.join(targets, [*path, "rank"]).drop("rank", "_size", *path[len(keys) :])

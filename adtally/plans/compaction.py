@@ -36,7 +36,7 @@ def compact(
     The new files take the place of the old ones in one step, so a stop loses and doubles nothing.
     """
     table = warehouse.table(spec)
-    rows = table.read(months)
+    rows = table.scan(months)
     files_before, count = len(rows.inputFiles()), rows.count()
     if count:
         # A small table still uses the idle cores, as long as that leaves far fewer files.
@@ -44,7 +44,9 @@ def compact(
         tasks = max(math.ceil(count / rows_per_file), cores)
         # The old position breaks ties, so even a long run of equal rows is split between tasks.
         rows = rows.withColumn("_position", F.col("_metadata.row_index"))
-        table.replace(rows.repartitionByRange(tasks, *spec.sort_by, "_position"), months)
+        folder_key = [spec.partitioning.column] if spec.partitioning else []
+        order = [*folder_key, *spec.sort_by, "_position"]
+        table.replace(rows.repartitionByRange(tasks, *order), months)
     result = CompactionReport(spec.name, count, files_before, len(table.read(months).inputFiles()))
     log.info("%s", result)
     return result

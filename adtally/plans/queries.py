@@ -190,14 +190,15 @@ def restate_daily_counts(
     source_dir: str,
     warehouse_dir: str | None = None,
     first_run_at: datetime = FIRST_RUN_AT,
-    lookback: timedelta = timedelta(days=8),
+    lookback_days: int = 8,
 ) -> DataFrame:
     """Both daily tables after a second run has recounted the recent days."""
     warehouse, sources = _open(spark, source_dir, warehouse_dir)
+    since = first_run_at.date() - timedelta(lookback_days)
 
     def load_and_restate(kind: EventKind) -> None:
         daily.load_daily(warehouse, sources.as_of(first_run_at), kind)
-        daily.restate_daily(warehouse, sources, kind, since=first_run_at.date() - lookback)
+        daily.restate_daily(warehouse, sources, kind, since)
 
     concurrently(spark, [partial(load_and_restate, kind) for kind in EVENT_KINDS])
     return daily.both_daily_tables(warehouse)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adtally.functions.times import month_key
 from adtally.operators.frames import labelled
 from adtally.plans.daily import load_daily, restate_daily
-from adtally.plans.dimensions import load_calendar, load_new_campaigns
+from adtally.plans.dimensions import CALENDAR_END, load_calendar, load_new_campaigns
 from adtally.plans.facts import load_facts
 from adtally.plans.progress import LoadReport
 from adtally.schemas import CAMPAIGN_DIMENSION, EVENT_KINDS, TIME_DIMENSION, EventKind
@@ -21,13 +21,19 @@ from adtally.sources.tables import Warehouse
 
 
 def refresh(
-    warehouse: Warehouse, sources: Sources, restate_since: date | None = None
+    warehouse: Warehouse,
+    sources: Sources,
+    restate_since: date | None = None,
+    calendar_end: datetime = CALENDAR_END,
 ) -> list[LoadReport]:
     """Run the six loads, creating missing tables, and report the rows that each one wrote.
 
     Every load takes its starting point from its own table, so the same call serves as first
     load, as increment and as restart after a failure. With ``restate_since``, daily tables that
     hold rows recount the days from that date on instead of only appending new ones.
+
+    A load publishes only if its table is still as it found it, so when two runs overlap, one of
+    them writes the table and the other raises ``ConcurrentWriteError``.
     """
 
     def daily(kind: EventKind) -> LoadReport:
@@ -38,7 +44,7 @@ def refresh(
     return concurrently(
         warehouse.spark,
         [
-            partial(load_calendar, warehouse),
+            partial(load_calendar, warehouse, end=calendar_end),
             partial(load_new_campaigns, warehouse, sources.campaign),
             *(partial(daily, kind) for kind in EVENT_KINDS),
             *(partial(load_facts, warehouse, sources, kind) for kind in EVENT_KINDS),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from adtally.functions.times import SECOND, micros, month_key
 from adtally.operators.counts import campaign_lookup, placed, sums
 from adtally.operators.frames import union_all
 from adtally.operators.selection import rows_at_ranks
+from adtally.plans.dimensions import CALENDAR_END
 from adtally.reports.costs import cost_at
 from adtally.reports.flights import within_calendar
 
@@ -48,13 +51,15 @@ def budget_exhaustion(impressions: DataFrame, dimension: DataFrame) -> DataFrame
     )
 
 
-def budget_pacing(daily: DataFrame, campaign: DataFrame) -> DataFrame:
+def budget_pacing(
+    daily: DataFrame, campaign: DataFrame, calendar_end: datetime = CALENDAR_END
+) -> DataFrame:
     """Cost so far against even spending, for each calendar day of each closed flight.
 
     ``daily`` has ``impressions`` per ``campaign_id`` and ``day``.
     """
     closed = campaign_lookup(campaign, "bid", "budget", "start_date", "end_date").dropna()
-    flight_days = within_calendar(closed).select(
+    flight_days = within_calendar(closed, calendar_end).select(
         *closed.columns, F.explode(F.sequence("first_day", "last_day")).alias("day")
     )
     timeline = Window.partitionBy("campaign_id").orderBy("day")

@@ -5,6 +5,8 @@ A flight includes both ``start_date`` and ``end_date``, and a null date leaves t
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +21,11 @@ from adtally.schemas import LONG
 _OPEN_END = 2**31 - 1
 
 
-def within_calendar(campaigns: DataFrame) -> DataFrame:
+def within_calendar(campaigns: DataFrame, calendar_end: datetime) -> DataFrame:
     """The campaigns whose flight meets the calendar, from ``first_day`` to ``last_day``."""
     overlap = {
         "first_day": F.greatest("start_date", F.lit(CALENDAR_START.date())),
-        "last_day": F.least("end_date", F.lit(CALENDAR_END.date())),
+        "last_day": F.least("end_date", F.lit(calendar_end.date())),
     }
     return campaigns.withColumns(overlap).where(F.col("first_day") <= F.col("last_day"))
 
@@ -61,14 +63,16 @@ def flight_compliance(impressions: DataFrame, campaign: DataFrame) -> DataFrame:
     )
 
 
-def campaigns_in_flight(daily: DataFrame, campaign: DataFrame) -> DataFrame:
+def campaigns_in_flight(
+    daily: DataFrame, campaign: DataFrame, calendar_end: datetime = CALENDAR_END
+) -> DataFrame:
     """Per calendar day, the booked campaigns, advertisers and budget, and the idle campaigns.
 
     ``daily`` has a row per ``campaign_id`` and ``day`` with impressions. A flight enters as two
     changes, where it begins and after it ends, so its length costs nothing.
     """
     flights = within_calendar(
-        campaign_lookup(campaign, "advertiser_id", "budget", "start_date", "end_date")
+        campaign_lookup(campaign, "advertiser_id", "budget", "start_date", "end_date"), calendar_end
     )
 
     def change(day: Column, sign: int) -> Column:
@@ -88,7 +92,7 @@ def campaigns_in_flight(daily: DataFrame, campaign: DataFrame) -> DataFrame:
         .agg(*sums(*booked))
     )
     # Repeating a change on each later New Year's Day lets every year be summed on its own.
-    years = F.sequence(F.year("day"), F.greatest(F.year("day"), F.lit(CALENDAR_END.year)))
+    years = F.sequence(F.year("day"), F.greatest(F.year("day"), F.lit(calendar_end.year)))
     changes = changes.withColumn("year", F.explode(years)).select(
         F.greatest("day", F.make_date("year", F.lit(1), F.lit(1))).alias("day"), *booked
     )
@@ -97,13 +101,13 @@ def campaigns_in_flight(daily: DataFrame, campaign: DataFrame) -> DataFrame:
         .where(F.col("day").between(F.col("first_day"), F.col("last_day")))
         .select("day", F.lit(1).alias("delivering"))
     )
-    days = calendar(campaign.sparkSession).select(
+    days = calendar(campaign.sparkSession, end=calendar_end).select(
         F.to_date("timestamp").alias("day"), *(F.lit(0).alias(c) for c in [*booked, "delivering"])
     )
     year_to_date = Window.partitionBy(F.year("day")).orderBy("day")
     return (
         union_all([days, changes, delivered])
-        .where(F.col("day") <= F.lit(CALENDAR_END.date()))
+        .where(F.col("day") <= F.lit(calendar_end.date()))
         .groupBy("day")
         .agg(*sums(*booked, "delivering"))
         .withColumns({column: F.sum(column).over(year_to_date) for column in booked})

@@ -12,11 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.operators.counts import daily_counts, lifetime_counts
+from adtally.operators.counts import daily_counts, lifetime_counts, of_known_campaigns
 from adtally.operators.frames import labelled
 from adtally.operators.staging import materialize
 from adtally.plans.daily import load_daily
-from adtally.plans.dimensions import calendar, campaign_dimension
+from adtally.plans.dimensions import CALENDAR_END, calendar, campaign_dimension
 from adtally.plans.facts import load_facts
 from adtally.plans.queries import FIRST_RUN_AT, replay
 from adtally.plans.refresh import refresh
@@ -154,10 +154,12 @@ def budget_exhaustion(spark: SparkSession, source_dir: str) -> DataFrame:
     return budgets.budget_exhaustion(sources.impressions, campaign_dimension(sources.campaign))
 
 
-def budget_pacing(spark: SparkSession, source_dir: str) -> DataFrame:
+def budget_pacing(
+    spark: SparkSession, source_dir: str, calendar_end: datetime = CALENDAR_END
+) -> DataFrame:
     """Cost to date against even spending, for each day of each flight."""
     sources = Sources.in_folder(spark, source_dir)
-    return budgets.budget_pacing(_delivery(sources), sources.campaign)
+    return budgets.budget_pacing(_delivery(sources), sources.campaign, calendar_end)
 
 
 def advertiser_monthly_statement(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,10 +182,12 @@ def flight_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
     return flights.flight_compliance(sources.impressions, sources.campaign)
 
 
-def campaigns_in_flight(spark: SparkSession, source_dir: str) -> DataFrame:
+def campaigns_in_flight(
+    spark: SparkSession, source_dir: str, calendar_end: datetime = CALENDAR_END
+) -> DataFrame:
     """The campaigns booked for each calendar day, and how many of them stayed idle."""
     sources = Sources.in_folder(spark, source_dir)
-    return flights.campaigns_in_flight(_delivery(sources), sources.campaign)
+    return flights.campaigns_in_flight(_delivery(sources), sources.campaign, calendar_end)
 
 
 def overlapping_flights(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,17 +195,23 @@ def overlapping_flights(spark: SparkSession, source_dir: str) -> DataFrame:
     return flights.overlapping_flights(Sources.in_folder(spark, source_dir).campaign)
 
 
-def facts_by_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+def facts_by_calendar(
+    spark: SparkSession, source_dir: str, calendar_end: datetime = CALENDAR_END
+) -> DataFrame:
     """Traffic and cost by the calendar's year, month and weekday."""
     sources = Sources.in_folder(spark, source_dir)
     dimension = campaign_dimension(sources.campaign)
-    return traffic.facts_by_calendar(_traffic(sources), dimension, calendar(spark))
+    return traffic.facts_by_calendar(_counts(sources), dimension, calendar(spark, end=calendar_end))
 
 
-def hourly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_traffic(
+    spark: SparkSession, source_dir: str, calendar_end: datetime = CALENDAR_END
+) -> DataFrame:
     """The platform's traffic in every hour of the calendar, quiet ones included."""
     sources = Sources.in_folder(spark, source_dir)
-    return traffic.hourly_traffic(sources.impressions, sources.clicks, sources.campaign)
+    return traffic.hourly_traffic(
+        sources.impressions, sources.clicks, sources.campaign, calendar_end
+    )
 
 
 def hour_of_week_cube(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,7 +223,7 @@ def hour_of_week_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 def week_over_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each advertiser's weekly traffic and its change since the week before."""
     sources = Sources.in_folder(spark, source_dir)
-    return traffic.week_over_week(_traffic(sources), sources.campaign)
+    return traffic.week_over_week(_counts(sources), sources.campaign)
 
 
 def advertiser_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,8 +318,12 @@ def heavy_hitter_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.heavy_hitters(Sources.in_folder(spark, source_dir).impressions)
 
 
+def _counts(sources: Sources) -> DataFrame:
+    return daily_counts(impressions=sources.impressions, clicks=sources.clicks)
+
+
 def _traffic(sources: Sources) -> DataFrame:
-    return rates.daily_traffic(sources.impressions, sources.clicks, sources.campaign)
+    return of_known_campaigns(_counts(sources), sources.campaign)
 
 
 def _delivery(sources: Sources) -> DataFrame:

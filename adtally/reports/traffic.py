@@ -7,7 +7,7 @@ such counts, so it holds one row per period however busy its campaign or adverti
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from adtally.operators.counts import (
     sums,
     with_advertiser,
 )
-from adtally.plans.dimensions import calendar
+from adtally.plans.dimensions import CALENDAR_END, calendar
 from adtally.reports.costs import cost_at
 from adtally.schemas import INT, LONG
 
@@ -49,7 +49,12 @@ def facts_by_calendar(
     )
 
 
-def hourly_traffic(impressions: DataFrame, clicks: DataFrame, campaign: DataFrame) -> DataFrame:
+def hourly_traffic(
+    impressions: DataFrame,
+    clicks: DataFrame,
+    campaign: DataFrame,
+    calendar_end: datetime = CALENDAR_END,
+) -> DataFrame:
     """The platform's events and active campaigns for every hour of the calendar."""
     hour = floor_time("created_at", "1 hour").alias("timestamp")
     busy_hours = (
@@ -57,8 +62,8 @@ def hourly_traffic(impressions: DataFrame, clicks: DataFrame, campaign: DataFram
         .groupBy("timestamp")
         .agg(*sums(*_COUNTS), F.count("*").alias("campaigns"))
     )
-    hours = calendar(campaign.sparkSession, step=timedelta(hours=1)).select("timestamp", "weekday")
-    return hours.join(busy_hours, "timestamp", "left").fillna(0)
+    hours = calendar(campaign.sparkSession, end=calendar_end, step=timedelta(hours=1))
+    return hours.select("timestamp", "weekday").join(busy_hours, "timestamp", "left").fillna(0)
 
 
 def hour_of_week_cube(impressions: DataFrame, clicks: DataFrame, campaign: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ _BUDGETS = ["0.00", "-3.00", "0.01", "2.20", "11.00", "50.00", "300.00", "999999
 _DATES = [None, date(1, 1, 1), date(2019, 12, 31), date(2024, 12, 31), date(2025, 1, 1)]
 _DATES += [date(2025, 1, 15), date(2025, 2, 24), date(2027, 1, 1), date(2027, 1, 2), date.max]
 
+# Made-up upload fields and payloads, most of them malformed on purpose.
 _ID_TEXTS = ["900", "0900", " 901 ", "3", "9" * 18, "9" * 19, "-5", "+5", "٣", "902\n", "", None]
 _AMOUNT_TEXTS = ["1", " 2.5 ", "1.005", "-1.005", "1.00499999999999999999999999999999999999999999"]
 _AMOUNT_TEXTS += ["0" * 50 + "7.1", "99999999.994", "-0.004", "0"]

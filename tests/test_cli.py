@@ -63,3 +63,11 @@ def test_a_reset_needs_its_flag(spark, warehouse, awkward_dir):
     assert not warehouse.read(AD_CLICKS).isEmpty()
     main(["reset", warehouse.root, "--yes"])
     assert all(warehouse.read(spec).isEmpty() for spec in SOURCE_TABLES)
+
+
+def test_a_query_takes_its_parameters_as_text(spark, awkward_dir, tmp_path):
+    command = ["query", awkward_dir, "campaigns_in_flight", "--out", str(tmp_path / "days")]
+    with pytest.raises(SystemExit, match="no parameter last_day"):
+        main([*command, "--set", "last_day", "2028-01-01"])
+    main([*command, "--set", "calendar_end", "2028-01-01"])
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 2558 + 365

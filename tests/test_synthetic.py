@@ -25,11 +25,12 @@ def expected_numbers(campaign_ids, ratio):
     return sorted((id, n + 1) for id, size in sizes.items() for n in range(int(size * ratio)))
 
 
-@pytest.mark.parametrize("small_group_rows", [10, 10**6])
+@pytest.mark.parametrize("partitions", ["1", "50"])
 @pytest.mark.parametrize("ratio", [0, 0.29, 1])
-def test_a_sample_has_exact_sizes_and_unchanged_rows(spark, awkward_dir, ratio, small_group_rows):
+def test_a_sample_has_exact_sizes_and_unchanged_rows(spark, awkward_dir, ratio, partitions):
     impressions = Sources.in_folder(spark, awkward_dir).impressions
-    sample = exact_sample(impressions, "campaign_id", ratio, 1, small_group_rows)
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        sample = exact_sample(impressions, "campaign_id", ratio, seed=1)
     population, drawn = rows_of(impressions), rows_of(sample.select(impressions.columns))
 
     numbers = rows_of(sample.select("campaign_id", "pick"))
@@ -42,15 +43,15 @@ def test_the_sample_size_is_cut_down_in_double_precision(spark):
     assert exact_sample(hundred, "campaign_id", 0.29, seed=0).count() == 28
 
 
-@pytest.mark.parametrize("small_group_rows", [10, 10**6])
-def test_a_sample_is_even_and_depends_on_the_seed_alone(spark, small_group_rows):
-    rows = spark.range(50_000).withColumn("campaign_id", F.lit(1))
+def test_a_sample_is_even_and_depends_on_the_seed_alone(spark):
+    rows = spark.range(50_000).withColumn("campaign_id", F.col("id") % 10)
 
-    def sample(rows, seed):
-        return rows_of(exact_sample(rows, "campaign_id", 0.1, seed, small_group_rows))
+    def sample(rows, seed, partitions="8"):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            return rows_of(exact_sample(rows, "campaign_id", 0.1, seed))
 
     first = sample(rows, 1)
-    assert sample(rows.repartition(7).sortWithinPartitions(F.desc("id")), 1) == first
+    assert sample(rows.repartition(7).sortWithinPartitions(F.desc("id")), 1, "1") == first
     shared = {id for *_, id in first} & {id for *_, id in sample(rows, 2)}
     per_tenth = Counter(id // 5000 for *_, id in first)
     assert all(420 < count < 580 for count in [len(shared), *per_tenth.values()])
