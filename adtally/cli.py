@@ -107,7 +107,8 @@ def _stats(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the size of the source tables and each campaign's lifetime figures."""
     sources = _sources(spark, args)
     stats.source_stats(sources).show()
-    return stats.stats_lines(stats.campaign_stats(sources)).orderBy("id").select("line")
+    lines = stats.stats_lines(stats.campaign_stats(sources))
+    return lines.orderBy("id").select("line").toDF(stats.TEXT_HEADER)
 
 
 def _reset(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -90,9 +90,12 @@ def _campaign_days(campaigns: DataFrame, start: date) -> DataFrame:
     ``outside`` is the number of days after the flight, negative before it and 0 within.
     """
     offset = F.col("offset")
-    early = F.least(F.datediff("day", "start_date"), F.lit(0))
-    late = F.greatest(F.datediff("day", "end_date"), F.lit(0))
-    outside = F.greatest(early, F.lit(-_FRINGE_DAYS)) + F.least(late, F.lit(_FRINGE_DAYS))
+    since_start, since_end = F.datediff("day", "start_date"), F.datediff("day", "end_date")
+    outside = (
+        F.when(since_start < 0, F.greatest(since_start, F.lit(-_FRINGE_DAYS)))
+        .when(since_end > 0, F.least(since_end, F.lit(_FRINGE_DAYS)))
+        .otherwise(0)
+    )
 
     def count_at(position: Column) -> Column:
         return F.zeroifnull(F.col("counts")[position])

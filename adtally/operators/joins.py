@@ -31,16 +31,18 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup within the broadcast
-    limit is broadcast. Beyond it both sides are shuffled: the rows of each hot key, null included,
-    are spread over all partitions by a hash of their ``spread_by`` column, and that key's lookup
-    rows are copied to meet them. Milder skew is left to adaptive execution.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. While either side is within the
+    broadcast limit, skew does no harm. Beyond it the rows of each hot key, null included, are
+    spread over all partitions by a hash of their ``spread_by`` column, and that key's lookup rows
+    are copied to meet them. Milder skew is left to adaptive execution.
 
     Hot keys come from a sample, so ``rows`` should be cheap to compute twice. The sample affects
     the balance only, never the result.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(rows):
+        return rows.join(lookup, keys, how)
 
     # Equal keys hash alike only in one type, so both sides use the type they are compared in.
     common = rows.select(keys).union(lookup.select(keys)).schema

@@ -15,6 +15,7 @@ from adtally.sources.inputs import Sources
 
 # Least width of each field of the text report. Names are also cut to their width.
 _FIELD_WIDTHS = {"id": 5, "name": 20, "advertiser": 15, "impressions": 12, "clicks": 8}
+TEXT_HEADER = " ".join([*(name.ljust(width) for name, width in _FIELD_WIDTHS.items()), "ctr"])
 
 
 def source_stats(sources: Sources) -> DataFrame:

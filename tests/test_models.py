@@ -199,8 +199,9 @@ def test_campaigns_lie_nearest_to_the_stored_mean_of_their_segment(spark, wareho
         assert (size, mean) == (np.sum(labels == segment), pytest.approx(means[segment]))
 
 
-def test_segments_halve_the_spread_and_depend_on_the_seed_alone(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_segments_halve_the_spread_and_depend_on_the_seed_alone(spark, scale):
+    folder = data_dir(scale)
     rows = rows_of(queries.campaign_segments(spark, folder))
     _, n, _ = hourly_matrices(folder)
     profiles = (n / n.sum(axis=1, keepdims=True))[n.sum(axis=1) >= 50]

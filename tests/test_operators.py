@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from fractions import Fraction
 
 import pytest
@@ -103,14 +103,18 @@ def test_selection_finds_the_rows_that_a_full_sort_finds(spark, skewed, sortable
 
 
 def match_one_by_one(probes, events, lookback):
-    free = defaultdict(list)
-    for id, campaign_id, at in events:
-        free[campaign_id].append((at, id))
-    for id, campaign_id, at in sorted(probes, key=lambda probe: (probe[2], probe[0])):
-        seen = [e for e in free[campaign_id] if lookback.nearest <= at - e[0] <= lookback.farthest]
-        if seen:
-            free[campaign_id].remove(min(seen))
-        yield id, campaign_id, min(seen)[1] if seen else None
+    def in_time_order(rows):
+        return sorted(rows, key=lambda row: (row[2], row[0]))
+
+    queues = defaultdict(deque)
+    for id, campaign_id, at in in_time_order(events):
+        queues[campaign_id].append((at, id))
+    for id, campaign_id, at in in_time_order(probes):
+        free = queues[campaign_id]
+        while free and at - free[0][0] > lookback.farthest:
+            free.popleft()
+        in_reach = free and at - free[0][0] >= lookback.nearest
+        yield id, campaign_id, free.popleft()[1] if in_reach else None
 
 
 @pytest.mark.parametrize(("probe_count", "event_count"), [(1500, 1500), (2000, 700), (500, 2500)])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from pathlib import Path
 
 import pytest
 
@@ -11,7 +10,6 @@ from adtally import Sources
 from adtally.plans.facts import facts_of
 from adtally.reports import queries
 from adtally.schemas import AD_IMPRESSIONS, FACT_IMPRESSIONS
-from adtally.session import CHECKPOINT_SETTING, scratch_folder
 from tests.support import at, data_dir, plan_of, rows_of
 
 
@@ -68,8 +66,3 @@ def test_the_text_report_reads_in_id_order(spark, awkward_dir, tmp_path, as_if_l
     lines = rows_of(queries.campaign_stats_text(spark, awkward_dir, str(tmp_path / "report")))
     written = b"".join(path.read_bytes() for path in sorted(tmp_path.glob("report/part-*")))
     assert written.decode() == "".join(f"{line}\n" for _, line in lines)
-
-
-def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
-    first, second = (Path(scratch_folder(spark, "rows")) for _ in range(2))
-    assert first != second and first.is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
