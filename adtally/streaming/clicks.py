@@ -17,7 +17,8 @@ from adtally.functions.times import micros, seconds
 from adtally.operators.counts import placed
 from adtally.operators.frames import labelled
 from adtally.operators.joins import join_lookup
-from adtally.operators.nearby import BUCKET, INSTANT
+from adtally.operators.nearby import BUCKET
+from adtally.operators.staging import cached
 from adtally.plans.progress import report
 from adtally.reports.clicks import CLICK_DELAY
 from adtally.schemas import LONG, TIME, TableSpec, by_month, schema_of
@@ -47,40 +48,37 @@ def stream_unmatched_clicks(
 
 
 def _store(tables: Warehouse, batch: DataFrame) -> None:
-    buckets, unmatched = tables.table(IMPRESSION_BUCKETS), tables.table(UNMATCHED_CLICKS)
     is_click, created = F.col("kind") == "click", F.col("created_at")
-
-    # A click and the buckets it looks into are less than five minutes apart, perhaps across the
-    # turn of a month.
-    margin = seconds(F.lit(300))
-    around = F.explode(F.array(created - margin, created + margin))
-    months = unmatched.partitions_of(batch.select(around.alias("created_at")))
-
-    buckets.append(
+    clicks = batch.where(is_click).select(F.col("id").alias("click_id"), "campaign_id", created)
+    summaries = (
         batch.where(~is_click)
         .groupBy("campaign_id", CLICK_DELAY.bucket(micros("created_at")).alias("bucket"))
         .agg(F.min(created).alias("first_at"), F.max(created).alias("last_at"))
     )
-    fresh = batch.where(is_click).select(F.col("id").alias("click_id"), "campaign_id", created)
-    still_open = _unexplained(unmatched.read(months).unionByName(fresh), buckets.read(months))
-    report(unmatched.spec.name, unmatched.replace(still_open, months))
+    buckets, unmatched = tables.table(IMPRESSION_BUCKETS), tables.table(UNMATCHED_CLICKS)
+    with cached(clicks) as new_clicks, cached(summaries) as new_buckets:
+        times = new_clicks.select("created_at").union(new_buckets.select("first_at"))
+        months = unmatched.partitions_of(_around(times))
+        buckets.append(new_buckets)
+        # The batch is one side of each join, so a small one is broadcast and spares the history.
+        still_open = _unexplained(unmatched.read(months), new_buckets)
+        newly_open = _unexplained(new_clicks, buckets.read(months))
+        report(unmatched.spec.name, unmatched.replace(still_open.unionByName(newly_open), months))
+
+
+def _around(times: DataFrame) -> DataFrame:
+    """A click and the buckets it looks into are less than five minutes apart."""
+    created, margin = F.col("created_at"), seconds(F.lit(300))
+    return times.select(F.explode(F.array(created - margin, created + margin)).alias("created_at"))
 
 
 def _unexplained(clicks: DataFrame, buckets: DataFrame) -> DataFrame:
     """A look-back contains some impression of a bucket only if it contains its first or last."""
-    at = F.col("at")
 
     def in_reach(time: str) -> Column:
-        return (at - micros(time)).between(CLICK_DELAY.nearest, CLICK_DELAY.farthest)
-
-    timed = clicks.withColumn("at", micros("created_at"))
-    explained = (
-        timed.select(INSTANT)
-        .distinct()
-        .withColumn("bucket", CLICK_DELAY.buckets_seen_from(at))
-        .join(buckets, BUCKET)
-        .where(in_reach("first_at") | in_reach("last_at"))
-        .select(INSTANT)
-        .distinct()
-    )
-    return join_lookup(timed, explained, INSTANT, "click_id", "left_anti")
+        return micros("created_at", since=time).between(CLICK_DELAY.nearest, CLICK_DELAY.farthest)
+
+    probes = clicks.withColumn("bucket", CLICK_DELAY.buckets_seen_from(micros("created_at")))
+    nearby = join_lookup(probes, buckets, BUCKET, spread_by="click_id")
+    explained = nearby.where(in_reach("first_at") | in_reach("last_at")).select("click_id")
+    return clicks.join(explained, "click_id", "left_anti")

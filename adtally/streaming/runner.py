@@ -36,7 +36,10 @@ def start(
     """
 
     def store_batch(rows: DataFrame, number: int) -> None:
+        # This session is the query's own copy. The setting keeps small cached batches from being
+        # written as one file per shuffle partition.
         spark = rows.sparkSession
+        spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(Warehouse(spark, warehouse.root).during(name, f"{query_id}/{number}"), rows)
 

@@ -18,7 +18,7 @@ from adtally.operators.counts import placed
 from adtally.plans import queries as loads
 from adtally.plans.versions import all_versions, latest
 from adtally.reports.queries import click_attribution
-from adtally.schemas import AD_CLICKS, AD_IMPRESSIONS, EVENT_KINDS
+from adtally.schemas import AD_CLICKS, AD_IMPRESSIONS, DAILY_CLICKS, EVENT_KINDS
 from adtally.streaming.alerts import BUDGET_ALERTS
 from adtally.streaming.campaigns import CURRENT_CAMPAIGNS
 from adtally.streaming.clicks import IMPRESSION_BUCKETS, UNMATCHED_CLICKS
@@ -37,7 +37,9 @@ class Landing:
     def deliver(self, spec, rows) -> None:
         folder = self.folder / spec.name
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(spec, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        name, draft = f"{len(list(folder.iterdir()))}.parquet", self.folder / "draft"
+        pq.write_table(arrow_table(spec, rows), draft)
+        draft.rename(folder / name)
 
     def run(self, job: str) -> None:
         STREAM_JOBS[job].start(self.warehouse, str(self.folder), self.sources).awaitTermination()
@@ -170,3 +172,20 @@ def test_alerts_survive_stops_and_repeats(landing, warehouse):
         if bid > 0 and budget > 0 and shown[id] * bid * 100 >= budget * threshold
     ]
     assert [row[:2] for row in rows_of(warehouse.read(BUDGET_ALERTS))] == expected
+
+
+def test_a_running_stream_follows_new_files_and_leaves_the_session_alone(spark, landing, warehouse):
+    settings_before = spark.conf.getAll
+    landing.deliver(AD_CLICKS, [])
+    job = STREAM_JOBS["daily_clicks"]
+    query = job.start(warehouse, str(landing.folder), landing.sources, every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            landing.deliver(AD_CLICKS, [event(count, 1, "2025-01-01")])
+            # The first call may return for a listing that began just before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert warehouse.read(DAILY_CLICKS).first().count_of_clicks == count
+    finally:
+        query.stop()
+    assert spark.conf.getAll == settings_before
