@@ -54,12 +54,11 @@ def reset_sources(warehouse: Warehouse, *, confirm: bool = False) -> DataFrame:
     """
     if confirm is not True:
         raise ValueError("emptying the source tables needs confirm=True")
-    before, after = {}, {}
-    for spec in reversed(SOURCE_TABLES):
-        table = warehouse.table(spec)
-        before[spec.name] = table.read()
-        table.publish([])
-        after[spec.name] = warehouse.read(spec)
+    children_first = SOURCE_TABLES[::-1]
+    before = {spec.name: warehouse.read(spec) for spec in children_first}
+    for spec in children_first:
+        warehouse.table(spec).publish([])
+    after = {spec.name: warehouse.read(spec) for spec in children_first}
     steps = [(name, step) for step, name in enumerate(before, start=1)]
     return (
         literal_rows(warehouse.spark, steps, "table_name string, step int")

@@ -22,7 +22,8 @@ SEGMENT_PROFILES = TableSpec(
     "segment_profiles", schema_of(segment=INT, campaigns=LONG, mean_profile=ArrayType(DOUBLE))
 )
 
-_PROFILES_PER_TASK = 50_000
+_PROFILES_PER_TASK = 200_000
+_LEAST_TASKS = 4
 
 
 def delivery_profiles(cells: DataFrame, min_impressions: int = 50) -> DataFrame:
@@ -41,14 +42,15 @@ def assign_segments(profiles: DataFrame, k: int = 4, seed: int = 0, starts: int
     if not size:
         return profiles.withColumn("segment", F.lit(0))
     # The random start of k-means depends on how rows are laid out, so the layout is fixed here.
-    tasks = math.ceil(size / _PROFILES_PER_TASK)
+    tasks = max(math.ceil(size / _PROFILES_PER_TASK), _LEAST_TASKS)
     laid_out = profiles.repartition(tasks, "campaign_id").sortWithinPartitions("campaign_id")
     with cached(laid_out.withColumn("features", array_to_vector("profile"))) as points:
         kmeans = KMeans(k=k, predictionCol="segment", initSteps=5, maxIter=200, tol=1e-6)
         seeds = range(seed * starts, (seed + 1) * starts)
         runs = [partial(kmeans.fit, points, {kmeans.seed: each}) for each in seeds]
         models = concurrently(points.sparkSession, runs)
-        best = min(models, key=lambda model: model.summary.trainingCost)
+        # Runs that find the same segments must tie, whatever the order in which tasks were summed.
+        best = min(models, key=lambda model: round(model.summary.trainingCost / size, 9))
         return materialize(best.transform(points).drop("features"))
 
 

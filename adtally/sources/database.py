@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 
 from adtally.functions.times import to_instant, to_wall_time
-from adtally.schemas import TableSpec
+from adtally.schemas import SchemaMismatchError, TableSpec
 from adtally.session import is_single_process
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,9 @@ class Database:
             upperBound=high or 0,
             numPartitions=self.connections,
         )
-        # Narrow keys are widened, and a column that only copies have, such as arrived_at, is null.
+        # A database need not record arrival times, which are then null. Narrow keys are widened.
+        if missing := set(spec.columns) - {"arrived_at", *rows.columns}:
+            raise SchemaMismatchError(f"{table}: missing {sorted(missing)}")
         return self._convert_times(rows, "timestamp", to_wall_time).to(spec.schema)
 
     def insert(self, spec: TableSpec, rows: DataFrame) -> None:

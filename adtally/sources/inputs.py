@@ -29,7 +29,7 @@ class Sources:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Sources:
-        """Sources kept as ``<name>.parquet`` files, or as tables that this library wrote."""
+        """Sources kept as tables that this library wrote, or else as ``<name>.parquet`` files."""
         stored = Warehouse(spark, folder)
 
         def read(spec: TableSpec, after: datetime | None) -> DataFrame:

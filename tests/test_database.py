@@ -9,7 +9,14 @@ import pytest
 
 from adtally import Database, Sources, Warehouse, refresh
 from adtally.plans.facts import clicks_after
-from adtally.schemas import AD_CLICKS, AD_IMPRESSIONS, CAMPAIGN, DAILY_CLICKS, STAR_TABLES
+from adtally.schemas import (
+    AD_CLICKS,
+    AD_IMPRESSIONS,
+    CAMPAIGN,
+    DAILY_CLICKS,
+    STAR_TABLES,
+    SchemaMismatchError,
+)
 from tests.support import at, campaign, event, frame, plan_of, rows_of
 
 KEY = ["campaign_id", "created_at"]
@@ -80,6 +87,12 @@ def test_an_empty_table_can_be_read(spark, database):
     assert database.read(AD_CLICKS, after=at("2026-01-01")).isEmpty()
 
 
+def test_a_table_that_lacks_a_column_is_refused(database):
+    database.execute('CREATE TABLE ad_clicks ("id" INT, "created_at" TIMESTAMP)')
+    with pytest.raises(SchemaMismatchError, match="campaign_id"):
+        database.read(AD_CLICKS)
+
+
 def test_an_upsert_sends_only_new_and_changed_rows(spark, database):
     assert database.upsert(DAILY_CLICKS, counts(spark, (1, 5), (2, 5)), KEY) == 2
     assert database.upsert(DAILY_CLICKS, counts(spark, (1, 5), (2, 5)), KEY) == 0

@@ -52,6 +52,12 @@ def test_a_reset_needs_confirmation_and_leaves_usable_tables(warehouse, awkward_
     assert dict(rows_of(setup.list_tables(warehouse))) == sizes
 
 
+def test_a_reset_of_the_wrong_folder_creates_nothing(warehouse):
+    with pytest.raises(FileNotFoundError):
+        setup.reset_sources(warehouse, confirm=True)
+    assert warehouse.specs() == []
+
+
 def test_a_stopped_reset_leaves_no_child_without_its_parent(warehouse, awkward_dir):
     setup.ingest(warehouse, awkward_dir)
     with stop_before_publishing(CAMPAIGN):
