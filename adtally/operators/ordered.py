@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.vectors import array_literal
 from adtally.operators.staging import materialize
+from adtally.session import shuffle_partitions
 
 SLICE = "_slice"
 
@@ -76,6 +77,8 @@ def running_totals(
     scanned = materialize(
         rows.repartitionByRange(*order)
         .withColumn(SLICE, F.spark_partition_id())
+        # The window would hash the slices and put several into one task.
+        .repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
         .withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
     )
     summaries = sorted(scanned.groupBy(SLICE).agg(*(F.max(n).alias(n) for n in amounts)).collect())
