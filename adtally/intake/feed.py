@@ -24,6 +24,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# The JSON parser takes some non-ASCII characters for hexadecimal digits.
+_BROKEN_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?![0-9a-fA-F]{4})"
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
@@ -38,9 +40,11 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     seal = F.xxhash64("payload")
     envelope = F.concat(F.lit('{"items":['), "payload", F.lit(',{"id":'), seal, F.lit("}]}"))
     event, following = F.get("parsed.items", 0), F.get("parsed.items", 1)
+    payload = F.col("payload")
     is_good = (
         F.col("parsed.corrupt").isNull()
         & (following["id"] == seal)
+        & ~(payload.contains("\\u") & payload.rlike(_BROKEN_ESCAPE))
         & event["id"].isNotNull()
         & (event["created_at"].isNull() | F.col("time").isNotNull())
     )
