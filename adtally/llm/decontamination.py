@@ -14,12 +14,19 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import ascii_lower, boxed, covered, evaluated, merge_spans, stored, unboxed
+from adtally.llm.frames import (
+    ascii_lower,
+    boxed,
+    broadcast_if_few,
+    covered,
+    evaluated,
+    merge_spans,
+    stored,
+    unboxed,
+)
 
 # Runs of ASCII letters, digits and any characters beyond ASCII.
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
-# Up to so many shingle hashes are broadcast. Beyond that the corpus's hashes are shuffled to them.
-BROADCAST_SHINGLES = 4_000_000
 
 
 def find_contamination(
@@ -42,19 +49,8 @@ def find_contamination(
     Every row is judged by its own text, even if its id is null or repeated. An item without an id
     hits words but is not listed. With an empty benchmark all documents are clean.
     """
-    if min(window_words, shingle_words) < 1 or not 0 < containment <= 1:
-        raise ValueError("sizes must be positive, and containment above 0 and at most 1")
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    texts = docs.select(key.alias("key"), "text")
-    items = stored(_item_windows(benchmark, window_words))
-    windows = _window_sets(items, shingle_words, containment)
-
-    widths = [width for (width,) in windows.select("width").distinct().collect()]
-    shingles = _corpus_shingles(texts, widths or [shingle_words])
-    prefixes = stored(_rarest_prefixes(windows, shingles, shingle_words))
-    places = stored(_candidate_places(shingles, prefixes))
-    occurrences = stored(_verified(texts, places))
-
+    items = _item_windows(benchmark, window_words)
+    occurrences = _occurrences(docs, items, shingle_words, containment)
     item_ids = (
         occurrences.select("key", "window")
         .distinct()
@@ -65,7 +61,7 @@ def find_contamination(
     hits = stored(merge_spans(occurrences, "key").join(item_ids, "key"))
     n_words = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long")
     return unboxed(
-        boxed(docs, key=key, n_words=n_words).join(hits, "key", "left"),
+        boxed(docs, key=_key(), n_words=n_words).join(hits, "key", "left"),
         "n_words",
         F.zeroifnull(covered(F.col("spans"))).alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -74,6 +70,38 @@ def find_contamination(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    shingle_words: int = 3,
+    containment: float = 1.0,
+) -> DataFrame:
+    """The rows that ``find_contamination`` finds clean, unchanged."""
+    found = _occurrences(docs, _item_windows(benchmark, window_words), shingle_words, containment)
+    keys = stored(found.select("key").distinct())
+    return unboxed(boxed(docs, key=_key()).join(keys, "key", "left_anti"))
+
+
+def _key() -> Column:
+    """Names a row's text. Structs with null fields are equal in a join, unlike null itself."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def _occurrences(
+    docs: DataFrame, items: DataFrame, shingle_words: int, containment: float
+) -> DataFrame:
+    """A row of ``key``, ``window``, ``start`` and ``end`` wherever a window occurs in a text."""
+    if shingle_words < 1 or not 0 < containment <= 1:
+        raise ValueError("shingles need a word, and containment lies above 0 and up to 1")
+    texts = docs.select(_key().alias("key"), "text")
+    windows = _window_sets(items, shingle_words, containment)
+    widths = [width for (width,) in windows.select("width").distinct().collect()]
+    shingles = _corpus_shingles(texts, widths or [shingle_words])
+    prefixes = stored(_rarest_prefixes(windows, shingles, shingle_words))
+    return stored(_verified(texts, stored(_candidate_places(shingles, prefixes))))
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(ascii_lower(F.col(text)), F.lit(WORD), 0)
 
@@ -84,10 +112,12 @@ def _shingle_hash(words: str, position: str, width: int) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    if window_words < 1:
+        raise ValueError("windows need a word")
     items = evaluated(benchmark, "item_id", words=_words("text")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     window = F.slice("words", F.col("start"), window_words).alias("window")
-    return items.withColumn("start", F.explode(starts)).select("item_id", window).distinct()
+    return stored(items.withColumn("start", F.explode(starts)).select("item_id", window).distinct())
 
 
 def _window_sets(items: DataFrame, shingle_words: int, containment: float) -> DataFrame:
@@ -110,9 +140,8 @@ def _corpus_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _among(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
-    hashes = stored(wanted.select("shingle").distinct())
-    fits = hashes.count() <= BROADCAST_SHINGLES
-    return shingles.join(F.broadcast(hashes) if fits else hashes, "shingle", "left_semi")
+    hashes = broadcast_if_few(wanted.select("shingle").distinct())
+    return shingles.join(hashes, "shingle", "left_semi")
 
 
 def _rarest_prefixes(windows: DataFrame, shingles: DataFrame, shingle_words: int) -> DataFrame:

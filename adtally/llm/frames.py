@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adtally.operators.staging import materialize
 
 ROW = "row"
+BROADCAST_ROWS = 4_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,6 +46,15 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Store rows of a number or two, and have them broadcast if there are few enough.
+
+    That spares the other side of a join, the corpus, its shuffle.
+    """
+    rows = stored(rows)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def named_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have both."""
     return docs.select(F.col("doc_id").cast("long"), "text").dropna()

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.decontamination import find_contamination
+from adtally.llm.jaccard import jaccard_groups
+from adtally.llm.language import fit_languages, identify_languages
 from adtally.llm.mixing import capped_weights, schedule_sources
+from adtally.llm.quality import fit_quality, score_quality
 from adtally.llm.sharding import assign_shards, shard_of
 from adtally.llm.substrings import remove_repeated_passages
 from adtally.llm.top_k import quantized, top_inner_products
+from adtally.llm.toxicity import fit_toxicity, score_toxicity
+from adtally.llm.urls import ALLOW, BLOCK, Rule, judge_urls, visible_text
 
 SHARDS = 24
 BLOCK_DOCUMENTS = 4
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 # Bytes that a document's id adds to its text in a shard.
 _ID_BYTES = 8
 
@@ -21,6 +32,19 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of three quarters of the documents."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(4, 2)
+    model = fit_toxicity(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def document_shards(spark: SparkSession, corpus_dir: str, shards: int = SHARDS) -> DataFrame:
     """Each document's shard and slot, and the shard it would have if one more were appended."""
     content = F.nvl("text", F.lit("")).cast("binary")
@@ -50,6 +74,14 @@ def source_schedule(
     return schedule_sources(docs, capped_weights(docs, block_size), block_size)
 
 
+def similar_documents(
+    spark: SparkSession, corpus_dir: str, shingle_words: int = 3, threshold: float = 0.9
+) -> DataFrame:
+    """Each document's group under links between sets of shingles that are nine tenths alike."""
+    groups = jaccard_groups(read_table(spark, corpus_dir, "documents"), shingle_words, threshold)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def repeated_passages(spark: SparkSession, corpus_dir: str, window_words: int = 13) -> DataFrame:
     """How many words each document loses to earlier documents, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, corpus_dir, "documents"), window_words)
@@ -70,3 +102,26 @@ def benchmark_overlap(spark: SparkSession, corpus_dir: str, window_words: int =
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's quality, learned from heuristics alone."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return score_quality(docs, fit_quality(docs)).select("doc_id", "score", "accepted")
+
+
+def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whether to allow or block each page, with the pages' own text as the source of words."""
+    pages = read_table(spark, corpus_dir, "pages")
+    corpus = pages.select(visible_text(F.col("html")).alias("text"))
+    judged = judge_urls(pages.select("page_id", "url"), corpus, URL_RULES)
+    reasons = "block_probability", F.array_join("host_words", " ").alias("host_words")
+    return judged.select("page_id", "host", "path", "rule", "verdict", *reasons)
+
+
+def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's main language, learned from four fifths of the documents."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(5, 0)
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    n_spans = F.size("spans").alias("n_spans")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
