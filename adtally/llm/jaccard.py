@@ -9,8 +9,8 @@ cheapest, by the lengths of the index lists that they read.
 1. Screening: a set with over ``d`` subsets that nobody shares has no partner, and drops out. Only
    the others are indexed with their deletions, and equal texts only once.
 2. Each of them allocates its probes.
-3. A probe is first verified against the most central set of its list. That joins a group of near
-   copies with one comparison per copy.
+3. Each is first verified against one central set from the lists it probes. That joins a group of
+   near copies with one comparison per copy.
 4. Sweeps compare the probes with the rest of their lists, but only across components, since further
    links within a component change nothing.
 """
@@ -198,11 +198,16 @@ def _allocate(subsets: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(plans: DataFrame) -> DataFrame:
+    """Pair each set with the one that is most central in most of the lists it probes."""
     members = plans.select("id", "centrality", F.explode("joins").alias("list"))
-    pivot = F.max(F.struct("centrality", "id"))["id"].alias("other")
-    pivots = stored(members.groupBy("list").agg(pivot))
-    pairs = plans.select("id", F.explode("probes").alias("list")).join(pivots, "list")
-    return pairs.where(F.col("id") != F.col("other"))
+    pivot = F.min(F.struct((-F.col("centrality")).alias("remoteness"), "id")).alias("pivot")
+    return (
+        plans.select("id", F.explode("probes").alias("list"))
+        .join(stored(members.groupBy("list").agg(pivot)), "list")
+        .where(F.col("id") != F.col("pivot.id"))
+        .groupBy("id")
+        .agg(F.mode("pivot", deterministic=True)["id"].alias("other"))
+    )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
