@@ -12,6 +12,7 @@ and it is used on top of the ordinary dictionary, so common words cost the same
 
 from __future__ import annotations
 
+import struct
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,8 +35,8 @@ from adtally.llm.words import (
 )
 from adtally.operators.frames import union_all
 
-WINDOW_WORDS = 32
-RUN_WINDOWS = 16
+WINDOW_WORDS = 16
+RUN_WINDOWS = 32
 DICTIONARY_BYTES = 16 * 2**10
 # The savings in bytes among which calibration chooses the threshold.
 THRESHOLDS = tuple(range(1, 11))
@@ -43,6 +44,8 @@ _FOLDS = 2
 _CODE_BYTES = 8
 # Without something to gain in every window, zstandard would store it as it is and hide a match.
 _COMPRESSIBLE_TAIL = bytes(32)
+# The three repeat offsets with which zstandard closes the header of a dictionary that it trains.
+_END_OF_HEADER = struct.pack("<3I", 1, 4, 8)
 # A word marks toxic text if it is so many times as common there, with so many nats of evidence.
 _MARK_RATIO, _MARK_EVIDENCE = 8.0, 6.5
 
@@ -165,13 +168,17 @@ def _marks(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
 
 
 def _train(codes: np.ndarray) -> bytes:
-    """A dictionary for coded text. Text that fits into one is its own dictionary."""
+    """The content of a dictionary for coded text. Text that fits into one is its own dictionary.
+
+    The header is left off, because its entropy tables would shift the length of every window.
+    """
     coded, step = codes.tobytes(), WINDOW_WORDS * _CODE_BYTES
     if len(coded) <= DICTIONARY_BYTES:
         return coded
     windows = [coded[start : start + step] for start in range(0, len(coded), step)]
     settings = {"k": 4 * _CODE_BYTES, "d": _CODE_BYTES, "split_point": 1.0}
-    return zstandard.train_dictionary(DICTIONARY_BYTES, windows, **settings).as_bytes()
+    trained = zstandard.train_dictionary(DICTIONARY_BYTES, windows, **settings).as_bytes()
+    return trained[trained.index(_END_OF_HEADER) + len(_END_OF_HEADER) :]
 
 
 def _compressed_lengths(windows: list[bytes], dictionary: bytes) -> np.ndarray:
@@ -193,7 +200,7 @@ def _compressed_lengths(windows: list[bytes], dictionary: bytes) -> np.ndarray:
 def _calibrate(measured: DataFrame) -> tuple[int, np.ndarray]:
     """The threshold that explains the labels best, with its weights.
 
-    Spark counts the documents per threshold, label, length class and peak: 11,000 cells at most.
+    Spark counts the documents per threshold, label, length class and peak: 22,000 cells at most.
     """
     cells = measured.select(
         "label", "evidence.length", F.posexplode("evidence.peaks").alias("choice", "peak")

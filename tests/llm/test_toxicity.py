@@ -1,7 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from adtally.llm import toxicity
 from adtally.llm.toxicity import fit_toxicity, score_toxicity
 from adtally.llm.training import SampleBound, labelled_sample
 from tests.llm.corpus import BLANKS, documents, prose, records, table, with_clashing_columns
@@ -33,6 +36,16 @@ def model(spark):
     return fit_toxicity(docs, with_clashing_columns(table(spark, labels * 2, LABELS)))
 
 
+@pytest.mark.parametrize("dictionary_bytes", [2048, 16384])
+def test_only_toxic_words_save_bytes_whether_or_not_they_fit_a_dictionary(monkeypatch, dictionary_bytes):
+    monkeypatch.setattr(toxicity, "DICTIONARY_BYTES", dictionary_bytes)
+    words = toxicity._plain_words(pa.array(labelled_texts(0, 500)))
+    trained = toxicity._Trainer(words, np.arange(500) % 5 == 0).dictionaries(np.ones(500, bool))
+    text = prose(random.Random(1), 32 * 200)
+    _, savings = trained.savings(pa.array([f"{text} blorg"]))
+    assert np.mean(savings[:-1] == 0) > 0.98 and savings[-1] >= 3
+
+
 def test_unseen_texts_are_told_apart(spark, model):
     found = records(score_toxicity(documents(spark, labelled_texts(1, 300)), model))
     assert sum(row["predicted"] != (row["doc_id"] % 5 == 0) for row in found) <= 3
