@@ -14,7 +14,9 @@ from adtally.llm.frames import stored
 TASK_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES, seed: int = 0) -> DataFrame:
+def connected_components(
+    edges: DataFrame, task_edges: int = TASK_EDGES, seed: int = 0
+) -> DataFrame:
     """For edges between ``id`` and ``other``, each node's ``id`` and its ``component``.
 
     A component is named by one of its nodes. Every node picks the luckiest among itself and its
@@ -42,7 +44,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES, seed: i
 
 
 def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the larger root of each edge to the smaller, then shorten all paths, until none differ."""
+    """Hook the larger root of each edge to the smaller and shorten all paths, until they agree."""
     edges = [np.stack([batch["id"], batch["other"]]) for batch in batches]
     nodes, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *edges]), return_inverse=True)
     roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)

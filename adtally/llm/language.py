@@ -125,7 +125,8 @@ class ScriptWords:
         grams, positions = self.grams()
         uses = np.tile(np.repeat(np.bincount(self.ids), positions), _ORDERS)
         by_script = np.bincount(self.scripts, minlength=_MARK)
-        return np.concatenate([np.bincount(grams.ravel(), uses, _GRAMS), by_script]).astype(np.int64)
+        by_gram = np.bincount(grams.ravel(), uses, _GRAMS).astype(np.int64)
+        return np.concatenate([by_gram, by_script])
 
 
 @dataclass(frozen=True)
@@ -174,7 +175,8 @@ class LanguageModel:
         winners = letters.argmax(axis=1)
         agreeing = labels == winners[words.owners]
         totals = np.array([np.bincount(words.owners, row * agreeing, len(texts)) for row in scores])
-        sureness = np.exp(totals[winners, np.arange(len(texts))] - np.logaddexp.reduce(1.0 * totals))
+        normalizer = np.logaddexp.reduce(totals, dtype=float)
+        sureness = np.exp(totals[winners, np.arange(len(texts))] - normalizer)
         share = letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1)
 
         names = pa.array(self.languages)
@@ -195,7 +197,7 @@ class LanguageModel:
 def best_paths(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> np.ndarray:
     """The Viterbi label of every word, given scores by label and word and each text's first word.
 
-    All texts advance together: step ``t`` holds word ``t`` of each text that has one, longest first.
+    All texts advance together, longest first: step ``t`` holds word ``t`` of each that has one.
     """
     counts = np.diff(offsets)
     active = len(counts) - np.cumsum(np.bincount(counts))[:-1]

@@ -106,7 +106,7 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, cutoff: float = 0.5) -> DataFrame:
-    """Add ``score``, the chance that the whole text is good, and ``accepted``, true from ``cutoff``.
+    """Add ``score``, the chance that the whole text is good, and ``accepted``, from ``cutoff`` on.
 
     Only the text counts, so equal texts score alike, and being short is no fault. A text without
     words, or null, scores 0. An empty table stays empty.

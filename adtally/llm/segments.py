@@ -83,7 +83,7 @@ class Scheme:
         return Partition(text, band, distance, segments, *signed, slots)
 
     def screening_items(self, docs: pa.RecordBatch, buckets: int) -> pa.Table:
-        """The filled subsets, each with the number of them that its set must share to have a partner.
+        """The filled subsets, each with how many of them its set must share to have a partner.
 
         A set that could have a partner without sharing any gets an item that is settled already.
         """
@@ -103,7 +103,7 @@ class Scheme:
         )
 
     def subsets(self, sets: pa.RecordBatch) -> pa.RecordBatch:
-        """Every segment's subset. ``slack`` is how many of its two probes per segment a set may skip."""
+        """Every segment's subset. Of its two probes per segment, a set may skip ``slack``."""
         parts = self.partition(sets["text"])
         slack = 2 * parts.segments - parts.distance - 1
         per_cut = {"id": sets["id"].to_numpy()[parts.text], "band": parts.band, "slack": slack}
@@ -117,7 +117,10 @@ class Scheme:
         return pa.record_batch({"subset": whole, "smaller": whole - parts.tokens})
 
     def sketches(self, texts: pa.Array) -> pa.Array:
-        """Sizes, and bitmaps in which each token flips a bit: two differ in no more bits than tokens."""
+        """Sizes, and bitmaps in which each token flips a bit.
+
+        Two sets differ in at least as many tokens as their bitmaps do in bits.
+        """
         tokens, sizes = self._sets(texts)
         bitmaps = np.zeros((len(texts), _BITMAP_BYTES), np.uint8)
         byte, bit = np.divmod((tokens % (8 * _BITMAP_BYTES)).astype(np.int64), 8)
@@ -143,7 +146,8 @@ class Scheme:
             order = np.flatnonzero(close)[np.lexsort((distance[close], probe[close]))]
             place = ranges(0, np.unique(probe[order], return_counts=True)[1])
             taken = order[place <= most]
-            columns = probes.id[probe[taken]], members.id[member[taken]], place[place <= most] == most
+            has_more = place[place <= most] == most
+            columns = probes.id[probe[taken]], members.id[member[taken]], has_more
             found.append(pa.table(list(columns), names=["id", "other", "has_more"]))
         return pa.concat_tables(found)
 
@@ -152,8 +156,9 @@ class Scheme:
         return pa.array(_distinct_counts(owners, numbers, len(texts)))
 
     def similar_pairs(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
-        """The pairs whose ``text`` and ``other_text`` are similar, judged on the words themselves."""
-        owners, numbers = self._exact_shingles(pa.concat_arrays([pairs["text"], pairs["other_text"]]))
+        """The pairs whose ``text`` and ``other_text`` are similar, by words and not by hashes."""
+        both = pa.concat_arrays([pairs["text"], pairs["other_text"]])
+        owners, numbers = self._exact_shingles(both)
         joint_size = _distinct_counts(owners, numbers, 2 * len(pairs)).reshape(2, -1).sum(axis=0)
         union = _distinct_counts(owners % max(len(pairs), 1), numbers, len(pairs))
         shared, whole = self.threshold.as_integer_ratio()

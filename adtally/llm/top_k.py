@@ -59,7 +59,7 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best candidates, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both inputs have ``vec_id`` and ``vector``, an array of whole numbers; other columns are ignored.
+    Both inputs have ``vec_id`` and ``vector``, an array of integers; other columns are ignored.
     Ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all. With
     ``skip_own``, the candidate with the query's own id is left out. A shorter vector is filled with
     zeros, and of rows that share an id the one with the least vector counts. Rows take no part if

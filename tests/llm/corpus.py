@@ -45,7 +45,9 @@ def gibberish(chance: random.Random, words: int, vocabulary: int = 2000) -> list
     return [f"w{chance.randrange(vocabulary)}" for _ in range(words)]
 
 
-def edited(chance: random.Random, words: list[str], edits: int, vocabulary: int = 2000) -> list[str]:
+def edited(
+    chance: random.Random, words: list[str], edits: int, vocabulary: int = 2000
+) -> list[str]:
     """A copy with so many words replaced, put in or taken out."""
     words = list(words)
     for _ in range(edits):

@@ -6,8 +6,15 @@ import pytest
 
 from adtally.llm import decontamination, frames
 from adtally.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.corpus import BLANKS, documents, edited, gibberish, records, table
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import (
+    BLANKS,
+    documents,
+    edited,
+    gibberish,
+    records,
+    table,
+    with_clashing_columns,
+)
 from tests.support import plan_of
 
 ITEMS = "item_id long, text string"
@@ -29,7 +36,9 @@ def brute_force(words: list[str], items: list[list[str]], share: Fraction) -> tu
     return positions, item_ids
 
 
-@pytest.mark.parametrize(("vocabulary", "share", "broadcast"), [(300, 1, 10**6), (3, 1, 0), (6, 0.6, 0)])
+@pytest.mark.parametrize(
+    ("vocabulary", "share", "broadcast"), [(300, 1, 10**6), (3, 1, 0), (6, 0.6, 0)]
+)
 def test_equals_brute_force(spark, as_if_large, monkeypatch, vocabulary, share, broadcast):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast)
     chance = random.Random(vocabulary)

@@ -26,14 +26,16 @@ def test_equals_brute_force_with_ties_and_a_hot_vector(spark, as_if_large, lists
     vectors += [vectors[3]] * 200 + [[0] * 9] * 10
     rows = list(zip(chance.sample(range(-1000, 1000), len(vectors)), vectors))
     queries = rows[::5]
-    found = top_inner_products(table(spark, queries, VECTORS), table(spark, rows, VECTORS), 7, lists, 64)
+    sides = table(spark, queries, VECTORS), table(spark, rows, VECTORS)
+    found = top_inner_products(*sides, k=7, lists=lists, block_rows=64)
     assert rows_of(found) == brute_force(queries, rows, 7)
 
 
 def test_all_scores_negative_and_fewer_candidates_than_k(spark):
     queries, candidates = [(0, [5, 1])], [(n, [-n, n % 3]) for n in range(1, 40)]
     for k in (3, 100):
-        found = top_inner_products(table(spark, queries, VECTORS), table(spark, candidates, VECTORS), k)
+        sides = table(spark, queries, VECTORS), table(spark, candidates, VECTORS)
+        found = top_inner_products(*sides, k)
         assert rows_of(found) == brute_force(queries, candidates, k)
 
 

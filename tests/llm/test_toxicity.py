@@ -37,7 +37,7 @@ def model(spark):
 
 
 @pytest.mark.parametrize("dictionary_bytes", [2048, 16384])
-def test_only_toxic_words_save_bytes_whether_or_not_they_fit_a_dictionary(monkeypatch, dictionary_bytes):
+def test_only_toxic_words_save_bytes_however_the_dictionary_was_made(monkeypatch, dictionary_bytes):
     monkeypatch.setattr(toxicity, "DICTIONARY_BYTES", dictionary_bytes)
     words = toxicity._plain_words(pa.array(labelled_texts(0, 500)))
     trained = toxicity._Trainer(words, np.arange(500) % 5 == 0).dictionaries(np.ones(500, bool))
@@ -56,7 +56,8 @@ def test_a_toxic_passage_is_found_at_the_end_of_a_very_long_text(spark, model):
     chance = random.Random(2)
     long = prose(chance, 400_000)
     texts = [long, f"{long} {rude(chance, 300).upper()}", "harmless signature " * 20]
-    assert [r["predicted"] for r in records(score_toxicity(documents(spark, texts), model))] == [0, 1, 0]
+    found = records(score_toxicity(documents(spark, texts), model))
+    assert [row["predicted"] for row in found] == [0, 1, 0]
 
 
 def test_odd_rows_and_empty_tables(spark, model):

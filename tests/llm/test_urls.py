@@ -56,7 +56,7 @@ def test_probabilities_are_those_of_naive_bayes(spark):
 def test_rules_and_odd_rows(spark):
     long = "/" + "gardentools" * 500
     cases = {
-        "HTTP://WWW.Example.NET/en/A?x=/de/#y": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "HTTP://M.Example.NET/en/A?/de/#y": ("m.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://example.net?to=/en/": ("example.net", "", None, "allow"),
