@@ -3,11 +3,15 @@
 A day's expected impressions are the campaign's level times a factor for the weekday times a factor
 for where the day lies relative to the flight, since delivery starts a little early and trails off
 afterwards. The factors are pooled over all campaigns, and the level is the campaign's own.
+
+Every earlier impression counts, with a weight that halves as it ages. Days without impressions
+count too, but get no rows: the weights of like days are summed as geometric series.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -16,12 +20,13 @@ from pyspark.sql import functions as F
 
 from adtally.functions.times import moment
 from adtally.operators.counts import campaign_lookup, daily_counts, sums
+from adtally.operators.frames import union_all
 from adtally.operators.staging import materialize
 
 log = logging.getLogger(__name__)
 
-HISTORY_DAYS = 28
 HORIZON_DAYS = 7
+HALF_LIFE_DAYS = 14.0
 
 # Days further outside the flight than this share one factor on each side.
 _FRINGE_DAYS = 8
@@ -35,24 +40,29 @@ class ForecastErrors:
     last_week: int
 
 
-def forecast_week(impressions: DataFrame, campaign: DataFrame, start: date) -> DataFrame:
+def forecast_week(
+    impressions: DataFrame, campaign: DataFrame, start: date, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """Seven days from ``start`` on for each campaign that delivered in the seven days before.
 
     Besides the ``forecast``, which uses nothing created from ``start`` on, a row has the day's
     ``actual`` count and that of ``last_week``.
     """
-    days = _with_exposure(_campaign_days(_active_campaigns(impressions, campaign, start), start))
+    if not 0 < half_life_days < math.inf:
+        raise ValueError(f"the half-life must be positive and finite, got {half_life_days}")
+    campaigns = _active_campaigns(impressions, campaign, start)
+    days = _with_exposure(_campaign_days(campaigns, start, 0.5 ** (1 / half_life_days)))
     past, exposure = F.col("past"), F.col("exposure")
 
     def level(counts: Column) -> Column:
-        return _mean_of_past(counts) / _mean_of_past(exposure)
+        return _total(counts * F.col("weight")) / _total(exposure * F.col("span"))
 
     # A spike says little about next week, so a past day counts for about twice its due at most.
     calmed = F.least(past, F.col("rough_level") * exposure * 2 + 3)
     return (
         days.withColumn("rough_level", level(past))
         .withColumn("forecast", level(calmed) * exposure)
-        .where(past.isNull())
+        .where(F.col("actual").isNotNull())
         .select("campaign_id", "day", "actual", "last_week", "forecast")
     )
 
@@ -68,12 +78,10 @@ def evaluate(forecasts: DataFrame) -> ForecastErrors:
 
 
 def _active_campaigns(impressions: DataFrame, campaign: DataFrame, start: date) -> DataFrame:
-    """Flight dates and a map of at most 35 daily ``counts``, keyed by days since ``start``."""
-    first, end = start - timedelta(HISTORY_DAYS), start + timedelta(HORIZON_DAYS)
-    created, offset = F.col("created_at"), F.datediff("day", F.lit(start))
-    recent = impressions.where((created >= moment(first)) & (created < moment(end)))
+    """Flight dates and a map of daily ``counts``, keyed by days since ``start``."""
+    end, offset = start + timedelta(HORIZON_DAYS), F.datediff("day", F.lit(start))
     return materialize(
-        daily_counts(impressions=recent)
+        daily_counts(impressions=impressions.where(F.col("created_at") < moment(end)))
         .groupBy("campaign_id")
         .agg(
             F.map_from_entries(F.collect_list(F.struct(offset, "impressions"))).alias("counts"),
@@ -84,57 +92,76 @@ def _active_campaigns(impressions: DataFrame, campaign: DataFrame, start: date)
     )
 
 
-def _campaign_days(campaigns: DataFrame, start: date) -> DataFrame:
-    """A row for every day of the history and the horizon; ``past`` is null in the horizon.
+def _campaign_days(campaigns: DataFrame, start: date, decay: float) -> DataFrame:
+    """Three sorts of rows, each with a ``day`` and how far that lies ``outside`` the flight.
 
-    ``outside`` is the number of days after the flight, negative before it and 0 within.
+    A past day with impressions has their number ``past`` and its ``weight``. A set of like past
+    days, with or without impressions, has its total weight as ``span``. A day of the horizon has
+    ``actual`` and ``last_week``. ``outside`` is negative before the flight and 0 within it.
     """
-    offset = F.col("offset")
+    offset, flight = F.col("offset"), ["campaign_id", "start_date", "end_date"]
+    observed = campaigns.select(*flight, F.explode("counts").alias("offset", "past"))
+    horizon = campaigns.withColumn("offset", F.explode(F.lit(list(range(HORIZON_DAYS))))).select(
+        *flight,
+        offset,
+        F.zeroifnull(F.col("counts")[offset]).alias("actual"),
+        F.zeroifnull(F.col("counts")[offset - 7]).alias("last_week"),
+    )
+    sorts = [
+        observed.where(offset < 0).withColumn("weight", F.pow(decay, -offset)),
+        _like_days(campaigns.select(flight), start, decay),
+        horizon,
+    ]
     since_start, since_end = F.datediff("day", "start_date"), F.datediff("day", "end_date")
     outside = (
         F.when(since_start < 0, F.greatest(since_start, F.lit(-_FRINGE_DAYS)))
         .when(since_end > 0, F.least(since_end, F.lit(_FRINGE_DAYS)))
         .otherwise(0)
     )
+    days = union_all(sorts).withColumn("day", F.date_add(F.lit(start), offset))
+    return days.withColumns({"weekday": F.weekday("day"), "outside": outside})
 
-    def count_at(position: Column) -> Column:
-        return F.zeroifnull(F.col("counts")[position])
 
-    # Shuffling before the rows multiply serves the windows that follow at a fraction of the cost.
+def _like_days(flights: DataFrame, start: date, decay: float) -> DataFrame:
+    """Split all past days into sets with one weekday and one position relative to the flight.
+
+    That gives at most 35 sets per campaign, each named by the ``offset`` of its newest day.
+    """
+    first, last = (F.datediff(edge, F.lit(start)) for edge in ("start_date", "end_date"))
+    fringes = [edge for n in range(_FRINGE_DAYS) for edge in (first - n, last + n + 1)]
+    edges = F.array(F.lit((date.min - start).days), *fringes, F.lit(0))
+    cuts = F.array_sort(F.array_distinct(F.filter(edges, lambda edge: edge <= 0)))
+    oldest, end = F.col("oldest"), F.get("cuts", F.col("cut") + 1)
+    weeks = F.floor((F.col("offset") - oldest) / 7) + 1
+    series = (1 - F.pow(decay, 7 * weeks)) / (1 - decay**7)
     return (
-        campaigns.repartition("campaign_id")
-        .withColumn("offset", F.explode(F.sequence(F.lit(-HISTORY_DAYS), F.lit(HORIZON_DAYS - 1))))
-        .withColumn("day", F.date_add(F.lit(start), offset))
-        .select(
-            "campaign_id",
-            "day",
-            F.weekday("day").alias("weekday"),
-            outside.alias("outside"),
-            F.when(offset < 0, count_at(offset)).alias("past"),
-            count_at(offset).alias("actual"),
-            count_at(offset - 7).alias("last_week"),
-        )
+        flights.withColumn("cuts", cuts)
+        .select("*", F.posexplode("cuts").alias("cut", "oldest"))
+        .withColumn("offset", F.explode(F.sequence(F.greatest(oldest, end - 7), end - 1)))
+        .select(*flights.columns, "offset", (F.pow(decay, -F.col("offset")) * series).alias("span"))
     )
 
 
 def _with_exposure(days: DataFrame) -> DataFrame:
     """Add the product of both factors. Each compares past days with their campaigns' usual one."""
-    in_flight = F.col("outside") == 0
+    in_flight, span, seen = F.col("outside") == 0, F.col("span"), F.col("seen")
+    usual = F.try_divide(_total(F.when(in_flight, seen)), _total(F.when(in_flight, span)))
     # At most 7 weekdays times 17 positions relative to the flight.
     pooled = materialize(
-        days.withColumn("usual", _mean_of_past(F.when(in_flight, F.col("past"))))
-        .dropna(subset=["past", "usual"])
+        days.withColumn("seen", F.zeroifnull(F.col("past") * F.col("weight")))
+        .withColumn("usual", usual)
+        .where(F.col("usual") > 0)
+        .withColumn("due", F.zeroifnull(span) * F.col("usual"))
         .groupBy("weekday", "outside")
-        .agg(*sums("past", "usual"))
+        .agg(*sums("seen", "due"))
     )
     exposure = F.lit(1.0)
     for key, evidence in (("weekday", pooled.where(in_flight)), ("outside", pooled)):
-        factor = ((F.sum("past") + 1) / (F.sum("usual") + 1)).alias(f"{key}_factor")
+        factor = ((F.sum(seen) + 1) / (F.sum("due") + 1)).alias(f"{key}_factor")
         days = days.join(F.broadcast(evidence.groupBy(key).agg(factor)), key, "left")
         exposure *= F.coalesce(f"{key}_factor", F.lit(1.0))
     return days.withColumn("exposure", exposure)
 
 
-def _mean_of_past(value: Column) -> Column:
-    known = F.when(F.col("past").isNotNull(), value)
-    return F.avg(known).over(Window.partitionBy("campaign_id"))
+def _total(value: Column) -> Column:
+    return F.sum(value).over(Window.partitionBy("campaign_id"))

@@ -61,11 +61,15 @@ def click_rate_model(
 
 
 def forecast_daily_impressions(
-    spark: SparkSession, source_dir: str, start: date = date(2025, 2, 22)
+    spark: SparkSession,
+    source_dir: str,
+    start: date = date(2025, 2, 22),
+    half_life_days: float = forecast.HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast a week of impressions per active campaign, beside what really happened."""
     sources = Sources.in_folder(spark, source_dir)
-    forecasts = materialize(forecast.forecast_week(sources.impressions, sources.campaign, start))
+    week = forecast.forecast_week(sources.impressions, sources.campaign, start, half_life_days)
+    forecasts = materialize(week)
     forecast.evaluate(forecasts)
     return forecasts
 

@@ -3,6 +3,7 @@
 With ``k`` clicks among ``n`` impressions, a campaign adds to the log-likelihood one term in ``k``,
 one in ``n - k`` and one in ``n``. Three histograms therefore hold all that the fit needs. Spark
 builds them in one pass, and the search for the two parameters never goes back to the campaigns.
+The histograms are exact, and small: ``N`` events allow at most ``sqrt(2 * N)`` different counts.
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ log = logging.getLogger(__name__)
 
 PARAMETER_RANGE = (0.01, 10_000.0)
 
-# Counts below this get a bin each. Larger ones share bins that are 0.05% wide and are stood for by
-# their mean, which caps a histogram at 90,000 rows.
-_BINS_PER_LOG_UNIT = 2048
 _GOLDEN_RATIO = (math.sqrt(5) - 1) / 2
 
 
@@ -85,16 +83,9 @@ def _histograms(counts: DataFrame) -> dict[str, np.ndarray]:
         (F.col("impressions") - successes).alias("failures"),
         F.col("impressions").alias("trials"),
     )
-    bins = (
-        terms.unpivot([], terms.columns, "term", "value")
-        .groupBy("term", F.floor(F.log1p("value") * _BINS_PER_LOG_UNIT).alias("bin"))
-        .agg(F.avg("value").alias("value"), F.count("*").alias("rows"))
-    )
-    rows = sorted(bins.collect())
-    return {
-        term: np.array([(row.value, row.rows) for row in rows if row.term == term]).T
-        for term in {row.term for row in rows}
-    }
+    values = terms.unpivot([], terms.columns, "term", "value")
+    bins = values.groupBy("term", "value").count().toArrow().sort_by("value").to_pandas()
+    return {term: own[["value", "count"]].to_numpy(float).T for term, own in bins.groupby("term")}
 
 
 def _log_rising_factorials(start: float, lengths: np.ndarray, weights: np.ndarray) -> float:

@@ -73,6 +73,12 @@ def assert_most_likely(prior, counts):
     assert beta_binomial_likelihood(prior.alpha, prior.beta, counts) >= best - 1e-5
 
 
+def test_the_prior_sees_large_counts_exactly(spark):
+    counts = spark.range(10**9, 10**9 + 3).selectExpr("id AS impressions", "7 AS clicks")
+    values, rows = smoothing._histograms(counts)["trials"]
+    assert (values - 10**9).tolist() == [0, 1, 2] and rows.tolist() == [1, 1, 1]
+
+
 def test_smoothed_rates_come_from_the_most_likely_prior(spark, any_dir):
     result = queries.smoothed_campaign_ctr(spark, any_dir)
     rows, totals = rows_of(result), counts_by(any_dir, "'all'")
@@ -96,7 +102,7 @@ def test_smoothed_rates_come_from_the_most_likely_prior(spark, any_dir):
         [(100, 10)] * 30,
         [(10**7 + 997 * n, 10**5 + 3001 * n) for n in range(200)],
     ],
-    ids=["no clicks", "all clicked", "all or nothing", "no spread", "counts that share bins"],
+    ids=["no clicks", "all clicked", "all or nothing", "no spread", "large counts"],
 )
 def test_the_prior_is_found_at_the_edges_too(spark, counts):
     prior = smoothing.fit_prior(spark.createDataFrame(counts, "impressions long, clicks long"))
@@ -167,6 +173,47 @@ def test_the_forecast_covers_a_week_of_every_active_campaign(spark, any_dir):
     assert all(0 <= row[4] < math.inf for row in rows)
 
 
+def test_the_forecast_learns_from_december_too(make_sources):
+    def forecasts(in_december: int) -> list[float]:
+        days = ["2025-02-20"] * 20 + [f"2024-12-{1 + n:02}" for n in range(in_december)]
+        shown = [event(id, 1, day) for id, day in enumerate(days)]
+        sources = make_sources(campaign=[campaign(1)], ad_impressions=shown)
+        week = forecast.forecast_week(sources.impressions, sources.campaign, date(2025, 2, 22))
+        return [row[4] for row in rows_of(week)]
+
+    assert sum(forecasts(31)) > 1.05 * sum(forecasts(0))
+
+
+def test_the_forecast_equals_the_same_model_on_a_grid_of_all_days(spark, awkward_dir):
+    start, shown = date(2025, 2, 22), counts_by(awkward_dir, "created_at::DATE")
+    rows = rows_of(queries.forecast_daily_impressions(spark, awkward_dir))
+    flights = Sources.in_folder(spark, awkward_dir).campaign.select("id", "start_date", "end_date")
+    active = [flight for flight in rows_of(flights) if flight[0] in {row[0] for row in rows}]
+    offsets = np.arange(-10_000, 7)
+    days = [start + timedelta(int(offset)) for offset in offsets]
+
+    def position(day, first, last):
+        if first and day < first:
+            return max((day - first).days, -8)
+        return min((day - last).days, 8) if last and day > last else 0
+
+    outside = np.array([[position(day, *dates) for day in days] for _, *dates in active])
+    counts = np.array([[shown.get((id, day), [0])[0] for day in days] for id, *_ in active])
+    weekday = np.broadcast_to([day.weekday() for day in days], counts.shape)
+    weight = np.where(offsets < 0, 0.5 ** (-offsets / forecast.HALF_LIFE_DAYS), 0)
+    flown = (outside == 0) @ weight
+    usual = (counts * (outside == 0)) @ weight / np.where(flown > 0, flown, 1)
+    seen, due = counts * weight * (usual > 0)[:, None], np.outer(usual, weight)
+    exposure = np.ones(counts.shape)
+    for key, evidence in ((weekday, outside == 0), (outside, True)):
+        for value in np.unique(key):
+            cells = (key == value) & evidence
+            exposure[key == value] *= (seen[cells].sum() + 1) / (due[cells].sum() + 1)
+    rough = (counts @ weight / (exposure @ weight))[:, None]
+    level = np.minimum(counts, rough * exposure * 2 + 3) @ weight / (exposure @ weight)
+    assert [row[4] for row in rows] == pytest.approx((level[:, None] * exposure[:, -7:]).ravel())
+
+
 def test_the_forecast_beats_repeating_last_week(spark):
     errors = forecast.evaluate(queries.forecast_daily_impressions(spark, data_dir("sf0.1")))
     assert errors.forecast < 0.9 * errors.last_week
