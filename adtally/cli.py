@@ -17,10 +17,12 @@ from adtally import schemas
 from adtally.intake import queries as intake_queries
 from adtally.intake import setup
 from adtally.models import queries as model_queries
+from adtally.operators.frames import labelled
 from adtally.plans import queries as load_queries
+from adtally.plans.archive import archive_facts
 from adtally.plans.compaction import compact
-from adtally.plans.daily import publish_daily
 from adtally.plans.dimensions import CALENDAR_END
+from adtally.plans.publishing import publish_by_inserts, publish_daily
 from adtally.plans.refresh import refresh
 from adtally.plans.repair import backfill_facts, repair
 from adtally.reports import queries as report_queries
@@ -29,7 +31,7 @@ from adtally.session import build_session
 from adtally.sources.database import Database
 from adtally.sources.inputs import Sources
 from adtally.sources.tables import Warehouse
-from adtally.streaming.jobs import STREAM_JOBS
+from adtally.streaming.jobs import STREAM_JOBS, register_current_views
 from adtally.synthetic import queries as synthetic_queries
 from adtally.synthetic.generator import Generator
 
@@ -70,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
-        result.show(args.rows, truncate=False)
+        result.show(args.rows or result.count(), truncate=False)
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
@@ -100,7 +102,8 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
         case "impressions":
             generator.add_impressions(parent, args.impressions)
         case "clicks":
-            generator.add_clicks(parent, args.ratio)
+            if (status := generator.add_clicks(parent, args.ratio).first().status) != "ok":
+                raise SystemExit(f"campaign {args.parent_id} got no clicks: {status}")
 
 
 def _stats(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -129,17 +132,25 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_facts(warehouse, _sources(spark, args), _KINDS[args.kind], args.months)
 
 
-def _repair(spark: SparkSession, args: Namespace) -> None:
-    """Reload the months whose facts or daily counts fall short of the source."""
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the facts and counts that are missing, and show the days that exceed the source."""
     warehouse, sources = Warehouse(spark, args.warehouse), _sources(spark, args)
+    repairs = {name: repair(warehouse, sources, kind, args.since) for name, kind in _KINDS.items()}
+    return labelled("kind", {name: done.surplus for name, done in repairs.items()})
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move old facts to the archive tables."""
     for kind in schemas.EVENT_KINDS:
-        repair(warehouse, sources, kind)
+        archive_facts(Warehouse(spark, args.warehouse), kind, args.keep_from)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files in a landing folder."""
     warehouse, job = Warehouse(spark, args.warehouse), STREAM_JOBS[args.job]
     job.start(warehouse, args.landing, _sources(spark, args), args.every).awaitTermination()
+    if args.fold:
+        job.fold(warehouse)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -157,9 +168,13 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Copy both daily tables to a database."""
-    for kind in schemas.EVENT_KINDS:
-        publish_daily(Warehouse(spark, args.warehouse), _database(spark, args.url, args), kind)
+    """Insert the new rows of all six tables into a database, or mirror the daily tables there."""
+    warehouse, database = Warehouse(spark, args.warehouse), _database(spark, args.url, args)
+    if args.mirror_daily:
+        for kind in schemas.EVENT_KINDS:
+            publish_daily(warehouse, database, kind)
+    else:
+        publish_by_inserts(warehouse, database)
 
 
 def _kpi(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -169,7 +184,7 @@ def _kpi(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL on the stored tables."""
-    Warehouse(spark, args.warehouse).register_views()
+    register_current_views(Warehouse(spark, args.warehouse))
     return spark.sql(args.statement)
 
 
@@ -197,7 +212,7 @@ def _sources(spark: SparkSession, args: Namespace) -> Sources:
         sources = Sources.in_database(_database(spark, args.source, args))
     else:
         sources = Sources.in_folder(spark, args.source)
-    return sources.created_before(args.until) if "until" in args else sources
+    return sources.created_by(args.until) if "until" in args else sources
 
 
 def _database(spark: SparkSession, url: str, args: Namespace) -> Database:
@@ -221,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
 
     output = options()
     output.add_argument("--out", help="write the whole result to this new Parquet folder")
-    output.add_argument("--rows", type=int, default=20, help="rows to show without --out")
+    output.add_argument("--rows", type=int, default=20, help="rows to show without --out; 0: all")
     database = options()
     database.add_argument("--connections", type=int, default=Database.connections)
     database.add_argument("--batch-size", type=int, default=Database.batch_size)
@@ -237,7 +252,7 @@ def _parser() -> argparse.ArgumentParser:
         "--until",
         type=datetime.fromisoformat,
         default=datetime.now(),
-        help="leave events dated from this time on to a later run (default: now)",
+        help="leave events dated after this time to a later run (default: now)",
     )
 
     command(_init, warehouse).add_argument("--exports", help="folder of <table>.parquet files")
@@ -261,16 +276,21 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_backfill, load)
     sub.add_argument("kind", choices=_KINDS)
     sub.add_argument("months", type=int, nargs="+", help="as YYYYMM")
-    command(_repair, load)
+    sub = command(_repair, load, output)
+    sub.add_argument("--since", type=date.fromisoformat, help="look only at days from this date")
+    command(_archive, warehouse).add_argument("keep_from", type=datetime.fromisoformat)
     sub = command(_stream, source, warehouse)
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("landing", help="folder with a subfolder of arriving files per table")
     sub.add_argument("--every", help='keep running at an interval such as "5 minutes"')
+    sub.add_argument("--fold", action="store_true", help="end by folding in all waiting changes")
     sub = command(_compact, warehouse)
     sub.add_argument("table")
     sub.add_argument("--month", type=int, action="append", help="only this month, as YYYYMM")
     command(_unused, warehouse)
-    command(_publish, warehouse, database).add_argument("url", help="JDBC URL")
+    sub = command(_publish, warehouse, database)
+    sub.add_argument("url", help="JDBC URL")
+    sub.add_argument("--mirror-daily", action="store_true", help="needs deletes and transactions")
 
     command(_kpi, warehouse, output).add_argument("name", choices=KPIS)
     command(_sql, warehouse, output).add_argument("statement")

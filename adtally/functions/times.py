@@ -31,6 +31,11 @@ def micros(time: str, since: str | None = None) -> Column:
     return quotient(F.col(time) - origin, F.expr("INTERVAL 1 MICROSECOND"))
 
 
+def from_micros(elapsed: Column | int) -> Column:
+    """The time so many microseconds after the start of 1970."""
+    return moment(_EPOCH) + F.lit(elapsed) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def to_instant(time: str, zone: str) -> Column:
     """The instant at which the clocks in ``zone`` show ``time``."""
     return F.to_utc_timestamp(F.timestamp_micros(micros(time)), zone)
@@ -38,8 +43,7 @@ def to_instant(time: str, zone: str) -> Column:
 
 def to_wall_time(instant: str, zone: str) -> Column:
     """What the clocks in ``zone`` show at ``instant``."""
-    elapsed = F.unix_micros(F.from_utc_timestamp(instant, zone))
-    return moment(_EPOCH) + elapsed * F.expr("INTERVAL 1 MICROSECOND")
+    return from_micros(F.unix_micros(F.from_utc_timestamp(instant, zone)))
 
 
 def seconds(count: Column) -> Column:

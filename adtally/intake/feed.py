@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import re
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.text import parse_time
 from adtally.operators.frames import labelled
-from adtally.operators.joins import within_ids_of
+from adtally.operators.ranges import within_ids_of
 from adtally.operators.staging import materialize
 from adtally.plans.progress import LoadReport, report
 from adtally.schemas import EVENT_FEED, EVENT_KINDS, TEXT, EventKind, TableSpec, schema_of
@@ -26,6 +29,8 @@ _STRICT_JSON = {
 }
 # The JSON parser takes some non-ASCII characters for hexadecimal digits.
 _BROKEN_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?![0-9a-fA-F]{4})"
+# No shorter payload reaches the JSON parser's limits on nesting and on the length of a token.
+_LONG_PAYLOAD = 1000
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
@@ -34,13 +39,36 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     The fault is ``bad_kind`` or ``bad_payload``. A good payload is one JSON object with an integer
     ``id``; ``campaign_id`` and ``created_at`` may be null or absent, but not of another type. Only
     the messages with a fault keep their ``payload``.
+
+    Other fields are ignored, however deep or long. Spark's parser gives up on some of them, so long
+    messages that it rejects, and only those, are tried again without their other fields.
     """
+    is_long = F.zeroifnull(F.octet_length("payload")) > _LONG_PAYLOAD
+    first = _parsed(feed, F.col("payload"))
+    second = _parsed(feed.where(is_long), F.col("payload")).where(F.col("fault").isNotNull())
+    both = first.where(~is_long | F.col("fault").isNull()).unionByName(
+        _parsed(second, _without_bulk("payload"))
+    )
+    sound, event = F.col("fault").isNull(), F.get("parsed.items", 0)
+    return both.select(
+        "message_id",
+        "kind",
+        "received_at",
+        "fault",
+        F.when(~sound, F.col("payload")).alias("payload"),
+        F.when(sound, event["id"]).alias("id"),
+        F.when(sound, event["campaign_id"]).alias("campaign_id"),
+        F.when(sound, F.col("time")).alias("created_at"),
+    )
+
+
+def _parsed(feed: DataFrame, text: Column) -> DataFrame:
+    """Add ``parsed``, ``time`` and ``fault``, taking ``text`` for the payload."""
     # from_json stops after one value and ignores whatever follows. So the payload is parsed as the
     # first item of a list whose second item, the payload's hash, must come directly behind it.
-    seal = F.xxhash64("payload")
-    envelope = F.concat(F.lit('{"items":['), "payload", F.lit(',{"id":'), seal, F.lit("}]}"))
+    payload, seal = F.col("text"), F.xxhash64("text")
+    envelope = F.concat(F.lit('{"items":['), payload, F.lit(',{"id":'), seal, F.lit("}]}"))
     event, following = F.get("parsed.items", 0), F.get("parsed.items", 1)
-    payload = F.col("payload")
     is_good = (
         F.col("parsed.corrupt").isNull()
         & (following["id"] == seal)
@@ -50,24 +78,43 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     )
     is_event = F.col("kind").isin([kind.name for kind in EVENT_KINDS])
     fault = F.when(_not_true(is_event), "bad_kind").when(_not_true(is_good), "bad_payload")
-    sound = F.col("fault").isNull()
     return (
-        feed.withColumn("parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
+        feed.withColumn("text", text)
+        .withColumn("parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
         .withColumn("time", parse_time(event["created_at"]))
         .withColumn("fault", fault)
-        .select(
-            "message_id",
-            "kind",
-            "received_at",
-            "fault",
-            F.when(~sound, F.col("payload")).alias("payload"),
-            F.when(sound, event["id"]).alias("id"),
-            F.when(sound, event["campaign_id"]).alias("campaign_id"),
-            F.when(sound, F.col("time")).alias("created_at"),
-        )
     )
 
 
+def _without_bulk(column: str) -> Column:
+    """A payload with only the fields of an event, or null if it is no JSON object.
+
+    Each list or object is checked as soon as it closes and then emptied, so depth costs nothing.
+    """
+
+    def reduced(payload: str) -> str | None:
+        unclosed, value = [[]], None
+        try:
+            for token in re.findall(r'"(?:[^"\\]|\\.)*+"?|[^][{}"]+|.', payload, re.DOTALL):
+                if token in ("[", "{"):
+                    unclosed.append([])
+                unclosed[-1].append(token)
+                if token in ("]", "}"):
+                    closed = "".join(unclosed.pop())
+                    value = json.loads(closed, parse_int=lambda n: int(n[:30]), parse_constant=int)
+                    unclosed[-1].append("[]")
+            if len(unclosed) == 1 and json.loads("".join(unclosed[0])) == []:
+                return json.dumps({f: value.get(f) for f in ("id", "campaign_id", "created_at")})
+        except (AttributeError, IndexError, ValueError):
+            pass
+        return None
+
+    def reduce_all(payloads: pa.Array) -> pa.Array:
+        return pa.array([text and reduced(text) for text in payloads.to_pylist()], pa.string())
+
+    return F.arrow_udf(reduce_all, "string")(column)
+
+
 def usable(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("fault").isNull())
 

@@ -16,7 +16,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def labelled(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     """Stack frames under a first column ``label`` that tells which one a row came from."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 

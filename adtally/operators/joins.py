@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.staging import materialize
 from adtally.session import shuffle_partitions
 
-# Keys above this share of a sample of the rows are salted. At most 1 / HOT_SHARE keys can be.
-HOT_SHARE = 0.002
 _SAMPLE_FRACTION = 0.02
 # Estimated bytes of a lookup that one task may hash; a larger share is sorted, which can spill.
 _HASHABLE_BYTES = 16 * 2**20
@@ -33,8 +34,8 @@ def join_lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. While either side is within the
     broadcast limit, skew does no harm. Beyond it the rows of each hot key, null included, are
-    spread over all partitions by a hash of their ``spread_by`` column, and that key's lookup rows
-    are copied to meet them. Milder skew is left to adaptive execution.
+    spread over several partitions by a hash of their ``spread_by`` column, and that key's lookup
+    rows are copied to meet them. Milder skew is left to adaptive execution.
 
     Hot keys come from a sample, so ``rows`` should be cheap to compute twice. The sample affects
     the balance only, never the result.
@@ -48,9 +49,7 @@ def join_lookup(
     common = rows.select(keys).union(lookup.select(keys)).schema
     key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
     partitions = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    is_hot = key_hash.isin(sample.freqItems(["key"], HOT_SHARE).first()[0])
-    salts = F.when(is_hot, 4 * partitions).otherwise(1)
+    salts = _salt_counts(rows, key_hash, partitions)
 
     salted = rows.withColumn("_salt", F.zeroifnull(F.pmod(F.hash(spread_by), salts)))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -72,10 +71,20 @@ def orphans(rows: DataFrame, parents: DataFrame, key: str, spread_by: str) -> Da
     return join_lookup(rows, materialize(missing), [key], spread_by, "left_semi")
 
 
-def within_ids_of(fresh: DataFrame) -> Column:
-    """A filter on the range of ``id`` in some fresh rows.
+def _salt_counts(rows: DataFrame, key: Column, partitions: int) -> Column:
+    """How many salts a key needs so that none holds much over a quarter of a task's fair share.
 
-    Ids grow with time, so it lets a join with a long history skip most of that history's files.
+    Keys below half a fair share get one. At most twice as many keys as partitions are above it.
     """
-    low, high = fresh.agg(F.min("id"), F.max("id")).first()
-    return F.col("id").between(F.lit(low), F.lit(high))
+    sample = rows.select(key.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    counts = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
+    largest = counts.take(2 * partitions + 1)
+    tiers = defaultdict(list)
+    for value, count in largest[1:]:
+        fair_shares = count / largest[0]["count"] * partitions
+        if fair_shares >= 0.5:
+            tiers[2 ** math.ceil(math.log2(4 * fair_shares))].append(value)
+    salts = F.lit(1)
+    for tier, values in tiers.items():
+        salts = F.when(key.isin(values), tier).otherwise(salts)
+    return salts

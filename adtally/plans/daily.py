@@ -7,18 +7,25 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.times import moment, month_key_of
+from adtally.functions.times import month_key_of
 from adtally.operators.counts import daily_counts, of_known_campaigns
 from adtally.operators.frames import labelled
-from adtally.plans.progress import LoadReport, cutoff_of, report
+from adtally.plans.ledger import Ledger
+from adtally.plans.progress import Load, LoadReport, cutoff_after, latest_time, report
 from adtally.schemas import EVENT_KINDS, EventKind
+from adtally.sources.bounds import Bounds
 from adtally.sources.database import Database
 from adtally.sources.inputs import Sources
-from adtally.sources.tables import Warehouse
+from adtally.sources.tables import Table, Warehouse
 
 DAILY_KEY = ["campaign_id", "created_at"]
 
 
+def daily_ledger(kind: EventKind) -> Ledger:
+    """A daily table together with the changes that a stream has left waiting for it."""
+    return Ledger.of_counts(kind.daily, kind.count_column)
+
+
 def daily_rows(events: DataFrame, campaign: DataFrame, kind: EventKind) -> DataFrame:
     """The rows that ``events`` give in their daily table. Days without events have none."""
     counts = daily_counts(**{kind.count_column: events}).withColumnRenamed("day", "created_at")
@@ -31,29 +38,28 @@ def load_daily(warehouse: Warehouse, sources: Sources, kind: EventKind) -> LoadR
     Stored rows never change, so a day that was loaded before it was complete stays short until
     ``restate_daily`` recounts it.
     """
-    table = warehouse.table(kind.daily)
-    cutoff = cutoff_of(table, "created_at", timedelta(days=1))
-    counts = daily_rows(sources.read(kind.source, cutoff), sources.campaign, kind)
-    return report(table.spec.name, table.append(counts), cutoff)
+    return daily_load(warehouse, kind).run(sources)
 
 
 def restate_daily(
     warehouse: Warehouse, sources: Sources, kind: EventKind, since: date
 ) -> LoadReport:
     """Recount every day from ``since`` on. Earlier months are neither read nor written."""
-    table = warehouse.table(kind.daily)
-    created, first_month = F.col("created_at"), month_key_of(since)
-    kept = table.read([first_month]).where(created < F.lit(since))
-    recent = sources.read(kind.source).where(created >= moment(since))
-    months = [month for month in table.partitions if month >= first_month]
-    written = table.replace(kept.unionByName(daily_rows(recent, sources.campaign, kind)), months)
-    return report(table.spec.name, written)
+    return _recount(daily_ledger(kind).fold(warehouse), kind, since).run(sources)
+
+
+def daily_load(warehouse: Warehouse, kind: EventKind, restate_since: date | None = None) -> Load:
+    """The next increment. A recount starts no later than the table ends, or days would be lost."""
+    table = daily_ledger(kind).fold(warehouse)
+    latest = latest_time(table)
+    if latest and restate_since:
+        return _recount(table, kind, min(restate_since, latest.date()))
+    cutoff = cutoff_after(latest, timedelta(days=1))
 
+    def append(events: DataFrame, campaign: DataFrame) -> LoadReport:
+        return report(table.spec.name, table.append(daily_rows(events, campaign, kind)), cutoff)
 
-def publish_daily(warehouse: Warehouse, database: Database, kind: EventKind) -> LoadReport:
-    """Copy the new and the restated rows of a daily table to a database table of the same name."""
-    inserted = database.upsert(kind.daily, warehouse.read(kind.daily), DAILY_KEY)
-    return report(kind.daily.name, inserted)
+    return Load(kind.source, Bounds(after=cutoff), append)
 
 
 def both_daily_tables(holder: Warehouse | Database) -> DataFrame:
@@ -61,3 +67,15 @@ def both_daily_tables(holder: Warehouse | Database) -> DataFrame:
     columns = ["campaign_id", "day", "events"]
     tables = {kind.name: holder.read(kind.daily).toDF(*columns) for kind in EVENT_KINDS}
     return labelled("kind", tables)
+
+
+def _recount(table: Table, kind: EventKind, since: date) -> Load:
+    days, first_month = Bounds.of_days(since), month_key_of(since)
+
+    def replace(events: DataFrame, campaign: DataFrame) -> LoadReport:
+        kept = table.read([first_month]).where(F.col("created_at") < F.lit(since))
+        months = [month for month in table.partitions if month >= first_month]
+        written = table.replace(kept.unionByName(daily_rows(events, campaign, kind)), months)
+        return report(table.spec.name, written, days.since)
+
+    return Load(kind.source, days, replace)

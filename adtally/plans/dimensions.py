@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ CAMPAIGN_HISTORY = TableSpec(
     sort_by=("campaign_id", "version"),
 )
 
+# The named steps of a calendar, as months and days.
+CALENDAR_STEPS = {"day": (0, 1), "month": (1, 0), "quarter": (3, 0), "year": (12, 0)}
 _CALENDAR_ROWS_PER_TASK = 1_000_000
 
 
@@ -41,14 +44,27 @@ def calendar(
     spark: SparkSession,
     start: datetime = CALENDAR_START,
     end: datetime = CALENDAR_END,
-    step: timedelta = timedelta(days=1),
+    step: timedelta | str = timedelta(days=1),
+    last_days: bool = False,
 ) -> DataFrame:
-    """One row per ``step`` from ``start`` to ``end``, both included. Monday is weekday 0."""
-    if step <= timedelta(0):
-        raise ValueError(f"the step must be positive, got {step}")
-    size = max((end - start) // step + 1, 0)
-    steps = spark.range(size, numPartitions=size // _CALENDAR_ROWS_PER_TASK + 1)
-    return steps.select((moment(start) + F.col("id") * F.lit(step)).alias("timestamp")).select(
+    """One row per ``step`` from ``start`` to ``end``, both included. Monday is weekday 0.
+
+    A fixed step counts from ``start``. A named one gives the midnights that begin each day, month,
+    quarter or year, or with ``last_days`` those that begin the last day of each.
+    """
+    if step in CALENDAR_STEPS:
+        months, days = CALENDAR_STEPS[step]
+        size = (end.year - start.year + 1) * (366 if days else 12 // months)
+        steps = (F.col("id") + int(last_days)).cast(INT)
+        month = F.add_months(F.lit(date(start.year, 1, 1)), steps * months)
+        timestamp = F.date_add(month, steps * days - int(last_days)).cast(TIME)
+    elif isinstance(step, timedelta) and step > timedelta(0):
+        size, timestamp = (end - start) // step + 1, moment(start) + F.col("id") * F.lit(step)
+    else:
+        raise ValueError(f"the step must be positive or one of {list(CALENDAR_STEPS)}, got {step}")
+    rows = spark.range(max(size, 0), numPartitions=max(size, 0) // _CALENDAR_ROWS_PER_TASK + 1)
+    times = rows.select(timestamp.alias("timestamp"))
+    return times.where(F.col("timestamp").between(moment(start), moment(end))).select(
         "timestamp",
         F.year("timestamp").alias("year"),
         F.month("timestamp").alias("month"),
@@ -61,12 +77,22 @@ def campaign_dimension(campaign: DataFrame) -> DataFrame:
     return campaign_lookup(campaign, "bid", "budget")
 
 
+def calendar_table(step: str) -> TableSpec:
+    """The star schema's own calendar for ``day``, and a table beside it for any other step."""
+    name = f"{TIME_DIMENSION.name}_by_{step}"
+    return TIME_DIMENSION if step == "day" else replace(TIME_DIMENSION, name=name)
+
+
 def load_calendar(
-    warehouse: Warehouse, start: datetime = CALENDAR_START, end: datetime = CALENDAR_END
+    warehouse: Warehouse,
+    start: datetime = CALENDAR_START,
+    end: datetime = CALENDAR_END,
+    step: str = "day",
 ) -> LoadReport:
-    """Add the days that the stored calendar lacks."""
-    table = warehouse.table(TIME_DIMENSION)
-    missing = calendar(warehouse.spark, start, end).join(table.read(), "timestamp", "left_anti")
+    """Add the rows that the stored calendar of a named step lacks."""
+    wanted = calendar(warehouse.spark, start, end, step)
+    table = warehouse.table(calendar_table(step))
+    missing = wanted.join(table.read(), "timestamp", "left_anti")
     return report(table.spec.name, table.append(missing))
 
 

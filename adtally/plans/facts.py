@@ -8,11 +8,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.times import floor_time, moment
+from adtally.functions.times import floor_time
 from adtally.operators.counts import campaign_lookup, placed
 from adtally.operators.joins import join_lookup, orphans
+from adtally.operators.ranges import within_ids_of
 from adtally.operators.staging import materialize
-from adtally.plans.progress import LoadReport, cutoff_of, report
+from adtally.plans.archive import fact_tables
+from adtally.plans.progress import Load, LoadReport, cutoff_after, latest_time, report
 from adtally.schemas import (
     AD_CLICKS,
     AD_IMPRESSIONS,
@@ -24,8 +26,9 @@ from adtally.schemas import (
     TableSpec,
     schema_of,
 )
+from adtally.sources.bounds import Bounds
 from adtally.sources.inputs import Sources
-from adtally.sources.tables import Warehouse
+from adtally.sources.tables import Table, Warehouse
 
 TRACKED_IMPRESSIONS = replace(
     FACT_IMPRESSIONS,
@@ -57,10 +60,18 @@ def load_facts(warehouse: Warehouse, sources: Sources, kind: EventKind) -> LoadR
     never loaded. The ``repair`` module mends that, and ``load_tracked_impressions`` and the
     streaming jobs avoid it.
     """
-    table = warehouse.table(kind.facts)
-    cutoff = cutoff_of(table, "timestamp", timedelta(seconds=1))
-    facts = facts_of(sources.read(kind.source, cutoff), sources.campaign, kind.facts)
-    return report(table.spec.name, table.append(facts), cutoff)
+    return fact_load(warehouse, kind).run(sources)
+
+
+def fact_load(warehouse: Warehouse, kind: EventKind) -> Load:
+    """The next increment. Archived facts count as stored, so they are never loaded again."""
+    table, *archives = fact_tables(warehouse, kind)
+    cutoff = cutoff_after(latest_time(table, *archives), timedelta(seconds=1))
+
+    def append(events: DataFrame, campaign: DataFrame) -> LoadReport:
+        return report(table.spec.name, table.append(facts_of(events, campaign, kind.facts)), cutoff)
+
+    return Load(kind.source, Bounds(after=cutoff), append)
 
 
 def load_tracked_impressions(
@@ -69,24 +80,20 @@ def load_tracked_impressions(
     """Load every impression exactly once, going by its id instead of its time.
 
     Impressions whose campaign is still unknown are held in a side table and tried again by each
-    later run. ``arrived_since`` spares a run the source rows that arrived earlier, and with them
-    the stored months that nothing new falls into; pass the start of the last finished run.
+    later run. ``arrived_since`` spares a run the source rows that arrived earlier; pass the start
+    of the last finished run. Stored ids are read only near those that the run could load, so a row
+    that stays held costs no history.
     """
     facts, held = warehouse.table(TRACKED_IMPRESSIONS), warehouse.table(HELD_IMPRESSIONS)
     run = int(facts.steps.get(_TRACKED_LOAD, 0)) + 1
     facts.step = {_TRACKED_LOAD: str(run)}
 
-    pending, campaign = placed(sources.impressions), sources.campaign
-    if arrived_since:
-        arrived = F.col("arrived_at")
-        pending = pending.where(arrived.isNull() | (arrived >= moment(arrived_since)))
-    if run > 1:
-        pending = pending.unionByName(held.read())
-        months = facts.partitions_of(pending.select(F.col("created_at").alias("timestamp")))
-        loaded = facts.read(months).select(F.col("impression_id").alias("id"))
-        pending = materialize(pending.dropDuplicates(["id"]).join(loaded, "id", "left_anti"))
-
-    fresh = facts_of(pending, campaign, TRACKED_IMPRESSIONS).withColumns(
+    pending = placed(sources.read(AD_IMPRESSIONS, Bounds(arrived_since=arrived_since)))
+    if held.folders:
+        pending = materialize(pending.unionByName(held.read()).dropDuplicates(["id"]))
+    campaign = sources.campaign
+    loadable = facts_of(pending, campaign, TRACKED_IMPRESSIONS)
+    fresh = _not_stored(loadable.drop("created_at", "arrived_at"), facts).withColumns(
         {"impression_id": F.col("id"), "load_run": F.lit(run)}
     )
     unknown = orphans(pending, campaign_lookup(campaign), "campaign_id", spread_by="id")
@@ -100,6 +107,15 @@ def load_tracked_impressions(
 def clicks_after(sources: Sources, cutoff: datetime) -> DataFrame:
     """Extract the known campaigns' clicks created strictly after ``cutoff``, at full precision."""
     owners = campaign_lookup(sources.campaign, "advertiser_id")
-    clicks = join_lookup(sources.read(AD_CLICKS, cutoff), owners, ["campaign_id"], spread_by="id")
+    recent = sources.read(AD_CLICKS, Bounds(after=cutoff))
+    clicks = join_lookup(recent, owners, ["campaign_id"], spread_by="id")
     click_id = F.col("id").alias("click_id")
     return clicks.select(click_id, "advertiser_id", "campaign_id", "created_at")
+
+
+def _not_stored(loadable: DataFrame, facts: Table) -> DataFrame:
+    if not facts.folders:
+        return loadable
+    loadable = materialize(loadable)
+    stored = facts.read(facts.partitions_of(loadable)).select(F.col("impression_id").alias("id"))
+    return loadable.join(stored.where(within_ids_of(loadable)), "id", "left_anti")

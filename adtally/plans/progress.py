@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.schemas import TIME
+from adtally.operators.frames import union_all
+from adtally.schemas import TIME, TableSpec
+from adtally.sources.bounds import Bounds
+from adtally.sources.inputs import Sources
 from adtally.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -23,17 +28,32 @@ class LoadReport:
     cutoff: datetime | None = None
 
 
+@dataclass(frozen=True)
+class Load:
+    """A load that has found its starting point. ``write`` takes its events and the campaigns."""
+
+    source: TableSpec
+    bounds: Bounds
+    write: Callable[[DataFrame, DataFrame], LoadReport]
+
+    def run(self, sources: Sources) -> LoadReport:
+        return self.write(sources.read(self.source, self.bounds), sources.campaign)
+
+
 def report(table: str, rows_written: int, cutoff: datetime | None = None) -> LoadReport:
     log.info("%s: wrote %d rows (cutoff: %s)", table, rows_written, cutoff or "none")
     return LoadReport(table, rows_written, cutoff)
 
 
-def cutoff_of(table: Table, time_column: str, resolution: timedelta) -> datetime | None:
-    """The end of the latest stored second or day; None for an empty table.
-
-    Only the table's last month is read.
-    """
-    if not table.partitions:
+def latest_time(*tables: Table) -> datetime | None:
+    """The latest time in some monthly tables, or None if they are empty. One month is read."""
+    last_month = sorted(month for table in tables for month in table.partitions)[-1:]
+    if not last_month:
         return None
-    latest = table.read(table.partitions[-1:]).agg(F.max(time_column).cast(TIME)).first()[0]
-    return min(latest, datetime.max - resolution) + resolution
+    rows = union_all(table.read(last_month) for table in tables)
+    return rows.agg(F.max(tables[0].spec.partitioning.source).cast(TIME)).first()[0]
+
+
+def cutoff_after(latest: datetime | None, resolution: timedelta) -> datetime | None:
+    """The end of the latest stored second or day."""
+    return latest and min(latest, datetime.max - resolution) + resolution

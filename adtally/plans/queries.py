@@ -8,7 +8,7 @@ loading rule keeps and loses before it goes into production.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.amounts import as_double
-from adtally.operators.counts import side_by_side
+from adtally.operators.counts import daily_counts, of_known_campaigns, side_by_side, sums
 from adtally.operators.frames import labelled
-from adtally.plans import daily, dimensions, facts, repair, versions
+from adtally.operators.staging import materialize
+from adtally.plans import archive, daily, dimensions, facts, publishing, repair, versions
 from adtally.plans.progress import LoadReport
-from adtally.plans.refresh import inventory, refresh
-from adtally.schemas import CAMPAIGN_DIMENSION, CLICK, EVENT_KINDS, IMPRESSION, EventKind
+from adtally.plans.refresh import inventory, refresh, refresh_at
+from adtally.reports import holdings
+from adtally.schemas import CAMPAIGN_DIMENSION, CLICK, EVENT_KINDS, IMPRESSION, TIME, EventKind
 from adtally.session import concurrently
 from adtally.sources.database import Database
 from adtally.sources.inputs import Sources
@@ -43,6 +45,48 @@ def refresh_warehouse(
     return inventory(warehouse)
 
 
+def clock_safe_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    earlier_runs_at: Sequence[datetime] = (FIRST_RUN_AT, datetime(2025, 1, 16, 12)),
+    last_run_at: datetime = datetime(2025, 3, 1, 12),
+    lookback_days: int = 8,
+) -> DataFrame:
+    """Stored and waiting events per campaign day, after wrong clocks and an outage."""
+    warehouse, sources = _open(spark, source_dir, warehouse_dir)
+    sources, lookback = sources.with_drifting_events(), timedelta(lookback_days)
+    for started_at in earlier_runs_at:
+        refresh_at(warehouse, sources.as_of(started_at), started_at, lookback)
+    held_back = refresh_at(warehouse, sources, last_run_at, lookback).held_back
+    return side_by_side(holdings.KIND_CAMPAIGN_DAY, holdings.events_by_day(warehouse), held_back)
+
+
+def load_time_dimension(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    start: datetime = dimensions.CALENDAR_START,
+    end: datetime = dimensions.CALENDAR_END,
+    steps: Sequence[str] = tuple(dimensions.CALENDAR_STEPS),
+) -> DataFrame:
+    """The stored calendars of days, months, quarters and years, with each period's events."""
+    warehouse, sources = _open(spark, source_dir, warehouse_dir)
+    loads = [partial(dimensions.load_calendar, warehouse, start, end, step) for step in steps]
+    concurrently(spark, loads)
+    counts = daily_counts(impressions=sources.impressions, clicks=sources.clicks)
+    totals = sums("impressions", "clicks")
+    days = materialize(of_known_campaigns(counts, sources.campaign).groupBy("day").agg(*totals))
+
+    def with_events(step: str) -> DataFrame:
+        first_day = F.col("day") if step == "day" else F.trunc("day", step)
+        periods = days.groupBy(first_day.cast(TIME).alias("timestamp")).agg(*totals)
+        stored = warehouse.read(dimensions.calendar_table(step))
+        return stored.join(periods, "timestamp", "left").fillna(0)
+
+    return labelled("step", {step: with_events(step) for step in steps})
+
+
 def load_campaign_dimension(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -258,6 +302,50 @@ def repair_warehouse(
     return side_by_side(["table_name", "month"], before, stored("events_after"))
 
 
+def archive_old_facts(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    keep_from: datetime = datetime(2025, 1, 15),
+) -> DataFrame:
+    """Live and archived facts, daily counts and cost per campaign and month, after archiving."""
+    warehouse, sources = _open(spark, source_dir, warehouse_dir)
+    refresh(warehouse, sources)
+    moves = [partial(archive.archive_facts, warehouse, kind, keep_from) for kind in EVENT_KINDS]
+    concurrently(spark, moves)
+    refresh(warehouse, sources)
+    return holdings.events_by_place(warehouse)
+
+
+def publish_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    database: Database | None = None,
+    first_run_at: datetime = FIRST_RUN_AT,
+) -> DataFrame:
+    """Rows per table and month in an insert-only database that follows two refreshes.
+
+    ``database`` carries the connection and the batch size. Without it an embedded one is used,
+    which only this process can see.
+    """
+    warehouse, sources = _open(spark, source_dir, warehouse_dir)
+    database = database or Database.embedded(spark)
+
+    def refresh_and_publish(seen: Sources) -> DataFrame:
+        refresh(warehouse, seen)
+        publishing.publish_by_inserts(warehouse, database)
+        return materialize(holdings.rows_by_month(database))
+
+    first = refresh_and_publish(sources.as_of(first_run_at)).drop("bid_total")
+    both = side_by_side(
+        ["table_name", "month"],
+        first.withColumnRenamed("row_count", "first_rows"),
+        refresh_and_publish(sources),
+    )
+    return both.withColumn("bid_total", F.col("bid_total").cast(holdings.TOTAL))
+
+
 def publish_to_database(
     spark: SparkSession,
     source_dir: str,
@@ -274,7 +362,7 @@ def publish_to_database(
     concurrently(spark, [partial(daily.load_daily, warehouse, sources, k) for k in EVENT_KINDS])
     for _ in range(2):
         for kind in EVENT_KINDS:
-            daily.publish_daily(warehouse, database, kind)
+            publishing.publish_daily(warehouse, database, kind)
     return daily.both_daily_tables(database)
 
 

@@ -2,23 +2,45 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import logging
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.times import month_key
+from adtally.operators.counts import daily_counts, of_known_campaigns
 from adtally.operators.frames import labelled
-from adtally.plans.daily import load_daily, restate_daily
+from adtally.operators.staging import materialize
+from adtally.plans.daily import daily_load
 from adtally.plans.dimensions import CALENDAR_END, load_calendar, load_new_campaigns
-from adtally.plans.facts import load_facts
+from adtally.plans.facts import fact_load
 from adtally.plans.progress import LoadReport
-from adtally.schemas import CAMPAIGN_DIMENSION, EVENT_KINDS, TIME_DIMENSION, EventKind
+from adtally.schemas import (
+    CAMPAIGN,
+    CAMPAIGN_DIMENSION,
+    EVENT_KINDS,
+    TIME_DIMENSION,
+    EventKind,
+    SchemaMismatchError,
+)
 from adtally.session import concurrently
+from adtally.sources.bounds import Bounds
 from adtally.sources.inputs import Sources
 from adtally.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class RunReport:
+    """A run's loads, and the events it ``held`` back per ``kind``, ``campaign_id`` and ``day``."""
+
+    loads: list[LoadReport]
+    held_back: DataFrame
+
 
 def refresh(
     warehouse: Warehouse,
@@ -30,26 +52,59 @@ def refresh(
 
     Every load takes its starting point from its own table, so the same call serves as first
     load, as increment and as restart after a failure. With ``restate_since``, daily tables that
-    hold rows recount the days from that date on instead of only appending new ones.
+    hold rows recount from that date or from their latest day, whichever is earlier, instead of only
+    appending. Each event table is fetched once, from the earlier of its two starting points.
+    A source that lacks a column or a price is refused before anything is written.
 
     A load publishes only if its table is still as it found it, so when two runs overlap, one of
     them writes the table and the other raises ``ConcurrentWriteError``.
     """
+    spark = warehouse.spark
+    checks = [partial(sources.check, kind.source) for kind in EVENT_KINDS]
+    campaign, *_ = concurrently(spark, [partial(_priced_campaigns, sources), *checks])
 
-    def daily(kind: EventKind) -> LoadReport:
-        if restate_since and warehouse.table(kind.daily).partitions:
-            return restate_daily(warehouse, sources, kind, restate_since)
-        return load_daily(warehouse, sources, kind)
+    def load_events(kind: EventKind) -> list[LoadReport]:
+        plans = partial(daily_load, restate_since=restate_since), fact_load
+        loads = concurrently(spark, [partial(plan, warehouse, kind) for plan in plans])
+        widest = min((load.bounds for load in loads), key=lambda bounds: bounds.start)
+        events = sources.read(kind.source, widest)
+        jobs = [partial(load.write, load.bounds.select(events), campaign) for load in loads]
+        return concurrently(spark, jobs)
 
-    return concurrently(
-        warehouse.spark,
+    calendar, campaigns, *by_kind = concurrently(
+        spark,
         [
             partial(load_calendar, warehouse, end=calendar_end),
-            partial(load_new_campaigns, warehouse, sources.campaign),
-            *(partial(daily, kind) for kind in EVENT_KINDS),
-            *(partial(load_facts, warehouse, sources, kind) for kind in EVENT_KINDS),
+            partial(load_new_campaigns, warehouse, campaign),
+            *(partial(load_events, kind) for kind in EVENT_KINDS),
         ],
     )
+    daily, facts = zip(*by_kind)
+    return [calendar, campaigns, *daily, *facts]
+
+
+def refresh_at(
+    warehouse: Warehouse,
+    sources: Sources,
+    started_at: datetime,
+    lookback: timedelta = timedelta(days=8),
+    calendar_end: datetime = CALENDAR_END,
+) -> RunReport:
+    """A refresh that neither a fast clock nor an outage can spoil.
+
+    Events dated after the run's start wait for a later run, and the daily tables recount the
+    ``lookback``, or more if they end before it.
+    """
+    since = started_at.date() - lookback
+    loads = refresh(warehouse, sources.created_by(started_at), since, calendar_end)
+    early = {
+        kind.name: daily_counts(held=sources.read(kind.source, Bounds(after=started_at)))
+        for kind in EVENT_KINDS
+    }
+    held_back = materialize(of_known_campaigns(labelled("kind", early), sources.campaign))
+    totals = dict(held_back.groupBy("kind").sum("held").collect())
+    log.info("events held back by the run of %s: %s", started_at, totals or "none")
+    return RunReport(loads, held_back)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -70,3 +125,12 @@ def inventory(warehouse: Warehouse) -> DataFrame:
         .groupBy("table_name", "month")
         .agg(F.count("*").alias("row_count"), F.sum("events").alias("events"))
     )
+
+
+def _priced_campaigns(sources: Sources) -> DataFrame:
+    """One file among many that lacks a column reads as nulls, which a load would make permanent."""
+    campaign = sources.read(CAMPAIGN)
+    unpriced = campaign.where(F.col("bid").isNull() | F.col("budget").isNull())
+    if found := unpriced.select("id").take(1):
+        raise SchemaMismatchError(f"campaign: no bid or budget for id {found[0].id}")
+    return campaign

@@ -2,31 +2,53 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.times import moment, month_key
-from adtally.operators.counts import daily_counts, of_known_campaigns, side_by_side
-from adtally.plans.daily import daily_rows
+from adtally.functions.times import floor_time, month_key
+from adtally.operators.counts import count_events, daily_counts, of_known_campaigns, side_by_side
+from adtally.operators.frames import repeat_rows, union_all
+from adtally.operators.joins import join_lookup
+from adtally.operators.staging import materialize
+from adtally.plans.archive import all_facts, fact_tables
+from adtally.plans.daily import DAILY_KEY, daily_ledger
 from adtally.plans.facts import facts_of
 from adtally.plans.progress import LoadReport, report
 from adtally.schemas import EventKind
+from adtally.sources.bounds import EVERYTHING, Bounds
 from adtally.sources.inputs import Sources
-from adtally.sources.tables import Warehouse
+from adtally.sources.tables import Table, Warehouse
 
+log = logging.getLogger(__name__)
 
-def reconcile(warehouse: Warehouse, sources: Sources, kind: EventKind) -> DataFrame:
+_CAMPAIGN_DAY = ["campaign_id", "day"]
+
+
+@dataclass(frozen=True)
+class RepairReport:
+    """What a repair wrote, and the rows of ``reconcile`` where a table has more than the source."""
+
+    facts: LoadReport
+    daily: LoadReport
+    surplus: DataFrame
+
+
+def reconcile(
+    warehouse: Warehouse, sources: Sources, kind: EventKind, days: Bounds = EVERYTHING
+) -> DataFrame:
     """The campaign days on which the source, the stored facts and the stored count disagree."""
-    source = daily_counts(source_count=sources.read(kind.source))
-    facts = warehouse.read(kind.facts).withColumnRenamed("timestamp", "created_at")
+    source = daily_counts(source_count=sources.read(kind.source, days))
+    facts = all_facts(warehouse, kind).withColumnRenamed("timestamp", "created_at")
     compared = side_by_side(
-        ["campaign_id", "day"],
+        _CAMPAIGN_DAY,
         of_known_campaigns(source, sources.campaign),
-        daily_counts(fact_count=facts),
-        warehouse.read(kind.daily).toDF("campaign_id", "day", "daily_count"),
+        daily_counts(fact_count=days.select(facts)),
+        days.select(daily_ledger(kind).read(warehouse)).toDF(*_CAMPAIGN_DAY, "daily_count"),
     )
     counts = ["source_count", "fact_count", "daily_count"]
     return compared.where(F.least(*counts) != F.greatest(*counts))
@@ -37,44 +59,64 @@ def backfill_facts(
 ) -> LoadReport:
     """Replace the facts of some months, each given as ``year * 100 + month``, from the source.
 
-    The new facts carry today's bids and budgets. Other months are not touched.
+    The new facts carry today's bids and budgets. Other months are neither fetched nor touched.
     """
-    table = warehouse.table(kind.facts)
-    facts = facts_of(_events_in(sources, kind, months), sources.campaign, kind.facts)
+    table, *archives = fact_tables(warehouse, kind)
+    if not months or any(month in archive.partitions for archive in archives for month in months):
+        raise ValueError("a backfill needs months that hold no archived facts; a repair takes any")
+    events = union_all(sources.read(kind.source, Bounds.of_month(month)) for month in set(months))
+    facts = facts_of(events, sources.campaign, kind.facts)
     return report(table.spec.name, table.replace(facts, months))
 
 
-def backfill_daily(
-    warehouse: Warehouse, sources: Sources, kind: EventKind, months: Collection[int]
-) -> LoadReport:
-    """Replace the daily counts of some months from the source."""
-    table = warehouse.table(kind.daily)
-    counts = daily_rows(_events_in(sources, kind, months), sources.campaign, kind)
-    return report(table.spec.name, table.replace(counts, months))
+def repair(
+    warehouse: Warehouse, sources: Sources, kind: EventKind, since: date | None = None
+) -> RepairReport:
+    """Add what the tables lack, on all days or on those from ``since`` on.
 
+    Stored facts stay as they are, prices included; the missing ones are appended at today's prices.
+    Short daily counts are raised. Nothing is taken away where a table has more than the source,
+    which may have expired its old rows, but such campaign days are reported.
+    """
+    days = Bounds.of_days(since) if since else EVERYTHING
+    facts, daily = fact_tables(warehouse, kind), daily_ledger(kind).fold(warehouse)
+    differences = materialize(reconcile(warehouse, sources, kind, days))
+    in_source = F.col("source_count")
+    surplus = differences.where(F.greatest("fact_count", "daily_count") > in_source)
+    if count := surplus.count():
+        log.warning("%d campaign days have more stored %ss than the source", count, kind.name)
+
+    uneven = differences.where((F.col("fact_count") != in_source) & (in_source > 0))
+    missing = _missing_events(sources.read(kind.source, days), facts, uneven.select(_CAMPAIGN_DAY))
+    added = facts[0].append(facts_of(missing, sources.campaign, kind.facts))
+    short = differences.where(F.col("daily_count") < in_source).select(*_CAMPAIGN_DAY, in_source)
+    raised = _replace_days(daily, short.toDF(*daily.spec.columns))
+    return RepairReport(report(kind.facts.name, added), report(kind.daily.name, raised), surplus)
+
+
+def _missing_events(events: DataFrame, facts: list[Table], uneven: DataFrame) -> DataFrame:
+    """Stand-ins for the events without a fact. Facts have no ids, so each second is counted."""
+    months = [month for (month,) in uneven.select(month_key("day")).distinct().collect()]
+    first, last = uneven.agg(F.min("day"), F.max("day")).first()
+    if not months:
+        return events.limit(0)
+
+    def on_uneven_days(rows: DataFrame) -> DataFrame:
+        dated = Bounds.of_days(first, last).select(rows).withColumn("day", F.to_date("created_at"))
+        return join_lookup(dated, uneven, _CAMPAIGN_DAY, "created_at", "left_semi")
+
+    stored = union_all(table.read(months) for table in facts)
+    per_second = count_events(
+        floor_time("created_at", "1 second").alias("created_at"),
+        wanted=on_uneven_days(events),
+        stored=on_uneven_days(stored.withColumnRenamed("timestamp", "created_at")),
+    )
+    deficit = F.col("wanted") - F.col("stored")
+    copies = repeat_rows(per_second.where(deficit > 0), deficit).select("campaign_id", "created_at")
+    return materialize(copies.withColumn("id", F.monotonically_increasing_id()))
 
-def repair(warehouse: Warehouse, sources: Sources, kind: EventKind) -> list[LoadReport]:
-    """Reload the months in which a table has fewer events than the source on some campaign day.
 
-    A month in which the table has more on any day is left alone, since the source may have expired
-    rows that only the warehouse still holds.
-    """
-    differences = reconcile(warehouse, sources, kind)
-    reloads = {"fact_count": backfill_facts, "daily_count": backfill_daily}
-    surplus = {count: F.col(count) - F.col("source_count") for count in reloads}
-    only_short = [((F.min(s) < 0) & (F.max(s) <= 0)).alias(count) for count, s in surplus.items()]
-    verdicts = differences.groupBy(month_key("day").alias("month")).agg(*only_short).collect()
-    return [
-        reload(warehouse, sources, kind, months)
-        for count, reload in reloads.items()
-        if (months := [verdict.month for verdict in verdicts if verdict[count]])
-    ]
-
-
-def _events_in(sources: Sources, kind: EventKind, months: Collection[int]) -> DataFrame:
-    """Months are spelled as ranges of the time itself, which a scan can use to skip rows."""
-    created, wanted = F.col("created_at"), F.lit(False)
-    for month in months:
-        start = moment(date(*divmod(month, 100), 1))
-        wanted |= (created >= start) & (created < start + F.expr("INTERVAL 1 MONTH"))
-    return sources.read(kind.source).where(wanted)
+def _replace_days(table: Table, counts: DataFrame) -> int:
+    months = table.partitions_of(counts)
+    others = table.read(months).join(counts, DAILY_KEY, "left_anti")
+    return table.replace(others.unionByName(counts), months)

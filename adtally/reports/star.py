@@ -1,19 +1,17 @@
-"""The KPIs, served from a stored star schema without touching the source."""
+"""The KPIs, served from a stored star schema without touching the source.
+
+They include archived facts, and the counts that a stream has not folded in yet.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from adtally.operators.counts import count_events, side_by_side
+from adtally.plans.archive import all_facts
+from adtally.plans.daily import daily_ledger
 from adtally.reports import budgets, costs, rates, traffic
-from adtally.schemas import (
-    CAMPAIGN_DIMENSION,
-    DAILY_CLICKS,
-    DAILY_IMPRESSIONS,
-    FACT_CLICKS,
-    FACT_IMPRESSIONS,
-    TIME_DIMENSION,
-)
+from adtally.schemas import CAMPAIGN_DIMENSION, CLICK, IMPRESSION, TIME_DIMENSION
 from adtally.sources.tables import Warehouse
 
 
@@ -21,8 +19,8 @@ def dashboard(warehouse: Warehouse) -> DataFrame:
     """Impressions and clicks side by side, per campaign and day."""
     return side_by_side(
         ["campaign_id", "day"],
-        warehouse.read(DAILY_IMPRESSIONS).toDF("campaign_id", "day", "impressions"),
-        warehouse.read(DAILY_CLICKS).toDF("campaign_id", "day", "clicks"),
+        daily_ledger(IMPRESSION).read(warehouse).toDF("campaign_id", "day", "impressions"),
+        daily_ledger(CLICK).read(warehouse).toDF("campaign_id", "day", "clicks"),
     )
 
 
@@ -38,14 +36,15 @@ def ctr_by_period(warehouse: Warehouse) -> DataFrame:
 
 def cost_per_click(warehouse: Warehouse) -> DataFrame:
     """Cost of one click per campaign."""
-    counts = count_events(clicks=warehouse.read(FACT_CLICKS))
-    return costs.cost_per_click(counts, warehouse.read(CAMPAIGN_DIMENSION))
+    prices = warehouse.read(CAMPAIGN_DIMENSION)
+    return costs.cost_per_click(count_events(clicks=all_facts(warehouse, CLICK)), prices)
 
 
 def budget_utilization(warehouse: Warehouse) -> DataFrame:
     """Share of each campaign's budget used, at the dimension's bid."""
-    counts = count_events(impressions=warehouse.read(FACT_IMPRESSIONS))
-    return budgets.budget_utilization(counts, warehouse.read(CAMPAIGN_DIMENSION))
+    prices = warehouse.read(CAMPAIGN_DIMENSION)
+    counts = count_events(impressions=all_facts(warehouse, IMPRESSION))
+    return budgets.budget_utilization(counts, prices)
 
 
 def campaign_kpis(warehouse: Warehouse) -> DataFrame:

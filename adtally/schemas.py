@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -78,6 +79,11 @@ class TableSpec:
                 f"unexpected {sorted(actual - expected)}"
             )
 
+    def require_columns(self, found: Iterable[str]) -> None:
+        """Raise if a source lacks a declared column. It need not record arrival times."""
+        if missing := set(self.columns) - {"arrived_at", *found}:
+            raise SchemaMismatchError(f"{self.name}: missing {sorted(missing)}")
+
 
 def schema_of(base: StructType | None = None, /, **columns: DataType) -> StructType:
     """A schema with the given columns, after those of ``base``."""
@@ -96,6 +102,9 @@ ADVERTISER = TableSpec("advertiser", schema_of(id=LONG, name=TEXT, **_AUDIT))
 CAMPAIGN = TableSpec("campaign", schema_of(id=LONG, **_TERMS, advertiser_id=LONG, **_AUDIT))
 AD_IMPRESSIONS = TableSpec("ad_impressions", _EVENT)
 AD_CLICKS = TableSpec("ad_clicks", _EVENT)
+# Further events, dated by devices whose clocks may be wrong by years.
+DRIFT_IMPRESSIONS = TableSpec("drift_impressions", _EVENT)
+DRIFT_CLICKS = TableSpec("drift_clicks", _EVENT)
 
 CAMPAIGN_UPDATES = TableSpec(
     "campaign_updates",
@@ -165,10 +174,20 @@ class EventKind:
     facts: TableSpec
     daily: TableSpec
     count_column: str
+    drifting: TableSpec
+
+    @property
+    def archive(self) -> TableSpec:
+        return replace(self.facts, name=f"{self.facts.name}_archive")
 
 
 IMPRESSION = EventKind(
-    "impression", AD_IMPRESSIONS, FACT_IMPRESSIONS, DAILY_IMPRESSIONS, "count_of_impressions"
+    "impression",
+    AD_IMPRESSIONS,
+    FACT_IMPRESSIONS,
+    DAILY_IMPRESSIONS,
+    "count_of_impressions",
+    DRIFT_IMPRESSIONS,
 )
-CLICK = EventKind("click", AD_CLICKS, FACT_CLICKS, DAILY_CLICKS, "count_of_clicks")
+CLICK = EventKind("click", AD_CLICKS, FACT_CLICKS, DAILY_CLICKS, "count_of_clicks", DRIFT_CLICKS)
 EVENT_KINDS = (IMPRESSION, CLICK)

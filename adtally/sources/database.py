@@ -6,22 +6,24 @@ import contextlib
 import logging
 import os
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date
 
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 
 from adtally.functions.times import to_instant, to_wall_time
-from adtally.schemas import SchemaMismatchError, TableSpec
+from adtally.schemas import DATE, INT, LONG, TableSpec
 from adtally.session import is_single_process
+from adtally.sources.bounds import EVERYTHING, Bounds
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Database:
-    """A database that accepts standard SQL and transactions.
+    """A database that accepts standard SQL. Only ``replace`` and ``execute`` need transactions.
 
     ``properties`` are options of Spark's JDBC source, such as ``user`` and ``password``.
     ``table_names`` gives the database's own name for the tables that it calls differently.
@@ -50,55 +52,82 @@ class Database:
         spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
         return cls(spark, url, **settings)
 
-    def read(self, spec: TableSpec, after: datetime | None = None) -> DataFrame:
-        """Read a table in parallel ranges of its first column, which must be an integer.
+    def name_of(self, spec: TableSpec) -> str:
+        return self.table_names.get(spec.name, spec.name)
+
+    def columns(self, spec: TableSpec) -> list[str]:
+        """The columns that a table has in the database. Raises if a needed one is missing."""
+        found = self._reader().load(dbtable=self.name_of(spec)).columns
+        spec.require_columns(found)
+        return found
+
+    def read(self, spec: TableSpec, bounds: Bounds = EVERYTHING) -> DataFrame:
+        """Read a table in parallel ranges of its first integer column.
 
-        With ``after``, the database sends only the rows created strictly after that time, and
-        the ranges are laid over those rows alone. The first and last range are open-ended, so the
-        split loses and doubles nothing.
+        The database sends only the rows within ``bounds``, and the ranges are laid over those rows
+        alone. The first and last range are open-ended, so the split loses and doubles nothing.
+        Arrival times that the database does not record are null, and narrow keys are widened.
         """
-        table, key = self._name_of(spec), spec.columns[0]
-        recent = f" WHERE \"created_at\" > '{after.isoformat(sep=' ')}'" if after else ""
-        bounds = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}{recent}'
-        low, high = self._reader().load(query=bounds).first()
+        key = next(column.name for column in spec.schema if column.dataType in (INT, LONG))
+        selected = f"{self.name_of(spec)}{self._where(spec, bounds)}"
+        extremes = f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {selected}'
+        low, high = self._reader().load(query=extremes).first()
         rows = self._reader().load(
-            dbtable=f"(SELECT * FROM {table}{recent}) extracted",
+            dbtable=f"(SELECT * FROM {selected}) extracted",
             partitionColumn=key,
             lowerBound=low or 0,
             upperBound=high or 0,
             numPartitions=self.connections,
         )
-        # A database need not record arrival times, which are then null. Narrow keys are widened.
-        if missing := set(spec.columns) - {"arrived_at", *rows.columns}:
-            raise SchemaMismatchError(f"{table}: missing {sorted(missing)}")
         return self._convert_times(rows, "timestamp", to_wall_time).to(spec.schema)
 
+    def events_by_day(self, spec: TableSpec, count: str | None = None) -> dict[date, int]:
+        """Have the database count a monthly table's rows per day, or sum its column ``count``."""
+        day = f'CAST("{spec.partitioning.source}" AS DATE)'
+        events = f'SUM("{count}")' if count else "COUNT(*)"
+        table = self.name_of(spec)
+        query = f"SELECT {day} AS on_day, {events} AS events FROM {table} GROUP BY {day}"
+        return {row[0]: int(row[1]) for row in self._reader().load(query=query).collect()}
+
+    def create(self, *specs: TableSpec) -> None:
+        """Create those of the tables that are missing."""
+        for spec in specs:
+            self._create(self.name_of(spec), spec)
+
     def insert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert rows in batches, creating the table if it is missing.
 
-        A task retried after its commit inserts its rows again; ``upsert`` is safe from that.
+        A task retried after its commit inserts its rows again. ``insert_at_most_once`` and
+        ``replace`` are safe from that.
         """
-        rows, table = rows.select(spec.columns), self._name_of(spec)
-        self._create(table, like=rows)
-        self._append(table, rows)
+        self.create(spec)
+        self._append(self.name_of(spec), rows.select(spec.columns))
 
-    def upsert(self, spec: TableSpec, rows: DataFrame, keys: Sequence[str]) -> int:
-        """Make a table hold ``rows``, creating it if needed, and return how many were inserted.
+    def insert_at_most_once(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Insert stored rows, but let a task that runs again insert nothing.
 
-        Only rows that the table lacks are sent. Tasks write them to a staging table, where a
-        retried task may leave copies; one transaction then moves each row over once, in the place
-        of any row with the same ``keys``.
+        Some rows may be missing afterwards, so the caller has to look and send those again.
         """
-        target = self._name_of(spec)
-        rows = rows.select(spec.columns)
-        self._create(target, like=rows)
-        columns = ", ".join(f'"{column}"' for column in spec.columns)
-        same_key = " AND ".join(f'staged."{key}" = {target}."{key}"' for key in keys)
-        with self._staged(rows.join(self.read(spec), spec.columns, "left_anti"), target) as staged:
-            _, inserted = self.execute(
-                f"DELETE FROM {target} "
-                f"WHERE EXISTS (SELECT 1 FROM {staged} staged WHERE {same_key})",
+
+        def on_first_attempt(batches: Iterator) -> Iterator:
+            is_first = TaskContext.get().attemptNumber() == 0
+            return (batch for batch in batches if is_first)
+
+        once = rows.select(spec.columns).mapInArrow(on_first_attempt, spec.schema)
+        self._append(self.name_of(spec), once)
+
+    def replace(self, spec: TableSpec, bounds: Bounds, rows: DataFrame, *also: str) -> int:
+        """Put distinct ``rows`` in the place of those within ``bounds``, and return their number.
+
+        Tasks write them to a staging table, where a retried task may leave copies. One transaction
+        then moves each row over once, and runs the statements in ``also``.
+        """
+        target, columns = self.name_of(spec), ", ".join(f'"{name}"' for name in spec.columns)
+        with self._staged(spec, rows) as staged:
+            _, inserted, *_ = self.execute(
+                f"DELETE FROM {target}{self._where(spec, bounds)}",
                 f"INSERT INTO {target} ({columns}) SELECT DISTINCT {columns} FROM {staged}",
+                *also,
             )
         return inserted
 
@@ -120,24 +149,33 @@ class Database:
         return changed
 
     @contextlib.contextmanager
-    def _staged(self, rows: DataFrame, target: str) -> Iterator[str]:
-        table = f"{target}_{uuid.uuid4().hex[:12]}"
-        self._create(table, like=rows)
+    def _staged(self, spec: TableSpec, rows: DataFrame) -> Iterator[str]:
+        table = f"{self.name_of(spec)}_{uuid.uuid4().hex[:12]}"
+        self._create(table, spec)
         try:
-            self._append(table, rows)
+            self._append(table, rows.select(spec.columns))
             yield table
         finally:
             self.execute(f"DROP TABLE {table}")
 
-    def _name_of(self, spec: TableSpec) -> str:
-        return self.table_names.get(spec.name, spec.name)
+    def _where(self, spec: TableSpec, bounds: Bounds) -> str:
+        time = spec.partitioning.source if spec.partitioning else "created_at"
+        conditions = [
+            f"\"{time}\" {sign} '{bound.date() if spec.schema[time].dataType == DATE else bound}'"
+            for sign, bound in bounds.comparisons.items()
+        ]
+        if "arrived_at" in self.columns(spec) and bounds.arrived_since:
+            arrived = '"arrived_at"'
+            conditions.append(f"({arrived} IS NULL OR {arrived} >= '{bounds.arrived_since}')")
+        return f" WHERE {' AND '.join(conditions)}" if conditions else ""
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format("jdbc").options(**self.properties)
         return reader.options(url=self.url, fetchsize=self.batch_size)
 
-    def _create(self, table: str, like: DataFrame) -> None:
-        like.limit(0).write.jdbc(self.url, table, "ignore", dict(self.properties))
+    def _create(self, table: str, spec: TableSpec) -> None:
+        no_rows = self.spark.range(0).select().to(spec.schema)
+        no_rows.write.jdbc(self.url, table, "ignore", dict(self.properties))
 
     def _append(self, table: str, rows: DataFrame) -> None:
         rows = self._convert_times(rows, "timestamp_ntz", to_instant)

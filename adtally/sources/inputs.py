@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from adtally import schemas
 from adtally.functions.times import moment
 from adtally.operators.staging import materialize
 from adtally.schemas import TableSpec
+from adtally.sources.bounds import EVERYTHING, Bounds
 from adtally.sources.database import Database
 from adtally.sources.tables import Warehouse
 
@@ -22,66 +24,94 @@ from adtally.sources.tables import Warehouse
 class Sources:
     """Access to the source tables, wherever they are kept.
 
-    ``reader`` takes a table and an optional time, and returns the rows created after that time.
+    ``reader`` returns the rows of a table within some bounds. ``check`` raises if a table lacks a
+    declared column, without fetching any rows.
     """
 
-    reader: Callable[[TableSpec, datetime | None], DataFrame]
+    reader: Callable[[TableSpec, Bounds], DataFrame]
+    check: Callable[[TableSpec], object] = lambda spec: None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Sources kept as tables that this library wrote, or else as ``<name>.parquet`` files."""
         stored = Warehouse(spark, folder)
 
-        def read(spec: TableSpec, after: datetime | None) -> DataFrame:
+        @functools.cache
+        def file_columns(name: str) -> list[str]:
+            return spark.read.parquet(f"{folder}/{name}.parquet").columns
+
+        def check(spec: TableSpec) -> None:
+            if not stored.has(spec.name):
+                spec.require_columns(file_columns(spec.name))
+
+        def read(spec: TableSpec, bounds: Bounds) -> DataFrame:
             if stored.has(spec.name):
-                return _created_after(stored.read(spec), after)
+                return bounds.select(stored.read(spec))
+            spec.require_columns(file_columns(spec.name))
             path = f"{folder}/{spec.name}.parquet"
-            return _created_after(spark.read.schema(spec.schema).parquet(path), after)
+            return bounds.select(spark.read.schema(spec.schema).parquet(path))
 
-        return cls(read)
+        return cls(read, check)
 
     @classmethod
     def in_database(cls, database: Database) -> Sources:
-        """Sources in a relational database. Make a new object for each run.
+        """Sources in a relational database, which applies the bounds. Make one for each run.
 
-        Every extract is fetched once and kept in the scratch folder. All loads of the run then
-        see the same rows, a lost executor causes no second query, and joins know the true sizes.
+        Every extract is fetched once and kept in the scratch folder, so a lost executor causes no
+        second query and joins know the true sizes.
         """
         locks: dict[str, threading.Lock] = {}
-        extracts: dict[tuple[str, datetime | None], DataFrame] = {}
+        extracts: dict[tuple[str, Bounds], DataFrame] = {}
 
-        def read(spec: TableSpec, after: datetime | None) -> DataFrame:
+        def read(spec: TableSpec, bounds: Bounds) -> DataFrame:
             with locks.setdefault(spec.name, threading.Lock()):
-                if (spec.name, after) not in extracts:
-                    extracts[spec.name, after] = materialize(database.read(spec, after))
-                return extracts[spec.name, after]
+                if (spec.name, bounds) not in extracts:
+                    extracts[spec.name, bounds] = materialize(database.read(spec, bounds))
+                return extracts[spec.name, bounds]
 
-        return cls(read)
+        return cls(read, database.columns)
+
+    @classmethod
+    def of(cls, **tables: DataFrame) -> Sources:
+        """Sources that are at hand already, by table name."""
+        return cls(
+            lambda spec, bounds: bounds.select(tables[spec.name]),
+            lambda spec: spec.require_columns(tables[spec.name].columns),
+        )
 
     def as_of(self, time: datetime | None) -> Sources:
         """The sources as a load at ``time`` saw them: only events that had arrived by then."""
         return self._events_where(F.col("arrived_at") < moment(time)) if time else self
 
-    def created_before(self, time: datetime) -> Sources:
-        """The sources without the events dated ``time`` or later.
+    def created_by(self, time: datetime) -> Sources:
+        """The sources without the events dated after ``time``.
 
         A load continues after the latest time it has stored, so one event from a clock set years
         ahead would block all later loads. A scheduled run passes its own start time here, and such
         an event then waits until its time has come.
         """
-        return self._events_where(F.col("created_at") < moment(time))
+        return self._events_where(F.col("created_at") <= moment(time))
 
     def with_campaign(self, campaign: DataFrame) -> Sources:
         """The same sources with another state of the campaign table."""
 
-        def read(spec: TableSpec, after: datetime | None) -> DataFrame:
-            return campaign if spec == schemas.CAMPAIGN else self.reader(spec, after)
+        def read(spec: TableSpec, bounds: Bounds) -> DataFrame:
+            return campaign if spec == schemas.CAMPAIGN else self.reader(spec, bounds)
+
+        return replace(self, reader=read)
 
-        return Sources(read)
+    def with_drifting_events(self) -> Sources:
+        """The same sources, with the events that devices have dated counted among the others."""
+        drifting = {kind.source.name: kind.drifting for kind in schemas.EVENT_KINDS}
 
-    def read(self, spec: TableSpec, after: datetime | None = None) -> DataFrame:
-        """The rows of a table, or only those created strictly after ``after``."""
-        return self.reader(spec, after)
+        def read(spec: TableSpec, bounds: Bounds) -> DataFrame:
+            rows, more = self.reader(spec, bounds), drifting.get(spec.name)
+            return rows.unionByName(self.reader(more, bounds)) if more else rows
+
+        return replace(self, reader=read)
+
+    def read(self, spec: TableSpec, bounds: Bounds = EVERYTHING) -> DataFrame:
+        return self.reader(spec, bounds)
 
     @property
     def advertiser(self) -> DataFrame:
@@ -114,12 +144,8 @@ class Sources:
     def _events_where(self, condition: Column) -> Sources:
         event_tables = [kind.source for kind in schemas.EVENT_KINDS]
 
-        def read(spec: TableSpec, after: datetime | None) -> DataFrame:
-            rows = self.reader(spec, after)
+        def read(spec: TableSpec, bounds: Bounds) -> DataFrame:
+            rows = self.reader(spec, bounds)
             return rows.where(condition) if spec in event_tables else rows
 
-        return Sources(read)
-
-
-def _created_after(rows: DataFrame, after: datetime | None) -> DataFrame:
-    return rows.where(F.col("created_at") > moment(after)) if after else rows
+        return replace(self, reader=read)

@@ -3,4 +3,7 @@
 No job uses a watermark: events come weeks late and from clocks that are years ahead, and any
 watermark would drop some. What has to be remembered lives in the tables instead. The results do
 not depend on row order, batch boundaries or restarts.
+
+A batch writes only what it changes. Tables whose rows change are ``Ledger``s: read them through the
+ledger to include the latest batches, or fold those in first.
 """

@@ -8,19 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.plans.ledger import Ledger
 from adtally.plans.progress import report
 from adtally.plans.versions import latest
-from adtally.schemas import CAMPAIGN_UPDATES, LONG, Partitioning
+from adtally.schemas import CAMPAIGN_UPDATES, LONG
 from adtally.sources.tables import Warehouse
 from adtally.streaming.runner import start
 
-# Changes mostly concern recent campaigns, so blocks of neighbouring ids keep a merge to a few of
-# the 1,024 partitions. The stored change_id lets a later batch break ties as one batch would.
-CURRENT_CAMPAIGNS = replace(
-    CAMPAIGN_UPDATES,
-    name="current_campaigns",
-    sort_by=("campaign_id",),
-    partitioning=Partitioning("id_block", "campaign_id", "pmod(shiftright(campaign_id, 20), 1024)"),
+# The stored change_id lets a later batch break ties as one batch would.
+CURRENT_CAMPAIGNS = Ledger(
+    replace(CAMPAIGN_UPDATES, name="current_campaigns", sort_by=("campaign_id",)), latest
 )
 
 
@@ -28,19 +25,12 @@ def stream_campaign_upserts(
     warehouse: Warehouse, updates: DataFrame, campaign: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Merge unordered, repeated changes into a table that starts as ``campaign``."""
-    table = warehouse.table(CURRENT_CAMPAIGNS)
+    table = warehouse.table(CURRENT_CAMPAIGNS.spec)
     if not table.folders:
         unchanged = {"campaign_id": F.col("id"), "change_id": F.lit(None).cast(LONG)}
-        report(table.spec.name, table.append(_by_block(campaign.withColumns(unchanged))))
+        report(table.spec.name, table.append(campaign.withColumns(unchanged)))
 
     def store(tables: Warehouse, batch: DataFrame) -> None:
-        written = tables.table(CURRENT_CAMPAIGNS).merge(batch, lambda rows: _by_block(latest(rows)))
-        report(table.spec.name, written)
+        CURRENT_CAMPAIGNS.add(tables, latest(batch))
 
     return start(table.spec.name, updates, warehouse, store, every)
-
-
-def _by_block(rows: DataFrame) -> DataFrame:
-    """Bring each partition's rows together, or every task would write a file to each of them."""
-    key = CURRENT_CAMPAIGNS.partitioning
-    return rows.withColumn(key.column, F.expr(key.expression)).hint("rebalance", key.column)

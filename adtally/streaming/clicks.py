@@ -5,6 +5,7 @@ provisional: a click is listed as soon as it is seen, and struck off if its impr
 
 Impressions are remembered only as the first and last time in each bucket. A bucket is as long as
 a click's look-back, which therefore covers the end of one bucket and the start of the next.
+A batch reads only the stored buckets near its clicks, and the listed clicks near its impressions.
 """
 
 from __future__ import annotations
@@ -13,23 +14,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.times import micros, seconds
-from adtally.operators.counts import placed
+from adtally.functions.times import from_micros, micros, seconds
+from adtally.operators.counts import placed, sums
 from adtally.operators.frames import labelled
 from adtally.operators.joins import join_lookup
 from adtally.operators.nearby import BUCKET
+from adtally.operators.ranges import covering_ranges, within
 from adtally.operators.staging import cached
-from adtally.plans.progress import report
+from adtally.plans.ledger import Ledger
 from adtally.reports.clicks import CLICK_DELAY
-from adtally.schemas import LONG, TIME, TableSpec, by_month, schema_of
+from adtally.schemas import INT, LONG, TIME, TableSpec, by_month, schema_of
 from adtally.sources.tables import Warehouse
 from adtally.streaming.runner import start
 
-UNMATCHED_CLICKS = TableSpec(
-    "unmatched_clicks",
-    schema_of(click_id=LONG, campaign_id=LONG, created_at=TIME),
-    sort_by=("created_at",),
-    partitioning=by_month("created_at"),
+_CLICK = schema_of(click_id=LONG, campaign_id=LONG, created_at=TIME)
+
+
+def _still_listed(rows: DataFrame) -> DataFrame:
+    """A change of 1 lists a click and one of -1 strikes it off. A stored click is listed."""
+    balance = rows.fillna({"change": 1}).groupBy(_CLICK.names).agg(*sums("change"))
+    return balance.where(F.col("change") > 0)
+
+
+UNMATCHED_CLICKS = Ledger(
+    TableSpec("unmatched_clicks", _CLICK, ("created_at",), by_month("created_at")),
+    _still_listed,
+    schema_of(_CLICK, change=INT),
 )
 IMPRESSION_BUCKETS = TableSpec(
     "impression_buckets",
@@ -44,7 +54,7 @@ def stream_unmatched_clicks(
 ) -> StreamingQuery:
     """Keep the table of clicks without an impression of their campaign 1 to 120 seconds before."""
     events = placed(labelled("kind", {"click": clicks, "impression": impressions}))
-    return start(UNMATCHED_CLICKS.name, events.drop("arrived_at"), warehouse, _store, every)
+    return start(UNMATCHED_CLICKS.spec.name, events.drop("arrived_at"), warehouse, _store, every)
 
 
 def _store(tables: Warehouse, batch: DataFrame) -> None:
@@ -55,15 +65,20 @@ def _store(tables: Warehouse, batch: DataFrame) -> None:
         .groupBy("campaign_id", CLICK_DELAY.bucket(micros("created_at")).alias("bucket"))
         .agg(F.min(created).alias("first_at"), F.max(created).alias("last_at"))
     )
-    buckets, unmatched = tables.table(IMPRESSION_BUCKETS), tables.table(UNMATCHED_CLICKS)
+    buckets, reach = tables.table(IMPRESSION_BUCKETS), CLICK_DELAY.farthest + CLICK_DELAY.length
     with cached(clicks) as new_clicks, cached(summaries) as new_buckets:
         times = new_clicks.select("created_at").union(new_buckets.select("first_at"))
-        months = unmatched.partitions_of(_around(times))
+        months = tables.table(UNMATCHED_CLICKS.spec).partitions_of(_around(times))
+        ahead = [(low, high + reach) for low, high in covering_ranges(new_buckets, F.col("bucket"))]
+        behind = [(lo - reach, hi) for lo, hi in covering_ranges(new_clicks, micros("created_at"))]
         buckets.append(new_buckets)
-        # The batch is one side of each join, so a small one is broadcast and spares the history.
-        still_open = _unexplained(unmatched.read(months), new_buckets)
-        newly_open = _unexplained(new_clicks, buckets.read(months))
-        report(unmatched.spec.name, unmatched.replace(still_open.unionByName(newly_open), months))
+
+        listed = UNMATCHED_CLICKS.read(tables, months)
+        struck_off = _explained(listed.where(within("created_at", ahead, from_micros)), new_buckets)
+        explained = _explained(new_clicks, buckets.read(months).where(within("bucket", behind)))
+        unexplained = new_clicks.join(explained.select("click_id"), "click_id", "left_anti")
+        changes = {-1: struck_off.distinct(), 1: unexplained}
+        UNMATCHED_CLICKS.add(tables, labelled("change", changes))
 
 
 def _around(times: DataFrame) -> DataFrame:
@@ -72,7 +87,7 @@ def _around(times: DataFrame) -> DataFrame:
     return times.select(F.explode(F.array(created - margin, created + margin)).alias("created_at"))
 
 
-def _unexplained(clicks: DataFrame, buckets: DataFrame) -> DataFrame:
+def _explained(clicks: DataFrame, buckets: DataFrame) -> DataFrame:
     """A look-back contains some impression of a bucket only if it contains its first or last."""
 
     def in_reach(time: str) -> Column:
@@ -80,5 +95,4 @@ def _unexplained(clicks: DataFrame, buckets: DataFrame) -> DataFrame:
 
     probes = clicks.withColumn("bucket", CLICK_DELAY.buckets_seen_from(micros("created_at")))
     nearby = join_lookup(probes, buckets, BUCKET, spread_by="click_id")
-    explained = nearby.where(in_reach("first_at") | in_reach("last_at")).select("click_id")
-    return clicks.join(explained, "click_id", "left_anti")
+    return nearby.where(in_reach("first_at") | in_reach("last_at")).select(_CLICK.names)

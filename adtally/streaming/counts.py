@@ -1,4 +1,4 @@
-"""Streamed counts. Each batch is counted alone and added to the stored months that it touches."""
+"""Streamed counts. Each batch is counted alone, and its counts are added to a ledger."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ from adtally.functions.amounts import ctr
 from adtally.functions.times import floor_time
 from adtally.operators.counts import daily_counts, placed, side_by_side, sums
 from adtally.operators.frames import labelled
-from adtally.plans.daily import daily_rows
+from adtally.plans.daily import daily_ledger, daily_rows
+from adtally.plans.ledger import Ledger
 from adtally.plans.progress import report
 from adtally.schemas import (
     AD_IMPRESSIONS,
@@ -26,32 +27,34 @@ from adtally.schemas import (
     by_month,
     schema_of,
 )
-from adtally.sources.tables import Table, Warehouse
+from adtally.sources.tables import Warehouse
 from adtally.streaming.runner import start
 
-ON_TIME_COUNTS = TableSpec(
-    "daily_impressions_on_time",
-    schema_of(campaign_id=LONG, day=DATE, on_time=LONG),
-    sort_by=("campaign_id", "day"),
-    partitioning=by_month("day"),
-)
-LATE_IMPRESSIONS = replace(AD_IMPRESSIONS, name="late_impressions")
-SLIDING_CTR = TableSpec(
-    "sliding_ctr",
-    schema_of(campaign_id=LONG, window_start=TIME, impressions=LONG, clicks=LONG, ctr=DOUBLE),
-    sort_by=("campaign_id", "window_start"),
-    partitioning=by_month("window_start"),
-)
-
 
-def add_counts(table: Table, changes: DataFrame, count: str) -> None:
-    """Add signed changes to a table of counts, keyed by its other columns. Zeros are dropped."""
-    keys = [column for column in table.spec.columns if column != count]
+def _with_rate(windows: DataFrame) -> DataFrame:
+    totals = windows.groupBy("campaign_id", "window_start").agg(*sums("impressions", "clicks"))
+    return totals.withColumn("ctr", ctr())
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(keys).agg(*sums(count)).where(F.col(count) != 0)
 
-    report(table.spec.name, table.merge(changes, add_up))
+ON_TIME_COUNTS = Ledger.of_counts(
+    TableSpec(
+        "daily_impressions_on_time",
+        schema_of(campaign_id=LONG, day=DATE, on_time=LONG),
+        sort_by=("campaign_id", "day"),
+        partitioning=by_month("day"),
+    ),
+    "on_time",
+)
+LATE_IMPRESSIONS = replace(AD_IMPRESSIONS, name="late_impressions")
+SLIDING_CTR = Ledger(
+    TableSpec(
+        "sliding_ctr",
+        schema_of(campaign_id=LONG, window_start=TIME, impressions=LONG, clicks=LONG, ctr=DOUBLE),
+        sort_by=("campaign_id", "window_start"),
+        partitioning=by_month("window_start"),
+    ),
+    _with_rate,
+)
 
 
 def stream_daily_counts(
@@ -64,7 +67,7 @@ def stream_daily_counts(
     """Keep one kind's daily table current. A late event corrects the day it belongs to."""
 
     def store(tables: Warehouse, batch: DataFrame) -> None:
-        add_counts(tables.table(kind.daily), daily_rows(batch, campaign, kind), kind.count_column)
+        daily_ledger(kind).add(tables, daily_rows(batch, campaign, kind))
 
     return start(kind.daily.name, events, warehouse, store, every)
 
@@ -83,8 +86,7 @@ def stream_closed_days(
     is_late = F.coalesce(F.col("arrived_at") >= closes_at, F.lit(False))
 
     def store(tables: Warehouse, batch: DataFrame) -> None:
-        on_time = daily_counts(on_time=batch.where(~is_late))
-        add_counts(tables.table(ON_TIME_COUNTS), on_time, "on_time")
+        ON_TIME_COUNTS.add(tables, daily_counts(on_time=batch.where(~is_late)))
         report(LATE_IMPRESSIONS.name, tables.table(LATE_IMPRESSIONS).append(batch.where(is_late)))
 
     return start("closed_days", placed(impressions), warehouse, store, every)
@@ -93,7 +95,7 @@ def stream_closed_days(
 def closed_day_counts(warehouse: Warehouse) -> DataFrame:
     """The published ``on_time`` count and the number set aside as ``late``, per campaign day."""
     late = daily_counts(late=warehouse.table(LATE_IMPRESSIONS).read())
-    return side_by_side(["campaign_id", "day"], warehouse.table(ON_TIME_COUNTS).read(), late)
+    return side_by_side(["campaign_id", "day"], ON_TIME_COUNTS.read(warehouse), late)
 
 
 def stream_sliding_ctr(
@@ -111,18 +113,13 @@ def stream_sliding_ctr(
     slide, length = f"{slide_hours} hours", f"{slide_hours * slides_per_window} hours"
     streams = {"impressions": impressions, "clicks": clicks}
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("campaign_id", "window_start").agg(*sums(*streams))
-        return totals.withColumn("ctr", ctr())
-
     def store(tables: Warehouse, batch: DataFrame) -> None:
         windows = (
             batch.select("side", "campaign_id", floor_time("created_at", slide).alias("slide"))
             .groupBy("campaign_id", "slide")
             .agg(*(F.count_if(F.col("side") == side).alias(side) for side in streams))
             .withColumn("window_start", F.window("slide", length, slide)["start"])
-            .withColumn("ctr", ctr())
         )
-        report(SLIDING_CTR.name, tables.table(SLIDING_CTR).merge(windows, add_up))
+        SLIDING_CTR.add(tables, _with_rate(windows))
 
-    return start(SLIDING_CTR.name, placed(labelled("side", streams)), warehouse, store, every)
+    return start(SLIDING_CTR.spec.name, placed(labelled("side", streams)), warehouse, store, every)

@@ -14,19 +14,22 @@ from adtally.intake.feed import (
     usable,
 )
 from adtally.operators.counts import placed, sums
-from adtally.operators.joins import within_ids_of
+from adtally.operators.ranges import within_ids_of
 from adtally.operators.staging import cached
+from adtally.plans.ledger import Ledger
 from adtally.plans.progress import report
 from adtally.schemas import DATE, EVENT_KINDS, LONG, TEXT, TIME, TableSpec, by_month, schema_of
 from adtally.sources.tables import Warehouse
-from adtally.streaming.counts import add_counts
 from adtally.streaming.runner import start
 
-FEED_COUNTS = TableSpec(
-    "daily_feed_counts",
-    schema_of(kind=TEXT, campaign_id=LONG, day=DATE, events=LONG),
-    sort_by=("campaign_id", "day"),
-    partitioning=by_month("day"),
+FEED_COUNTS = Ledger.of_counts(
+    TableSpec(
+        "daily_feed_counts",
+        schema_of(kind=TEXT, campaign_id=LONG, day=DATE, events=LONG),
+        sort_by=("campaign_id", "day"),
+        partitioning=by_month("day"),
+    ),
+    "events",
 )
 COUNTED_DELIVERIES = TableSpec(
     "counted_deliveries",
@@ -45,15 +48,18 @@ def stream_event_feed(
     An event counts as its earliest received message says. If that one turns up after a repeat was
     counted, the repeat is taken back, which ``dropDuplicates`` could not do.
     """
-    return start("event_feed", parse_messages(feed), warehouse, _store, every)
+    return start("event_feed", feed, warehouse, _store, every)
 
 
 def _store(tables: Warehouse, batch: DataFrame) -> None:
     counted = tables.table(COUNTED_DELIVERIES)
-    with cached(batch) as messages, cached(_news(usable(messages), counted.read())) as news:
+    with (
+        cached(parse_messages(batch)) as messages,
+        cached(_news(usable(messages), counted.read())) as news,
+    ):
         quarantine = tables.table(QUARANTINED_MESSAGES)
         report(quarantine.spec.name, quarantine.append(rejected(messages)))
-        add_counts(tables.table(FEED_COUNTS), _count_changes(news), "events")
+        FEED_COUNTS.add(tables, _count_changes(news))
         counted.append(news.select("kind", "id", "new.*"))
 
 

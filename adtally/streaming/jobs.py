@@ -8,6 +8,8 @@ from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.plans.daily import daily_ledger
+from adtally.plans.ledger import Ledger
 from adtally.schemas import (
     AD_CLICKS,
     AD_IMPRESSIONS,
@@ -20,21 +22,29 @@ from adtally.schemas import (
 from adtally.sources.inputs import Sources
 from adtally.sources.tables import Warehouse
 from adtally.streaming.alerts import stream_budget_alerts
-from adtally.streaming.campaigns import stream_campaign_upserts
-from adtally.streaming.clicks import stream_unmatched_clicks
-from adtally.streaming.counts import stream_closed_days, stream_daily_counts, stream_sliding_ctr
+from adtally.streaming.campaigns import CURRENT_CAMPAIGNS, stream_campaign_upserts
+from adtally.streaming.clicks import UNMATCHED_CLICKS, stream_unmatched_clicks
+from adtally.streaming.counts import (
+    ON_TIME_COUNTS,
+    SLIDING_CTR,
+    stream_closed_days,
+    stream_daily_counts,
+    stream_sliding_ctr,
+)
 from adtally.streaming.facts import stream_facts
-from adtally.streaming.feed import stream_event_feed
+from adtally.streaming.feed import FEED_COUNTS, stream_event_feed
+from adtally.streaming.following import load_then_follow
 from adtally.streaming.runner import read_stream
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job with the tables that it reads as streams and those that it reads as they are."""
+    """A job, the tables that it reads as streams and as they are, and the ledgers it keeps."""
 
     function: Callable[..., StreamingQuery]
     streamed: tuple[TableSpec, ...]
     fixed: tuple[TableSpec, ...] = ()
+    ledgers: tuple[Ledger, ...] = ()
 
     def start(
         self, warehouse: Warehouse, landing_dir: str, sources: Sources, every: str | None = None
@@ -42,17 +52,48 @@ class StreamJob:
         streams = [read_stream(warehouse.spark, landing_dir, spec) for spec in self.streamed]
         return self.function(warehouse, *streams, *map(sources.read, self.fixed), every=every)
 
+    def fold(self, warehouse: Warehouse) -> None:
+        """Fold all waiting changes into their tables. Call it while the job is not running."""
+        for ledger in self.ledgers:
+            ledger.fold(warehouse)
+
 
+_EVENTS = (AD_IMPRESSIONS, AD_CLICKS)
 STREAM_JOBS = {
     **{
-        table.name: StreamJob(partial(function, kind=kind), (kind.source,), (CAMPAIGN,))
+        kind.facts.name: StreamJob(partial(stream_facts, kind=kind), (kind.source,), (CAMPAIGN,))
         for kind in EVENT_KINDS
-        for table, function in ((kind.facts, stream_facts), (kind.daily, stream_daily_counts))
     },
-    "closed_days": StreamJob(stream_closed_days, (AD_IMPRESSIONS,)),
-    "sliding_ctr": StreamJob(stream_sliding_ctr, (AD_IMPRESSIONS, AD_CLICKS)),
-    "event_feed": StreamJob(stream_event_feed, (EVENT_FEED,)),
-    "current_campaigns": StreamJob(stream_campaign_upserts, (CAMPAIGN_UPDATES,), (CAMPAIGN,)),
+    **{
+        kind.daily.name: StreamJob(
+            partial(stream_daily_counts, kind=kind),
+            (kind.source,),
+            (CAMPAIGN,),
+            (daily_ledger(kind),),
+        )
+        for kind in EVENT_KINDS
+    },
+    "star_schema": StreamJob(
+        load_then_follow, (EVENT_FEED,), (CAMPAIGN, *_EVENTS), tuple(map(daily_ledger, EVENT_KINDS))
+    ),
+    "closed_days": StreamJob(stream_closed_days, (AD_IMPRESSIONS,), ledgers=(ON_TIME_COUNTS,)),
+    "sliding_ctr": StreamJob(stream_sliding_ctr, _EVENTS, ledgers=(SLIDING_CTR,)),
+    "event_feed": StreamJob(stream_event_feed, (EVENT_FEED,), ledgers=(FEED_COUNTS,)),
+    "current_campaigns": StreamJob(
+        stream_campaign_upserts, (CAMPAIGN_UPDATES,), (CAMPAIGN,), (CURRENT_CAMPAIGNS,)
+    ),
     "budget_alerts": StreamJob(stream_budget_alerts, (AD_IMPRESSIONS,), (CAMPAIGN,)),
-    "unmatched_clicks": StreamJob(stream_unmatched_clicks, (AD_CLICKS, AD_IMPRESSIONS)),
+    "unmatched_clicks": StreamJob(
+        stream_unmatched_clicks, (AD_CLICKS, AD_IMPRESSIONS), ledgers=(UNMATCHED_CLICKS,)
+    ),
 }
+
+
+def register_current_views(warehouse: Warehouse) -> None:
+    """Like ``Warehouse.register_views``, but the view of a ledger includes its waiting changes."""
+    warehouse.register_views()
+    for ledger in (ledger for job in STREAM_JOBS.values() for ledger in job.ledgers):
+        if warehouse.has(ledger.changes.name):
+            key, rows = ledger.spec.partitioning, ledger.read(warehouse)
+            rows = rows.withColumn(key.column, F.expr(key.expression)) if key else rows
+            rows.createOrReplaceTempView(ledger.spec.name)

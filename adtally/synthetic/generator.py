@@ -6,6 +6,7 @@ is split. Children are numbered parent by parent, so finding a parent takes no j
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,12 +16,17 @@ from pyspark.sql import functions as F
 from adtally.functions.amounts import quotient
 from adtally.functions.draws import draw_amount, draw_between
 from adtally.functions.times import moment, seconds
-from adtally.operators.counts import placed
+from adtally.operators.counts import campaign_lookup, for_every_campaign, lifetime_counts, placed
+from adtally.operators.joins import join_lookup
+from adtally.operators.ordered import running_totals
 from adtally.operators.sampling import exact_sample
+from adtally.operators.staging import materialize
 from adtally.plans.progress import report
 from adtally.schemas import AD_CLICKS, AD_IMPRESSIONS, ADVERTISER, CAMPAIGN, INT
 from adtally.sources.tables import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 # Ranges of the generated values, both ends included.
 BID_CENTS = (50, 500)
 BUDGET_CENTS = (5_000, 50_000)
@@ -48,6 +54,40 @@ def clicks_for(impressions: DataFrame, ratio: float, seed: int) -> DataFrame:
     )
 
 
+def add_requested_clicks(
+    clicks: Table,
+    requested: DataFrame,
+    impressions: DataFrame,
+    campaign: DataFrame,
+    ratio: float,
+    seed: int = 0,
+) -> DataFrame:
+    """Append ``clicks_for`` each requested ``campaign_id``, numbered on from the last stored id.
+
+    Returns each campaign's timed ``impressions`` and its ``status``: ``no_impressions``, else
+    ``unknown_campaign``, else ``ok``. Only the last get clicks; a refusal stops no other campaign.
+    """
+    counts = for_every_campaign(
+        requested.select("campaign_id").distinct(), lifetime_counts(impressions=impressions)
+    )
+    known = campaign_lookup(campaign, F.lit("ok").alias("status"))
+    refusal = F.when(F.col("impressions") == 0, "no_impressions")
+    status = F.coalesce(refusal, "status", F.lit("unknown_campaign")).alias("status")
+    judged = counts.join(known, "campaign_id", "left")
+    verdicts = materialize(judged.select("campaign_id", status, "impressions"))
+    refused = verdicts.where(F.col("status") != "ok").groupBy("status")
+    for reason, count, example in refused.agg(F.count("*"), F.min("campaign_id")).collect():
+        log.warning("%s: no clicks for %d campaigns, such as %s", reason, count, example)
+
+    accepted = verdicts.where(F.col("status") == "ok").select("campaign_id")
+    shown = join_lookup(impressions, accepted, ["campaign_id"], "id", "left_semi")
+    drawn = materialize(clicks_for(shown, ratio, seed))
+    numbered, _ = running_totals(drawn, ["id"], number=F.lit(1))
+    columns = {"id": F.col("number") + _last_id(clicks), "arrived_at": F.col("created_at")}
+    report(clicks.spec.name, clicks.append(numbered.withColumns(columns)))
+    return verdicts
+
+
 @dataclass(frozen=True)
 class Generator:
     """Appends generated rows to the source tables of a warehouse, continuing after their ids."""
@@ -65,8 +105,12 @@ class Generator:
     ) -> None:
         """Add advertisers with their campaigns, and those campaigns' impressions and clicks."""
         campaign_ids = self.add_campaigns(self.add_advertisers(advertisers), campaigns_each)
-        self.add_impressions(campaign_ids, impressions_each)
-        self.add_clicks(campaign_ids, click_ratio)
+        fresh = _among("id", self.add_impressions(campaign_ids, impressions_each))
+        shown = self.warehouse.read(AD_IMPRESSIONS).where(fresh)
+        clicks = clicks_for(shown, click_ratio, self.seed)
+        table = self.warehouse.table(AD_CLICKS)
+        columns = {"id": F.col("id") + _last_id(table), "arrived_at": F.col("created_at")}
+        self._append(table, clicks.withColumns(columns))
 
     def add_advertisers(self, count: int) -> range:
         """Add advertisers named A to Z, then A2 to Z2 and so on; return their ids."""
@@ -110,14 +154,13 @@ class Generator:
         self._append(table, rows.withColumns(columns))
         return ids
 
-    def add_clicks(self, campaign_ids: range, ratio: float) -> int:
-        """Click a share of the campaigns' stored impressions; return the number of clicks."""
-        table = self.warehouse.table(AD_CLICKS)
-        impressions = self.warehouse.table(AD_IMPRESSIONS).read()
-        impressions = impressions.where(_among("campaign_id", campaign_ids))
-        clicks = clicks_for(impressions, ratio, self.seed)
-        columns = {"id": F.col("id") + _last_id(table), "arrived_at": F.col("created_at")}
-        return self._append(table, clicks.withColumns(columns))
+    def add_clicks(self, campaign_ids: range, ratio: float) -> DataFrame:
+        """Click a share of the campaigns' stored impressions, as ``add_requested_clicks`` does."""
+        tables = self.warehouse
+        requested = tables.spark.range(campaign_ids.start, campaign_ids.stop).toDF("campaign_id")
+        shown = tables.table(AD_IMPRESSIONS).read().where(_among("campaign_id", campaign_ids))
+        clicks, campaign = tables.table(AD_CLICKS), tables.table(CAMPAIGN).read()
+        return add_requested_clicks(clicks, requested, shown, campaign, ratio, self.seed)
 
     def _new_rows(self, table: Table, count: int) -> tuple[range, DataFrame]:
         if count < 0:

@@ -68,9 +68,20 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "campaign_updates": _updates(rng, [id for id in referenced if id not in (99, None)]),
         "campaign_uploads": [_upload(rng, line) for line in rng.sample(range(1000), 400)],
         "event_feed": [_message(rng, id, impressions[:40] + clicks[:40]) for id in range(900)],
+        "drift_impressions": _drifting(rng, 400, referenced),
+        "drift_clicks": _drifting(rng, 200, referenced),
     }
 
 
+def _drifting(rng: random.Random, count: int, campaign_ids: list) -> list[dict]:
+    """Events that arrive as others do, but are dated by clocks that are off."""
+    events = _events(rng, count, campaign_ids)
+    for id, row in enumerate(events):
+        error = timedelta(hours=rng.choice([-240, -1, 0, 12, 24, 45 * 24, 30_000]))
+        row.update(id=id, created_at=row["created_at"] and row["created_at"] + error)
+    return events
+
+
 def _time(rng: random.Random) -> datetime:
     seconds = rng.choice(_SECONDS) * rng.choice([-1, 1])
     return rng.choice(_ANCHORS) + timedelta(seconds=seconds, microseconds=rng.choice([-1, 0, 0, 1]))

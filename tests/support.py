@@ -28,11 +28,15 @@ INPUT_TABLES = (
     schemas.CAMPAIGN_UPDATES,
     schemas.CAMPAIGN_UPLOADS,
     schemas.EVENT_FEED,
+    schemas.DRIFT_IMPRESSIONS,
+    schemas.DRIFT_CLICKS,
 )
 
 
 def data_dir(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(root) / scale)
 
 
 @contextlib.contextmanager

@@ -22,6 +22,8 @@ def test_from_generated_rows_to_published_reports(spark, warehouse, tmp_path, ca
     main(["generate", root, "dataset", "--now", "2025-03-03"])
     main(["generate", root, "advertisers", "--advertisers", "1"])
     main(["generate", root, "campaigns", "--parent-id", "3", "--campaigns", "1"])
+    with pytest.raises(SystemExit, match="no_impressions"):
+        main(["generate", root, "clicks", "--parent-id", "7"])
     main(["generate", root, "impressions", "--parent-id", "7", "--impressions", "50"])
     main(["generate", root, "clicks", "--parent-id", "7", "--ratio", "0.5"])
     main(["stats", root])
@@ -31,6 +33,7 @@ def test_from_generated_rows_to_published_reports(spark, warehouse, tmp_path, ca
     main(["refresh", root, root])
     main(["backfill", root, root, "impression", "202502"])
     main(["repair", root, root])
+    main(["archive", root, "2025-02-27"])
     main(["compact", root, "fact_impressions"])
     main(["unused", root])
     assert f"{root}/fact_impressions/write=" in capsys.readouterr().out
@@ -44,9 +47,10 @@ def test_from_generated_rows_to_published_reports(spark, warehouse, tmp_path, ca
     assert len(kpi) == 7 and kpi == query
     assert_same_rows(sql, kpi)
 
-    database = Database.embedded(spark)
-    main(["publish", root, database.url, "--batch-size", "50"])
-    assert rows_of(database.read(DAILY_CLICKS)) == rows_of(warehouse.read(DAILY_CLICKS))
+    for way in ([], ["--mirror-daily"]):
+        database = Database.embedded(spark)
+        main(["publish", root, database.url, "--batch-size", "50", *way])
+        assert rows_of(database.read(DAILY_CLICKS)) == rows_of(warehouse.read(DAILY_CLICKS))
 
 
 def test_a_stream_works_off_its_landing_folder(spark, warehouse, awkward_dir, tmp_path):
@@ -55,6 +59,15 @@ def test_a_stream_works_off_its_landing_folder(spark, warehouse, awkward_dir, tm
     main(["stream", awkward_dir, warehouse.root, "fact_clicks", str(landing)])
     assert not warehouse.read(FACT_CLICKS).isEmpty()
 
+    counting = ["stream", awkward_dir, warehouse.root, "daily_clicks", str(landing)]
+    main(counting)
+    total = "SELECT sum(count_of_clicks) AS clicks FROM daily_clicks"
+    main(["sql", warehouse.root, total, "--out", str(tmp_path / "total")])
+    counted = spark.read.parquet(f"{tmp_path}/total").first().clicks
+    assert counted == warehouse.read(FACT_CLICKS).count()
+    main([*counting, "--fold"])
+    assert not warehouse.read(DAILY_CLICKS).isEmpty()
+
 
 def test_a_reset_needs_its_flag(spark, warehouse, awkward_dir):
     main(["init", warehouse.root, "--exports", awkward_dir])

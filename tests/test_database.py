@@ -6,21 +6,31 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from adtally import Database, Sources, Warehouse, refresh
-from adtally.plans.facts import clicks_after
+from adtally.plans.archive import archive_facts
+from adtally.plans.daily import restate_daily
+from adtally.plans.facts import clicks_after, load_tracked_impressions
+from adtally.plans.publishing import DivergedError, publish_by_inserts, publish_daily
+from adtally.plans.repair import backfill_facts, repair
 from adtally.schemas import (
     AD_CLICKS,
     AD_IMPRESSIONS,
     CAMPAIGN,
+    CLICK,
     DAILY_CLICKS,
+    FACT_CLICKS,
+    IMPRESSION,
     STAR_TABLES,
     SchemaMismatchError,
 )
+from adtally.sources.bounds import Bounds
+from adtally.sources.tables import Table
 from tests.support import at, campaign, event, frame, plan_of, rows_of
 
-KEY = ["campaign_id", "created_at"]
-DAY = date(2025, 1, 1)
+OLD_DAY, DAY = date(2024, 12, 31), date(2025, 1, 1)
+JANUARY = Bounds.of_month(202501)
 
 
 @pytest.fixture
@@ -28,8 +38,8 @@ def database(spark) -> Database:
     return Database.embedded(spark, batch_size=7)
 
 
-def counts(spark, *pairs):
-    rows = [{"campaign_id": id, "created_at": DAY, "count_of_clicks": n} for id, n in pairs]
+def counts(spark, *pairs, day=DAY):
+    rows = [{"campaign_id": id, "created_at": day, "count_of_clicks": n} for id, n in pairs]
     return frame(spark, DAILY_CLICKS, rows)
 
 
@@ -37,9 +47,9 @@ def counts(spark, *pairs):
 def test_a_split_read_loses_and_doubles_nothing(spark, database, awkward_dir, connections):
     files, cutoff = Sources.in_folder(spark, awkward_dir), at("2025-01-15 12:00:00")
     database.insert(AD_CLICKS, files.clicks)
-    extract = replace(database, connections=connections).read(AD_CLICKS, after=cutoff)
+    extract = replace(database, connections=connections).read(AD_CLICKS, Bounds(after=cutoff))
 
-    assert rows_of(extract) == rows_of(files.read(AD_CLICKS, after=cutoff))
+    assert rows_of(extract) == rows_of(files.read(AD_CLICKS, Bounds(after=cutoff)))
     assert extract.rdd.getNumPartitions() == connections
     assert """WHERE "created_at" > '2025-01-15 12:00:00'""" in plan_of(extract)
 
@@ -51,7 +61,7 @@ def test_the_zone_of_the_jvm_shifts_neither_times_nor_the_cutoff(spark, database
     zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
     try:
         database.insert(AD_CLICKS, frame(spark, AD_CLICKS, clicks))
-        extracted = rows_of(database.read(AD_CLICKS, after=at("2025-01-15 12:00:00")))
+        extracted = rows_of(database.read(AD_CLICKS, Bounds(after=at("2025-01-15 12:00:00"))))
     finally:
         zones.setDefault(usual)
     assert extracted == [tuple(clicks[1].values())]
@@ -84,32 +94,116 @@ def test_refreshes_from_a_database_equal_those_from_files(spark, database, wareh
 
 def test_an_empty_table_can_be_read(spark, database):
     database.insert(AD_CLICKS, frame(spark, AD_CLICKS, [event(1, 1, "2025-01-01")]))
-    assert database.read(AD_CLICKS, after=at("2026-01-01")).isEmpty()
+    assert database.read(AD_CLICKS, Bounds(after=at("2026-01-01"))).isEmpty()
 
 
-def test_a_table_that_lacks_a_column_is_refused(database):
+def test_a_table_that_lacks_a_column_is_refused_before_any_write(database, warehouse):
+    database.create(CAMPAIGN, AD_IMPRESSIONS)
     database.execute('CREATE TABLE ad_clicks ("id" INT, "created_at" TIMESTAMP)')
     with pytest.raises(SchemaMismatchError, match="campaign_id"):
         database.read(AD_CLICKS)
-
-
-def test_an_upsert_sends_only_new_and_changed_rows(spark, database):
-    assert database.upsert(DAILY_CLICKS, counts(spark, (1, 5), (2, 5)), KEY) == 2
-    assert database.upsert(DAILY_CLICKS, counts(spark, (1, 5), (2, 5)), KEY) == 0
-    assert database.upsert(DAILY_CLICKS, counts(spark, (2, 6), (3, 1)), KEY) == 2
-    assert rows_of(database.read(DAILY_CLICKS)) == [(1, DAY, 5), (2, DAY, 6), (3, DAY, 1)]
+    with pytest.raises(SchemaMismatchError, match="campaign_id"):
+        refresh(warehouse, Sources.in_database(database))
+    assert not warehouse.specs()
+
+
+def test_each_job_fetches_its_own_range_and_only_once(spark, database, warehouse, monkeypatch):
+    days = ["2024-11-30 10:00", "2024-12-01", "2024-12-31 10:00", "2024-12-31 11:00", "2025-01-02"]
+    shown = [event(id, 1, day) for id, day in enumerate(days)]
+    database.create(AD_CLICKS)
+    database.insert(CAMPAIGN, frame(spark, CAMPAIGN, [campaign(1)]))
+    database.insert(AD_IMPRESSIONS, frame(spark, AD_IMPRESSIONS, shown))
+    refresh(warehouse, Sources.in_database(database).as_of(at("2024-12-31 10:30")))
+    read, extracts = Database.read, []
+
+    def recording(self, spec, bounds):
+        rows = read(self, spec, bounds)
+        if spec == AD_IMPRESSIONS:
+            extracts.append([row[0] for row in rows_of(rows)])
+        return rows
+
+    def fetched_by(job, *arguments) -> list[list[int]]:
+        extracts.clear()
+        job(warehouse, Sources.in_database(database), *arguments)
+        return extracts
+
+    monkeypatch.setattr(Database, "read", recording)
+    assert fetched_by(refresh) == [[3, 4]]
+    assert fetched_by(refresh) == [[]]
+    assert fetched_by(repair, IMPRESSION, OLD_DAY) == [[2, 3, 4]]
+    assert fetched_by(restate_daily, IMPRESSION, DAY) == [[4]]
+    assert fetched_by(backfill_facts, IMPRESSION, [202411]) == [[0]]
+    assert fetched_by(load_tracked_impressions, at("2024-12-31 11:00")) == [[3, 4]]
+
+
+def test_mirroring_sends_changed_months_and_removes_days(spark, database, warehouse, monkeypatch):
+    table = warehouse.table(DAILY_CLICKS)
+    table.append(counts(spark, (1, 5), (2, 5)).union(counts(spark, (1, 3), day=OLD_DAY)))
+    assert publish_daily(warehouse, database, CLICK).rows_written == 3
+    scan, scanned = Table.scan, []
+    monkeypatch.setattr(Table, "scan", lambda t, months: scanned.append(months) or scan(t, months))
+
+    assert publish_daily(warehouse, database, CLICK).rows_written == 0
+    table.replace(counts(spark, (2, 6), (3, 1)), [202501])
+    assert publish_daily(warehouse, database, CLICK).rows_written == 2
+    assert scanned == [[202501]]
+    assert rows_of(database.read(DAILY_CLICKS)) == [(1, OLD_DAY, 3), (2, DAY, 6), (3, DAY, 1)]
+
+    table.replace(counts(spark), [202501])
+    publish_daily(warehouse, database, CLICK)
+    assert rows_of(database.read(DAILY_CLICKS)) == [(1, OLD_DAY, 3)]
 
 
 def test_rows_that_a_retried_task_sent_twice_are_inserted_once(spark, database):
-    assert database.upsert(DAILY_CLICKS, counts(spark, (1, 5), (1, 5)), KEY) == 1
+    database.create(DAILY_CLICKS)
+    assert database.replace(DAILY_CLICKS, JANUARY, counts(spark, (1, 5), (1, 5))) == 1
 
 
-def test_a_failed_upsert_changes_nothing_and_leaves_no_staging_table(spark, database):
-    database.upsert(DAILY_CLICKS, counts(spark, (1, 5)), KEY)
+def test_a_failed_replacement_changes_nothing_and_leaves_no_staging_table(spark, database):
+    database.insert(DAILY_CLICKS, counts(spark, (1, 5)))
     database.execute('ALTER TABLE daily_clicks ADD CHECK ("count_of_clicks" > 0)')
     with pytest.raises(Exception, match="check constraint"):
-        database.upsert(DAILY_CLICKS, counts(spark, (1, -1)), KEY)
+        database.replace(DAILY_CLICKS, JANUARY, counts(spark, (1, -1)))
 
     assert rows_of(database.read(DAILY_CLICKS)) == [(1, DAY, 5)]
     tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') names"
     assert rows_of(spark.read.jdbc(database.url, tables)) == [("DAILY_CLICKS",)]
+
+
+def test_inserts_keep_all_six_tables_equal(spark, database, warehouse, awkward_dir, monkeypatch):
+    monkeypatch.delattr(Database, "execute")
+    sources = Sources.in_folder(spark, awkward_dir).created_by(at("2025-02-20"))
+    for seen in (sources.as_of(at("2025-01-15 12:00")), sources):
+        loaded = {load.table: load.rows_written for load in refresh(warehouse, seen)}
+        sent = {load.table: load.rows_written for load in publish_by_inserts(warehouse, database)}
+        assert sent == loaded and sent["fact_clicks"] > 0
+    for spec in STAR_TABLES:
+        assert rows_of(database.read(spec)) == rows_of(warehouse.read(spec))
+
+    archive_facts(warehouse, CLICK, at("2025-01-01"))
+    assert not any(load.rows_written for load in publish_by_inserts(warehouse, database))
+    restate_daily(warehouse, sources, CLICK, OLD_DAY)
+    with pytest.raises(DivergedError, match="daily_clicks"):
+        publish_by_inserts(warehouse, database)
+
+
+def test_a_failing_task_doubles_no_insert(database, warehouse, make_sources, monkeypatch):
+    clicks = [event(id, 1, "2025-01-01 10:00") for id in range(30)]
+    refresh(warehouse, make_sources(campaign=[campaign(1)], ad_clicks=clicks))
+    append, sizes = Database._append, []
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("failed for the test")
+
+    def shaky(self, table, rows):
+        if table == FACT_CLICKS.name:
+            sizes.append(rows.count())
+            rows = rows.mapInArrow(fail_once, rows.schema) if len(sizes) == 1 else rows
+        append(self, table, rows)
+
+    monkeypatch.setattr(Database, "_append", shaky)
+    publish_by_inserts(warehouse, replace(database, properties={"isolationLevel": "NONE"}))
+    assert sizes == [30, 30 % database.batch_size]
+    assert database.read(FACT_CLICKS).count() == 30

@@ -5,22 +5,28 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from adtally import Sources, Warehouse, refresh
-from adtally.plans import daily, dimensions, facts, queries, repair
+from adtally.plans import archive, daily, dimensions, facts, queries, repair
 from adtally.plans.progress import LoadReport
+from adtally.plans.refresh import refresh_at
 from adtally.plans.versions import current_prices
 from adtally.reports import audits, star, stats
 from adtally.schemas import (
+    CAMPAIGN,
     CAMPAIGN_DIMENSION,
     DAILY_IMPRESSIONS,
     FACT_IMPRESSIONS,
     IMPRESSION,
     STAR_TABLES,
     TIME_DIMENSION,
+    SchemaMismatchError,
 )
+from adtally.sources.tables import Table
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     at,
     campaign,
@@ -28,6 +34,7 @@ from tests.support import (
     rows_of,
     stop_before_publishing,
     update,
+    write_sources,
 )
 
 
@@ -174,17 +181,91 @@ def test_a_repair_rewrites_only_the_months_that_are_wrong(warehouse, year_end):
     refresh(warehouse, year_end)
     december = warehouse.table(DAILY_IMPRESSIONS).read([202412]).inputFiles()
 
-    assert repair.repair(warehouse, year_end, IMPRESSION) == [LoadReport("daily_impressions", 2)]
-    assert repair.repair(warehouse, year_end, IMPRESSION) == []
+    for daily_rows in (2, 0):
+        done = repair.repair(warehouse, year_end, IMPRESSION)
+        assert (done.facts.rows_written, done.daily.rows_written) == (0, daily_rows)
     assert warehouse.table(DAILY_IMPRESSIONS).read([202412]).inputFiles() == december
 
 
+def test_a_repair_adds_the_missing_facts_keeps_prices_and_reports_surplus(warehouse, make_sources):
+    expired, kept = event(1, 1, "2025-01-02"), event(2, 1, "2025-01-20 10:00:00.5")
+    refresh(warehouse, make_sources(campaign=[campaign(1, "1.00")], ad_impressions=[expired, kept]))
+    late = [event(3, 1, "2025-01-20 10:00:00.1"), *(event(id, 1, "2025-01-05") for id in (4, 5))]
+    today = make_sources(campaign=[campaign(1, "9.00")], ad_impressions=[kept, *late])
+
+    for since, missing in ((date(2025, 1, 6), 1), (None, 2), (None, 0)):
+        done = repair.repair(warehouse, today, IMPRESSION, since)
+        assert done.facts.rows_written == missing
+    assert done.daily.rows_written == 0
+    assert rows_of(done.surplus) == [(1, date(2025, 1, 2), 0, 1, 1)]
+    stored = warehouse.read(FACT_IMPRESSIONS).selectExpr("day(timestamp)", "bid")
+    assert rows_of(stored) == [(2, 1), (5, 9), (5, 9), (20, 1), (20, 9)]
+    assert [row[2] for row in rows_of(warehouse.read(DAILY_IMPRESSIONS))] == [1, 2, 2]
+
+
+def test_an_outage_longer_than_the_lookback_loses_no_day(spark, warehouse, make_sources):
+    shown = [event(n, 1, str(datetime(2024, 12, 30) + timedelta(hours=12 * n))) for n in range(50)]
+    sources, full = make_sources(campaign=[campaign(1)], ad_impressions=shown), Warehouse.at(spark)
+    refresh(full, sources.created_by(at("2025-01-20 12:00")))
+    refresh_at(warehouse, sources, at("2024-12-31 06:00"))
+    for new_facts in (41, 0):
+        run = refresh_at(warehouse, sources, at("2025-01-20 12:00"))
+        loads = {load.table: load for load in run.loads}
+        assert loads["fact_impressions"].rows_written == new_facts
+        assert sum(row.held for row in run.held_back.collect()) == 6
+        for spec in (DAILY_IMPRESSIONS, FACT_IMPRESSIONS):
+            assert rows_of(warehouse.read(spec)) == rows_of(full.read(spec))
+    assert loads["daily_impressions"].cutoff == at("2025-01-12")
+
+
+@pytest.mark.parametrize("faulty_file", ["a.parquet", "c.parquet"])
+def test_a_file_without_bids_is_refused_before_any_write(spark, warehouse, tmp_path, faulty_file):
+    folder = tmp_path / "source"
+    write_sources(folder, campaign=[campaign(1)])
+    sound = (folder / "campaign.parquet").rename(folder / "sound")
+    (folder / "campaign.parquet").mkdir()
+    sound.rename(folder / "campaign.parquet" / "b.parquet")
+    faulty = arrow_table(CAMPAIGN, [campaign(2)]).drop_columns("bid")
+    pq.write_table(faulty, folder / "campaign.parquet" / faulty_file)
+    with pytest.raises(SchemaMismatchError, match="bid"):
+        refresh(warehouse, Sources.in_folder(spark, str(folder)))
+    assert not warehouse.specs()
+
+
+@pytest.mark.parametrize("stopped_at", [IMPRESSION.archive, IMPRESSION.facts], ids=lambda s: s.name)
+def test_a_stopped_move_to_the_archive_loses_and_doubles_nothing(warehouse, year_end, stopped_at):
+    facts.load_facts(warehouse, year_end, IMPRESSION)
+    before = sorted(rows_of(warehouse.read(FACT_IMPRESSIONS)), key=lambda fact: fact[2])
+    keep_from = at("2025-01-02")
+    with stop_before_publishing(stopped_at):
+        archive.archive_facts(warehouse, IMPRESSION, keep_from)
+    # A further fact, equal to one that was being moved, is loaded before the restart.
+    table = warehouse.table(FACT_IMPRESSIONS)
+    table.append(table.read().orderBy("timestamp").limit(1))
+
+    archive.archive_facts(warehouse, IMPRESSION, keep_from)
+    assert archive.archive_facts(warehouse, IMPRESSION, keep_from).rows_written == 0
+    assert rows_of(warehouse.read(IMPRESSION.archive)) == [before[0], *before[:4]]
+    assert rows_of(warehouse.read(FACT_IMPRESSIONS)) == before[4:]
+
+
+def test_archived_facts_still_count_and_are_never_loaded_again(warehouse, year_end):
+    refresh(warehouse, year_end)
+    costs = rows_of(star.budget_utilization(warehouse))
+    assert archive.archive_facts(warehouse, IMPRESSION, at("2026-01-01")).rows_written == 5
+    assert not any(report.rows_written for report in refresh(warehouse, year_end))
+    assert repair.repair(warehouse, year_end, IMPRESSION).facts.rows_written == 0
+    with pytest.raises(ValueError, match="archived"):
+        repair.backfill_facts(warehouse, year_end, IMPRESSION, [202501])
+    assert rows_of(star.budget_utilization(warehouse)) == costs
+
+
 def test_an_event_from_the_future_waits_instead_of_blocking_later_loads(warehouse, make_sources):
     days = ["2025-01-01 10:00", "2028-01-01 10:00", "2025-01-02 10:00"]
     shown = [event(id, 1, day) for id, day in enumerate(days)]
     sources = make_sources(campaign=[campaign(1)], ad_impressions=shown)
     for run_at in ("2025-01-02", "2025-01-03", "2028-01-02"):
-        due = sources.created_before(at(run_at))
+        due = sources.created_by(at(run_at))
         assert facts.load_facts(warehouse, due, IMPRESSION).rows_written == 1
 
 
@@ -206,6 +287,22 @@ def test_held_impressions_are_loaded_once_their_campaign_exists(warehouse, make_
     assert rows_of(stored) == [(1, 1), (2, 2), (4, 2)]
 
 
+def test_a_row_that_stays_held_makes_no_run_read_its_month(warehouse, make_sources, monkeypatch):
+    shown = [event(1, 1, "2024-06-01"), event(2, 9, "2024-06-02"), event(3, 1, "2025-01-05")]
+    sources = make_sources(campaign=[campaign(1)], ad_impressions=shown)
+    scan, scanned = Table.scan, []
+    facts.load_tracked_impressions(warehouse, sources.as_of(at("2025-01-01")))
+
+    def recording(table, months=None):
+        scanned.append((table.spec, months))
+        return scan(table, months)
+
+    monkeypatch.setattr(Table, "scan", recording)
+    loaded, held = facts.load_tracked_impressions(warehouse, sources, at("2025-01-01"))
+    assert (loaded.rows_written, held.rows_written) == (1, 1)
+    assert [months for spec, months in scanned if spec == facts.TRACKED_IMPRESSIONS] == [[202501]]
+
+
 def test_a_merge_of_campaigns_survives_a_failure_and_a_repeat(warehouse, make_sources):
     sources = make_sources(
         campaign=[campaign(1), campaign(2, updated_at=at("2025-02-01"))],
@@ -234,6 +331,24 @@ def test_the_calendar_has_both_ends_and_no_daylight_saving(spark, daylight_savin
     assert dimensions.calendar(spark, start, start - timedelta(1)).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("start", "end", "step", "last_days", "expected"),
+    [
+        ("2024-02-28 01:00", "2024-03-01", "day", False, "2024-02-29 2024-03-01"),
+        ("2024-01-31", "2024-04-01", "month", False, "2024-02-01 2024-03-01 2024-04-01"),
+        ("2023-12-31", "2024-03-30", "month", True, "2023-12-31 2024-01-31 2024-02-29"),
+        ("2024-04-02", "2025-01-01", "quarter", False, "2024-07-01 2024-10-01 2025-01-01"),
+        ("2024-02-29", "2024-09-29", "quarter", True, "2024-03-31 2024-06-30"),
+        ("2024-02-29", "2026-12-31", "year", False, "2025-01-01 2026-01-01"),
+        ("2024-02-29", "2025-12-31", "year", True, "2024-12-31 2025-12-31"),
+        ("2026-01-01", "2024-01-01", "year", False, ""),
+    ],
+)
+def test_named_calendar_steps(spark, daylight_saving, start, end, step, last_days, expected):
+    rows = rows_of(dimensions.calendar(spark, at(start), at(end), step, last_days))
+    assert rows == [(t, t.year, t.month, t.day, t.weekday()) for t in map(at, expected.split())]
+
+
 def test_extending_the_calendar_adds_only_the_new_days(warehouse):
     dimensions.load_calendar(warehouse)
     assert dimensions.load_calendar(warehouse, end=datetime(2027, 1, 11)).rows_written == 10

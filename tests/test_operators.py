@@ -17,6 +17,7 @@ from adtally.operators.joins import join_lookup, orphans
 from adtally.operators.matching import match_in_order
 from adtally.operators.nearby import Lookback, on_timeline
 from adtally.operators.ordered import SLICE, Fold, running, running_totals, sliced
+from adtally.operators.ranges import MAX_RANGES, covering_ranges, within_ids_of
 from adtally.operators.selection import rows_at_ranks
 from adtally.reports import queries
 from adtally.reports.clicks import CLICK_DELAY
@@ -54,6 +55,16 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, as_if_large):
     assert max(per_task.values()) < ROWS / 5
 
 
+def test_ranges_cover_every_value_and_leave_out_the_wide_gaps(spark):
+    fresh = spark.range(10**9, 10**9 + 500).union(spark.range(7, 8))
+    assert covering_ranges(fresh, F.col("id")) == [(7, 7), (10**9, 10**9 + 499)]
+    assert covering_ranges(fresh.limit(0), F.col("id")) == []
+
+    scattered = spark.range(3000).select(F.xxhash64("id").alias("id"))
+    assert len(covering_ranges(scattered, F.col("id"))) == MAX_RANGES
+    assert scattered.where(within_ids_of(scattered)).count() == 3000
+
+
 def test_orphans_are_the_rows_with_an_unknown_key(spark, skewed, as_if_large):
     parents = spark.range(1, 1500).toDF("key")
     expected = skewed.where("key = 0 OR key >= 1500").select("id")

@@ -21,6 +21,13 @@ PAYLOADS = [
     '{ "created_at": "2024-02-29T23:59:59", "id": -9223372036854775808, "campaign_id": null }',
     '{"debug":{"id":"x","list":[1.5,true,"\\u00e9\\n","c:\\\\users"]},"id":9223372036854775807}',
 ]
+BULKY_PAYLOADS = [
+    '{"id":1,"x":' + "[" * 1100 + "]" * 1100 + "}",
+    '{"x":' + '{"]":' * 1100 + "0" + "}" * 1100 + ',"id":2,"campaign_id":3}',
+    '{"id":3,"x":' + "7" * 1500 + ',"created_at":"2025-03-02T10:00:00"}',
+    '{"id":4,"' + "x" * 60_000 + '":0.' + "7" * 1500 + "}",
+    '{"id":' + "7" * 1500 + "}",
+]
 FRAGMENTS = [*'{}[]",:.-+eT \t\n\\/\0\ufeff\u0663', *"0123456789", "null", "NaN", "9" * 9, ""]
 
 
@@ -70,8 +77,10 @@ def read_date(text: str) -> date | None:
     return day if day.isoformat() == text else None
 
 
-def test_payloads(spark):
-    payloads = list(damaged(PAYLOADS, 30_000))
+@pytest.mark.parametrize(("originals", "count"), [(PAYLOADS, 30_000), (BULKY_PAYLOADS, 1000)])
+def test_payloads(spark, originals, count):
+    payloads = [*originals, *damaged(originals, count)]
+    payloads += [" " * 1000 + payload for payload in payloads[:3000]]
     rows = [{"message_id": n, "kind": "click", "payload": text} for n, text in enumerate(payloads)]
     parsed = parse_messages(frame(spark, EVENT_FEED, rows))
     results = rows_of(parsed.select("message_id", "fault", "id", "campaign_id", "created_at"))

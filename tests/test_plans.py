@@ -10,6 +10,7 @@ from adtally import Sources
 from adtally.plans.facts import facts_of
 from adtally.reports import queries
 from adtally.schemas import AD_IMPRESSIONS, FACT_IMPRESSIONS
+from adtally.sources.bounds import Bounds
 from tests.support import at, data_dir, plan_of, rows_of
 
 
@@ -20,7 +21,7 @@ def tables() -> str:
 
 def test_an_incremental_load_pushes_its_cutoff_into_the_scan(spark, tables):
     sources = Sources.in_folder(spark, tables)
-    recent = sources.read(AD_IMPRESSIONS, after=at("2025-01-15 12:00"))
+    recent = sources.read(AD_IMPRESSIONS, Bounds(after=at("2025-01-15 12:00")))
     facts = facts_of(recent, sources.campaign, FACT_IMPRESSIONS).select(FACT_IMPRESSIONS.columns)
     plan = plan_of(facts)
     assert "GreaterThan(created_at,2025-01-15T12:00)" in plan

@@ -28,7 +28,7 @@ def flaky(steady, tmp_path):
             evidence.touch()
             raise OSError("failed for the test")
 
-    yield Sources(lambda spec, after: steady.read(spec, after).mapInArrow(fail_once, spec.schema))
+    yield Sources(lambda spec, bounds: steady.read(spec, bounds).mapInArrow(fail_once, spec.schema))
     assert evidence.exists()
 
 

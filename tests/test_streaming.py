@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,17 +16,38 @@ from adtally import Sources
 from adtally.intake.feed import QUARANTINED_MESSAGES
 from adtally.intake.queries import parse_event_feed
 from adtally.operators.counts import placed
+from adtally.plans import ledger
 from adtally.plans import queries as loads
+from adtally.plans.daily import daily_ledger
 from adtally.plans.versions import all_versions, latest
+from adtally.reports.holdings import events_by_day
 from adtally.reports.queries import click_attribution
-from adtally.schemas import AD_CLICKS, AD_IMPRESSIONS, DAILY_CLICKS, EVENT_KINDS
+from adtally.schemas import (
+    AD_CLICKS,
+    AD_IMPRESSIONS,
+    CLICK,
+    DAILY_CLICKS,
+    EVENT_FEED,
+    EVENT_KINDS,
+)
+from adtally.sources.tables import Table
 from adtally.streaming.alerts import BUDGET_ALERTS
 from adtally.streaming.campaigns import CURRENT_CAMPAIGNS
 from adtally.streaming.clicks import IMPRESSION_BUCKETS, UNMATCHED_CLICKS
 from adtally.streaming.counts import LATE_IMPRESSIONS, ON_TIME_COUNTS, SLIDING_CTR
 from adtally.streaming.feed import COUNTED_DELIVERIES, FEED_COUNTS
+from adtally.streaming.following import seen_ids
 from adtally.streaming.jobs import STREAM_JOBS
-from tests.support import arrow_table, campaign, event, rows_of, stop_before_publishing
+from tests.support import (
+    arrow_table,
+    at,
+    campaign,
+    event,
+    frame,
+    rows_of,
+    stop_before_publishing,
+    update,
+)
 
 
 class Landing:
@@ -45,7 +67,7 @@ class Landing:
         STREAM_JOBS[job].start(self.warehouse, str(self.folder), self.sources).awaitTermination()
 
     def run_with_mishaps(self, job: str, last_written) -> None:
-        """Deliver three shuffled parts; stop inside one batch and repeat a finished one."""
+        """Deliver three shuffled parts; stop inside one batch, fold, and repeat a finished one."""
         for part in range(3):
             for spec in STREAM_JOBS[job].streamed:
                 rows = self.sources.read(spec).toArrow().to_pylist()
@@ -54,6 +76,7 @@ class Landing:
             if part == 1:
                 with stop_before_publishing(last_written):
                     self.run(job)
+                STREAM_JOBS[job].fold(self.warehouse)
             self.run(job)
         # Without this note in its checkpoint, Spark takes the last batch for unfinished.
         for note in Path(self.warehouse.root, "_checkpoints", job, "commits").glob("*2*"):
@@ -66,13 +89,103 @@ def landing(spark, tmp_path, warehouse, awkward_dir, daylight_saving) -> Landing
     return Landing(tmp_path / "landing", warehouse, Sources.in_folder(spark, awkward_dir))
 
 
+def message(message_id: int, id: int, campaign_id: int | None, created: str) -> dict:
+    time = f"{created}T10:00:00"
+    payload = json.dumps({"id": id, "campaign_id": campaign_id, "created_at": time})
+    received = at("2025-03-01") + timedelta(seconds=message_id)
+    return {"message_id": message_id, "kind": "click", "received_at": received, "payload": payload}
+
+
+@pytest.mark.parametrize("kind", EVENT_KINDS, ids=lambda kind: kind.name)
+def test_streamed_facts_equal_their_first_batch_load(spark, landing, warehouse, awkward_dir, kind):
+    landing.run_with_mishaps(kind.facts.name, kind.facts)
+    batch = getattr(loads, f"load_{kind.facts.name}")(spark, awkward_dir)
+    assert rows_of(warehouse.read(kind.facts)) == rows_of(batch)
+
+
+@pytest.mark.parametrize("kind", EVENT_KINDS, ids=lambda kind: kind.name)
+def test_streamed_counts_equal_their_first_batch_load(spark, landing, warehouse, awkward_dir, kind):
+    counts = daily_ledger(kind)
+    landing.run_with_mishaps(kind.daily.name, counts.changes)
+    batch = rows_of(getattr(loads, f"load_{kind.daily.name}")(spark, awkward_dir))
+    assert rows_of(counts.read(warehouse)) == batch
+    assert rows_of(counts.fold(warehouse).read()) == batch
+
+
 @pytest.mark.parametrize(
-    "spec", [s for kind in EVENT_KINDS for s in (kind.facts, kind.daily)], ids=lambda s: s.name
+    "job",
+    [
+        "daily_clicks",
+        "closed_days",
+        "sliding_ctr",
+        "event_feed",
+        "current_campaigns",
+        "unmatched_clicks",
+    ],
 )
-def test_a_streamed_table_equals_its_first_batch_load(spark, landing, warehouse, awkward_dir, spec):
-    landing.run_with_mishaps(spec.name, spec)
-    batch = getattr(loads, f"load_{spec.name}")(spark, awkward_dir)
-    assert rows_of(warehouse.read(spec)) == rows_of(batch)
+def test_one_new_row_writes_only_a_handful(landing, monkeypatch, job):
+    streamed, stage, written = STREAM_JOBS[job].streamed, Table.stage, []
+    for spec in streamed:
+        landing.deliver(spec, landing.sources.read(spec).toArrow().to_pylist())
+    landing.run(job)
+    STREAM_JOBS[job].fold(landing.warehouse)
+
+    def counting(table, rows):
+        folders, count = stage(table, rows)
+        written.append(count)
+        return folders, count
+
+    monkeypatch.setattr(Table, "stage", counting)
+    fields = update(10**6, 1, "2030-01-01", "9.00") | event(10**6, 1, "2025-01-20 07:07")
+    landing.deliver(streamed[0], [fields | message(10**6, 10**6, 1, "2025-01-20")])
+    landing.run(job)
+    assert 1 <= sum(written) <= 4
+
+
+def test_changes_fold_by_themselves_and_once_whatever_stops(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(ledger, "FOLD_AFTER_BATCHES", 2)
+    counts, old, new = daily_ledger(CLICK), date(2024, 12, 1), date(2025, 1, 1)
+
+    def add(day: date) -> None:
+        row = {"campaign_id": 1, "created_at": day, "count_of_clicks": 1}
+        counts.add(warehouse, frame(spark, DAILY_CLICKS, [row]))
+
+    for day in (old, new, new):
+        add(day)
+    assert rows_of(warehouse.read(DAILY_CLICKS)) == [(1, old, 1), (1, new, 1)]
+    december = warehouse.table(DAILY_CLICKS).read([202412]).inputFiles()
+    for stopped_at in (counts.spec, counts.changes):
+        with stop_before_publishing(stopped_at):
+            counts.fold(warehouse)
+        assert rows_of(counts.read(warehouse)) == [(1, old, 1), (1, new, 2)]
+    add(new)
+    assert rows_of(counts.fold(warehouse).read()) == [(1, old, 1), (1, new, 3)]
+    assert warehouse.table(DAILY_CLICKS).read([202412]).inputFiles() == december
+
+
+def test_the_feed_adds_to_a_first_load_only_what_is_new(tmp_path, warehouse, make_sources):
+    stored = [event(1, 1, "2025-02-28"), event(2, None, "2025-02-28")]
+    sources = make_sources(campaign=[campaign(1)], ad_clicks=stored)
+    landing = Landing(tmp_path / "landing", warehouse, sources)
+    repeats = [message(1, 1, 1, "2025-03-01"), message(2, 2, 1, "2025-03-01")]
+    fresh = [message(3, 3, 1, "2025-02-28"), message(4, 4, 9, "2025-03-01")]
+    landing.deliver(EVENT_FEED, repeats + fresh)
+    with stop_before_publishing(seen_ids(CLICK)):
+        landing.run("star_schema")
+    landing.run("star_schema")
+
+    repeats = [message(5, 3, 1, "2025-03-02"), message(6, 4, 1, "2025-03-02")]
+    fresh = [message(7, 5, 1, "2024-06-01"), message(8, 6, 1, "never")]
+    landing.deliver(EVENT_FEED, repeats + fresh)
+    with stop_before_publishing(seen_ids(CLICK)):
+        landing.run("star_schema")
+    landing.run("star_schema")
+
+    assert rows_of(events_by_day(warehouse)) == [
+        ("click", 1, date(2024, 6, 1), 1, 1),
+        ("click", 1, date(2025, 2, 28), 2, 2),
+    ]
+    assert [row[0] for row in rows_of(warehouse.read(QUARANTINED_MESSAGES))] == [8]
 
 
 def test_impressions_are_counted_or_set_aside_by_their_own_arrival(landing, warehouse):
@@ -82,11 +195,11 @@ def test_impressions_are_counted_or_set_aside_by_their_own_arrival(landing, ware
     on_time = Counter((row[1], row[2].date()) for row in set(rows) - set(late))
 
     assert rows_of(warehouse.read(LATE_IMPRESSIONS)) == late
-    assert {row[:2]: row[2] for row in rows_of(warehouse.read(ON_TIME_COUNTS))} == on_time
+    assert {row[:2]: row[2] for row in rows_of(ON_TIME_COUNTS.read(warehouse))} == on_time
 
 
 def test_each_event_counts_in_four_sliding_windows(landing, warehouse):
-    landing.run_with_mishaps("sliding_ctr", SLIDING_CTR)
+    landing.run_with_mishaps("sliding_ctr", SLIDING_CTR.changes)
     shown, clicked = (
         Counter(
             (id, t.replace(minute=0, second=0, microsecond=0) - timedelta(hours=t.hour % 6 + back))
@@ -95,13 +208,13 @@ def test_each_event_counts_in_four_sliding_windows(landing, warehouse):
         )
         for events in (landing.sources.impressions, landing.sources.clicks)
     )
-    assert rows_of(warehouse.read(SLIDING_CTR)) == [
+    assert rows_of(SLIDING_CTR.read(warehouse)) == [
         (*key, shown[key], clicked[key], clicked[key] / shown[key] * 100 if shown[key] else None)
         for key in sorted(shown | clicked)
     ]
 
 
-@pytest.mark.parametrize("stopped_at", [FEED_COUNTS, COUNTED_DELIVERIES], ids=lambda s: s.name)
+@pytest.mark.parametrize("stopped_at", [FEED_COUNTS.changes, COUNTED_DELIVERIES])
 def test_the_feed_counts_each_event_as_first_received(
     spark, landing, warehouse, awkward_dir, stopped_at
 ):
@@ -111,25 +224,25 @@ def test_the_feed_counts_each_event_as_first_received(
     counts = events.groupBy("kind", "campaign_id", F.to_date("created_at")).count()
     bad = messages.where("status LIKE 'bad%'").select(QUARANTINED_MESSAGES.columns)
 
-    assert rows_of(warehouse.read(FEED_COUNTS)) == rows_of(counts)
+    assert rows_of(FEED_COUNTS.read(warehouse)) == rows_of(counts)
     assert rows_of(warehouse.read(QUARANTINED_MESSAGES)) == rows_of(bad)
 
 
 def test_unordered_changes_end_with_the_latest_versions(landing, warehouse):
-    landing.run_with_mishaps("current_campaigns", CURRENT_CAMPAIGNS)
+    landing.run_with_mishaps("current_campaigns", CURRENT_CAMPAIGNS.changes)
     expected = latest(all_versions(landing.sources.campaign, landing.sources.updates))
-    stored = warehouse.read(CURRENT_CAMPAIGNS)
+    stored = CURRENT_CAMPAIGNS.read(warehouse)
     assert rows_of(stored) == rows_of(expected.select(stored.columns))
 
 
-@pytest.mark.parametrize("stopped_at", [IMPRESSION_BUCKETS, UNMATCHED_CLICKS], ids=lambda s: s.name)
+@pytest.mark.parametrize("stopped_at", [IMPRESSION_BUCKETS, UNMATCHED_CLICKS.changes])
 def test_unmatched_clicks_are_those_that_attribution_leaves_open(
     spark, landing, warehouse, awkward_dir, stopped_at
 ):
     landing.run_with_mishaps("unmatched_clicks", stopped_at)
     open_clicks = click_attribution(spark, awkward_dir).where("impression_id IS NULL")
     expected = open_clicks.select("click_id", "campaign_id", "clicked_at").dropna()
-    assert rows_of(warehouse.read(UNMATCHED_CLICKS)) == rows_of(expected)
+    assert rows_of(UNMATCHED_CLICKS.read(warehouse)) == rows_of(expected)
 
 
 def test_a_late_impression_clears_a_click_of_the_next_month(landing, warehouse):
@@ -137,11 +250,11 @@ def test_a_late_impression_clears_a_click_of_the_next_month(landing, warehouse):
     landing.deliver(AD_CLICKS, clicks)
     landing.deliver(AD_IMPRESSIONS, [])
     landing.run("unmatched_clicks")
-    assert warehouse.read(UNMATCHED_CLICKS).count() == 2
+    assert UNMATCHED_CLICKS.read(warehouse).count() == 2
 
     landing.deliver(AD_IMPRESSIONS, [event(1, 1, "2025-01-31 23:59:59")])
     landing.run("unmatched_clicks")
-    assert [row[0] for row in rows_of(warehouse.read(UNMATCHED_CLICKS))] == [2]
+    assert [row[0] for row in rows_of(UNMATCHED_CLICKS.read(warehouse))] == [2]
 
 
 def test_each_alert_comes_once_in_the_batch_that_reaches_it(tmp_path, warehouse, make_sources):
@@ -185,7 +298,7 @@ def test_a_running_stream_follows_new_files_and_leaves_the_session_alone(spark,
             # The first call may return for a listing that began just before the delivery.
             query.processAllAvailable()
             query.processAllAvailable()
-            assert warehouse.read(DAILY_CLICKS).first().count_of_clicks == count
+            assert daily_ledger(CLICK).read(warehouse).first().count_of_clicks == count
     finally:
         query.stop()
     assert spark.conf.getAll == settings_before

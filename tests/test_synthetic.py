@@ -14,8 +14,8 @@ from adtally.intake.constraints import check_constraints
 from adtally.operators.sampling import exact_sample
 from adtally.schemas import AD_CLICKS, ADVERTISER, SOURCE_TABLES
 from adtally.synthetic import queries
-from adtally.synthetic.generator import Generator
-from tests.support import data_dir, rows_of, settings
+from adtally.synthetic.generator import Generator, add_requested_clicks
+from tests.support import at, campaign, data_dir, event, rows_of, settings
 
 NOW = datetime(2025, 3, 1)
 
@@ -110,12 +110,37 @@ def test_added_rows_continue_the_ids_and_break_no_rule(spark, warehouse):
     generator.add_dataset(advertisers=5, impressions_each=1000, click_ratio=0.08)
     assert [warehouse.read(spec).count() for spec in SOURCE_TABLES] == [7, 21, 15_600, 1260]
 
-    assert generator.add_clicks(range(1, 2), 0.12) == 12
+    assert generator.add_clicks(range(0, 2), 0.12).orderBy("campaign_id").collect() == [
+        (0, "no_impressions", 0),
+        (1, "ok", 100),
+    ]
     assert warehouse.read(AD_CLICKS).where("campaign_id = 1").count() == 22
     violations = check_constraints(Warehouse.at(spark), Sources.in_folder(spark, warehouse.root))
     assert violations.where("violations > 0").isEmpty()
 
 
+def test_requested_clicks_refuse_with_a_reason_and_continue_the_ids(spark, warehouse, make_sources):
+    shown = [event(-n, 1, f"2025-01-{1 + n:02}") for n in range(25)]
+    sources = make_sources(
+        campaign=[campaign(1), campaign(2)],
+        ad_impressions=[*shown, event(1, 2, None), event(2, 3, "2025-01-01")],
+        ad_clicks=[event(500, 1, None)],
+    )
+    table, requested = warehouse.table(AD_CLICKS), spark.range(1, 5).toDF("campaign_id")
+    table.append(sources.clicks)
+    verdicts = add_requested_clicks(table, requested, sources.impressions, sources.campaign, 0.5)
+    assert rows_of(verdicts) == [
+        (1, "ok", 25),
+        (2, "no_impressions", 0),
+        (3, "unknown_campaign", 1),
+        (4, "no_impressions", 0),
+    ]
+    old, *new = rows_of(table.read())
+    assert old == (500, 1, None, None) and [row[0] for row in new] == list(range(501, 513))
+    assert len({row[2].day for row in new}) == 12
+    assert all(1 <= (row[2] - at("2025-01-01")).seconds <= 120 for row in new)
+
+
 def test_advertiser_names_go_on_after_z(warehouse):
     assert Generator(warehouse, NOW).add_advertisers(28) == range(1, 29)
     names = [row[1].removeprefix("Advertiser ") for row in rows_of(warehouse.read(ADVERTISER))]
