@@ -47,7 +47,8 @@ def find_contamination(
     0 and without their ends; ``n_hit``, the words in them; ``item_ids``, sorted and distinct; and
     ``contaminated``. Null and empty texts have no words, on either side, and texts are read whole.
     Every row is judged by its own text, even if its id is null or repeated. An item without an id
-    hits words but is not listed. With an empty benchmark all documents are clean.
+    hits words but is not listed. With an empty benchmark all documents are clean. Other columns
+    pass through, and an empty table stays empty.
     """
     items = _item_windows(benchmark, window_words)
     occurrences = _occurrences(docs, items, shingle_words, containment)
@@ -176,14 +177,18 @@ def _candidate_places(shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _verified(texts: DataFrame, places: DataFrame) -> DataFrame:
-    start, width, length = F.col("start"), F.col("width"), F.size("window")
-    contained = F.filter(
-        F.sequence(F.lit(1), length - width + 1),
-        lambda at: F.slice("words", start + at, width) == F.slice("window", at, width),
-    )
+    """Places are checked before they become rows, so a text's words are never copied for each."""
+
+    def holds(place: Column) -> Column:
+        start, window, width = place["start"], place["window"], place["width"]
+        contained = F.filter(
+            F.sequence(F.lit(1), F.size(window) - width + 1),
+            lambda at: F.slice("words", start + at, width) == F.slice(window, at, width),
+        )
+        return F.size(contained) >= place["needed"]
+
     return (
         evaluated(texts.join(places, "key"), "key", "places", words=_words("text"))
-        .select("key", "words", F.inline("places"))
-        .where(F.size(contained) >= F.col("needed"))
-        .select("key", "window", "start", (start + length).alias("end"))
+        .select("key", F.inline(F.filter("places", holds)))
+        .select("key", "window", "start", (F.col("start") + F.size("window")).alias("end"))
     )

@@ -66,7 +66,7 @@ def test_odd_rows(spark):
         (3, "CAFé, au lait."),
         (3, "CAFé, au lait."),
         (4, "CAFÉ au lait"),
-        (5, "filler " * 300_000 + "no id"),
+        (5, "filler " * 260_000 + "no id " * 20_000),
         (None, "un café au lait"),
     ]
     docs = with_clashing_columns(table(spark, rows))
@@ -75,7 +75,7 @@ def test_odd_rows(spark):
         *[(0, 0, [])] * 3,
         *[(3, 3, [1])] * 2,
         (3, 0, []),
-        (300_002, 2, []),
+        (300_000, 40_000, []),
         (4, 3, [1]),
     ]
     assert [row["doc_id"] for row in records(drop_contaminated(docs, benchmark))] == [0, 1, 2, 4]
