@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.frames import ascii_lower, boxed, stored, unboxed
-from adtally.operators.frames import union_all
+from adtally.operators.frames import labelled, union_all
 
 ALLOW, BLOCK = "allow", "block"
 # Words in host names that mark unwanted sites: adult, gambling, pills, piracy, ads and spam.
@@ -35,7 +35,8 @@ _UNKNOWN_LETTER_COST = math.log(10)
 # Each class's word frequencies are mixed with this share of both classes' frequencies.
 _SMOOTHING = 0.1
 _URL = r"://([^/?#]*)([^?#]*)"
-_LETTERS = r"\p{L}+"
+# A run is split in one go if it fits the longest label of a host name, and else in such stretches.
+_LETTERS = r"\p{L}{1,63}"
 _PARTS = ("host", "path")
 
 
@@ -85,15 +86,16 @@ def judge_urls(
 
     A null url, or one without ``://``, has no words and gets the share of blocked examples as its
     probability. Equal addresses get one verdict and count once in training. If only one class has
-    examples, words count for nothing. Empty tables are fine.
+    examples, words count for nothing. Addresses are read whole, other columns pass through, and
+    an empty table stays empty.
     """
     own = _addresses(pages, F.lit(None))
     both = own if examples is None else own.union(_addresses(examples, F.col("blocked")))
-    addresses = stored(both.groupBy(*_PARTS).agg(F.max("blocked").alias("blocked")))
+    distinct = both.groupBy(*_PARTS).agg(F.max("blocked").alias("blocked"))
+    addresses = stored(distinct.withColumn("address", F.monotonically_increasing_id()))
     worded = _with_words(addresses, _word_counts(corpus, addresses, seed_terms))
     if examples is None:
-        seeded = F.arrays_overlap("host_words", _strings(seed_terms))
-        worded = worded.withColumn("blocked", seeded)
+        worded = worded.withColumn("blocked", F.arrays_overlap("host_words", _strings(seed_terms)))
     scored = stored(_naive_bayes(stored(worded)))
 
     rule = F.lit(None).cast("struct<name string, verdict string>")
@@ -175,14 +177,13 @@ def _word_counts(corpus: DataFrame, addresses: DataFrame, seed_terms: Sequence[s
 def _with_words(addresses: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Add ``host_words`` and ``path_words``, splitting each distinct run of letters once."""
     runs = F.concat(*map(_letter_runs, _PARTS))
-    names = addresses.select("*", F.posexplode_outer(runs).alias("place", "name"))
-    splits = stored(segment_names(names.select("name").dropna().distinct(), word_counts))
-    placed = F.when(F.col("name").isNotNull(), F.struct("place", "words"))
-    in_host, words = F.size(_letter_runs("host")), F.col("runs")["words"]
+    names = addresses.select("address", F.posexplode(runs).alias("place", "name"))
+    splits = stored(segment_names(names.select("name").distinct(), word_counts))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "words"))).alias("runs")
+    split_runs = names.join(splits, "name").groupBy("address").agg(in_order)
+    in_host, words = F.size(_letter_runs("host")), F.coalesce("runs.words", F.array())
     return (
-        names.join(splits, "name", "left")
-        .groupBy(addresses.columns)
-        .agg(F.sort_array(F.collect_list(placed)).alias("runs"))
+        addresses.join(split_runs, "address", "left")
         .withColumn("host_words", F.flatten(F.slice(words, 1, in_host)))
         .withColumn("path_words", F.flatten(F.slice(words, in_host + 1, F.size(words))))
         .drop("runs")
@@ -191,12 +192,11 @@ def _with_words(addresses: DataFrame, word_counts: DataFrame) -> DataFrame:
 
 def _naive_bayes(addresses: DataFrame) -> DataFrame:
     """Learn from the addresses where ``blocked`` is known, and replace it by a probability."""
-    tokens = union_all(
-        addresses.select(
-            *_PARTS, "blocked", F.lit(part).alias("part"), F.explode(f"{part}_words").alias("word")
-        )
+    by_part = {
+        part: addresses.select("address", "blocked", F.explode(f"{part}_words").alias("word"))
         for part in _PARTS
-    )
+    }
+    tokens = labelled("part", by_part)
     by_class = [F.count_if("blocked").alias(BLOCK), F.count_if(~F.col("blocked")).alias(ALLOW)]
     counts = stored(tokens.dropna(subset="blocked").groupBy("part", "word").agg(*by_class))
     totals = counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (BLOCK, ALLOW))).first()
@@ -210,8 +210,8 @@ def _naive_bayes(addresses: DataFrame) -> DataFrame:
 
     weight = log_frequency(BLOCK) - log_frequency(ALLOW)
     weighed = tokens.join(counts, ["part", "word"])
-    evidence = weighed.groupBy(*_PARTS).agg(F.sum(weight).alias("evidence"))
+    evidence = weighed.groupBy("address").agg(F.sum(weight).alias("evidence"))
     probability = 1 / (1 + F.exp(-prior - F.zeroifnull("evidence")))
-    return addresses.join(evidence, list(_PARTS), "left").select(
+    return addresses.join(evidence, "address", "left").select(
         *_PARTS, "host_words", "path_words", probability.alias("block_probability")
     )

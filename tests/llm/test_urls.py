@@ -54,7 +54,7 @@ def test_probabilities_are_those_of_naive_bayes(spark):
 
 
 def test_rules_and_odd_rows(spark):
-    long = "/" + "gardentools" * 500
+    long = "/" + "gardentools" * 30_000
     cases = {
         "HTTP://M.Example.NET/en/A?/de/#y": ("m.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
