@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from adtally.llm.frames import named_texts
 from adtally.llm.words import offsets_of
 
+# A text is small if so many like it fit into a sample.
+_SMALL_TEXTS = 32
 _MAX_STEPS = 200
 _REMEMBERED_STEPS = 10
 
@@ -30,12 +32,13 @@ def labelled_sample(docs: DataFrame, examples: DataFrame, bound: SampleBound) ->
     """A repeatable random sample of whole texts from each class, sorted by ``doc_id``.
 
     ``examples`` has one row per ``doc_id``, with a ``label`` of 0 or 1 and the ``size`` of its text
-    in bytes. The sample has those columns, any others, and ``text``.
+    in bytes. The sample has those columns, any others, and ``text``. Texts that would use up much
+    of the bound by themselves are drawn last.
     """
-    chosen = []
+    chosen, bulk = [], F.floor(F.col("size") / bound.text_bytes * _SMALL_TEXTS)
     for label in (0, 1):
-        fitting = examples.where((F.col("label") == label) & (F.col("size") <= bound.text_bytes))
-        drawn = fitting.orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound.rows).toArrow()
+        in_turn = examples.where(F.col("label") == label).orderBy(bulk, F.xxhash64("doc_id"))
+        drawn = in_turn.limit(bound.rows).toArrow()
         chosen.append(drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= bound.text_bytes))
     wanted = docs.sparkSession.createDataFrame(pa.concat_tables(chosen).combine_chunks())
     texts = named_texts(docs).join(F.broadcast(wanted), "doc_id")
