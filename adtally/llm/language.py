@@ -246,7 +246,8 @@ def identify_languages(
     letters, the first by name in a tie. ``score`` is its share of the letters, times its
     probability on those words. A null text or one without letters is ``und``, with score 0 and no
     spans. Letters of a script that was never learned go with their neighbours, or to the most
-    common language. An empty table stays empty.
+    common language. Repeated rows get the same result, whatever their id. Other columns pass
+    through, and an empty table stays empty.
     """
     identify = functools.partial(model.identify, switch_penalty=switch_penalty)
     found = per_text(identify, _RESULT, _LATTICE_BYTES // max(len(model.languages), 4))

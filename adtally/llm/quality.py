@@ -108,8 +108,9 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, cutoff: float = 0.5) -> DataFrame:
     """Add ``score``, the chance that the whole text is good, and ``accepted``, from ``cutoff`` on.
 
-    Only the text counts, so equal texts score alike, and being short is no fault. A text without
-    words, or null, scores 0. An empty table stays empty.
+    Only the text counts, so repeated rows score alike and an id may be null. Being short or very
+    long is no fault. A text without words, or null, scores 0. Other columns pass through, and an
+    empty table stays empty.
     """
     scored = boxed(docs, score=per_text(model.scores, "double"))
     return unboxed(scored, "score", (F.col("score") >= cutoff).alias("accepted"))

@@ -52,7 +52,7 @@ def assign_shards(
 
     Slots follow ``order``, by default a fixed shuffle of ``doc_id``. Rows with equal keys, repeated
     rows and null keys included, share a shard and each get a slot of their own. Texts are not
-    looked at unless they are the key, and an empty table stays empty.
+    looked at unless they are the key, other columns pass through, and an empty table stays empty.
     """
     order = order or shuffled(rows)
     placed = boxed(rows, shard=shard_of(rows, shards, key), cell=order.cell, within=order.within)

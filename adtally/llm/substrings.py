@@ -9,7 +9,7 @@ into windows again and sorts them, which brings exactly the equal ones together.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -48,7 +48,7 @@ class Partitioner:
     window_words: int
     minimiser_words: int
     buckets: int
-    crowded: tuple[int, ...] = ()
+    crowded: Sequence[int] = ()
 
     def super_kmers(self, texts: pa.RecordBatch) -> pa.Table:
         words = Words.of(texts["text"])
@@ -78,7 +78,7 @@ class Partitioner:
         phrases = scrambled(run_hashes(hashes, self.minimiser_words))
         choices = shifts(phrases, self.window_words - self.minimiser_words + 1)
         minimisers = functools.reduce(np.minimum, choices)
-        if not self.crowded:
+        if len(self.crowded) == 0:
             return minimisers
         scattered = np.isin((minimisers % self.buckets).astype(np.int64), self.crowded)
         return np.where(scattered, scrambled(run_hashes(hashes, self.window_words)), minimisers)
@@ -113,7 +113,8 @@ def remove_repeated_passages(
 
     Null and empty texts, and those shorter than a window, stay as they are. So do rows without an
     id, which also cause no cuts. Rows that share an id are one document: they do not cut each
-    other, and they lose the same word positions. An empty table stays empty.
+    other, and they lose the same word positions. Other columns pass through, and an empty table
+    stays empty.
     """
     spans = repeated_spans(docs, window_words, minimiser_words)
     rows = boxed(docs, doc_id=F.col("doc_id")).join(spans, "doc_id", "left")
@@ -135,7 +136,7 @@ def remove_repeated_passages(
     )
 
 
-def _crowded_buckets(texts: DataFrame, dealer: Partitioner) -> tuple[int, ...]:
+def _crowded_buckets(texts: DataFrame, dealer: Partitioner) -> np.ndarray:
     """The buckets that would get over twice their share. At most half of all buckets can."""
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +149,7 @@ def _crowded_buckets(texts: DataFrame, dealer: Partitioner) -> tuple[int, ...]:
     sampled = texts.sample(LOAD_SAMPLE, seed=0).mapInArrow(loads, "bucket int, n_sum long")
     totals = sampled.groupBy("bucket").agg(F.sum("n_sum").alias("load"))
     crowded = totals.where(F.col("load") > 2 * BUCKET_BYTES * LOAD_SAMPLE).select("bucket")
-    return tuple(crowded.toArrow()["bucket"].to_pylist())
+    return crowded.toArrow()["bucket"].to_numpy()
 
 
 def _runs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -124,8 +124,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.3) -> DataFrame:
     """Add ``score``, the chance that the whole text is toxic, and ``predicted``, 1 from ``cutoff``.
 
-    Only the text counts, so equal texts score alike. A text without words, or null, scores 0.
-    An empty table stays empty.
+    Only the text counts, however long, so repeated rows score alike and an id may be null. A text
+    without words, or null, scores 0. Other columns pass through, and an empty table stays empty.
     """
     scored = boxed(docs, score=per_text(model.scores, "double"))
     return unboxed(scored, "score", (F.col("score") >= cutoff).cast("int").alias("predicted"))
