@@ -1,12 +1,15 @@
-"""From raw documents to training shards.
+"""From raw documents to training shards: ``python corpus_pipeline.py CORPUS_DIR SHARDS_DIR``.
 
 Each stage takes the documents that the one before kept, and all but the last return them with the
-columns they came with. ``run`` writes every result to the shared folder and reads it back, so a
+columns they came with, whatever those are called. Every stage reads texts whole, and turns an empty
+table into an empty one. ``run`` writes each result to the shared folder and reads it back, so a
 lost executor never causes an earlier stage to run again.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.llm.decontamination import drop_contaminated
@@ -16,32 +19,50 @@ from adtally.llm.mixing import capped_weights, mixture, schedule_sources
 from adtally.llm.ordering import as_stored
 from adtally.llm.quality import fit_quality, keep_good
 from adtally.llm.queries import BLOCK_DOCUMENTS, SHARDS, read_table
-from adtally.llm.sharding import assign_shards
+from adtally.llm.sharding import assign_shards, write_shards
+from adtally.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on these documents, rejects: junk and texts without words."""
+    """Drop what a classifier, fitted on these documents, rejects.
+
+    That is junk, and texts that are null or have no words. Rows with equal texts fare alike.
+    """
     return keep_good(docs, fit_quality(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingles are 80% alike."""
+    """Keep the first document of each group whose five-word shingles are 80% alike.
+
+    A repeated row stays once. Rows without an id or without words are like no others, and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item.
+
+    Each row is judged by its own text, even if its id is null or repeated. Null texts are clean.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the sources above twice the mean size, and interleave all of them evenly."""
+    """Thin out the sources above twice the mean size, and interleave all of them evenly.
+
+    The rows come out in the order of the mixture. Null is a source like any other, rows that agree
+    in id and source stay or go together, and texts play no part.
+    """
     weights = capped_weights(docs, BLOCK_DOCUMENTS)
     return mixture(docs, schedule_sources(docs, weights, BLOCK_DOCUMENTS))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``. Slots keep the order in which the mixture was written."""
+    """Add ``shard`` and ``slot``. Slots keep the order in which the mixture was written.
+
+    A null id counts as 0. Repeated rows share a shard and get a slot each. Columns that are called
+    ``shard`` or ``slot`` already are replaced.
+    """
     return assign_shards(docs, SHARDS, order=as_stored(docs))
 
 
@@ -61,3 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("corpus_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("shards_dir", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.corpus_dir), args.shards_dir)
+
+
+if __name__ == "__main__":
+    main()
