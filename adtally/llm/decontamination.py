@@ -14,19 +14,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import (
-    ascii_lower,
-    boxed,
-    broadcast_if_few,
-    covered,
-    evaluated,
-    merge_spans,
-    stored,
-    unboxed,
-)
+from adtally.llm.frames import ascii_lower, boxed, covered, evaluated, merge_spans, stored, unboxed
 
 # Runs of ASCII letters, digits and any characters beyond ASCII.
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+FILTER_BLOCKS = 2**20
 
 
 def find_contamination(
@@ -140,9 +132,16 @@ def _corpus_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _among(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
-    hashes = broadcast_if_few(wanted.select("shingle").distinct())
-    return shingles.join(hashes, "shingle", "left_semi")
+def _maybe_among(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare most of the corpus a shuffle, by a Bloom filter that every wanted shingle passes.
+
+    The filter is a table of at most ``FILTER_BLOCKS`` rows, however large the benchmark is.
+    """
+    block = F.pmod("shingle", F.lit(FILTER_BLOCKS))
+    bits = F.expr("shiftleft(1L, int(shingle >> 58)) | shiftleft(1L, int(shingle >> 52))")
+    blocks = stored(wanted.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("taken")))
+    passes = (block == F.col("block")) & (bits.bitwiseAND(F.col("taken")) == bits)
+    return shingles.join(F.broadcast(blocks), passes, "left_semi")
 
 
 def _rarest_prefixes(windows: DataFrame, shingles: DataFrame, shingle_words: int) -> DataFrame:
@@ -151,7 +150,7 @@ def _rarest_prefixes(windows: DataFrame, shingles: DataFrame, shingle_words: int
     members = windows.withColumn("offset", offsets).withColumn(
         "shingle", _shingle_hash("window", "offset", shingle_words)
     )
-    frequencies = stored(_among(shingles, members).groupBy("shingle").count())
+    frequencies = stored(_maybe_among(shingles, members).groupBy("shingle").count())
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
     return (
         members.join(frequencies, "shingle", "left")
@@ -168,7 +167,7 @@ def _candidate_places(shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
     inside = start.between(0, F.col("n_words") - length)
     place = F.struct(start.alias("start"), "window", "width", "needed")
     return (
-        _among(shingles, prefixes)
+        _maybe_among(shingles, prefixes)
         .join(prefixes, "shingle")
         .where(long_enough & inside)
         .groupBy("key")

@@ -37,10 +37,10 @@ def brute_force(words: list[str], items: list[list[str]], share: Fraction) -> tu
 
 
 @pytest.mark.parametrize(
-    ("vocabulary", "share", "broadcast"), [(300, 1, 10**6), (3, 1, 0), (6, 0.6, 0)]
+    ("vocabulary", "share", "blocks"), [(300, 1, 2**20), (3, 1, 1), (6, 0.6, 4)]
 )
-def test_equals_brute_force(spark, as_if_large, monkeypatch, vocabulary, share, broadcast):
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast)
+def test_equals_brute_force(spark, as_if_large, monkeypatch, vocabulary, share, blocks):
+    monkeypatch.setattr(decontamination, "FILTER_BLOCKS", blocks)
     chance = random.Random(vocabulary)
     items = [gibberish(chance, length, vocabulary) for length in (4, 9, 10, 11, 18, 25)]
     items += [["lone"], ["two", "words"], items[-1][5:20]]
