@@ -226,6 +226,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     Without any such row that has a letter, the model calls every text undetermined.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
+    labelled = labelled.withColumn("text", F.make_valid_utf8("text"))
     if docs.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     partial = labelled.mapInArrow(_count_features, "lang string, feature long, n long")

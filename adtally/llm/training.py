@@ -42,7 +42,7 @@ def labelled_sample(docs: DataFrame, examples: DataFrame, bound: SampleBound) ->
         chosen.append(drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= bound.text_bytes))
     wanted = docs.sparkSession.createDataFrame(pa.concat_tables(chosen).combine_chunks())
     texts = named_texts(docs).join(F.broadcast(wanted), "doc_id")
-    sample = texts.groupBy(wanted.columns).agg(F.min("text").alias("text"))
+    sample = texts.groupBy(wanted.columns).agg(F.min(F.make_valid_utf8("text")).alias("text"))
     return sample.toArrow().sort_by("doc_id")
 
 

@@ -35,7 +35,7 @@ def per_text(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[piece]) for piece in pieces(texts, limit)])
 
-    return F.arrow_udf(apply, result_type)("text")
+    return F.arrow_udf(apply, result_type)(F.make_valid_utf8("text"))
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

@@ -69,3 +69,9 @@ def test_odd_rows_and_empty_tables(spark, model):
     assert identify_languages(docs.limit(0), model).count() == 0
     untrained = fit_languages(table(spark, [], LABELLED))
     assert {row["lang_pred"] for row in records(identify_languages(docs, untrained))} == {"und"}
+
+
+def test_broken_bytes_are_no_letters(spark):
+    # A text that is corrupted on purpose for this test.
+    docs = spark.sql("SELECT 'aa' AS lang, concat('kalo', string(X'FFC3'), 'mi') AS text")
+    assert identify_languages(docs, fit_languages(docs)).select("lang_pred").first()[0] == "aa"
