@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.times import moment, month_key_of
+from adtally.functions.times import moment, month_key, month_key_of
 from adtally.operators.frames import union_all
 from adtally.plans.progress import LoadReport, report
 from adtally.schemas import EventKind
@@ -20,7 +20,7 @@ def archive_facts(warehouse: Warehouse, kind: EventKind, keep_from: datetime) ->
     """Move the facts from before ``keep_from``, unchanged, to their archive table.
 
     The archive gets them before the fact table loses them. A move that stops in between has lost
-    nothing, and the next job that needs both tables completes it. Later months are not touched.
+    nothing, and the next job that writes facts completes it. Later months are not touched.
     """
     warehouse.create(kind.archive)
     live, archive = fact_tables(warehouse, kind)
@@ -35,26 +35,39 @@ def archive_facts(warehouse: Warehouse, kind: EventKind, keep_from: datetime) ->
 
 
 def fact_tables(warehouse: Warehouse, kind: EventKind) -> list[Table]:
-    """The fact table and, if there is one, its archive. No fact is in both."""
-    live = warehouse.table(kind.facts)
-    if not warehouse.has(kind.archive.name):
-        return [live]
-    archive = warehouse.table(kind.archive)
-    last_move = archive.steps.get(_MOVE)
-    if last_move != live.steps.get(_MOVE):
-        _drop_copied(warehouse.during(_MOVE, last_move).table(kind.facts), archive, last_move)
-        live = warehouse.table(kind.facts)
-    return [live, archive]
+    """Open the fact table and, if there is one, its archive for writing. No fact is in both."""
+    live, *archives = tables = _open(warehouse, kind)
+    if move := _unfinished_move(tables):
+        copied = _copied_by(move, *archives)
+        months = live.partitions_of(copied)
+        live.step = {_MOVE: move}
+        live.replace(live.read(months).exceptAll(copied), months)
+        return _open(warehouse, kind)
+    return tables
 
 
 def all_facts(warehouse: Warehouse, kind: EventKind) -> DataFrame:
-    """The live and the archived facts, with their ``month``."""
-    return union_all(table.scan() for table in fact_tables(warehouse, kind))
+    """The live and the archived facts, each once, with their ``month``."""
+    tables = _open(warehouse, kind)
+    facts = union_all(table.scan() for table in tables)
+    if move := _unfinished_move(tables):
+        copied = _copied_by(move, tables[-1]).withColumn("month", month_key("timestamp"))
+        return facts.exceptAll(copied)
+    return facts
+
+
+def _open(warehouse: Warehouse, kind: EventKind) -> list[Table]:
+    live = warehouse.table(kind.facts)
+    return [live, warehouse.table(kind.archive)] if warehouse.has(kind.archive.name) else [live]
+
+
+def _unfinished_move(tables: list[Table]) -> str | None:
+    """The archive's last move, named by the folders it wrote, unless the fact table has had it."""
+    last_move = tables[-1].steps.get(_MOVE)
+    return last_move if last_move != tables[0].steps.get(_MOVE) else None
 
 
-def _drop_copied(live: Table, archive: Table, move: str) -> None:
-    """Take out exactly the rows that a stopped move copied, whatever was loaded since."""
+def _copied_by(move: str, archive: Table) -> DataFrame:
+    """Exactly the rows of that move, so that facts loaded since are not taken for copies."""
     paths = [f"{archive.home.path}/{folder}" for folder in move.split()]
-    copied = live.spark.read.schema(live.spec.schema).parquet(*paths, recursiveFileLookup=True)
-    months = live.partitions_of(copied)
-    live.replace(live.read(months).exceptAll(copied), months)
+    return archive.spark.read.schema(archive.spec.schema).parquet(*paths, recursiveFileLookup=True)

@@ -239,6 +239,7 @@ def test_a_stopped_move_to_the_archive_loses_and_doubles_nothing(warehouse, year
     keep_from = at("2025-01-02")
     with stop_before_publishing(stopped_at):
         archive.archive_facts(warehouse, IMPRESSION, keep_from)
+    assert archive.all_facts(warehouse, IMPRESSION).count() == len(before)
     # A further fact, equal to one that was being moved, is loaded before the restart.
     table = warehouse.table(FACT_IMPRESSIONS)
     table.append(table.read().orderBy("timestamp").limit(1))
