@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adtally.operators.staging import materialize
 
 ROW = "row"
-BROADCAST_ROWS = 4_000_000
+BROADCAST_ROWS = 1_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 
 from adtally.llm.buckets import bucket_count, find_repeats
 from adtally.llm.components import connected_components
-from adtally.llm.frames import ROW, boxed, named_texts, stored, text_bytes, unboxed
+from adtally.llm.frames import (
+    ROW,
+    boxed,
+    broadcast_if_few,
+    named_texts,
+    stored,
+    text_bytes,
+    unboxed,
+)
 from adtally.llm.segments import DELETIONS, PROPOSALS, SKETCH, SUBSETS, Scheme, shared_items
 from adtally.llm.words import per_text, pieces
 from adtally.operators.frames import union_all
@@ -127,7 +135,7 @@ def _contested_sets(texts: DataFrame, scheme: Scheme) -> DataFrame:
     items = functools.partial(scheme.screening_items, buckets=buckets)
     shared = find_repeats(texts, items, shared_items, buckets, "doc_id long, needed int")
     counted = shared.groupBy("doc_id", "needed").count()
-    contested = stored(counted.where(F.col("count") >= F.col("needed")).select("doc_id"))
+    contested = broadcast_if_few(counted.where(F.col("count") >= F.col("needed")).select("doc_id"))
     distinct = (
         texts.join(contested, "doc_id", "left_semi")
         .groupBy("text")
