@@ -41,8 +41,8 @@ from adtally.llm.words import per_text, pieces
 from adtally.operators.frames import union_all
 from adtally.session import shuffle_partitions
 
-# A long list is compared in tiles of about so many probes and so many members.
-TILE_ROWS = 2048
+# A long list is compared in tiles. These are the fewest and the most probes, and members, in one.
+TILE_ROWS = (64, 2048)
 # The first sweep proposes so many partners per probe and tile. While any probe has more, another
 # sweep follows with this many times as many.
 FIRST_PROPOSALS = 16
@@ -242,7 +242,7 @@ def _sweep(
         )
         for role in ("probes", "joins")
     )
-    mixed = stored(_mixed_lists(visits))
+    mixed = _with_grid(stored(_mixed_lists(visits)))
     load = mixed.agg(F.sum("load")).first()[0] or 0
     tasks = bucket_count(plans.sparkSession, load, _ROWS_PER_TASK)
 
@@ -268,10 +268,9 @@ def _sweep(
 
 
 def _mixed_lists(visits: DataFrame) -> DataFrame:
-    """The lists where several components meet, with the grid of tiles that each needs."""
+    """The lists where several components meet, with the probes and members that matter there."""
     roles = F.count_if("probes").alias("probing"), F.count_if(~F.col("probes")).alias("members")
     probing, members = F.col("probing"), F.col("members")
-    down, across = F.ceil(probing / TILE_ROWS), F.ceil(members / TILE_ROWS)
     return (
         visits.groupBy("list", "rank")
         .agg(*roles)
@@ -283,5 +282,15 @@ def _mixed_lists(visits: DataFrame) -> DataFrame:
             F.min("rank").alias("bottom"),
         )
         .where((probing > 0) & (members > 0))
-        .withColumns({"down": down, "across": across, "load": probing * across + members * down})
     )
+
+
+def _with_grid(lists: DataFrame) -> DataFrame:
+    """Cut each list into ``down`` times ``across`` tiles, none much above a task's fair share."""
+    probing, members = F.col("probing"), F.col("members")
+    total = lists.agg(F.sum(probing + members)).first()[0] or 0
+    fewest, most = TILE_ROWS
+    side = min(max(total // shuffle_partitions(lists.sparkSession) // 2, fewest), most)
+    down, across = F.ceil(probing / side), F.ceil(members / side)
+    load = probing * across + members * down
+    return lists.withColumns({"down": down, "across": across, "load": load})

@@ -7,8 +7,15 @@ import pytest
 from adtally.llm import buckets, jaccard
 from adtally.llm.components import connected_components
 from adtally.llm.jaccard import drop_near_duplicates, jaccard_groups
-from tests.llm.corpus import BLANKS, documents, edited, gibberish, records, table
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import (
+    BLANKS,
+    documents,
+    edited,
+    gibberish,
+    records,
+    table,
+    with_clashing_columns,
+)
 
 
 def smallest_reachable(nodes: int, edges) -> list[int]:
@@ -68,7 +75,7 @@ def test_equals_brute_force(spark, vocabulary, size, threshold):
 def test_sweeps_alone_find_every_link_in_small_tiles(spark, monkeypatch):
     pivot_pairs = jaccard._pivot_pairs
     monkeypatch.setattr(jaccard, "_pivot_pairs", lambda plans: pivot_pairs(plans).limit(0))
-    monkeypatch.setattr(jaccard, "TILE_ROWS", 16)
+    monkeypatch.setattr(jaccard, "TILE_ROWS", (16, 16))
     monkeypatch.setattr(jaccard, "FIRST_PROPOSALS", 3)
     monkeypatch.setattr(buckets, "GATHERED_BYTES", 1000)
     assert_like_brute_force(spark, near_copies(7, 2000), 5, 0.8)
