@@ -18,6 +18,7 @@ cheapest, by the lengths of the index lists that they read.
 from __future__ import annotations
 
 import functools
+import sys
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 
@@ -36,7 +37,7 @@ from adtally.llm.frames import (
     text_bytes,
     unboxed,
 )
-from adtally.llm.segments import DELETIONS, PROPOSALS, SKETCH, SUBSETS, Scheme, shared_items
+from adtally.llm.segments import DELETIONS, LINKS, PROPOSALS, SKETCH, SUBSETS, Scheme, shared_items
 from adtally.llm.words import per_text, pieces
 from adtally.operators.frames import union_all
 from adtally.session import shuffle_partitions
@@ -58,8 +59,8 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     Two documents link if their intersection is at least ``threshold`` of their union.
 
     A null text or one without words has an empty set and links with nothing. A row without an id
-    links with nothing and has no component. Repeated rows get the same result, and an empty table
-    stays empty.
+    links with nothing and has no component. Repeated rows get the same result, other columns pass
+    through, and an empty table stays empty.
     """
     scheme = _scheme(shingle_words, threshold)
     sizes = per_text(scheme.exact_sizes, "long")
@@ -85,6 +86,25 @@ def drop_near_duplicates(
     return unboxed(kept).union(docs.where(F.col("doc_id").isNull()))
 
 
+def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Every link of ``jaccard_groups``, as ``doc_id``, a larger ``other_id`` and ``similarity``.
+
+    Equal texts are stood for by their smallest id. Near copies are not, so the result can grow with
+    the square of a group; ``jaccard_groups`` avoids that and is the one to deduplicate with.
+    """
+    scheme = _scheme(shingle_words, threshold)
+    sets, plans = _indexed(docs, scheme)
+    unlinked = sets.select("id", F.col("id").alias("component")).limit(0)
+    links = _verified(_sweep(plans, sets, unlinked, scheme, sys.maxsize), sets, scheme)
+    ids, ends = sets.select("id", "doc_id"), ("doc_id", "other_id")
+    return (
+        links.join(ids, "id")
+        .join(ids.toDF("other", "other_id"), "other")
+        .select(F.least(*ends), F.greatest(*ends), "similarity")
+        .toDF(*ends, "similarity")
+    )
+
+
 def _scheme(shingle_words: int, threshold: float) -> Scheme:
     if shingle_words < 1 or not 0.01 <= threshold <= 1:
         raise ValueError("shingles need a word, and the threshold lies between 0.01 and 1")
@@ -104,19 +124,23 @@ def _mapped(
     return rows.mapInArrow(apply, schema)
 
 
-def _text_groups(docs: DataFrame, scheme: Scheme) -> DataFrame:
-    """The ``component_id`` for the ``digest`` of every text that may have a partner."""
+def _indexed(docs: DataFrame, scheme: Scheme) -> tuple[DataFrame, DataFrame]:
+    """The sets that may have a partner, and the probes that they have allocated."""
     sets = _contested_sets(named_texts(docs), scheme)
     texts = sets.select("id", "text")
-    plans = stored(_allocate(_mapped(texts, scheme.subsets, SUBSETS), _prices(texts, scheme)))
+    return sets, stored(_allocate(_mapped(texts, scheme.subsets, SUBSETS), _prices(texts, scheme)))
 
-    links = _verified(_pivot_pairs(plans), texts, scheme)
+
+def _text_groups(docs: DataFrame, scheme: Scheme) -> DataFrame:
+    """The ``component_id`` for the ``digest`` of every text that may have a partner."""
+    sets, plans = _indexed(docs, scheme)
+    links = _verified(_pivot_pairs(plans), sets, scheme)
     labels, most, unfinished = connected_components(links), FIRST_PROPOSALS, True
     while unfinished:
         proposals = stored(_sweep(plans, sets, labels, scheme, most))
         found, unfinished = proposals.agg(F.count("*"), F.bool_or("has_more")).first()
         if found:
-            links = links.union(_verified(proposals, texts, scheme))
+            links = links.union(_verified(proposals, sets, scheme))
             labels = connected_components(links)
         most *= FIRST_PROPOSALS + 1
 
@@ -218,10 +242,10 @@ def _pivot_pairs(plans: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
-    distinct = pairs.select("id", "other").distinct()
+def _verified(pairs: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
+    distinct, texts = pairs.select("id", "other").distinct(), sets.select("id", "text")
     spelled = distinct.join(texts, "id").join(texts.toDF("other", "other_text"), "other")
-    return stored(_mapped(spelled, scheme.similar_pairs, "id long, other long"))
+    return stored(_mapped(spelled, scheme.similar_pairs, LINKS))
 
 
 def _sweep(

@@ -26,6 +26,7 @@ SUBSETS = "id long, band long, slack long, subset long"
 DELETIONS = "subset long, smaller long"
 SKETCH = "size long, bitmap binary"
 PROPOSALS = "id long, other long, has_more boolean"
+LINKS = "id long, other long, similarity double"
 _BITMAP_BYTES = 256
 _PAIRS_AT_ONCE = 2**15
 
@@ -162,7 +163,9 @@ class Scheme:
         joint_size = _distinct_counts(owners, numbers, 2 * len(pairs)).reshape(2, -1).sum(axis=0)
         union = _distinct_counts(owners % max(len(pairs), 1), numbers, len(pairs))
         shared, whole = self.threshold.as_integer_ratio()
-        return pairs.select(["id", "other"]).filter(whole * (joint_size - union) >= shared * union)
+        common = joint_size - union
+        links = pairs.select(["id", "other"]).append_column("similarity", pa.array(common / union))
+        return links.filter(whole * common >= shared * union)
 
     def _words(self, texts: pa.Array) -> Words:
         return Words.of(pc.ascii_lower(texts)).padded(self.shingle_words)

@@ -6,7 +6,7 @@ import pytest
 
 from adtally.llm import buckets, jaccard
 from adtally.llm.components import connected_components
-from adtally.llm.jaccard import drop_near_duplicates, jaccard_groups
+from adtally.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_links
 from tests.llm.corpus import (
     BLANKS,
     documents,
@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     table,
     with_clashing_columns,
 )
+from tests.support import rows_of
 
 
 def smallest_reachable(nodes: int, edges) -> list[int]:
@@ -27,18 +28,25 @@ def smallest_reachable(nodes: int, edges) -> list[int]:
     return labels
 
 
-def brute_force(texts: list[list[str]], size: int, threshold: float) -> list[tuple]:
-    sets = [
+def shingle_sets(texts: list[list[str]], size: int) -> list[set]:
+    return [
         {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)) if words}
         for words in texts
     ]
+
+
+def all_links(sets: list[set], threshold: float) -> dict[tuple[int, int], float]:
     least = Fraction(str(threshold))
-    links = (
-        (one, other)
+    return {
+        (one, other): shared / len(a | b)
         for (one, a), (other, b) in itertools.combinations(enumerate(sets), 2)
         if (shared := len(a & b)) and shared >= least * (len(a) + len(b) - shared)
-    )
-    return list(zip(map(len, sets), smallest_reachable(len(sets), links)))
+    }
+
+
+def brute_force(texts: list[list[str]], size: int, threshold: float) -> list[tuple]:
+    sets = shingle_sets(texts, size)
+    return list(zip(map(len, sets), smallest_reachable(len(sets), all_links(sets, threshold))))
 
 
 def near_copies(seed: int, vocabulary: int) -> list[list[str]]:
@@ -72,6 +80,15 @@ def test_equals_brute_force(spark, vocabulary, size, threshold):
     assert_like_brute_force(spark, near_copies(size, vocabulary), size, threshold)
 
 
+@pytest.mark.parametrize(("vocabulary", "size", "threshold"), [(2000, 3, 0.9), (400, 1, 0.8)])
+def test_the_join_loses_no_link_between_different_texts(spark, vocabulary, size, threshold):
+    texts = list(dict.fromkeys(map(" ".join, near_copies(11, vocabulary))))
+    links = all_links(shingle_sets([text.split() for text in texts], size), threshold)
+    assert threshold in links.values()
+    found = rows_of(jaccard_links(documents(spark, texts * 2), size, threshold))
+    assert found == [(*pair, similarity) for pair, similarity in links.items()]
+
+
 def test_sweeps_alone_find_every_link_in_small_tiles(spark, monkeypatch):
     pivot_pairs = jaccard._pivot_pairs
     monkeypatch.setattr(jaccard, "_pivot_pairs", lambda plans: pivot_pairs(plans).limit(0))
