@@ -180,7 +180,7 @@ def _prices(texts: DataFrame, scheme: Scheme) -> DataFrame:
         _mapped(texts, scheme.deletions, DELETIONS)
         .join(lists.toDF("smaller", "with_smaller"), "smaller")
         .groupBy("subset", "smaller", "with_smaller")
-        .agg(F.count("*").alias("with_larger"))
+        .agg(F.sum("sets").alias("with_larger"))
     )
     neighbours = stored(neighbours)
     upwards = F.col("smaller").alias("subset"), F.col("with_larger").alias("near")

@@ -23,7 +23,7 @@ from adtally.llm.words import (
 )
 
 SUBSETS = "id long, band long, slack long, subset long"
-DELETIONS = "subset long, smaller long"
+DELETIONS = "subset long, smaller long, sets long"
 SKETCH = "size long, bitmap binary"
 PROPOSALS = "id long, other long, has_more boolean"
 LINKS = "id long, other long, similarity double"
@@ -112,10 +112,15 @@ class Scheme:
         return pa.record_batch({**columns, "subset": parts.subsets})
 
     def deletions(self, sets: pa.RecordBatch) -> pa.RecordBatch:
-        """Every subset, with each subset that lacks one of its tokens."""
+        """Every subset with each of its one-token deletions, and how many of the sets have it."""
         parts = self.partition(sets["text"])
         whole = parts.subsets[parts.slots]
-        return pa.record_batch({"subset": whole, "smaller": whole - parts.tokens})
+        smaller = whole - parts.tokens
+        pairs, distinct = pd.factorize(scrambled(whole).view(np.int64) ^ smaller)
+        one = np.empty(len(distinct), np.int64)
+        one[pairs] = np.arange(len(pairs))
+        columns = {"subset": whole[one], "smaller": smaller[one], "sets": np.bincount(pairs)}
+        return pa.record_batch(columns)
 
     def sketches(self, texts: pa.Array) -> pa.Array:
         """Sizes, and bitmaps in which each token flips a bit.
