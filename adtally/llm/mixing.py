@@ -56,7 +56,8 @@ def schedule_sources(
     it does not have. Documents left over then have no slot or position. Those of sources without a
     positive weight have no block either, and weights of sources without documents are ignored. Null
     is a source like any other. Rows that agree in id and source, null or not, are one document of
-    their joint size, and every row has a size of at least 1. An empty table gives no rows.
+    their joint size, and every row has a size of at least 1. Texts and other columns matter only
+    through ``size``. An empty table gives no rows.
     """
     if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("blocks need a positive size, and weights must be finite and not negative")
@@ -83,7 +84,7 @@ def schedule_sources(
     return (
         with_offsets(queued, "lane", F.col("size"))
         .withColumn("turn", F.expr(f"offset div {block_size:d}"))
-        .join(_slots(spark, shares, length), ["lane", "turn"], "left")
+        .join(stored(_slots(spark, shares, length)), ["lane", "turn"], "left")
         .withColumn("block", block)
         .select(
             "doc_id",
