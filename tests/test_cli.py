@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, rows_of
 
 BUDGET_USE = """
     SELECT campaign_id, sum(d.bid)::double / d.budget * 100, sum(d.bid)::double, d.budget::double
-    FROM fact_impressions JOIN campaign_dimension d USING (campaign_id)
+    FROM (TABLE fact_impressions UNION ALL TABLE fact_impressions_archive)
+    JOIN campaign_dimension d USING (campaign_id)
     GROUP BY campaign_id, d.budget
 """
 
