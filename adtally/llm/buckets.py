@@ -21,10 +21,10 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from adtally.llm.words import pieces
+from adtally.llm.words import pieces, release_memory
 from adtally.session import shuffle_partitions
 
-GATHERED_BYTES = 24 * 2**20
+GATHERED_BYTES = 12 * 2**20
 # With more buckets than this, parcels would get tiny, so they are sorted in several hops.
 FAN_OUT = 4096
 _PARCELS = "address int, payload binary"
@@ -55,7 +55,7 @@ def find_repeats(
 
     def produce(batches: Batches) -> Iterator[pa.Table]:
         tables = (items_of(batch[piece]) for batch in batches for piece in pieces(batch["text"]))
-        return (_settle(items, buckets) for items in _gathered(tables))
+        return map(lambda items: _settle(items, buckets), _gathered(tables))
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -64,6 +64,7 @@ def find_repeats(
             yield from items.filter(items["key"].is_null()).select(columns).to_batches()
             held = [items.filter(items["key"].is_valid())]
         yield from repeats_in(*held).select(columns).to_batches()
+        release_memory()
 
     # Which items are settled depends on their order, so a task that runs again must repeat it.
     rows, source, stride = texts.sortWithinPartitions("doc_id", "text"), produce, buckets
@@ -100,14 +101,20 @@ def _settle(items: pa.Table, buckets: int) -> pa.Table:
 
 def _gathered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
     held, size = [], 0
+
+    def hand_over() -> pa.Table:
+        whole = pa.concat_tables(held).combine_chunks()
+        held.clear()
+        return whole
+
     for table in filter(len, tables):
         held.append(table)
         size += table.get_total_buffer_size()
         if size >= GATHERED_BYTES:
-            whole, held, size = pa.concat_tables(held).combine_chunks(), [], 0
-            yield whole
+            size = 0
+            yield hand_over()
     if held:
-        yield pa.concat_tables(held).combine_chunks()
+        yield hand_over()
 
 
 def _sender(
@@ -115,15 +122,17 @@ def _sender(
 ) -> Callable[[Batches], Batches]:
     """Pack the items of ``source`` into a parcel for every ``stride`` buckets."""
 
+    def parcels(items: pa.Table) -> pa.RecordBatch:
+        addresses = items["bucket"].to_numpy() // stride
+        order = pc.sort_indices(pa.array(addresses)).to_numpy()
+        firsts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
+        compress = zstandard.ZstdCompressor().compress
+        payloads = [compress(_stream(items.take(some))) for some in np.split(order, firsts[1:])]
+        return pa.record_batch({"address": addresses[order[firsts]], "payload": payloads})
+
     def send(batches: Batches) -> Batches:
-        compressor = zstandard.ZstdCompressor()
-        for items in source(batches):
-            addresses = items["bucket"].to_numpy() // stride
-            order = pc.sort_indices(pa.array(addresses)).to_numpy()
-            items, addresses = items.take(order), addresses[order]
-            cuts = [0, *(np.flatnonzero(np.diff(addresses)) + 1), len(items)]
-            payloads = [compressor.compress(_stream(items[a:b])) for a, b in zip(cuts, cuts[1:])]
-            yield pa.record_batch({"address": addresses[cuts[:-1]], "payload": payloads})
+        yield from map(parcels, source(batches))
+        release_memory()
 
     return send
 

@@ -11,7 +11,10 @@ from adtally.operators.staging import materialize
 
 ROW = "row"
 BROADCAST_ROWS = 1_000_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -36,14 +39,16 @@ def evaluated(rows: DataFrame, *kept: str, **columns: Column) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``materialize``, and let Spark free the disk that the step's shuffles took."""
+    """``materialize`` with small Arrow batches, and let Spark free the step's shuffle files."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _FRUGAL}
     try:
+        for name, value in _FRUGAL.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text worked on at once. The working arrays take some tens of times as much.
-PIECE_BYTES = 2**21
+PIECE_BYTES = 2**20
 _ROW_BYTES = 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -24,7 +24,14 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     """Cut an array into at least one run of about ``limit`` bytes. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES)
     cuts = np.flatnonzero(np.diff(ends // limit)) + 1
-    return itertools.starmap(slice, itertools.pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from itertools.starmap(slice, itertools.pairwise([0, *cuts.tolist(), len(texts)]))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would keep its peak while idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def per_text(
