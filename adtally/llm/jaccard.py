@@ -218,6 +218,8 @@ def _allocate(subsets: DataFrame, prices: DataFrame) -> DataFrame:
     taken = F.slice(F.col("choices")["lists"], F.col("slack").cast("int") + 1, F.size("choices"))
     return (
         subsets.join(prices, "subset")
+        # A set's subsets lie in different tasks, where gathering them would only make them bulkier.
+        .repartition("id")
         .groupBy("id", "band", "slack")
         .agg(
             dearest_first.alias("choices"),
