@@ -39,7 +39,7 @@ from adtally.llm.frames import (
 )
 from adtally.llm.segments import DELETIONS, LINKS, PROPOSALS, SKETCH, SUBSETS, Scheme, shared_items
 from adtally.llm.words import per_text, pieces
-from adtally.operators.frames import union_all
+from adtally.operators.frames import labelled, union_all
 from adtally.session import shuffle_partitions
 
 # A long list is compared in tiles. These are the fewest and the most probes, and members, in one.
@@ -95,7 +95,8 @@ def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     scheme = _scheme(shingle_words, threshold)
     sets, plans = _indexed(docs, scheme)
     unlinked = sets.select("id", F.col("id").alias("component")).limit(0)
-    links = _verified(_sweep(plans, sets, unlinked, scheme, sys.maxsize), sets, scheme)
+    pairs = _sweep(_open_visits(plans, unlinked), sets, unlinked, scheme, sys.maxsize)
+    links = _verified(pairs, sets, scheme)
     ids, ends = sets.select("id", "doc_id"), ("doc_id", "other_id")
     return (
         links.join(ids, "id")
@@ -135,21 +136,22 @@ def _text_groups(docs: DataFrame, scheme: Scheme) -> DataFrame:
     """The ``component_id`` for the ``digest`` of every text that may have a partner."""
     sets, plans = _indexed(docs, scheme)
     links = _verified(_pivot_pairs(plans), sets, scheme)
-    labels, most, unfinished = connected_components(links), FIRST_PROPOSALS, True
+    labels = connected_components(links)
+    visits, most, unfinished = _open_visits(plans, labels), FIRST_PROPOSALS, True
     while unfinished:
-        proposals = stored(_sweep(plans, sets, labels, scheme, most))
+        proposals = stored(_sweep(visits, sets, labels, scheme, most))
         found, unfinished = proposals.agg(F.count("*"), F.bool_or("has_more")).first()
         if found:
             links = links.union(_verified(proposals, sets, scheme))
             labels = connected_components(links)
         most *= FIRST_PROPOSALS + 1
 
-    members = _labelled(sets.select("id", "digest", "doc_id"), labels)
+    members = _with_component(sets.select("id", "digest", "doc_id"), labels)
     firsts = stored(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return stored(members.join(firsts, "component").select("digest", "component_id"))
 
 
-def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
@@ -250,8 +252,21 @@ def _verified(pairs: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
     return stored(_mapped(spelled, scheme.similar_pairs, LINKS))
 
 
+def _open_visits(plans: DataFrame, labels: DataFrame) -> DataFrame:
+    """A row for each set that ``probes`` or joins a ``list`` in which several components meet."""
+    placed = _with_component(plans, labels)
+    by_role = {
+        role == "probes": placed.select("id", "component", F.explode(role).alias("list"))
+        for role in ("probes", "joins")
+    }
+    visits = labelled("probes", by_role)
+    is_open = F.bool_or("probes") & (F.min("component") < F.max("component"))
+    lists = visits.groupBy("list").agg(is_open.alias("is_open")).where("is_open").select("list")
+    return stored(visits.join(broadcast_if_few(lists), "list", "left_semi").drop("component"))
+
+
 def _sweep(
-    plans: DataFrame, sets: DataFrame, labels: DataFrame, scheme: Scheme, most: int
+    visits: DataFrame, sets: DataFrame, labels: DataFrame, scheme: Scheme, most: int
 ) -> DataFrame:
     """Propose pairs across components.
 
@@ -260,17 +275,11 @@ def _sweep(
     """
     weights = stored(labels.groupBy("component").agg(F.count("*").alias("weight")))
     rank = F.struct(F.zeroifnull("weight").alias("weight"), "component")
-    ranked = _labelled(plans, labels).join(weights, "component", "left").withColumn("rank", rank)
-    ranked = stored(ranked.select("id", "rank", "probes", "joins"))
-    visits = union_all(
-        ranked.select(
-            "id", "rank", F.explode(role).alias("list"), F.lit(role == "probes").alias("probes")
-        )
-        for role in ("probes", "joins")
-    )
+    weighed = _with_component(visits, labels).join(weights, "component", "left")
+    visits = stored(weighed.select("list", "id", "probes", rank.alias("rank")))
     mixed = _with_grid(stored(_mixed_lists(visits)))
     load = mixed.agg(F.sum("load")).first()[0] or 0
-    tasks = bucket_count(plans.sparkSession, load, _ROWS_PER_TASK)
+    tasks = bucket_count(sets.sparkSession, load, _ROWS_PER_TASK)
 
     def propose(tiles: pa.Table) -> pa.Table:
         return scheme.proposals(tiles, most)
@@ -287,7 +296,7 @@ def _sweep(
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), other_blocks - 1)))
         .select(tile.alias("tile"), "probes", "id", "size", "bitmap", "rank.*")
         .withColumn("task", F.pmod("tile", F.lit(tasks)).cast("int"))
-        .repartitionById(shuffle_partitions(plans.sparkSession), "task")
+        .repartitionById(shuffle_partitions(sets.sparkSession), "task")
         .groupBy("task")
         .applyInArrow(propose, PROPOSALS)
     )
