@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.operators.staging import materialize
+from adtally.session import scratch_folder
 
 ROW = "row"
 BROADCAST_ROWS = 1_000_000
@@ -15,6 +17,8 @@ _FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+# The folders that ``stored`` has written within the innermost ``stored_without_steps``.
+_steps: ContextVar[list[str]] = ContextVar("steps")
 
 
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -39,20 +43,38 @@ def evaluated(rows: DataFrame, *kept: str, **columns: Column) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``materialize`` with small Arrow batches, and let Spark free the step's shuffle files."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _FRUGAL}
+    """Write rows to a new shared folder and read them back, which cuts their lineage.
+
+    The step runs with small Arrow batches, and Spark frees its shuffle files when it ends.
+    """
+    spark = rows.sparkSession
+    folder, before = scratch_folder(spark, "rows"), {name: spark.conf.get(name) for name in _FRUGAL}
     try:
         for name, value in _FRUGAL.items():
-            settings.set(name, value)
-        return materialize(rows)
+            spark.conf.set(name, value)
+        rows.write.parquet(folder)
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            spark.conf.set(name, value)
+    _steps.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stored_without_steps(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Store what ``compute`` returns, then remove the folders that it has stored on the way."""
+    outer = _steps.set(folders := [])
+    try:
+        rows = compute(*arguments)
+    finally:
+        _steps.reset(outer)
+    result, spark = stored(rows), rows.sparkSession
+    for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), folders):
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return result
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Store rows of a number or two, and have them broadcast if there are few enough.
+    """Store rows of a few numbers, and have them broadcast if there are few enough.
 
     That spares the other side of a join, the corpus, its shuffle.
     """

@@ -34,6 +34,7 @@ from adtally.llm.frames import (
     broadcast_if_few,
     named_texts,
     stored,
+    stored_without_steps,
     text_bytes,
     unboxed,
 )
@@ -67,7 +68,8 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     rows = boxed(docs, digest=_digest(), n_shingles=sizes)
     own = F.col(ROW)["doc_id"]
     component = F.when(own.isNotNull(), F.least("component_id", own)).alias("component_id")
-    return unboxed(rows.join(_text_groups(docs, scheme), "digest", "left"), "n_shingles", component)
+    groups = stored_without_steps(_text_groups, docs, scheme)
+    return unboxed(rows.join(groups, "digest", "left"), "n_shingles", component)
 
 
 def drop_near_duplicates(
@@ -77,7 +79,7 @@ def drop_near_duplicates(
 
     Of rows that share an id at most one stays. Rows without an id all stay.
     """
-    groups = _text_groups(docs, _scheme(shingle_words, threshold))
+    groups = stored_without_steps(_text_groups, docs, _scheme(shingle_words, threshold))
     members = named_texts(docs).select("doc_id", _digest().alias("digest")).join(groups, "digest")
     copies = stored(members.where(F.col("doc_id") > F.col("component_id")).select("doc_id"))
     named = boxed(docs, doc_id=F.col("doc_id")).dropna(subset="doc_id")
@@ -92,7 +94,10 @@ def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
     Equal texts are stood for by their smallest id. Near copies are not, so the result can grow with
     the square of a group; ``jaccard_groups`` avoids that and is the one to deduplicate with.
     """
-    scheme = _scheme(shingle_words, threshold)
+    return stored_without_steps(_all_links, docs, _scheme(shingle_words, threshold))
+
+
+def _all_links(docs: DataFrame, scheme: Scheme) -> DataFrame:
     sets, plans = _indexed(docs, scheme)
     unlinked = sets.select("id", F.col("id").alias("component")).limit(0)
     pairs = _sweep(_open_visits(plans, unlinked), sets, unlinked, scheme, sys.maxsize)
