@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.llm.frames import boxed, stored, unboxed
+from adtally.llm.frames import boxed, broadcast_if_few, stored, unboxed
 from adtally.llm.ordering import shuffled, with_offsets
 from adtally.session import shuffle_partitions
 
@@ -101,8 +101,8 @@ def schedule_sources(
 
 def mixture(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     """The rows that have a position in ``schedule``, unchanged and sorted by it."""
-    key = F.struct("doc_id", "source")
-    places = stored(schedule.select(key.alias("key"), "position").dropna(subset="position"))
+    key = F.struct("doc_id", F.xxhash64("source").alias("source"))
+    places = broadcast_if_few(schedule.select(key.alias("key"), "position").dropna())
     return unboxed(boxed(docs, key=key).join(places, "key").orderBy("position"))
 
 
