@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from adtally.session import scratch_folder
 
 ROW = "row"
-BROADCAST_ROWS = 1_000_000
+# Under 100 MB as a hash table, for rows of up to three numbers.
+BROADCAST_ROWS = 500_000
 _FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
