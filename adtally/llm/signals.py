@@ -46,7 +46,7 @@ class Signals:
             shape = shape * (most + 1) + np.minimum(amount, most)
 
         self.shape, self.length = shape[words.ids], lengths[words.ids]
-        self.symbols = symbols[words.ids]
+        self.symbols, self.short = symbols[words.ids], self.length <= _SHORT_WORD_BYTES
         self.odd = ((letters == 0) | (symbols + digits > 0))[words.ids]
         self.shouted = ((capitals > 1) & (count(string.ascii_lowercase) == 0))[words.ids]
 
@@ -105,7 +105,7 @@ LABELLERS = (
     Labeller("stutter", lambda s: s.share(s.echo() == 1), 0.1, 0.3),
     Labeller("echo", lambda s: s.share(s.echo() > 0), 0.25, 0.4),
     Labeller("repeated_phrases", lambda s: s.share(s.repeated_phrase()), 0.2, 0.5),
-    Labeller("no_short_words", lambda s: s.share(s.odd | (s.length > 3)), 0.9, 0.97, junk_words=30),
+    Labeller("no_short_words", lambda s: s.share(s.odd | ~s.short), 0.9, 0.97, junk_words=30),
 )
 
 
@@ -118,7 +118,7 @@ def hashed_features(texts: pa.Array) -> Features:
     kinds = (
         signals.shape,
         signals.shape + (previous_shape << 16),
-        np.where(signals.length <= _SHORT_WORD_BYTES, signals.hashes, length),
+        np.where(signals.short, signals.hashes, length),
         signals.echo(),
         signals.repeated_phrase(),
     )
