@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.times import floor_time
 from adtally.operators.counts import campaign_lookup, placed
-from adtally.operators.joins import join_lookup, orphans
+from adtally.operators.joins import fits_broadcast, join_lookup, orphans
 from adtally.operators.ranges import within_ids_of
 from adtally.operators.staging import materialize
 from adtally.plans.archive import fact_tables
@@ -48,9 +48,8 @@ def facts_of(events: DataFrame, campaign: DataFrame, spec: TableSpec) -> DataFra
 
     ``timestamp`` is the event's time cut down to the second. The event's own columns stay.
     """
-    lookup = campaign_lookup(campaign, *(c for c in _CAMPAIGN_ATTRIBUTES if c in spec.columns))
     stamped = placed(events).withColumn("timestamp", floor_time("created_at", "1 second"))
-    return join_lookup(stamped, lookup, ["campaign_id"], spread_by="id")
+    return join_lookup(stamped, _attributes(campaign, spec), ["campaign_id"], spread_by="id")
 
 
 def load_facts(warehouse: Warehouse, sources: Sources, kind: EventKind) -> LoadReport:
@@ -69,7 +68,11 @@ def fact_load(warehouse: Warehouse, kind: EventKind) -> Load:
     cutoff = cutoff_after(latest_time(table, *archives), timedelta(seconds=1))
 
     def append(events: DataFrame, campaign: DataFrame) -> LoadReport:
-        return report(table.spec.name, table.append(facts_of(events, campaign, kind.facts)), cutoff)
+        facts = facts_of(events, campaign, kind.facts)
+        if not fits_broadcast(_attributes(campaign, kind.facts)):
+            # After a shuffle by campaign, every task would write a file to every month.
+            facts = facts.repartitionByRange("timestamp", "id")
+        return report(table.spec.name, table.append(facts), cutoff)
 
     return Load(kind.source, Bounds(after=cutoff), append)
 
@@ -113,6 +116,10 @@ def clicks_after(sources: Sources, cutoff: datetime) -> DataFrame:
     return clicks.select(click_id, "advertiser_id", "campaign_id", "created_at")
 
 
+def _attributes(campaign: DataFrame, spec: TableSpec) -> DataFrame:
+    return campaign_lookup(campaign, *(c for c in _CAMPAIGN_ATTRIBUTES if c in spec.columns))
+
+
 def _not_stored(loadable: DataFrame, facts: Table) -> DataFrame:
     if not facts.folders:
         return loadable
