@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -17,6 +16,7 @@ from adtally.operators.staging import materialize
 from adtally.schemas import TableSpec
 from adtally.sources.bounds import EVERYTHING, Bounds
 from adtally.sources.database import Database
+from adtally.sources.footers import footer_columns
 from adtally.sources.tables import Warehouse
 
 
@@ -34,24 +34,20 @@ class Sources:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Sources kept as tables that this library wrote, or else as ``<name>.parquet`` files."""
-        stored = Warehouse(spark, folder)
+        stored, checked = Warehouse(spark, folder), set()
 
-        @functools.cache
-        def file_columns(name: str) -> list[str]:
-            return spark.read.parquet(f"{folder}/{name}.parquet").columns
-
-        def check(spec: TableSpec) -> None:
-            if not stored.has(spec.name):
-                spec.require_columns(file_columns(spec.name))
-
-        def read(spec: TableSpec, bounds: Bounds) -> DataFrame:
+        def scan(spec: TableSpec) -> DataFrame:
             if stored.has(spec.name):
-                return bounds.select(stored.read(spec))
-            spec.require_columns(file_columns(spec.name))
+                return stored.read(spec)
             path = f"{folder}/{spec.name}.parquet"
-            return bounds.select(spark.read.schema(spec.schema).parquet(path))
-
-        return cls(read, check)
+            rows = spark.read.schema(spec.schema).parquet(path)
+            # A column that the files lack may still be in the names of their folders.
+            if spec.name not in checked and set(spec.columns) - set(footer_columns(rows)):
+                spec.require_columns(spark.read.parquet(path).columns)
+            checked.add(spec.name)
+            return rows
+
+        return cls(lambda spec, bounds: bounds.select(scan(spec)), scan)
 
     @classmethod
     def in_database(cls, database: Database) -> Sources:
