@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.draws import draw
+from adtally.operators.joins import fits_broadcast
 from adtally.operators.staging import materialize
 from adtally.session import shuffle_partitions
 
+# Piles are narrow up to this far beyond the ratio. The chance that the sample of 5,000 or more rows
+# reaches past them is below one in ten billion, and if it does it is only slower.
+_MARGIN = 0.05
+_PILES_PER_PARTITION = 4
+
 
 def exact_sample(rows: DataFrame, key: str, ratio: float, seed: int) -> DataFrame:
     """Draw ``floor(n * ratio)`` of each key's ``n`` rows and number them from 1 as ``pick``.
@@ -16,42 +22,34 @@ def exact_sample(rows: DataFrame, key: str, ratio: float, seed: int) -> DataFram
     Rows need a unique ``id``. Its seeded hash is the row's ticket, and the lowest tickets of each
     group are taken, so the result depends on the seed alone.
 
-    A group above a quarter of a task's fair share is cut into piles by ticket range. The sizes of
-    the piles tell where each one starts, and those beyond the sample are dropped unsorted.
+    Every group is cut into piles by ticket range: narrow ones where the sample lies, and one for
+    the rest. A first scan counts the piles, which tells where each one starts. The second sorts
+    those that the sample reaches and drops the others.
     """
     if not 0 <= ratio <= 1:
         raise ValueError(f"ratio must lie between 0 and 1, got {ratio}")
-
-    def quota(group_size: Column) -> Column:
-        return F.floor(group_size * float(ratio))
-
-    rows = rows.where(F.col(key).isNotNull())
-    count, piles = F.col("count"), F.col("_piles")
-    sizes = materialize(rows.groupBy(key).count())
-    fair_share = (sizes.agg(F.sum(count)).first()[0] or 0) / shuffle_partitions(rows.sparkSession)
-    # At most four groups per shuffle partition can be this large, which bounds the broadcast.
-    large = sizes.where(count > fair_share / 4)
-    large = large.select(key, F.ceil(F.sqrt(count) / 16).alias("_piles"))
+    narrow, pile = _PILES_PER_PARTITION * shuffle_partitions(rows.sparkSession), [key, "_pile"]
     ticket = F.shiftrightunsigned(draw("id", "ticket", seed), 1)
-    pile_number = F.shiftright(F.shiftright(ticket, 31) * F.coalesce(piles, F.lit(1)), 32)
-    dealt = rows.join(F.broadcast(large), key, "left").withColumn("_pile", pile_number)
-
-    group = Window.partitionBy(key)
-    pile_sizes = dealt.where(piles.isNotNull()).groupBy(key, "_pile").count()
-    pile_starts = pile_sizes.select(
-        key,
-        "_pile",
-        (F.sum(count).over(group.orderBy("_pile")) - count).alias("_before"),
-        quota(F.sum(count).over(group)).alias("_quota"),
-    )
-
-    pile = Window.partitionBy(key, "_pile")
-    place = F.row_number().over(pile.orderBy(ticket, "id"))
+    width = 2.0**63 * min(ratio + _MARGIN, 1) / narrow
+    pile_number = F.least(F.floor(ticket / width), F.lit(narrow))
+    dealt = rows.where(F.col(key).isNotNull()).withColumn("_pile", pile_number)
+
+    group, size = Window.partitionBy(key), F.col("_size")
+    starts = {
+        "_before": F.sum(size).over(group.orderBy("_pile")) - size,
+        "_quota": F.floor(F.sum(size).over(group) * float(ratio)),
+    }
+    piles = materialize(dealt.groupBy(pile).agg(F.count("*").alias("_size")).withColumns(starts))
+    reached = F.col("_before") < F.col("_quota")
+    if not fits_broadcast(piles):
+        # The join will shuffle, so the piles that could crowd a task are dropped ahead of it.
+        largest = piles.where(~reached).orderBy(size.desc(), *pile).limit(narrow)
+        dealt = dealt.join(F.broadcast(largest.select(pile)), pile, "left_anti")
+
+    place = F.row_number().over(Window.partitionBy(pile).orderBy(ticket, "id"))
     return (
-        dealt.join(materialize(pile_starts), [key, "_pile"], "left")
-        .where(piles.isNull() | (F.col("_before") < F.col("_quota")))
-        .withColumn("pick", F.zeroifnull("_before") + place)
-        .withColumn("_quota", F.coalesce("_quota", quota(F.count("*").over(pile))))
+        dealt.join(piles.where(reached), pile)
+        .withColumn("pick", F.col("_before") + place)
         .where(F.col("pick") <= F.col("_quota"))
         .select(key, "pick", *(column for column in rows.columns if column != key))
     )

@@ -7,10 +7,12 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adtally import Sources, Warehouse
 from adtally.intake.constraints import check_constraints
+from adtally.functions.draws import draw
 from adtally.operators.sampling import exact_sample
 from adtally.schemas import AD_CLICKS, ADVERTISER, SOURCE_TABLES
 from adtally.synthetic import queries
@@ -57,6 +59,17 @@ def test_a_sample_is_even_and_depends_on_the_seed_alone(spark):
     assert all(420 < count < 580 for count in [len(shared), *per_tenth.values()])
 
 
+def test_a_sample_takes_the_lowest_tickets_and_spreads_a_hot_group(spark, as_if_large):
+    rows = spark.range(30_000).withColumn("campaign_id", F.greatest(F.col("id") % 300, F.lit(200)))
+    sample = exact_sample(rows, "campaign_id", 0.1, seed=3)
+    group = Window.partitionBy("campaign_id")
+    pick = F.row_number().over(group.orderBy(F.shiftrightunsigned(draw("id", "ticket", 3), 1)))
+    ranked = rows.select("campaign_id", pick.alias("pick"), "id", F.count("*").over(group))
+    assert rows_of(sample) == [row[:3] for row in rows_of(ranked) if row[1] <= row[3] * 0.1]
+    hot = sample.select("campaign_id", F.spark_partition_id()).where("campaign_id = 200")
+    assert max(Counter(rows_of(hot)).values()) < 670
+
+
 def test_a_ratio_above_one_is_refused(spark):
     with pytest.raises(ValueError, match="ratio"):
         exact_sample(spark.range(1), "id", 1.5, seed=0)
