@@ -14,7 +14,10 @@ from adtally.session import scratch_folder
 ROW = "row"
 # Under 100 MB as a hash table, for rows of up to three numbers.
 BROADCAST_ROWS = 500_000
-_FRUGAL = {
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
@@ -46,12 +49,14 @@ def evaluated(rows: DataFrame, *kept: str, **columns: Column) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to a new shared folder and read them back, which cuts their lineage.
 
-    The step runs with small Arrow batches, and Spark frees its shuffle files when it ends.
+    Whatever the session's settings, the step splits the hot keys of its joins, even at the cost of
+    a shuffle. It runs with small Arrow batches, and Spark frees its shuffle files when it ends.
     """
     spark = rows.sparkSession
-    folder, before = scratch_folder(spark, "rows"), {name: spark.conf.get(name) for name in _FRUGAL}
+    folder = scratch_folder(spark, "rows")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
-        for name, value in _FRUGAL.items():
+        for name, value in _STEP_SETTINGS.items():
             spark.conf.set(name, value)
         rows.write.parquet(folder)
     finally:

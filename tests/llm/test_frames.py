@@ -5,7 +5,7 @@ import pytest
 
 from adtally.llm import frames
 from adtally.llm.frames import broadcast_if_few, stored, stored_without_steps
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 
 def test_only_the_steps_of_a_computation_are_removed(spark):
@@ -26,3 +26,17 @@ def test_rows_beyond_the_bound_are_shuffled(spark, as_if_large, monkeypatch, row
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 10)
     joined = spark.range(100).join(broadcast_if_few(spark.range(rows)), "id")
     assert ("Broadcast" in plan_of(joined), joined.count()) == (is_broadcast, rows)
+
+
+def test_a_step_splits_a_hot_key_in_a_session_that_would_not(spark, as_if_large):
+    session = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    rows = spark.range(30_000, numPartitions=6).selectExpr("id", "greatest(id % 100, 90) AS key")
+    with settings(spark, session):
+        joined = stored(rows.join(spark.range(100).toDF("key"), "key"))
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+    assert joined.count() == 30_000
+    assert joined.where("key = 90").select("_metadata.file_path").distinct().count() == 6
