@@ -41,6 +41,7 @@ from adtally.llm.frames import (
 from adtally.llm.segments import DELETIONS, LINKS, PROPOSALS, SKETCH, SUBSETS, Scheme, shared_items
 from adtally.llm.words import per_text, pieces
 from adtally.operators.frames import labelled, union_all
+from adtally.operators.joins import join_lookup
 from adtally.session import shuffle_partitions
 
 # A long list is compared in tiles. These are the fewest and the most probes, and members, in one.
@@ -69,7 +70,8 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     own = F.col(ROW)["doc_id"]
     component = F.when(own.isNotNull(), F.least("component_id", own)).alias("component_id")
     groups = stored_without_steps(_text_groups, docs, scheme)
-    return unboxed(rows.join(groups, "digest", "left"), "n_shingles", component)
+    grouped = join_lookup(rows, groups, ["digest"], spread_by=f"{ROW}.doc_id", how="left")
+    return unboxed(grouped, "n_shingles", component)
 
 
 def drop_near_duplicates(

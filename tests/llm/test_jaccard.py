@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -114,6 +115,13 @@ def test_a_large_group_takes_a_few_comparisons_per_member(spark, as_if_large, mo
     assert sum(compared) < 3 * len(copies)
 
 
+def test_copies_of_one_text_are_spread_over_tasks(spark, as_if_large):
+    docs = documents(spark, ["one text that many documents have"] * 3000 + ["another one"])
+    found = records(jaccard_groups(docs).selectExpr("*", "spark_partition_id() AS task"))
+    assert [row["component_id"] for row in found] == [0] * 3000 + [3000]
+    assert max(Counter(row["task"] for row in found).values()) < 1000
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{n}" for n in range(120_000))
     rows = [
