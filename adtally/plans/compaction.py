@@ -9,13 +9,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
+from adtally.operators.sorting import ROWS_PER_SORT
 from adtally.schemas import TableSpec
 from adtally.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_FILE = 20_000_000
-
 
 @dataclass(frozen=True)
 class CompactionReport:
@@ -29,11 +28,12 @@ def compact(
     warehouse: Warehouse,
     spec: TableSpec,
     months: Collection[int] | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
+    rows_per_file: int = ROWS_PER_SORT,
 ) -> CompactionReport:
     """Rewrite a table, or some of its months, as few files that follow each other in sort order.
 
     The new files take the place of the old ones in one step, so a stop loses and doubles nothing.
+    One task sorts each file, so ``rows_per_file`` also sets the memory that a task needs.
     """
     table = warehouse.table(spec)
     rows = table.scan(months)
