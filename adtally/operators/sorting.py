@@ -1,4 +1,22 @@
 """Deal rows out so that a sorted write takes the same memory per task at any size."""
 
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+
 # A task holds all of its rows while it sorts them, at about 200 bytes for each fact.
 ROWS_PER_SORT = 2_000_000
+
+
+def in_sortable_ranges(rows: DataFrame, count: int, *order: str) -> DataFrame:
+    """Split up to ``count`` rows into ranges of ``order``, none much over ``ROWS_PER_SORT`` rows.
+
+    Rows that are equal in ``order`` stay together, so it should end in a column that breaks ties.
+    Rows that one task could sort alone are not shuffled.
+    """
+    if count <= ROWS_PER_SORT:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(math.ceil(count / ROWS_PER_SORT), cores), *order)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from adtally.functions.times import moment, month_key, month_key_of
 from adtally.operators.frames import union_all
+from adtally.operators.sorting import in_sortable_ranges
+from adtally.operators.staging import materialize
 from adtally.plans.progress import LoadReport, report
 from adtally.schemas import EventKind
 from adtally.sources.tables import Table, Warehouse
@@ -26,11 +28,11 @@ def archive_facts(warehouse: Warehouse, kind: EventKind, keep_from: datetime) ->
     live, archive = fact_tables(warehouse, kind)
     months = [month for month in live.partitions if month <= month_key_of(keep_from)]
     is_old = F.col("timestamp") < moment(keep_from)
-    copies, moved = archive.stage(live.read(months).where(is_old))
+    copies, moved = archive.stage(_by_time(live.read(months).where(is_old)))
     if moved:
         live.step = archive.step = {_MOVE: " ".join(copies)}
         archive.publish(sorted([*archive.folders, *copies]))
-        live.replace(live.read(months[-1:]).where(~is_old), months)
+        live.replace(_by_time(live.read(months[-1:]).where(~is_old)), months)
     return report(archive.spec.name, moved, keep_from)
 
 
@@ -41,7 +43,7 @@ def fact_tables(warehouse: Warehouse, kind: EventKind) -> list[Table]:
         copied = _copied_by(move, *archives)
         months = live.partitions_of(copied)
         live.step = {_MOVE: move}
-        live.replace(live.read(months).exceptAll(copied), months)
+        live.replace(_by_time(materialize(live.read(months).exceptAll(copied))), months)
         return _open(warehouse, kind)
     return tables
 
@@ -61,6 +63,11 @@ def _open(warehouse: Warehouse, kind: EventKind) -> list[Table]:
     return [live, warehouse.table(kind.archive)] if warehouse.has(kind.archive.name) else [live]
 
 
+def _by_time(stored: DataFrame) -> DataFrame:
+    """Facts read from files, ready to be written again. Their old position breaks ties."""
+    return in_sortable_ranges(stored, stored.count(), "timestamp", "_metadata.row_index")
+
+
 def _unfinished_move(tables: list[Table]) -> str | None:
     """The archive's last move, named by the folders it wrote, unless the fact table has had it."""
     last_move = tables[-1].steps.get(_MOVE)

@@ -12,6 +12,7 @@ from adtally.functions.times import floor_time
 from adtally.operators.counts import campaign_lookup, placed
 from adtally.operators.joins import fits_broadcast, join_lookup, orphans
 from adtally.operators.ranges import within_ids_of
+from adtally.operators.sorting import ROWS_PER_SORT, in_sortable_ranges
 from adtally.operators.staging import materialize
 from adtally.plans.archive import fact_tables
 from adtally.plans.progress import Load, LoadReport, cutoff_after, latest_time, report
@@ -41,6 +42,7 @@ HELD_IMPRESSIONS = replace(AD_IMPRESSIONS, name="held_impressions")
 
 _CAMPAIGN_ATTRIBUTES = ("advertiser_id", "bid", "budget")
 _TRACKED_LOAD = "tracked_load"
+_WRITE_ORDER = ("timestamp", "id")
 
 
 def facts_of(events: DataFrame, campaign: DataFrame, spec: TableSpec) -> DataFrame:
@@ -52,6 +54,18 @@ def facts_of(events: DataFrame, campaign: DataFrame, spec: TableSpec) -> DataFra
     return join_lookup(stamped, _attributes(campaign, spec), ["campaign_id"], spread_by="id")
 
 
+def facts_to_store(events: DataFrame, campaign: DataFrame, spec: TableSpec) -> DataFrame:
+    """Like ``facts_of``, but dealt out so that each task of a write has a bounded share to sort.
+
+    The events are counted first, so they should be cheap to compute more than once.
+    """
+    facts, count = facts_of(events, campaign, spec), events.count()
+    if count <= ROWS_PER_SORT and not fits_broadcast(_attributes(campaign, spec)):
+        # After a shuffle by campaign, every task would write a file to every month.
+        return facts.repartitionByRange(*_WRITE_ORDER)
+    return in_sortable_ranges(facts, count, *_WRITE_ORDER)
+
+
 def load_facts(warehouse: Warehouse, sources: Sources, kind: EventKind) -> LoadReport:
     """Append the events created after the latest stored second has ended.
 
@@ -68,10 +82,7 @@ def fact_load(warehouse: Warehouse, kind: EventKind) -> Load:
     cutoff = cutoff_after(latest_time(table, *archives), timedelta(seconds=1))
 
     def append(events: DataFrame, campaign: DataFrame) -> LoadReport:
-        facts = facts_of(events, campaign, kind.facts)
-        if not fits_broadcast(_attributes(campaign, kind.facts)):
-            # After a shuffle by campaign, every task would write a file to every month.
-            facts = facts.repartitionByRange("timestamp", "id")
+        facts = facts_to_store(events, campaign, kind.facts)
         return report(table.spec.name, table.append(facts), cutoff)
 
     return Load(kind.source, Bounds(after=cutoff), append)
@@ -99,6 +110,7 @@ def load_tracked_impressions(
     fresh = _not_stored(loadable.drop("created_at", "arrived_at"), facts).withColumns(
         {"impression_id": F.col("id"), "load_run": F.lit(run)}
     )
+    fresh = in_sortable_ranges(fresh, pending.count(), *_WRITE_ORDER)
     unknown = orphans(pending, campaign_lookup(campaign), "campaign_id", spread_by="id")
     # The facts go first: a stop between the writes holds a loaded row once more, and loses none.
     return [

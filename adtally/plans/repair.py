@@ -17,7 +17,7 @@ from adtally.operators.joins import join_lookup
 from adtally.operators.staging import materialize
 from adtally.plans.archive import all_facts, fact_tables
 from adtally.plans.daily import DAILY_KEY, daily_ledger
-from adtally.plans.facts import facts_of
+from adtally.plans.facts import facts_to_store
 from adtally.plans.progress import LoadReport, report
 from adtally.schemas import EventKind
 from adtally.sources.bounds import EVERYTHING, Bounds
@@ -65,7 +65,7 @@ def backfill_facts(
     if not months or any(month in archive.partitions for archive in archives for month in months):
         raise ValueError("a backfill needs months that hold no archived facts; a repair takes any")
     events = union_all(sources.read(kind.source, Bounds.of_month(month)) for month in set(months))
-    facts = facts_of(events, sources.campaign, kind.facts)
+    facts = facts_to_store(events, sources.campaign, kind.facts)
     return report(table.spec.name, table.replace(facts, months))
 
 
@@ -88,7 +88,7 @@ def repair(
 
     uneven = differences.where((F.col("fact_count") != in_source) & (in_source > 0))
     missing = _missing_events(sources.read(kind.source, days), facts, uneven.select(_CAMPAIGN_DAY))
-    added = facts[0].append(facts_of(missing, sources.campaign, kind.facts))
+    added = facts[0].append(facts_to_store(missing, sources.campaign, kind.facts))
     short = differences.where(F.col("daily_count") < in_source).select(*_CAMPAIGN_DAY, in_source)
     raised = _replace_days(daily, short.toDF(*daily.spec.columns))
     return RepairReport(report(kind.facts.name, added), report(kind.daily.name, raised), surplus)

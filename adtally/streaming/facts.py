@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.plans.facts import facts_of
+from adtally.plans.facts import facts_to_store
 from adtally.plans.progress import report
 from adtally.schemas import EventKind
 from adtally.sources.tables import Warehouse
@@ -22,7 +22,7 @@ def stream_facts(
     """Append a fact for each streamed event that has a time and a campaign in ``campaign``."""
 
     def store(tables: Warehouse, batch: DataFrame) -> None:
-        facts = facts_of(batch, campaign, kind.facts)
+        facts = facts_to_store(batch, campaign, kind.facts)
         report(kind.facts.name, tables.table(kind.facts).append(facts))
 
     return start(kind.facts.name, events, warehouse, store, every)

@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from adtally import Sources
-from adtally.plans import facts
+from adtally.plans import archive, facts, repair
 from adtally.plans.compaction import compact
-from adtally.schemas import FACT_IMPRESSIONS
-from tests.support import campaign, write_sources
+from adtally.schemas import AD_IMPRESSIONS, FACT_IMPRESSIONS, IMPRESSION
+from adtally.streaming.facts import stream_facts
+from tests.support import at, campaign, write_sources
 
 EVENTS = 2_100_000
 MOST_PER_TASK = 2_000_000
@@ -49,3 +50,34 @@ def test_compaction_bounds_its_sorts(warehouse, crowded):
     warehouse.table(FACT_IMPRESSIONS).append(rows)
     assert compact(warehouse, FACT_IMPRESSIONS).rows == EVENTS
     assert_whole_in_bounded_sorts(warehouse, FACT_IMPRESSIONS)
+
+
+@pytest.mark.parametrize("load", [facts.load_facts, repair.repair])
+def test_loading_facts_bounds_its_sorts(warehouse, crowded, load):
+    load(warehouse, crowded, IMPRESSION)
+    assert_whole_in_bounded_sorts(warehouse, FACT_IMPRESSIONS)
+
+
+def test_a_backfill_bounds_its_sorts(warehouse, crowded):
+    repair.backfill_facts(warehouse, crowded, IMPRESSION, [202501])
+    assert_whole_in_bounded_sorts(warehouse, FACT_IMPRESSIONS)
+
+
+def test_a_tracked_load_bounds_its_sorts(warehouse, crowded):
+    facts.load_tracked_impressions(warehouse, crowded)
+    assert_whole_in_bounded_sorts(warehouse, facts.TRACKED_IMPRESSIONS)
+
+
+def test_a_streamed_batch_bounds_its_sorts(spark, warehouse, crowded, crowded_dir):
+    reader = spark.readStream.schema(AD_IMPRESSIONS.schema)
+    events = reader.parquet(crowded_dir, pathGlobFilter="ad_impressions.parquet")
+    stream_facts(warehouse, events, crowded.campaign, IMPRESSION).awaitTermination()
+    assert_whole_in_bounded_sorts(warehouse, FACT_IMPRESSIONS)
+
+
+def test_archiving_bounds_its_sorts(warehouse, crowded):
+    rows = facts.facts_of(crowded.impressions, crowded.campaign, FACT_IMPRESSIONS)
+    warehouse.table(FACT_IMPRESSIONS).append(rows)
+    archive.archive_facts(warehouse, IMPRESSION, at("2025-02-01"))
+    assert_whole_in_bounded_sorts(warehouse, IMPRESSION.archive)
+    assert warehouse.read(FACT_IMPRESSIONS).count() == 0
