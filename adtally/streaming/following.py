@@ -16,9 +16,10 @@ from adtally.intake.feed import (
     usable,
 )
 from adtally.operators.ranges import within_ids_of
+from adtally.operators.sorting import in_sortable_ranges
 from adtally.operators.staging import cached
 from adtally.plans.daily import daily_ledger, daily_rows
-from adtally.plans.facts import facts_of
+from adtally.plans.facts import facts_to_store
 from adtally.plans.progress import report
 from adtally.plans.refresh import refresh
 from adtally.schemas import EVENT_KINDS, LONG, EventKind, TableSpec, schema_of
@@ -68,7 +69,7 @@ def _load_once(warehouse: Warehouse, sources: Sources) -> None:
     if not all(_FIRST_LOAD in table.steps for table in tables):
         refresh(warehouse, sources)
         for kind, table in zip(EVENT_KINDS, tables):
-            table.append(sources.read(kind.source))
+            table.append(_ids_of(sources.read(kind.source)))
 
 
 def _add_new_events(
@@ -77,7 +78,11 @@ def _add_new_events(
     seen, deliveries = tables.table(seen_ids(kind)), messages.where(F.col("kind") == kind.name)
     earlier = seen.read().where(within_ids_of(deliveries))
     with cached(first_deliveries(deliveries).join(earlier, "id", "left_anti")) as events:
-        facts = facts_of(events, campaign, kind.facts)
+        facts = facts_to_store(events, campaign, kind.facts)
         report(kind.facts.name, tables.table(kind.facts).append(facts))
         daily_ledger(kind).add(tables, daily_rows(events, campaign, kind))
-        seen.append(events)
+        seen.append(_ids_of(events))
+
+
+def _ids_of(events: DataFrame) -> DataFrame:
+    return in_sortable_ranges(events.select("id"), events.count(), "id")

@@ -12,8 +12,9 @@ import pytest
 from adtally import Sources
 from adtally.plans import archive, facts, repair
 from adtally.plans.compaction import compact
-from adtally.schemas import AD_IMPRESSIONS, FACT_IMPRESSIONS, IMPRESSION
+from adtally.schemas import AD_IMPRESSIONS, EVENT_FEED, FACT_IMPRESSIONS, IMPRESSION
 from adtally.streaming.facts import stream_facts
+from adtally.streaming.following import load_then_follow, seen_ids
 from tests.support import at, campaign, write_sources
 
 EVENTS = 2_100_000
@@ -81,3 +82,12 @@ def test_archiving_bounds_its_sorts(warehouse, crowded):
     archive.archive_facts(warehouse, IMPRESSION, at("2025-02-01"))
     assert_whole_in_bounded_sorts(warehouse, IMPRESSION.archive)
     assert warehouse.read(FACT_IMPRESSIONS).count() == 0
+
+
+def test_the_load_before_a_feed_bounds_its_sorts(spark, warehouse, crowded, crowded_dir):
+    reader = spark.readStream.schema(EVENT_FEED.schema)
+    feed = reader.parquet(crowded_dir, pathGlobFilter="event_feed.parquet")
+    tables = crowded.campaign, crowded.impressions, crowded.clicks
+    load_then_follow(warehouse, feed, *tables).awaitTermination()
+    assert_whole_in_bounded_sorts(warehouse, seen_ids(IMPRESSION))
+    assert_whole_in_bounded_sorts(warehouse, FACT_IMPRESSIONS)
