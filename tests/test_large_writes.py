@@ -9,13 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from adtally import Sources
+from adtally import Sources, refresh
 from adtally.plans import archive, facts, repair
 from adtally.plans.compaction import compact
+from adtally.reports import audits
 from adtally.schemas import AD_IMPRESSIONS, EVENT_FEED, FACT_IMPRESSIONS, IMPRESSION
 from adtally.streaming.facts import stream_facts
 from adtally.streaming.following import load_then_follow, seen_ids
-from tests.support import at, campaign, write_sources
+from tests.support import at, campaign, rows_of, stop_before_publishing, write_sources
 
 EVENTS = 2_100_000
 MOST_PER_TASK = 2_000_000
@@ -91,3 +92,11 @@ def test_the_load_before_a_feed_bounds_its_sorts(spark, warehouse, crowded, crow
     load_then_follow(warehouse, feed, *tables).awaitTermination()
     assert_whole_in_bounded_sorts(warehouse, seen_ids(IMPRESSION))
     assert_whole_in_bounded_sorts(warehouse, FACT_IMPRESSIONS)
+
+
+def test_a_restarted_refresh_bounds_its_sorts(warehouse, crowded):
+    with stop_before_publishing(FACT_IMPRESSIONS):
+        refresh(warehouse, crowded)
+    refresh(warehouse, crowded)
+    assert rows_of(audits.stored_totals(warehouse)) == [(1, EVENTS, 0, EVENTS, 0)]
+    assert_whole_in_bounded_sorts(warehouse, FACT_IMPRESSIONS)
