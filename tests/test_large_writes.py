@@ -12,7 +12,7 @@ import pytest
 from adtally import Sources, refresh
 from adtally.plans import archive, facts, repair
 from adtally.plans.compaction import compact
-from adtally.reports import audits
+from adtally.reports import audits, star
 from adtally.schemas import AD_IMPRESSIONS, EVENT_FEED, FACT_IMPRESSIONS, IMPRESSION
 from adtally.streaming.facts import stream_facts
 from adtally.streaming.following import load_then_follow, seen_ids
@@ -100,3 +100,10 @@ def test_a_restarted_refresh_bounds_its_sorts(warehouse, crowded):
     refresh(warehouse, crowded)
     assert rows_of(audits.stored_totals(warehouse)) == [(1, EVENTS, 0, EVENTS, 0)]
     assert_whole_in_bounded_sorts(warehouse, FACT_IMPRESSIONS)
+
+
+def test_stored_kpis_count_the_facts_of_every_sort(warehouse, crowded):
+    refresh(warehouse, crowded)
+    (kpis,) = star.campaign_kpis(warehouse).collect()
+    assert kpis.cost == EVENTS
+    assert_whole_in_bounded_sorts(warehouse, FACT_IMPRESSIONS)
