@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-# A task holds all of its rows while it sorts them, at about 200 bytes for each fact.
+# A task holds all of its rows while it sorts them, at about 100 bytes for each fact.
 ROWS_PER_SORT = 2_000_000
 
 

@@ -103,9 +103,6 @@ class Table:
         self.spec.require(rows.schema)
         key, sort_by, written = self.spec.partitioning, self.spec.sort_by, Observation()
         partition_by = [key.column] if key else []
-        if key and sort_by == (key.source,):
-            # One column takes a radix sort, and then the slower sort below finds little to do.
-            rows = rows.sortWithinPartitions(key.source)
         rows = self._with_partition(rows).observe(written, F.count("*").alias("rows"))
         if sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *sort_by)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adtally import Sources, refresh
 from adtally.plans import archive, facts, repair
@@ -16,7 +18,15 @@ from adtally.reports import audits, star
 from adtally.schemas import AD_IMPRESSIONS, EVENT_FEED, FACT_IMPRESSIONS, IMPRESSION
 from adtally.streaming.facts import stream_facts
 from adtally.streaming.following import load_then_follow, seen_ids
-from tests.support import at, campaign, rows_of, stop_before_publishing, write_sources
+from tests.support import (
+    at,
+    campaign,
+    event,
+    plan_of,
+    rows_of,
+    stop_before_publishing,
+    write_sources,
+)
 
 EVENTS = 2_100_000
 MOST_PER_TASK = 2_000_000
@@ -102,6 +112,28 @@ def test_a_restarted_refresh_bounds_its_sorts(warehouse, crowded):
     assert_whole_in_bounded_sorts(warehouse, FACT_IMPRESSIONS)
 
 
+def test_a_restarted_refresh_holds_each_fact_in_one_sort(warehouse, make_sources, monkeypatch):
+    written, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        if f"/{FACT_IMPRESSIONS.name}/" in path:
+            written.append(writer._df)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    days = ["2025-02-02", "2025-01-31", "2025-02-01", "2025-01-01"]
+    shown = [event(id, 1, day) for id, day in enumerate(days)]
+    sources = make_sources(campaign=[campaign(1)], ad_impressions=shown)
+    with stop_before_publishing(FACT_IMPRESSIONS):
+        refresh(warehouse, sources)
+    refresh(warehouse, sources)
+
+    assert [len(re.findall(r"\(\d+\) Sort\b", plan_of(rows))) for rows in written] == [1, 1]
+    paths = sorted(urlparse(uri).path for uri in warehouse.read(FACT_IMPRESSIONS).inputFiles())
+    stored = pa.concat_tables(pq.ParquetFile(path).read() for path in paths)
+    assert stored["timestamp"].to_pylist() == sorted(map(at, days))
+
+
 def test_stored_kpis_count_the_facts_of_every_sort(warehouse, crowded):
     refresh(warehouse, crowded)
     (kpis,) = star.campaign_kpis(warehouse).collect()
