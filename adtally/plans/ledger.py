@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from adtally.operators.counts import sums
 from adtally.operators.frames import union_all
+from adtally.operators.sorting import in_sortable_ranges
 from adtally.plans.progress import LoadReport, report
 from adtally.schemas import TableSpec
 from adtally.sources.tables import Table, Warehouse
@@ -63,7 +64,7 @@ class Ledger:
             table, waiting = self._open(warehouse)
             if waiting.folders:
                 months = table.partitions_of(waiting.read()) if self.spec.partitioning else None
-                report(self.spec.name, table.replace(self._current(table, waiting, months), months))
+                report(self.spec.name, table.replace(self._folded(table, waiting, months), months))
                 waiting.publish([])
         return warehouse.table(self.spec)
 
@@ -79,6 +80,15 @@ class Ledger:
         waiting.folders = [folder for folder in waiting.folders if folder not in folded]
         return table, waiting
 
+    def _folded(self, table: Table, waiting: Table, months: Collection[int] | None) -> DataFrame:
+        """The current rows, dealt out so that each task of a write has a bounded share to sort."""
+        rows = self._current(table, waiting, months)
+        if not self.spec.sort_by:
+            return rows
+        at_most = union_all([table.read(months), waiting.read()]).count()
+        by_time = [self.spec.partitioning.source] if self.spec.partitioning else []
+        return in_sortable_ranges(rows, at_most, *by_time, *self.spec.sort_by)
+
     def _current(self, table: Table, waiting: Table, months: Collection[int] | None) -> DataFrame:
         if not waiting.folders:
             return table.read(months)

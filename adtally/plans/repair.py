@@ -14,6 +14,7 @@ from adtally.functions.times import floor_time, month_key
 from adtally.operators.counts import count_events, daily_counts, of_known_campaigns, side_by_side
 from adtally.operators.frames import repeat_rows, union_all
 from adtally.operators.joins import join_lookup
+from adtally.operators.sorting import in_sortable_ranges
 from adtally.operators.staging import materialize
 from adtally.plans.archive import all_facts, fact_tables
 from adtally.plans.daily import DAILY_KEY, daily_ledger
@@ -118,5 +119,7 @@ def _missing_events(events: DataFrame, facts: list[Table], uneven: DataFrame) ->
 
 def _replace_days(table: Table, counts: DataFrame) -> int:
     months = table.partitions_of(counts)
-    others = table.read(months).join(counts, DAILY_KEY, "left_anti")
-    return table.replace(others.unionByName(counts), months)
+    stored = table.read(months)
+    rows = stored.join(counts, DAILY_KEY, "left_anti").unionByName(counts)
+    at_most = stored.unionByName(counts).count()
+    return table.replace(in_sortable_ranges(rows, at_most, "created_at", "campaign_id"), months)

@@ -168,3 +168,20 @@ def test_a_recount_bounds_its_sorts(warehouse, scattered):
     daily.load_daily(warehouse, scattered, IMPRESSION)
     daily.restate_daily(warehouse, scattered, IMPRESSION, date(2025, 1, 2))
     assert_whole_in_bounded_sorts(warehouse, IMPRESSION.daily)
+
+
+def test_raising_a_daily_count_bounds_the_sorts_of_its_month(warehouse, scattered, make_sources):
+    rows = daily.daily_rows(scattered.impressions, scattered.campaign, IMPRESSION)
+    warehouse.table(IMPRESSION.daily).append(rows)
+    shown = [event(id, 1, "2025-01-01") for id in range(3)]
+    repair.repair(warehouse, make_sources(campaign=[campaign(1)], ad_impressions=shown), IMPRESSION)
+    counts = warehouse.read(IMPRESSION.daily).groupBy(IMPRESSION.count_column).count()
+    assert rows_of(counts) == [(1, EVENTS - 1), (3, 1)]
+    assert_whole_in_bounded_sorts(warehouse, IMPRESSION.daily)
+
+
+def test_folding_daily_counts_bounds_its_sorts(warehouse, scattered):
+    ledger = daily.daily_ledger(IMPRESSION)
+    ledger.add(warehouse, daily.daily_rows(scattered.impressions, scattered.campaign, IMPRESSION))
+    ledger.fold(warehouse)
+    assert_whole_in_bounded_sorts(warehouse, IMPRESSION.daily)
