Count a refresh's events once for both of its writes

Symptom: clock_safe_refresh scanned every event table six times in each of its three runs.
Evidence: With 7.15 million events it read 140.1 million rows. Three scans a run only planned the writes: a sketch of the campaign days, a count of the facts and a sample for hot campaigns.
Fix: Keep the counts per campaign and day in the scratch folder. They give the daily rows and their number, and also the size and hot campaigns of the fact write unless the facts begin earlier. Daily loads on a cluster therefore need spark.checkpoint.dir.
Effect: at 1 GB of input CPU 949 -> 844 s, shuffle 2.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 14.92 -> 10.40 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4356 -> 3627 s, shuffle 21.43 -> 21.82 GB, spill 0.07 -> 0.00 GB, read 94.34 -> 52.21 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 932 -> 926 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 14.80 -> 10.30 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -28,7 +28,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key.
 
@@ -37,8 +42,9 @@ def join_lookup(
     spread over several partitions by a hash of their ``spread_by`` column, and that key's lookup
     rows are copied to meet them. Milder skew is left to adaptive execution.
 
-    Hot keys come from a sample, so ``rows`` should be cheap to compute twice. The sample affects
-    the balance only, never the result.
+    Hot keys come from ``counts``, which has the ``keys`` and a ``count`` to add up for each.
+    Without it they come from a sample, so ``rows`` should be cheap to compute twice. Either
+    affects the balance only, never the result.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
@@ -49,7 +55,7 @@ def join_lookup(
     common = rows.select(keys).union(lookup.select(keys)).schema
     key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
     partitions = shuffle_partitions(rows.sparkSession)
-    salts = _salt_counts(rows, key_hash, partitions)
+    salts = _salt_counts(rows, key_hash, partitions, counts)
 
     salted = rows.withColumn("_salt", F.zeroifnull(F.pmod(F.hash(spread_by), salts)))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -71,14 +77,17 @@ def orphans(rows: DataFrame, parents: DataFrame, key: str, spread_by: str) -> Da
     return join_lookup(rows, materialize(missing), [key], spread_by, "left_semi")
 
 
-def _salt_counts(rows: DataFrame, key: Column, partitions: int) -> Column:
+def _salt_counts(rows: DataFrame, key: Column, partitions: int, counts: DataFrame | None) -> Column:
     """How many salts a key needs so that none holds much over a quarter of a task's fair share.
 
     Keys below half a fair share get one. At most twice as many keys as partitions are above it.
     """
-    sample = rows.select(key.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
-    largest = counts.take(2 * partitions + 1)
+    if counts is None:
+        sample = rows.select(key.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+        totals = sample.rollup("key").count()
+    else:
+        totals = counts.withColumn("key", key).rollup("key").agg(F.sum("count").alias("count"))
+    largest = totals.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(2 * partitions + 1)
     tiers = defaultdict(list)
     for value, count in largest[1:]:
         fair_shares = count / largest[0]["count"] * partitions

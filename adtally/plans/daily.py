@@ -7,10 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.times import floor_time, month_key_of
+from adtally.functions.times import month_key_of
 from adtally.operators.counts import daily_counts, of_known_campaigns
-from adtally.operators.frames import labelled
+from adtally.operators.frames import labelled, union_all
 from adtally.operators.sorting import in_sortable_ranges
+from adtally.operators.staging import materialize
 from adtally.plans.ledger import Ledger
 from adtally.plans.progress import Load, LoadReport, cutoff_after, latest_time, report
 from adtally.schemas import EVENT_KINDS, EventKind
@@ -27,10 +28,21 @@ def daily_ledger(kind: EventKind) -> Ledger:
     return Ledger.of_counts(kind.daily, kind.count_column)
 
 
-def daily_rows(events: DataFrame, campaign: DataFrame, kind: EventKind) -> DataFrame:
-    """The rows that ``events`` give in their daily table. Days without events have none."""
-    counts = daily_counts(**{kind.count_column: events}).withColumnRenamed("day", "created_at")
-    return of_known_campaigns(counts, campaign)
+def count_once(events: DataFrame) -> DataFrame:
+    """The ``count`` per ``campaign_id``, known or not, and ``day``, kept for several uses."""
+    return materialize(daily_counts(count=events))
+
+
+def daily_rows(
+    events: DataFrame, campaign: DataFrame, kind: EventKind, counts: DataFrame | None = None
+) -> DataFrame:
+    """The rows that ``events`` give in their daily table. Days without events have none.
+
+    Given their ``counts`` from ``count_once``, the events are not read again.
+    """
+    counts = daily_counts(count=events) if counts is None else counts
+    names = {"day": "created_at", "count": kind.count_column}
+    return of_known_campaigns(counts.withColumnsRenamed(names), campaign)
 
 
 def load_daily(warehouse: Warehouse, sources: Sources, kind: EventKind) -> LoadReport:
@@ -57,8 +69,8 @@ def daily_load(warehouse: Warehouse, kind: EventKind, restate_since: date | None
         return _recount(table, kind, min(restate_since, latest.date()))
     cutoff = cutoff_after(latest, timedelta(days=1))
 
-    def append(events: DataFrame, campaign: DataFrame) -> LoadReport:
-        rows = _to_store(daily_rows(events, campaign, kind), events)
+    def append(events: DataFrame, campaign: DataFrame, counts: DataFrame | None) -> LoadReport:
+        rows = _to_store(events, campaign, kind, counts)
         return report(table.spec.name, table.append(rows), cutoff)
 
     return Load(kind.source, Bounds(after=cutoff), append)
@@ -74,21 +86,24 @@ def both_daily_tables(holder: Warehouse | Database) -> DataFrame:
 def _recount(table: Table, kind: EventKind, since: date) -> Load:
     days, first_month = Bounds.of_days(since), month_key_of(since)
 
-    def replace(events: DataFrame, campaign: DataFrame) -> LoadReport:
+    def replace(events: DataFrame, campaign: DataFrame, counts: DataFrame | None) -> LoadReport:
         kept = table.read([first_month]).where(F.col("created_at") < F.lit(since))
         months = [month for month in table.partitions if month >= first_month]
-        rows = _to_store(kept.unionByName(daily_rows(events, campaign, kind)), events, kept.count())
+        rows = _to_store(events, campaign, kind, counts, kept)
         return report(table.spec.name, table.replace(rows, months), days.since)
 
     return Load(kind.source, days, replace)
 
 
-def _to_store(rows: DataFrame, events: DataFrame, kept: int = 0) -> DataFrame:
-    """Deal out the daily rows of ``events``, and ``kept`` more, in bounded shares to sort.
-
-    A sketch estimates their number without counting the events twice. It affects the number of
-    files only, never the rows.
-    """
-    campaign_day = F.xxhash64("campaign_id", floor_time("created_at", "1 day"))
-    estimate = events.agg(F.hll_sketch_estimate(F.hll_sketch_agg(campaign_day))).first()[0]
-    return in_sortable_ranges(rows, estimate + kept, "created_at", "campaign_id")
+def _to_store(
+    events: DataFrame,
+    campaign: DataFrame,
+    kind: EventKind,
+    counts: DataFrame | None,
+    *kept: DataFrame,
+) -> DataFrame:
+    """Deal out the daily rows of ``events``, and any ``kept`` ones, in bounded shares to sort."""
+    counts = count_once(events) if counts is None else counts
+    rows = union_all([*kept, daily_rows(events, campaign, kind, counts)])
+    at_most = union_all([*kept, counts]).count()
+    return in_sortable_ranges(rows, at_most, "created_at", "campaign_id")

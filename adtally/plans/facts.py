@@ -45,21 +45,29 @@ _TRACKED_LOAD = "tracked_load"
 _WRITE_ORDER = ("timestamp", "id")
 
 
-def facts_of(events: DataFrame, campaign: DataFrame, spec: TableSpec) -> DataFrame:
+def facts_of(
+    events: DataFrame, campaign: DataFrame, spec: TableSpec, counts: DataFrame | None = None
+) -> DataFrame:
     """Timed events of known campaigns, with the campaign columns that ``spec`` has.
 
     ``timestamp`` is the event's time cut down to the second. The event's own columns stay.
+    ``counts`` of the events by ``campaign_id`` spare the join its search for hot campaigns.
     """
     stamped = placed(events).withColumn("timestamp", floor_time("created_at", "1 second"))
-    return join_lookup(stamped, _attributes(campaign, spec), ["campaign_id"], spread_by="id")
+    lookup = _attributes(campaign, spec)
+    return join_lookup(stamped, lookup, ["campaign_id"], spread_by="id", counts=counts)
 
 
-def facts_to_store(events: DataFrame, campaign: DataFrame, spec: TableSpec) -> DataFrame:
+def facts_to_store(
+    events: DataFrame, campaign: DataFrame, spec: TableSpec, counts: DataFrame | None = None
+) -> DataFrame:
     """Like ``facts_of``, but dealt out so that each task of a write has a bounded share to sort.
 
-    The events are counted first, so they should be cheap to compute more than once.
+    ``counts`` must include all of the events and may include more. Without them the events are
+    counted first, so they should be cheap to compute more than once.
     """
-    facts, count = facts_of(events, campaign, spec), events.count()
+    facts = facts_of(events, campaign, spec, counts)
+    count = events.count() if counts is None else (counts.agg(F.sum("count")).first()[0] or 0)
     if count <= ROWS_PER_SORT and not fits_broadcast(_attributes(campaign, spec)):
         # After a shuffle by campaign, every task would write a file to every month.
         return facts.repartitionByRange(*_WRITE_ORDER)
@@ -81,8 +89,10 @@ def fact_load(warehouse: Warehouse, kind: EventKind) -> Load:
     table, *archives = fact_tables(warehouse, kind)
     cutoff = cutoff_after(latest_time(table, *archives), timedelta(seconds=1))
 
-    def append(events: DataFrame, campaign: DataFrame) -> LoadReport:
-        facts = facts_to_store(events, campaign, kind.facts)
+    def append(events: DataFrame, campaign: DataFrame, counts: DataFrame | None) -> LoadReport:
+        if cutoff and counts is not None:
+            counts = counts.where(F.col("day") >= F.lit(cutoff.date()))
+        facts = facts_to_store(events, campaign, kind.facts, counts)
         return report(table.spec.name, table.append(facts), cutoff)
 
     return Load(kind.source, Bounds(after=cutoff), append)

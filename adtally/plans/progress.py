@@ -30,14 +30,17 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Load:
-    """A load that has found its starting point. ``write`` takes its events and the campaigns."""
+    """A load that has found its starting point.
+
+    ``write`` takes its events, the campaigns, and the daily load's counts if the run shares them.
+    """
 
     source: TableSpec
     bounds: Bounds
-    write: Callable[[DataFrame, DataFrame], LoadReport]
+    write: Callable[[DataFrame, DataFrame, DataFrame | None], LoadReport]
 
     def run(self, sources: Sources) -> LoadReport:
-        return self.write(sources.read(self.source, self.bounds), sources.campaign)
+        return self.write(sources.read(self.source, self.bounds), sources.campaign, None)
 
 
 def report(table: str, rows_written: int, cutoff: datetime | None = None) -> LoadReport:

@@ -14,7 +14,7 @@ from adtally.functions.times import month_key
 from adtally.operators.counts import daily_counts, of_known_campaigns
 from adtally.operators.frames import labelled
 from adtally.operators.staging import materialize
-from adtally.plans.daily import daily_load
+from adtally.plans.daily import count_once, daily_load
 from adtally.plans.dimensions import CALENDAR_END, load_calendar, load_new_campaigns
 from adtally.plans.facts import fact_load
 from adtally.plans.progress import LoadReport
@@ -68,7 +68,9 @@ def refresh(
         loads = concurrently(spark, [partial(plan, warehouse, kind) for plan in plans])
         widest = min((load.bounds for load in loads), key=lambda bounds: bounds.start)
         events = sources.read(kind.source, widest)
-        jobs = [partial(load.write, load.bounds.select(events), campaign) for load in loads]
+        # Unless the facts begin earlier, the daily counts also size and balance their write.
+        counts = count_once(events) if widest == loads[0].bounds else None
+        jobs = [partial(load.write, load.bounds.select(events), campaign, counts) for load in loads]
         return concurrently(spark, jobs)
 
     calendar, campaigns, *by_kind = concurrently(

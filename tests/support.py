@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -97,6 +98,18 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Sequence[Mapping]) -> Data
     return spark.createDataFrame(arrow_table(spec, rows), spec.schema)
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up each time that one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), reads
+
+
 def write_sources(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write all input tables to a folder; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

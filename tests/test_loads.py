@@ -30,6 +30,7 @@ from tests.support import (
     assert_same_rows,
     at,
     campaign,
+    counting_reads,
     event,
     rows_of,
     stop_before_publishing,
@@ -218,6 +219,28 @@ def test_an_outage_longer_than_the_lookback_loses_no_day(spark, warehouse, make_
     assert loads["daily_impressions"].cutoff == at("2025-01-12")
 
 
+def test_a_run_reads_its_events_only_to_count_store_and_hold_them(warehouse, year_end, as_if_large):
+    shown, reads = counting_reads(year_end.impressions)
+    tables = {"campaign": year_end.campaign, "ad_clicks": year_end.clicks}
+    for started_at in ("2024-12-31 12:00", "2025-01-02 08:30"):
+        before = reads.value
+        refresh_at(warehouse, Sources.of(ad_impressions=shown, **tables), at(started_at))
+        assert reads.value - before == 3 * year_end.impressions.count()
+
+
+def test_a_run_keeps_repeated_events_and_leaves_out_unplaced_ones(warehouse, make_sources):
+    morning, evening, ahead = "2025-01-01 08:00", "2025-01-01 20:00", "2030-01-01"
+    loadable = [event(1, 1, morning), event(1, 1, evening), event(None, 1, evening)]
+    odd = [event(2, None, evening), event(3, 1, None), event(4, 9, evening), event(5, 9, ahead)]
+    shown = [*loadable, *odd, event(6, 1, ahead)] * 2
+    sources = make_sources(campaign=[campaign(1)], ad_impressions=shown)
+    for started_at, stored, held in (("2025-01-01 12:00", 2, 6), ("2025-01-02 12:00", 6, 2)):
+        run = refresh_at(warehouse, sources, at(started_at))
+        assert warehouse.read(FACT_IMPRESSIONS).count() == stored
+        assert rows_of(warehouse.read(DAILY_IMPRESSIONS)) == [(1, date(2025, 1, 1), stored)]
+        assert sum(row.held for row in run.held_back.collect()) == held
+
+
 @pytest.mark.parametrize("faulty_file", ["a.parquet", "c.parquet"])
 def test_a_file_without_bids_is_refused_before_any_write(spark, warehouse, tmp_path, faulty_file):
     folder = tmp_path / "source"

@@ -21,7 +21,7 @@ from adtally.operators.ranges import MAX_RANGES, covering_ranges, within_ids_of
 from adtally.operators.selection import rows_at_ranks
 from adtally.reports import queries
 from adtally.reports.clicks import CLICK_DELAY
-from tests.support import in_order, rows_of
+from tests.support import counting_reads, in_order, rows_of
 
 ROWS = 30_000
 
@@ -55,6 +55,15 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, as_if_large):
     assert max(per_task.values()) < ROWS / 5
 
 
+def test_a_salted_join_takes_its_hot_keys_from_counts_at_hand(spark, skewed, as_if_large):
+    rows, reads = counting_reads(skewed)
+    counts = skewed.groupBy("key", F.col("value") > 0).count()
+    joined = join_lookup(rows, spark.range(1500).toDF("key"), ["key"], "id", "left", counts)
+    per_task = Counter(task for (task,) in rows_of(joined.select(F.spark_partition_id())))
+    assert max(per_task.values()) < ROWS / 5
+    assert per_task.total() == reads.value == ROWS
+
+
 def test_ranges_cover_every_value_and_leave_out_the_wide_gaps(spark):
     fresh = spark.range(10**9, 10**9 + 500).union(spark.range(7, 8))
     assert covering_ranges(fresh, F.col("id")) == [(7, 7), (10**9, 10**9 + 499)]
