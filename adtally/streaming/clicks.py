@@ -71,11 +71,13 @@ def _store(tables: Warehouse, batch: DataFrame) -> None:
         months = tables.table(UNMATCHED_CLICKS.spec).partitions_of(_around(times))
         ahead = [(low, high + reach) for low, high in covering_ranges(new_buckets, F.col("bucket"))]
         behind = [(lo - reach, hi) for lo, hi in covering_ranges(new_clicks, micros("created_at"))]
+        # Taken before the append, so that the batch's own buckets are not read back from files.
+        nearby = buckets.read(months).unionByName(new_buckets).where(within("bucket", behind))
         buckets.append(new_buckets)
 
         listed = UNMATCHED_CLICKS.read(tables, months)
         struck_off = _explained(listed.where(within("created_at", ahead, from_micros)), new_buckets)
-        explained = _explained(new_clicks, buckets.read(months).where(within("bucket", behind)))
+        explained = _explained(new_clicks, nearby)
         unexplained = new_clicks.join(explained.select("click_id"), "click_id", "left_anti")
         changes = {-1: struck_off.distinct(), 1: unexplained}
         UNMATCHED_CLICKS.add(tables, labelled("change", changes))

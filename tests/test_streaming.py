@@ -257,6 +257,35 @@ def test_a_late_impression_clears_a_click_of_the_next_month(landing, warehouse):
     assert [row[0] for row in rows_of(UNMATCHED_CLICKS.read(warehouse))] == [2]
 
 
+def test_a_batch_reads_only_the_bucket_files_of_earlier_batches(landing, warehouse, monkeypatch):
+    stage, read, earlier = Table.stage, set(), set()
+
+    def recording(table, rows):
+        read.update(path for path in rows.inputFiles() if f"/{IMPRESSION_BUCKETS.name}/" in path)
+        return stage(table, rows)
+
+    monkeypatch.setattr(Table, "stage", recording)
+    for id in (1, 2):
+        landing.deliver(AD_IMPRESSIONS, [event(id, id, "2025-01-01 10:00:00")])
+        landing.deliver(AD_CLICKS, [event(id, 1, "2025-01-01 10:00:30")])
+        landing.run("unmatched_clicks")
+        assert read == earlier
+        earlier = set(warehouse.read(IMPRESSION_BUCKETS).inputFiles())
+    assert UNMATCHED_CLICKS.read(warehouse).isEmpty()
+
+
+def test_new_clicks_are_judged_by_id_and_only_if_they_are_placed(landing, warehouse, as_if_large):
+    shown, soon, later = "2025-01-01 10:00:00", "2025-01-01 10:00:30", "2025-01-01 11:00:00"
+    repeated = [event(1, 1, later), event(1, 1, later), event(2, 1, soon), event(2, 1, later)]
+    unplaced = [event(3, None, soon), event(4, 1, None)]
+    landing.deliver(AD_CLICKS, [*repeated, *unplaced, event(None, 1, soon)])
+    landing.deliver(AD_IMPRESSIONS, [event(1, 1, shown), event(1, 1, shown), *unplaced])
+    landing.run("unmatched_clicks")
+    landing.deliver(AD_CLICKS, [])
+    landing.run("unmatched_clicks")
+    assert rows_of(UNMATCHED_CLICKS.read(warehouse)) == [(None, 1, at(soon)), (1, 1, at(later))]
+
+
 def test_each_alert_comes_once_in_the_batch_that_reaches_it(tmp_path, warehouse, make_sources):
     campaigns = [campaign(1, "0.10", "1.00"), campaign(2, "3.00", "2.00"), campaign(3, "1.00", "0")]
     landing = Landing(tmp_path / "landing", warehouse, make_sources(campaign=campaigns))
