Shuffle a feed batch once to find its new events

Symptom: load_then_follow_feed shuffled and sorted each batch's deliveries twice, by kind and id to pick the first and by id to drop those seen before.
Evidence: With 500,000 messages the two steps shuffled 13 MB of impression deliveries each, although the rows were already of one kind.
Fix: Pick the first deliveries of one kind by id alone, so that the join uses the same partitioning and order. Repeats of a hot id are still folded before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 884 -> 874 s, shuffle 2.83 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 4.85 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4664 -> 3498 s, shuffle 24.80 -> 24.19 GB, spill 1.34 -> 1.68 GB, read 32.60 -> 27.15 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 1030 -> 606 s, shuffle 2.71 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 4.81 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 201 -> 235 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -125,11 +126,14 @@ def rejected(messages: DataFrame) -> DataFrame:
     return faulty.select(*EVENT_FEED.columns, F.col("fault").alias("status"))
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per kind and event id, the message received first; ties go to the smaller message id."""
+def first_deliveries(deliveries: DataFrame, key: Sequence[str] = ("kind", "id")) -> DataFrame:
+    """Per event, the message received first; ties go to the smaller message id.
+
+    ``key`` tells events apart. Among deliveries of one kind the id is enough.
+    """
     first = F.min(F.struct("received_at", "message_id", "campaign_id", "created_at"))
-    firsts = deliveries.groupBy("kind", "id").agg(first.alias("first"))
-    return firsts.select("kind", "id", "first.*")
+    firsts = deliveries.groupBy(*key).agg(first.alias("first"))
+    return firsts.select(*key, "first.*")
 
 
 def message_statuses(messages: DataFrame) -> DataFrame:

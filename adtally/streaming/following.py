@@ -77,7 +77,9 @@ def _add_new_events(
 ) -> None:
     seen, deliveries = tables.table(seen_ids(kind)), messages.where(F.col("kind") == kind.name)
     earlier = seen.read().where(within_ids_of(deliveries))
-    with cached(first_deliveries(deliveries).join(earlier, "id", "left_anti")) as events:
+    # Grouped by the key of the join, the deliveries are shuffled and sorted once for both steps.
+    firsts = first_deliveries(deliveries, key=["id"])
+    with cached(firsts.join(earlier, "id", "left_anti")) as events:
         facts = facts_to_store(events, campaign, kind.facts)
         report(kind.facts.name, tables.table(kind.facts).append(facts))
         daily_ledger(kind).add(tables, daily_rows(events, campaign, kind))

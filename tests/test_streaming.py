@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
@@ -31,6 +32,7 @@ from adtally.schemas import (
     EVENT_KINDS,
 )
 from adtally.sources.tables import Table
+from adtally.streaming import following
 from adtally.streaming.alerts import BUDGET_ALERTS
 from adtally.streaming.campaigns import CURRENT_CAMPAIGNS
 from adtally.streaming.clicks import IMPRESSION_BUCKETS, UNMATCHED_CLICKS
@@ -44,6 +46,7 @@ from tests.support import (
     campaign,
     event,
     frame,
+    plan_of,
     rows_of,
     stop_before_publishing,
     update,
@@ -188,6 +191,43 @@ def test_the_feed_adds_to_a_first_load_only_what_is_new(tmp_path, warehouse, mak
     assert [row[0] for row in rows_of(warehouse.read(QUARANTINED_MESSAGES))] == [8]
 
 
+def test_the_feed_finds_repeats_with_one_shuffle_of_each_side(
+    tmp_path, warehouse, make_sources, monkeypatch, as_if_large
+):
+    cached, plans = following.cached, []
+
+    def recording(rows):
+        plans.append(plan_of(rows.select("*")))
+        return cached(rows)
+
+    monkeypatch.setattr(following, "cached", recording)
+    sources = make_sources(campaign=[campaign(1)], ad_clicks=[event(1, 1, "2025-02-28")])
+    landing = Landing(tmp_path / "landing", warehouse, sources)
+    landing.deliver(EVENT_FEED, [message(id, id, 1, "2025-03-01") for id in (1, 2)])
+    landing.run("star_schema")
+    (plan,) = (plan for plan in plans if "LeftAnti" in plan)
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["id", "id"]
+
+
+def test_the_feed_keeps_kinds_apart_and_remembers_unloaded_ids(tmp_path, warehouse, make_sources):
+    day = "2025-02-28"
+    stored = [event(1, 1, day), event(1, 1, day), event(None, 1, day), event(2, 1, None)]
+    sources = make_sources(campaign=[campaign(1)], ad_clicks=stored)
+    landing = Landing(tmp_path / "landing", warehouse, sources)
+    sent = [(1, 1), (2, 1), (3, None), (3, 1), (4, 1), (4, 9)]
+    clicks = [message(n, id, campaign_id, day) for n, (id, campaign_id) in enumerate(sent)]
+    shown, blank = message(8, 4, 1, day), message(9, 5, 1, day)
+    others = [shown | {"kind": "impression"}, blank | {"kind": None}, blank | {"payload": None}]
+    for messages in (clicks * 2 + others, []):
+        landing.deliver(EVENT_FEED, messages)
+        landing.run("star_schema")
+    assert rows_of(events_by_day(warehouse)) == [
+        ("click", 1, date(2025, 2, 28), 4, 4),
+        ("impression", 1, date(2025, 2, 28), 1, 1),
+    ]
+    assert warehouse.read(QUARANTINED_MESSAGES).count() == 2
+
+
 def test_impressions_are_counted_or_set_aside_by_their_own_arrival(landing, warehouse):
     landing.run_with_mishaps("closed_days", LATE_IMPRESSIONS)
     rows = rows_of(placed(landing.sources.impressions))
